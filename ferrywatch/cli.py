@@ -15,6 +15,7 @@ from ferrywatch.plans.intake import rebuild_from_clean_rows, rebuild_from_files
 from ferrywatch.plans.publish import REPORT, publish_scorecard
 from ferrywatch.plans.rebuild import BuildCounts, RebuildStopped, rebuild
 from ferrywatch.plans.validate import validate
+from ferrywatch.session import session_builder
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.landed import scan_landing_folder
 from ferrywatch.sources.outputs import TABLE_FORMATS, OutputFolder
@@ -35,8 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return _list_queries()
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ferrywatch").setLevel(logging.INFO if options.verbose else logging.WARNING)
-    spark = SparkSession.builder.appName("ferrywatch").config("spark.ui.enabled", "false").getOrCreate()
-    return options.command(spark, options)
+    return options.command(session_builder().getOrCreate(), options)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:

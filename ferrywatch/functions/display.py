@@ -10,10 +10,10 @@ NOT_AVAILABLE = "n/a"
 
 def fill(template: str, *values: ColumnOrName) -> Column:
     """Put the values in place of the template's ``{}`` marks; null if any of them is null."""
-    first, *rest = template.split("{}")
-    pieces = [F.lit(first)]
+    first, *rest = map(F.lit, template.split("{}"))
+    pieces = [first]
     for value, literal in zip(values, rest, strict=True):
-        pieces += [as_column(value).cast("string"), F.lit(literal)]
+        pieces += [value, literal]
     return F.concat(*pieces)
 
 

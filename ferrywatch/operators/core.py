@@ -9,7 +9,7 @@ from ferrywatch.columns import BASELINES, FLAGS, KPI_COLUMNS, KPIS, SITE, SITE_D
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.kpis import baseline_of, deviates, funnel_rate_columns, retries_deviate, worst_of
 from ferrywatch.functions.logic import any_of, present
-from ferrywatch.operators.fan_out import attach_mart
+from ferrywatch.operators.fan_out import attach_marts
 from ferrywatch.operators.relational import attach
 
 JUDGEMENT_COLUMNS = [*KPI_COLUMNS, *BASELINES, *FLAGS, "any_flag"]
@@ -64,7 +64,7 @@ def site_day_core(
     The daily extract decides which rows exist. A mart that would multiply one fails the job.
     """
     rated = funnel_rates(daily)
-    diagnosed = attach_mart(attach_mart(rated, batch_mart, "batch mart"), rule_days, "rule summary")
+    diagnosed = attach_marts(rated, {"batch mart": batch_mart, "rule summary": rule_days})
     return with_flags(attach(diagnosed, site_baselines(rated, entity), entity), thresholds)
 
 

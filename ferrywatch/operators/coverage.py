@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferrywatch.columns import SITE_DAY
+from ferrywatch.columns import SITE, SITE_DAY
 from ferrywatch.functions.arithmetic import total
 from ferrywatch.functions.dates import days_between, utc_date, week_start
 from ferrywatch.functions.kpis import batch_failed
@@ -104,28 +104,20 @@ def source_coverage_gaps(tables: Mapping[Source, DataFrame]) -> DataFrame:
 
 def source_freshness(tables: Mapping[Source, DataFrame], allowed_lag_days: int = 1) -> DataFrame:
     """How far each site's feeds lag behind the latest date in any of them. The clock plays no part."""
+    names = [source.name for source in tables]
     dated = union_all(
-        with_event_date(source, rows).where(present(*SITE_DAY)).select("site_id", F.col("event_date").alias(source.name))
+        with_event_date(source, rows).where(present(*SITE_DAY)).select(*SITE, F.col("event_date").alias(source.name))
         for source, rows in tables.items()
     )
-    names = [source.name for source in tables]
-    as_of_date = dated.agg(F.max(F.coalesce(*names))).scalar()
-    feeds = one_row_each({"source_table": F.lit(name), "last_date": name} for name in names)
+    last_dates = dated.groupBy(*SITE).agg(*[F.max(name).alias(name) for name in names])
+    as_of_date = last_dates.agg(F.max(F.array_max(F.array(*names)))).scalar()
+    feeds = one_row_each({"source_table": F.lit(name), "as_of_date": "as_of_date", "last_date": name} for name in names)
     lag = days_between("last_date", "as_of_date")
     freshness = F.when(lag.isNull(), "missing").when(lag > allowed_lag_days, "stale").otherwise("fresh")
     return (
-        dated.groupBy("site_id")
-        .agg(*[F.max(name).alias(name) for name in names])
-        .select("site_id", feeds)
-        .withColumn("as_of_date", as_of_date)
-        .select(
-            "site_id",
-            "source_table",
-            "as_of_date",
-            "last_date",
-            lag.alias("lag_days"),
-            freshness.alias("freshness"),
-        )
+        last_dates.withColumn("as_of_date", as_of_date)
+        .select(*SITE, feeds)
+        .withColumns({"lag_days": lag, "freshness": freshness})
     )
 
 

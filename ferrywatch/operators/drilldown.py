@@ -16,12 +16,28 @@ from ferrywatch.operators.quantiles import ranked_median, with_ranks
 from ferrywatch.operators.relational import attach
 
 
+def _with_incident(rows: DataFrame, incident_days: DataFrame) -> DataFrame:
+    """The rows of sites that had an incident, with the ``start_date`` and ``days`` of the one they fall in.
+
+    Each site's incident days are packed into one map, no larger than the calendar. That side is far
+    smaller than a row per day, and the rows come out grouped by site, ready to be aggregated in place.
+    """
+    incident = F.struct("start_date", F.count("*").over(Window.partitionBy(*INCIDENT)).alias("days"))
+    calendars = (
+        incident_days.withColumn("incident", incident)
+        .groupBy(*SITE)
+        .agg(F.map_from_entries(F.collect_list(F.struct("event_date", "incident"))).alias("calendar"))
+    )
+    placed = attach(rows, calendars, SITE, "inner").withColumn("incident", F.try_element_at("calendar", "event_date"))
+    return placed.select(*rows.columns, "incident.*")
+
+
 def incident_rule_profile(
     incident_days: DataFrame, rule_mart: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Per incident and rule, the peak failure rate beside the site's median outside all its incidents."""
     results = rule_mart.where(present(*SITE_DAY, "rule_id", "rule_fail_pct"))
-    placed = attach(results, incident_days.select(*SITE_DAY, "start_date"), SITE_DAY)
+    placed = _with_incident(results, incident_days)
 
     # Outside incidents only the count of each rate matters. Results inside keep their date, but weigh
     # nothing in the median, so one pass over a site's rule yields both its normal level and its peaks.
@@ -54,17 +70,15 @@ def incident_failure_hours(incident_days: DataFrame, events: DataFrame) -> DataF
 
     A recurring hour points at one scheduled batch rather than at the site as a whole.
     """
-    days = incident_days.select(
-        *SITE_DAY, "start_date", F.count("*").over(Window.partitionBy(*INCIDENT)).alias("days")
-    )
-    batches = dated_events(events).withColumn("hour_utc", utc_hour("event_ts_utc"))
+    failure_dates = F.collect_set(F.when(batch_failed(), F.col("event_date")))
     return (
-        attach(batches, days, SITE_DAY, "inner")
-        .groupBy(*INCIDENT, "days", "hour_utc")
+        _with_incident(dated_events(events), incident_days)
+        .where(present("start_date"))
+        .groupBy(*INCIDENT, "days", utc_hour("event_ts_utc").alias("hour_utc"))
         .agg(
             F.count("*").alias("batches"),
             F.count_if(batch_failed()).alias("batches_failed"),
-            F.count_distinct(F.when(batch_failed(), F.col("event_date"))).alias("days_failed"),
+            F.size(failure_dates).cast("long").alias("days_failed"),
         )
         .where("batches_failed > 0")
         .withColumn("recurring", (F.col("days") >= 2) & (F.col("days_failed") == F.col("days")))

@@ -1,6 +1,7 @@
 """Guards against joins that multiply daily rows, which would silently inflate every KPI."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ferrywatch.columns import SITE_DAY
 from ferrywatch.functions.arithmetic import total
 from ferrywatch.functions.display import fill
-from ferrywatch.functions.logic import holds, one_row_each, present
+from ferrywatch.functions.logic import one_row_each, present
 from ferrywatch.operators.relational import attach, union_all
 
 
@@ -16,15 +17,20 @@ class FanOutError(RuntimeError):
     """Joining a mart would change, or has changed, the number of daily rows."""
 
 
-def attach_mart(daily: DataFrame, mart: DataFrame, name: str) -> DataFrame:
-    """Left-join a mart by site-day, and fail the job as soon as a daily row finds two partners.
+def attach_marts(daily: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join the named marts by site-day, and fail the job as soon as a daily row finds two partners.
 
-    The guard runs inside the join, so it costs no extra pass over either side.
+    The marts are joined to each other first, where their aggregation left them, so the daily rows move
+    only once. The guard runs inside that join and costs no extra pass over either side.
     """
-    counted = mart.withColumn("_partners", F.count("*").over(Window.partitionBy(*SITE_DAY)))
-    complaint = fill(f"join fan-out: the {name} has {{}} rows for {{}} at {{}}", "_partners", *SITE_DAY)
-    guard = F.assert_true(~holds(F.col("_partners") > 1), complaint)
-    return attach(daily, counted, SITE_DAY).where(guard.isNull()).drop("_partners")
+    partners = F.count("*").over(Window.partitionBy(*SITE_DAY))
+    marks = {name: f"_repeated_in_{position}" for position, name in enumerate(marts)}
+    marked = [mart.withColumn(marks[name], F.when(partners > 1, name)) for name, mart in marts.items()]
+    together = reduce(lambda left, right: left.join(right, SITE_DAY, "full"), marked)
+
+    offender = F.coalesce(*marks.values())
+    guard = F.assert_true(offender.isNull(), fill("join fan-out: the {} repeats {} at {}", offender, *SITE_DAY))
+    return attach(daily, together, SITE_DAY).where(guard.isNull()).drop(*marks.values())
 
 
 def fan_out_report(daily: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:

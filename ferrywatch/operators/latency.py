@@ -1,22 +1,18 @@
 """Percentiles of batch latency, which summaries of daily p95s cannot give."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrywatch.columns import SITE_DAY, SITE_WEEK
+from ferrywatch.columns import ALL_SITES, SITE_DAY, SITE_WEEK
 from ferrywatch.functions.dates import site_calendar
 from ferrywatch.operators.marts import dated_events
 from ferrywatch.operators.quantiles import nearest_rank, with_ranks
 from ferrywatch.operators.relational import by_site_and_fleet
 from ferrywatch.operators.weekly import with_week
 
-# An approximate percentile's rank is off by at most one part in this many.
-RANK_ACCURACY = 1_000
-
-# Each histogram bucket is this much wider than the last, so its middle is within 1.5% of all it holds.
-BUCKET_GROWTH = 1.03
+# A KLL sketch (Karnin, Lang and Liberty, 2016) of this size is exact up to that many batches. Beyond,
+# it stays under 40 kB and places a percentile within 0.2% of its true rank, 99 times in 100.
+SKETCH_SIZE = 1_600
 TRAILING_DAYS = 7
 
 
@@ -42,49 +38,33 @@ def true_weekly_p95(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_latency_percentiles(events: DataFrame, accuracy: int = RANK_ACCURACY) -> DataFrame:
-    """Median, p95 and p99 per week, for each site and for the fleet, from sketches and in one shuffle."""
-    percentiles = (50, 95, 99)
-    sketch = F.percentile_approx("latency_seconds", [p / 100 for p in percentiles], accuracy)
-    groups = by_site_and_fleet(
-        with_week(timed_batches(events)), ["week_start"], F.count("*").alias("batches"), sketch.alias("estimates")
-    )
-    estimates = {f"p{p}_seconds": F.col("estimates")[index].cast("double") for index, p in enumerate(percentiles)}
-    return groups.withColumns(estimates).drop("estimates")
-
+def latency_sketches(events: DataFrame, keys: list[str] = SITE_DAY, size: int = SKETCH_SIZE) -> DataFrame:
+    """Per site-day, or per site-week, the number of ``batches`` and a mergeable ``sketch`` of their latencies."""
+    sketch = F.kll_sketch_agg_bigint("latency_seconds", size).alias("sketch")
+    return with_week(timed_batches(events)).groupBy(*keys).agg(F.count("*").alias("batches"), sketch)
 
-def latency_histograms(events: DataFrame) -> DataFrame:
-    """Summarize each site-day's latencies as counts in logarithmic buckets (Masson et al., 2019).
 
-    Histograms add up exactly, and one has under 1,500 buckets even if latencies span every long.
-    """
-    bucket = F.floor(F.log("latency_seconds") / math.log(BUCKET_GROWTH)).cast("int")
-    return (
-        timed_batches(events)
-        .groupBy(*SITE_DAY, bucket.alias("bucket"))
-        .agg(F.count("*").alias("batches"))
-        .groupBy(*SITE_DAY)
-        .agg(
-            F.sum("batches").alias("batches"),
-            F.sort_array(F.collect_list(F.struct("bucket", "batches"))).alias("histogram"),
-        )
+def approx_latency_percentiles(events: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Median, p95 and p99 per week: for each site from its sketch, and for the fleet from all of them merged."""
+    sites = latency_sketches(events, SITE_WEEK, size).withColumn("level", F.lit("site"))
+    fleet = sites.groupBy("week_start").agg(
+        F.lit("fleet").alias("level"),
+        F.lit(ALL_SITES).alias("site_id"),
+        F.sum("batches").alias("batches"),
+        F.kll_merge_agg_bigint("sketch").alias("sketch"),
     )
+    return sites.unionByName(fleet).select("level", *SITE_WEEK, "batches", *map(_sketched_percentile, (50, 95, 99)))
 
 
-def trailing_p95(histograms: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
-    """Per site-day, the p95 of that day and the calendar days before it, to within 1.5%."""
+def trailing_p95(daily_sketches: DataFrame, days: int = TRAILING_DAYS) -> DataFrame:
+    """Per site-day, the p95 of that day and the calendar days before it, without reading any batch again."""
     trailing = site_calendar().rangeBetween(1 - days, 0)
-    slowest_first = F.sort_array(F.flatten(F.collect_list("histogram").over(trailing)), asc=False)
-    windows = histograms.select(
-        *SITE_DAY, F.sum("batches").over(trailing).alias("batches"), slowest_first.alias("buckets")
+    merged = daily_sketches.withColumns(
+        {"batches": F.sum("batches").over(trailing), "sketch": F.kll_merge_agg_bigint("sketch").over(trailing)}
     )
-    # Walk down from the slowest bucket for as long as no more than 5% of the batches lie above.
-    p95_bucket = F.aggregate(
-        "buckets",
-        F.struct(F.lit(0).alias("bucket"), F.lit(0).cast("long").alias("batches")),
-        lambda passed, entry: F.when(
-            passed.batches * 100 <= F.col("batches") * 5,
-            F.struct(entry.bucket.alias("bucket"), (passed.batches + entry.batches).alias("batches")),
-        ).otherwise(passed),
-    )["bucket"]
-    return windows.select(*SITE_DAY, "batches", F.pow(F.lit(BUCKET_GROWTH), p95_bucket + 0.5).alias("p95_seconds"))
+    return merged.select(*SITE_DAY, "batches", _sketched_percentile(95))
+
+
+def _sketched_percentile(percentile: int) -> Column:
+    estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percentile / 100))
+    return estimate.cast("double").alias(f"p{percentile}_seconds")

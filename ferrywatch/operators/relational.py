@@ -24,6 +24,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     cannot split a skewed partition there. Null-safe equality gives the join its own exchange of the
     small side, so one site's rows, or the keyless ones, spread over many tasks. Null keys still match
     nothing because they are taken out of the lookup. A lookup that measures small is broadcast.
+
+    Two such joins in a row on the same keys share one stage and are not split either; combine their
+    lookups first, or checkpoint between them.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

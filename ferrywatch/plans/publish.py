@@ -14,7 +14,7 @@ from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources.extracts import InputFolder, open_folder
 from ferrywatch.sources.outputs import OutputFolder
-from ferrywatch.sources.workspace import checkpoint
+from ferrywatch.sources.workspace import checkpoint, materialize
 
 REPORT = "scorecard"
 TRENDS = "kpi_trend_series"
@@ -35,7 +35,7 @@ def report_of(core: DataFrame, weekly: DataFrame, digest: DataFrame) -> DataFram
 def trends_of(rated: DataFrame, judged: DataFrame) -> DataFrame:
     """The trend series of rated daily rows, shaded by the flags in ``judged``."""
     flagged = flagged_days(judged).where(present(*SITE_DAY)).select(*SITE_DAY).distinct()
-    return kpi_trend_series(rated, checkpoint(flagged))
+    return kpi_trend_series(rated, materialize(flagged))
 
 
 def publish_scorecard(
@@ -46,7 +46,7 @@ def publish_scorecard(
     The report is UTF-8 Markdown in ``<output_dir>/scorecard``. It has a line for every site and every
     incident, so a large one comes as several part files, which follow each other in name order.
     """
-    core = checkpoint(HealthModel(open_folder(spark, input_dir), thresholds).core)
+    core = materialize(HealthModel(open_folder(spark, input_dir), thresholds).core)
     weekly, digest = run_together(
         spark, lambda: checkpoint(weekly_rollup(core, thresholds)), lambda: checkpoint(digest_of(core))
     )

@@ -19,7 +19,7 @@ from ferrywatch.plans.publish import REPORT, TRENDS, digest_of, report_of, trend
 from ferrywatch.sources.extracts import ExtractFolder, InputFolder, open_folder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import CHANGES, DAILY, EVENTS, QUALITY
-from ferrywatch.sources.workspace import checkpoint
+from ferrywatch.sources.workspace import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -75,12 +75,17 @@ def rebuild(
         if should_stop():
             raise RebuildStopped(f"stopped before {stage}")
 
+    def batch_mart_then_core() -> DataFrame:
+        batch_mart = run.write_batch_mart()
+        stop_if_asked("the core")
+        return run.build_core(batch_mart)
+
     stop_if_asked("the marts")
-    batch_mart, rule_days = run.write_marts()
-    stop_if_asked("the core")
-    core, site_days, flagged = run.build_core(batch_mart, rule_days)
-    stop_if_asked("the models made from the core")
-    counts = BuildCounts(site_days, flagged, run.write_from_core(core))
+    run.withdraw_other_builds()
+    core, _ = run_together(spark, batch_mart_then_core, run.write_rule_mart)
+    site_days, flagged = run.verified_counts(core)
+    stop_if_asked("the outputs made from the core")
+    counts = BuildCounts(site_days, flagged, site_weeks=run.write_from_core(core))
     log.info("Built %d site-days, %d of them flagged, and %d site-weeks", *astuple(counts))
     return counts
 
@@ -99,7 +104,7 @@ def describe_models(output: OutputFolder) -> DataFrame:
 
 
 class _Run:
-    """The stages of one rebuild. Whatever several outputs need is computed once and checkpointed."""
+    """The stages of one rebuild. Whatever several outputs need is computed once and stored."""
 
     def __init__(
         self, extracts: ExtractFolder, output: OutputFolder, thresholds: Thresholds, file_format: str, resume: bool
@@ -113,39 +118,38 @@ class _Run:
         self.build = f"{extracts.fingerprint([DAILY, EVENTS, QUALITY])} {astuple(thresholds)} {file_format}"
         self.finished = {name for name in OUTPUTS if resume and output.is_complete(name, self.build)}
 
-    def write_marts(self) -> tuple[DataFrame, DataFrame]:
-        """Write both marts, and return the two site-day summaries that the core needs."""
-        # From here on, nothing left by another build may pass for a part of this one.
+    def withdraw_other_builds(self) -> None:
+        """Make sure that nothing left by another build can pass for a part of this one."""
         for name in set(OUTPUTS) - self.finished:
             self.output.withdraw(name)
 
-        def batch_mart() -> DataFrame:
-            rows = self._reuse_or_checkpoint(BATCH_MART, lambda: self.model.batch_mart)
-            self._write(BATCH_MART, lambda: rows)
-            return rows
-
-        def rule_days() -> DataFrame:
-            return self.model.rule_days if CORE in self.finished else checkpoint(self.model.rule_days)
+    def write_batch_mart(self) -> DataFrame:
+        """Write the batch mart and return it. This is the only pass over the events."""
+        rows = self._reuse_or_build(BATCH_MART, lambda: self.model.batch_mart)
+        self._write(BATCH_MART, lambda: rows)
+        return rows
 
-        batches, rules, _ = run_together(
-            self.spark, batch_mart, rule_days, lambda: self._write(RULE_MART, lambda: self.model.rule_mart)
-        )
-        return batches, rules
+    def write_rule_mart(self) -> None:
+        """Write the rule mart."""
+        self._write(RULE_MART, lambda: self.model.rule_mart)
 
-    def build_core(self, batch_mart: DataFrame, rule_days: DataFrame) -> tuple[DataFrame, int, int]:
-        """Build and verify the core; return it with its numbers of rows and of flagged rows."""
-        daily = self.model.extracts.daily
+    def build_core(self, batch_mart: DataFrame) -> DataFrame:
+        """Build the core. A mart that has lain in the output folder since an earlier run is vetted first."""
+        model = self.model
         if BATCH_MART in self.finished and CORE not in self.finished:
-            refuse_fan_out(daily, {f"the stored {BATCH_MART}": batch_mart})
-        core = self._reuse_or_checkpoint(
-            CORE, lambda: site_day_core(daily, batch_mart, rule_days, self.model.thresholds)
+            refuse_fan_out(model.extracts.daily, {f"the stored {BATCH_MART}": batch_mart})
+        return self._reuse_or_build(
+            CORE, lambda: site_day_core(model.extracts.daily, batch_mart, model.rule_days, model.thresholds)
         )
+
+    def verified_counts(self, core: DataFrame) -> tuple[int, int]:
+        """The core's numbers of rows and of flagged rows, provided it has one row per daily row."""
         (rows, flagged), daily_rows = run_together(
-            self.spark, core.agg(F.count("*"), F.count_if("any_flag")).first, daily.count
+            self.spark, core.agg(F.count("*"), F.count_if("any_flag")).first, self.model.extracts.daily.count
         )
         if rows != daily_rows:
             raise FanOutError(f"the core has {rows} rows for {daily_rows} daily rows")
-        return core, rows, flagged
+        return rows, flagged
 
     def write_from_core(self, core: DataFrame) -> int:
         """Write the core and all that follows from it; return the number of site-weeks."""
@@ -153,26 +157,28 @@ class _Run:
         def weekly_and_report() -> int:
             weekly, digest = run_together(
                 self.spark,
-                lambda: self._reuse_or_checkpoint(WEEKLY, lambda: weekly_rollup(core, self.model.thresholds)),
+                lambda: self._reuse_or_build(WEEKLY, lambda: weekly_rollup(core, self.model.thresholds)),
                 lambda: None if REPORT in self.finished else checkpoint(digest_of(core)),
             )
-            return run_together(
+            site_weeks, *_ = run_together(
                 self.spark,
                 weekly.count,
                 lambda: self._write(WEEKLY, lambda: weekly),
                 lambda: self._write(REPORT, lambda: report_of(core, weekly, digest).select("line"), "text"),
-            )[0]
+            )
+            return site_weeks
 
-        return run_together(
+        site_weeks, *_ = run_together(
             self.spark,
             weekly_and_report,
             lambda: self._write(CORE, lambda: core),
             lambda: self._write(FLAGGED, lambda: flagged_days(core)),
             lambda: self._write(TRENDS, lambda: trends_of(core, core)),
-        )[0]
+        )
+        return site_weeks
 
-    def _reuse_or_checkpoint(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        return self.output.read(name) if name in self.finished else checkpoint(plan())
+    def _reuse_or_build(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        return self.output.read(name) if name in self.finished else materialize(plan())
 
     def _write(self, name: str, plan: Callable[[], DataFrame], file_format: str | None = None) -> None:
         if name in self.finished:

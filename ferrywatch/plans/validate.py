@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from ferrywatch.concurrency import run_together
 from ferrywatch.operators.checks import check_models, check_sources
 from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.model import HealthModel

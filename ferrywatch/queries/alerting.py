@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferrywatch.columns import SITE_DAY
 from ferrywatch.learning import flag_risk
 from ferrywatch.operators import alerts, baselines, calibration
+from ferrywatch.operators.core import JUDGEMENT_COLUMNS
 from ferrywatch.operators.marts import troubled_days
 from ferrywatch.plans.incremental import stored_baselines
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources.outputs import OutputFolder
-from ferrywatch.sources.workspace import new_folder
+from ferrywatch.sources.workspace import checkpoint, new_folder
+
+
+def _judged_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judged daily rows, checkpointed for analyses that first measure each site and then score it."""
+    return checkpoint(HealthModel.from_folder(spark, data_dir).judged_rows.select(*SITE_DAY, *JUDGEMENT_COLUMNS))
 
 
 def noise_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +38,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's deviations in its site's own sigmas, marking abnormal moves that raised no flag."""
-    return alerts.sigma_deviation(HealthModel.from_folder(spark, data_dir).judged_rows)
+    return alerts.sigma_deviation(_judged_once(spark, data_dir))
 
 
 def dispersion_scaled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of two or more days on which a KPI stood six of its site's sigmas on the bad side."""
-    return alerts.dispersion_scaled_alerts(HealthModel.from_folder(spark, data_dir).judged_rows)
+    return alerts.dispersion_scaled_alerts(_judged_once(spark, data_dir))
 
 
 def persistent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trailing_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a latency histogram per site-day, and give each day's seven-day p95 from those alone."""
+    """Store a latency sketch per site-day, and give each day's seven-day p95 from those alone."""
     output = OutputFolder(spark, new_folder(spark, "latency"))
-    output.write("histograms", latency.latency_histograms(ExtractFolder(spark, data_dir).events), "parquet")
-    return latency.trailing_p95(output.read("histograms"))
+    output.write("sketches", latency.latency_sketches(ExtractFolder(spark, data_dir).events), "parquet")
+    return latency.trailing_p95(output.read("sketches"))
 
 
 def site_and_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def by_week(day: ColumnOrName) -> Column:
 
 def by_hash(key: ColumnOrName, buckets: int = DEFAULT_BUCKETS) -> Column:
     """Partition by a hash of the key, for tables that have no date to go by."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+    return F.pmod(F.hash(key), F.lit(buckets))
 
 
 def by_id_block(key: ColumnOrName, block_bits: int = 24, buckets: int = 256) -> Column:
