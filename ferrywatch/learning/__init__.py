@@ -1 +1 @@
-"""Fitted models: volume forecasts, flag risk, peer groups, day effects and the effects of releases."""
+"""Fitted models: volume forecasts, flag risk, peer groups, level shifts, day effects and the effects of releases."""

@@ -22,11 +22,10 @@ def site_peer_groups(baselines: DataFrame, groups: int = PEER_GROUPS, starts: in
     empty, so it is started several times and the best result is kept.
     """
     sites = checkpoint(baselines.where(present(*BASELINES) & (F.col(LATENCY.baseline) > 0)))
-    if sites.isEmpty():
+    traits = _standardized(sites, [F.col(DELIVERY.baseline), F.col(VALID.baseline), F.log(LATENCY.baseline)])
+    if not traits:
         return sites.withColumn("peer_group", F.lit(0))
-
-    traits = [F.col(DELIVERY.baseline), F.col(VALID.baseline), F.log(LATENCY.baseline)]
-    points = sites.withColumn("features", array_to_vector(F.array(*_standardized(sites, traits))))
+    points = sites.withColumn("features", array_to_vector(F.array(*traits)))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=groups, seed=seed, initSteps=groups - 1, maxIter=300, predictionCol="peer_group").fit(points)
@@ -39,11 +38,8 @@ def site_peer_groups(baselines: DataFrame, groups: int = PEER_GROUPS, starts: in
 
 
 def _standardized(sites: DataFrame, traits: list[Column]) -> list[Column]:
-    """The traits scaled to mean 0 and variance 1 over the sites; a constant one becomes 0."""
+    """The traits in which the sites differ at all, each scaled to mean 0 and variance 1."""
     moments = sites.agg(
         *[F.struct(F.avg(trait), F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait))) for trait in traits]
     ).first()
-    return [
-        (trait - mean) / deviation if deviation else F.lit(0.0)
-        for trait, (mean, deviation) in zip(traits, moments, strict=True)
-    ]
+    return [(trait - mean) / deviation for trait, (mean, deviation) in zip(traits, moments, strict=True) if deviation]

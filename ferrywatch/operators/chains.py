@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrywatch.functions.logic import present
-from ferrywatch.operators.relational import attach
+from ferrywatch.operators.relational import attach, union_all
 from ferrywatch.sources.workspace import checkpoint
 
 
@@ -15,18 +15,21 @@ def rollback_chains(deployments: DataFrame) -> DataFrame:
     a chain of n links takes about log2(n) passes. While any chain still leads somewhere, a pass
     settles at least one row; once none settles, the remaining rows lead into circles.
     """
-    is_root = ~present("follows_deployment_id")
-    rows = deployments.select(
-        "deployment_id",
-        F.when(is_root, "rooted").alias("chain_state"),
-        F.coalesce("follows_deployment_id", "deployment_id").alias("target_id"),
-        F.when(is_root, F.col("change_id")).alias("root_change_id"),
-        (~is_root).cast("long").alias("depth"),
+    is_root, is_open = ~present("follows_deployment_id"), ~present("chain_state")
+    unmoved = deployments.withColumns(
+        {
+            "chain_state": F.when(is_root, "rooted"),
+            "target_id": F.col("deployment_id"),
+            "root_change_id": F.when(is_root, F.col("change_id")),
+            "depth": F.lit(0).cast("long"),
+        }
     )
-    is_open = ~present("chain_state")
+    one_link_on = unmoved.where(~is_root).withColumns({"target_id": F.col("follows_deployment_id"), "depth": F.lit(1)})
+    linked = checkpoint(_jump(one_link_on, unmoved))
 
+    # No open row points at a root any more, so the roots, which are most rows, stay out of the loop.
     # Settled rows are written once and only read from then on; each pass rewrites just the open ones.
-    settled, open_rows = rows.where(~is_open), rows.where(is_open)
+    settled, open_rows = linked.where(~is_open), linked.where(is_open)
     while True:
         jumped = checkpoint(_jump(open_rows, settled.unionByName(open_rows)))
         newly_settled, open_rows = jumped.where(~is_open), jumped.where(is_open)
@@ -35,7 +38,7 @@ def rollback_chains(deployments: DataFrame) -> DataFrame:
         settled = settled.unionByName(newly_settled)
 
     rooted = F.col("chain_state") == "rooted"
-    return settled.unionByName(open_rows).select(
+    return union_all([unmoved.where(is_root), settled, open_rows]).select(
         "deployment_id",
         F.coalesce("chain_state", F.lit("cycle")).alias("chain_state"),
         F.when(rooted, F.col("target_id")).alias("root_deployment_id"),
@@ -46,7 +49,8 @@ def rollback_chains(deployments: DataFrame) -> DataFrame:
 
 def _jump(open_rows: DataFrame, known: DataFrame) -> DataFrame:
     """Move every open row on to its target's target, or settle it as its target is settled."""
-    targets = known.select(F.col("deployment_id").alias("target_id"), F.struct("*").alias("target"))
+    found = F.struct("chain_state", "target_id", "root_change_id", "depth")
+    targets = known.select(F.col("deployment_id").alias("target_id"), found.alias("target"))
     return attach(open_rows, targets, ["target_id"]).select(
         "deployment_id",
         F.when(present("target"), F.col("target.chain_state")).otherwise("broken").alias("chain_state"),

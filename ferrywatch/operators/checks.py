@@ -79,7 +79,7 @@ NO_FAN_OUT = Check(12, "core_no_fan_out", "Every total: rows gained or lost in a
 RATE_BOUNDS = Check(
     13,
     "core_rates_within_bounds",
-    "Rate flags: a rate outside 0 to 100 comes from a wrong count, not from the transfer.",
+    "Rate flags: a rate outside 0 to 100 can only come from a wrong count.",
     " AND ".join(f"{name} BETWEEN 0 AND 100" for name in RATES),
 )
 WEEKLY_GRAIN = Check(14, "weekly_seven_day_grain", "Volume swings: they compare weeks of equal length.")

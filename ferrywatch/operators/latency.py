@@ -1,10 +1,13 @@
-"""Percentiles of batch latency, which summaries of daily p95s cannot give."""
+"""Percentiles over single batches, which summaries of daily p95s cannot give."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrywatch.columns import ALL_SITES, SITE_DAY, SITE_WEEK
+from ferrywatch.functions.arithmetic import total
 from ferrywatch.functions.dates import site_calendar
+from ferrywatch.functions.logic import present
+from ferrywatch.operators.activity import LATE_HOURS
 from ferrywatch.operators.marts import dated_events
 from ferrywatch.operators.quantiles import nearest_rank, with_ranks
 from ferrywatch.operators.relational import by_site_and_fleet
@@ -68,3 +71,26 @@ def trailing_p95(daily_sketches: DataFrame, days: int = TRAILING_DAYS) -> DataFr
 def _sketched_percentile(percentile: int) -> Column:
     estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percentile / 100))
     return estimate.cast("double").alias(f"p{percentile}_seconds")
+
+
+def ingestion_lag_profile(events: DataFrame) -> DataFrame:
+    """How long event rows take to reach the lake, in started minutes, per site and for the fleet.
+
+    It shows how long a day has to stay open before its figures can be trusted. A negative lag means
+    that a clock is wrong.
+    """
+    micros = F.unix_micros("ingested_ts_utc") - F.unix_micros("event_ts_utc")
+    timed = events.where(present("site_id", "event_ts_utc", "ingested_ts_utc"))
+    tally = by_site_and_fleet(timed.withColumn("lag", F.ceil(micros / 60e6)), ["lag"], F.count("*").alias("weight"))
+    lag, weight, groups = F.col("lag"), F.col("weight"), ["level", "site_id"]
+    return (
+        with_ranks(tally, groups, "lag")
+        .groupBy(*groups)
+        .agg(
+            F.sum(weight).alias("row_count"),
+            total(F.when(lag < 0, weight)).alias("early_rows"),
+            total(F.when(lag > LATE_HOURS * 60, weight)).alias("late_rows"),
+            *[nearest_rank("lag", percentile).alias(f"p{percentile}_minutes") for percentile in (50, 95, 99)],
+            F.max(lag).alias("max_minutes"),
+        )
+    )

@@ -27,20 +27,21 @@ def batch_counts() -> list[Column]:
     ]
 
 
+def batch_measures() -> list[Column]:
+    """Aggregate events into the three counts, the deepest retry and the longest duration."""
+    return [
+        *batch_counts(),
+        F.max("retry_count").alias("max_retry_count"),
+        F.max("duration_seconds").alias("max_batch_duration_s"),
+    ]
+
+
 def batch_reliability(events: DataFrame, *also_by: str) -> DataFrame:
     """The batch mart: batches, failures, retries and maxima per site and UTC day.
 
     ``also_by`` splits each site-day further, into parts that ``combine_batch_marts`` can add up.
     """
-    return (
-        dated_events(events)
-        .groupBy(*SITE_DAY, *also_by)
-        .agg(
-            *batch_counts(),
-            F.max("retry_count").alias("max_retry_count"),
-            F.max("duration_seconds").alias("max_batch_duration_s"),
-        )
-    )
+    return dated_events(events).groupBy(*SITE_DAY, *also_by).agg(*batch_measures())
 
 
 def combine_batch_marts(parts: DataFrame, *measures: Column) -> DataFrame:

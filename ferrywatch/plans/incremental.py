@@ -25,7 +25,15 @@ from ferrywatch.sources import schemas
 from ferrywatch.sources.extracts import Extracts
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import INSTANT, INT, LONG, schema_of
-from ferrywatch.sources.stored_table import Load, Quarantine, StoredTable, by_hash, by_id_block, by_week
+from ferrywatch.sources.stored_table import (
+    DEFAULT_BUCKETS,
+    Load,
+    Quarantine,
+    StoredTable,
+    by_hash,
+    by_id_block,
+    by_week,
+)
 
 SEED = "seed"
 
@@ -107,14 +115,21 @@ class ModelStore:
     """The core and weekly models over a ``DailyStore``.
 
     One restated day can move its site's medians and so the flags of all its days, but never those of
-    another site. The site is therefore the unit of refresh.
+    another site. The site is therefore the unit of refresh. The models are stored in ``buckets`` of
+    sites, a number that must not change once seeded; a load rewrites the buckets of the sites it names.
     """
 
-    def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        thresholds: Thresholds = DEFAULT_THRESHOLDS,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         self.spark, self.thresholds = spark, thresholds
         self.daily = DailyStore(spark, path)
-        self.core = StoredTable(spark, f"{path}/core", schemas.CORE_SCHEMA, by_hash("site_id"))
-        self.weekly = StoredTable(spark, f"{path}/weekly", schemas.WEEKLY_SCHEMA, by_hash("site_id"))
+        self.core = StoredTable(spark, f"{path}/core", schemas.CORE_SCHEMA, by_hash("site_id", buckets))
+        self.weekly = StoredTable(spark, f"{path}/weekly", schemas.WEEKLY_SCHEMA, by_hash("site_id", buckets))
         self._marts = OutputFolder(spark, f"{path}/marts")
 
     def seed(self, extracts: Extracts) -> None:

@@ -32,7 +32,8 @@ from ferrywatch.sources.workspace import cached
 log = logging.getLogger(__name__)
 
 # Where a rebuild that prepares its own extracts keeps them, below its output folder.
-PREPARED = "extracts"
+LOADED = "loaded"
+CLEANED = "cleaned"
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,8 @@ def clean_extracts(extracts: Extracts, output: OutputFolder) -> list[CleaningCou
 def rebuild_from_files(
     files: DataFrame, output_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, file_format: str = "csv"
 ) -> BuildCounts:
-    """Load the landed files into ``<output_dir>/extracts`` and rebuild from them alone."""
-    spark, prepared = files.sparkSession, f"{output_dir}/{PREPARED}"
+    """Load the landed files into ``<output_dir>/loaded`` and rebuild from them alone."""
+    spark, prepared = files.sparkSession, f"{output_dir}/{LOADED}"
     load_landed_files(files, OutputFolder(spark, prepared))
     return rebuild(spark, prepared, output_dir, thresholds, file_format=file_format)
 
@@ -99,9 +100,11 @@ def rebuild_from_clean_rows(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     file_format: str = "csv",
 ) -> tuple[list[CleaningCounts], BuildCounts]:
-    """Clean the extracts into ``<output_dir>/extracts`` and rebuild from the kept rows, baselines included."""
-    prepared = f"{output_dir}/{PREPARED}"
-    cleaned = clean_extracts(open_folder(spark, input_dir), OutputFolder(spark, prepared))
+    """Clean the extracts into ``<output_dir>/cleaned`` and rebuild from the kept rows, baselines included."""
+    extracts, prepared = open_folder(spark, input_dir), f"{output_dir}/{CLEANED}"
+    if extracts.folder.is_at(prepared):
+        raise ValueError(f"the cleaned tables would replace the input in {prepared}; choose another output folder")
+    cleaned = clean_extracts(extracts, OutputFolder(spark, prepared))
     return cleaned, rebuild(spark, prepared, output_dir, thresholds, file_format=file_format)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.columns import SITE_DAY
 from ferrywatch.learning import flag_risk
+from ferrywatch.learning.level_shifts import level_shifts
 from ferrywatch.operators import alerts, baselines, calibration
 from ferrywatch.operators.core import JUDGEMENT_COLUMNS
 from ferrywatch.operators.marts import troubled_days
@@ -63,6 +64,11 @@ def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.baseline_drift(HealthModel.from_folder(spark, data_dir).rated)
 
 
+def kpi_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which a site's KPI moved to a new level for good, though too little to be flagged."""
+    return level_shifts(HealthModel.from_folder(spark, data_dir).site_days)
+
+
 def baseline_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baselines refitted without their flagged days, again and again until none is left."""
     model = HealthModel.from_folder(spark, data_dir)

@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.plans.intake import rebuild_from_clean_rows, rebuild_from_files
-from ferrywatch.plans.rebuild import CORE, RULE_MART, WEEKLY, RebuildStopped, describe_models, rebuild
+from ferrywatch.plans.rebuild import BATCH_MART, CORE, WEEKLY, RebuildStopped, describe_models, rebuild
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.workspace import new_folder
@@ -37,6 +37,6 @@ def rebuild_model_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "rebuild-resumed")
     output = OutputFolder(spark, output_dir)
     with suppress(RebuildStopped):
-        rebuild(spark, data_dir, output_dir, should_stop=lambda: output.is_complete(RULE_MART))
+        rebuild(spark, data_dir, output_dir, should_stop=lambda: output.is_complete(BATCH_MART))
     rebuild(spark, data_dir, output_dir, resume=True)
     return output.read(WEEKLY)

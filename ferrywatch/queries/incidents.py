@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferrywatch.columns import FLAGS, INCIDENT
 from ferrywatch.concurrency import run_together
-from ferrywatch.operators import drilldown, incidents, report
+from ferrywatch.operators import drilldown, fleet, incidents, report
 from ferrywatch.operators.findings import findings
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources.workspace import checkpoint
@@ -14,6 +15,11 @@ def incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return HealthModel.from_folder(spark, data_dir).incidents
 
 
+def incident_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged site-day with its flags and the incident it belongs to, for joining other data to incidents."""
+    return HealthModel.from_folder(spark, data_dir).incident_days.select(*INCIDENT, "event_date", *FLAGS)
+
+
 def incident_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's worst figures, batch totals and breaching rules beside the site's baselines."""
     return HealthModel.from_folder(spark, data_dir).evidence.select(*incidents.EVIDENCE_COLUMNS)
@@ -53,3 +59,18 @@ def incident_retry_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incident's retried batches by reason, such as timeouts against rejections."""
     model = HealthModel.from_folder(spark, data_dir)
     return drilldown.incident_retry_reasons(model.incident_days, model.extracts.events)
+
+
+def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed batches by error message with its numbers masked, and how widely and how long each occurs."""
+    return fleet.failure_signatures(HealthModel.from_folder(spark, data_dir).extracts.events)
+
+
+def site_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's healthy share, number of incidents and time to recover, to find the chronic cases."""
+    return fleet.site_reliability(HealthModel.from_folder(spark, data_dir).site_days)
+
+
+def fleet_wide_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and dimension, whether far more sites were flagged than usual, which implies a shared cause."""
+    return fleet.fleet_wide_days(HealthModel.from_folder(spark, data_dir).site_days)

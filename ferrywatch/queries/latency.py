@@ -29,3 +29,8 @@ def approx_trailing_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_and_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily latency as a level per site times a factor per date, to tell slow sites from slow days."""
     return day_effects.site_and_day_effects(ExtractFolder(spark, data_dir).daily)
+
+
+def ingestion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late event rows reach the lake, per site and for the fleet, to choose how long a day stays open."""
+    return latency.ingestion_lag_profile(ExtractFolder(spark, data_dir).events)

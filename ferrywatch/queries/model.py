@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.learning import peer_groups
-from ferrywatch.operators import core, weekly
+from ferrywatch.operators import core, marts, weekly
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources.extracts import ExtractFolder
 
@@ -18,6 +18,11 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return HealthModel.from_folder(spark, data_dir).rule_mart
 
 
+def breaching_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule results above the breach line, for whoever owns the rules."""
+    return marts.breaching_rules(HealthModel.from_folder(spark, data_dir).rule_mart)
+
+
 def quality_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst rule and the rules in breach per site-day."""
     return HealthModel.from_folder(spark, data_dir).rule_days

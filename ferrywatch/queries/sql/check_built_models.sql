@@ -36,7 +36,7 @@ SELECT check_id, check_name, if(violations = 0, 'PASS', 'FAIL') AS status, viola
 FROM counted
 JOIN (VALUES
     (12, 'core_no_fan_out', 'Every total: rows gained or lost in a join distort them all.'),
-    (13, 'core_rates_within_bounds', 'Rate flags: a rate outside 0 to 100 comes from a wrong count, not from the transfer.'),
+    (13, 'core_rates_within_bounds', 'Rate flags: a rate outside 0 to 100 can only come from a wrong count.'),
     (14, 'weekly_seven_day_grain', 'Volume swings: they compare weeks of equal length.'),
     (15, 'weekly_volumes_tie_back', 'The scorecard: its volumes are those of the core.'),
     (16, 'weekly_rates_pooled', 'Weekly rates: busy days must weigh more than quiet ones.')

@@ -53,3 +53,8 @@ def stream_failures_after_deployment(spark: SparkSession, data_dir: str) -> Data
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch mart as kept from event files as they land, and land again."""
     return _caught_up(streaming.ExtractIngestStream, spark, data_dir)
+
+
+def stream_settled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch figures of each site-day, appended once when the watermark has passed it."""
+    return _caught_up(streaming.SettledDayStream, spark, data_dir)

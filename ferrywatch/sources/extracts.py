@@ -75,20 +75,20 @@ class ExtractFolder(Extracts):
     def __init__(self, spark: SparkSession, path: str, file_names: Mapping[str, str] | None = None) -> None:
         super().__init__(self._read)
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
         self._file_names = dict(file_names or {})
 
     def _find(self, source: Source) -> str | None:
         """The name that a table is stored under, or None if the folder lacks it."""
         given = self._file_names.get(source.name)
         candidates = [given] if given else [f"{source.name}.{extension}" for extension in FORMATS]
-        return next(filter(self._folder.holds, candidates), None)
+        return next(filter(self.folder.holds, candidates), None)
 
     def _locate(self, source: Source) -> tuple[str, str]:
         """The name and the format of a table that must be there."""
         name = self._find(source)
         if name is None:
-            raise FileNotFoundError(f"{self._folder.path} holds no {source.name} table")
+            raise FileNotFoundError(f"{self.folder.path} holds no {source.name} table")
         file_format = name.rpartition(".")[2]
         if file_format not in FORMATS:
             raise ValueError(f"{name} must end in one of: {', '.join(FORMATS)}")
@@ -101,9 +101,9 @@ class ExtractFolder(Extracts):
     def _read(self, source: Source) -> DataFrame:
         name, file_format = self._locate(source)
         if file_format == "csv":
-            return read_csv(self.spark, self._folder / name, source)
+            return read_csv(self.spark, self.folder / name, source)
         return self.spark.read.load(
-            self._folder / name, file_format, source.schema, mode="FAILFAST", timeZone="UTC"
+            self.folder / name, file_format, source.schema, mode="FAILFAST", timeZone="UTC"
         )
 
     def stream(self, source: Source, micro_batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
@@ -113,7 +113,7 @@ class ExtractFolder(Extracts):
             raise ValueError("a CSV stream would bind columns by position; stream it as landed files instead")
         # Spark streams a single file only if it is named by a pattern; the pattern matches folders too.
         return self.spark.readStream.load(
-            self._folder / f"{{{name}}}",
+            self.folder / f"{{{name}}}",
             file_format,
             source.schema,
             maxBytesPerTrigger=micro_batch_bytes,
@@ -124,7 +124,7 @@ class ExtractFolder(Extracts):
 
     def fingerprint(self, sources: Iterable[Source]) -> str:
         """A digest of the tables' file names, sizes and times, which changes when any file does."""
-        paths = [self._folder / self._locate(source)[0] for source in sources]
+        paths = [self.folder / self._locate(source)[0] for source in sources]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
         return digest.first()[0] or "no files"

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,22 +14,34 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def is_at(self, path: str) -> bool:
+        """Whether a path, however it is spelled, names this folder."""
+        base = self._fs.getUri(), self._fs.getWorkingDirectory()
+        return self._hadoop_path(path).makeQualified(*base).equals(self._hadoop_path(self.path).makeQualified(*base))
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The visible entries of a subfolder, sorted; none if it does not exist."""
+    def names_in(self, name: str, pattern: str = "[^._]*") -> list[str]:
+        """The entries of a subfolder that match a glob pattern, sorted; by default all but hidden ones."""
+        return sorted(entry.getPath().getName() for entry in self._entries(name, pattern))
+
+    def count_in(self, name: str, pattern: str) -> int:
+        """The number of matching entries in a subfolder, without fetching their names."""
+        return len(self._entries(name, pattern))
+
+    def _entries(self, name: str, pattern: str) -> Sequence[Any]:
         if not self.holds(name):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path(self / name)))
-        return sorted(entry for entry in names if not entry.startswith((".", "_")))
+        return self._fs.listStatus(self._hadoop_path(self / name), self._glob_filter(pattern))
 
     def read_note(self, name: str) -> dict[str, Any] | None:
         """The content of a note, or None if it is absent or its writer stopped halfway."""

@@ -17,7 +17,9 @@ Load = int | str
 DEFAULT_BUCKETS = 8
 
 _PART = "part"
+# Holds one note per load, named <position in the table's history>-<load>.json.
 _COMMITS = "_commits"
+_DIGITS = 10
 
 
 def by_week(day: ColumnOrName) -> Column:
@@ -98,18 +100,18 @@ class StoredTable:
         """
         if self.has_load(load):
             return
-        number = len(self._folder.names_in(_COMMITS))
+        number = f"{self._commit_count():0{_DIGITS}d}"
         before = self._current_versions()
         replaced = set(before if partitions is None else partitions)
 
-        version = f"{number:010d}-{uuid.uuid4().hex}"
+        version = f"{number}-{uuid.uuid4().hex}"
         placed = rows.select(*self.schema.fieldNames(), self._partition.alias(_PART))
         placed.write.partitionBy(_PART).parquet(self._folder / f"data/{version}")
         written = {name.removeprefix(f"{_PART}="): version for name in self._folder.names_in(f"data/{version}")}
 
         after = {name: kept for name, kept in before.items() if name not in replaced} | written
         note = {"partitions": after, "touched": sorted(replaced | set(written))}
-        self._folder.publish_note(f"{_COMMITS}/{number:010d}-{_note_name(load)}", note)
+        self._folder.publish_note(f"{_COMMITS}/{number}-{_note_name(load)}", note)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced partitions and abandoned loads, for a retention job to clear between loads."""
@@ -122,12 +124,17 @@ class StoredTable:
         ]
 
     def _commit_of(self, load: Load) -> str | None:
-        commits = self._folder.names_in(_COMMITS)
-        return next((name for name in commits if name.partition("-")[2] == _note_name(load)), None)
+        return next(iter(self._folder.names_in(_COMMITS, f"{'?' * _DIGITS}-{_note_name(load)}")), None)
+
+    def _commit_count(self) -> int:
+        return self._folder.count_in(_COMMITS, "[0-9]*.json")
 
     def _current_versions(self) -> dict[str, str]:
-        commits = self._folder.names_in(_COMMITS)
-        return self._folder.read_note(f"{_COMMITS}/{commits[-1]}")["partitions"] if commits else {}
+        count = self._commit_count()
+        if not count:
+            return {}
+        (latest,) = self._folder.names_in(_COMMITS, f"{count - 1:0{_DIGITS}d}-*.json")
+        return self._folder.read_note(f"{_COMMITS}/{latest}")["partitions"]
 
 
 def _note_name(load: Load) -> str:

@@ -6,6 +6,7 @@ from ferrywatch.streaming.events import BatchMartStream, EventRoutingStream, Fee
 from ferrywatch.streaming.files import ExtractIngestStream
 from ferrywatch.streaming.job import StreamJob
 from ferrywatch.streaming.rules import RuleBreachStream
+from ferrywatch.streaming.settled import SettledDayStream
 
 # The jobs by the name that the command line knows them under.
 STREAM_JOBS: dict[str, type[StreamJob]] = {
@@ -18,4 +19,5 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "live-flags": LiveFlagStream,
     "retry-incidents": RetryIncidentStream,
     "rule-breaches": RuleBreachStream,
+    "settled-days": SettledDayStream,
 }

@@ -15,10 +15,10 @@ from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import DATE, LONG, TEXT, UPDATES, schema_of
 from ferrywatch.sources.stored_table import StoredTable, by_week
-from ferrywatch.streaming.job import StreamJob
+from ferrywatch.streaming.job import MergingJob
 
 
-class DailyUpsertStream(StreamJob):
+class DailyUpsertStream(MergingJob):
     """Apply updates to the daily table, and keep weekly volumes and rates in step with it."""
 
     @cached_property
@@ -31,7 +31,7 @@ class DailyUpsertStream(StreamJob):
         """Volumes and pooled rates per site-week."""
         site_week = schema_of(site_id=TEXT, week_start=DATE, days_reported=LONG)
         schema = schema_of(site_week, schemas.VOLUME_SCHEMA, schemas.RATE_SCHEMA)
-        return StoredTable(self.spark, f"{self.path}/weekly", schema, by_week("week_start"))
+        return self.table("weekly", schema, by_week("week_start"))
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         if not self.weekly.has_load(SEED):
@@ -50,7 +50,7 @@ class DailyUpsertStream(StreamJob):
         return self.weekly.read()
 
 
-class LiveFlagStream(StreamJob):
+class LiveFlagStream(MergingJob):
     """Alert on each arriving row that deviates. Baselines are frozen, so an alert is never taken back."""
 
     @cached_property
@@ -63,7 +63,7 @@ class LiveFlagStream(StreamJob):
             schema_of(p95_latency_seconds=LONG),
             schemas.KPI_FLAG_SCHEMA,
         )
-        return StoredTable(self.spark, f"{self.path}/alerts", schema, by_week("event_date"))
+        return self.table("alerts", schema, by_week("event_date"))
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         baselines = stored_baselines(extracts, OutputFolder(self.spark, self.path))

@@ -14,31 +14,30 @@ from ferrywatch.operators.relational import union_all
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.schemas import DEPLOYMENTS, EVENTS, INSTANT, LONG, TEXT, schema_of
 from ferrywatch.sources.stored_table import StoredTable, by_week
-from ferrywatch.streaming.job import StreamJob
+from ferrywatch.streaming.job import MergingJob
 
 _DEPLOYMENT_SCHEMA = schema_of(deployment_id=LONG, site_id=TEXT, change_id=TEXT, deployed_ts_utc=INSTANT)
 
 
-class DeploymentFailureStream(StreamJob):
+class DeploymentFailureStream(MergingJob):
     """Keep the deployments that a failed batch followed within a day, whichever side arrives first."""
 
     @cached_property
     def deployments(self) -> StoredTable:
         """Every deployment seen that has a site and a time."""
-        week = by_week(utc_date("deployed_ts_utc"))
-        return StoredTable(self.spark, f"{self.path}/deployments", _DEPLOYMENT_SCHEMA, week)
+        return self.table("deployments", _DEPLOYMENT_SCHEMA, by_week(utc_date("deployed_ts_utc")))
 
     @cached_property
     def failures(self) -> StoredTable:
         """The failed batches seen, counted per site and instant."""
         schema = schema_of(site_id=TEXT, event_ts_utc=INSTANT, batches_failed=LONG)
-        return StoredTable(self.spark, f"{self.path}/failures", schema, by_week(utc_date("event_ts_utc")))
+        return self.table("failures", schema, by_week(utc_date("event_ts_utc")))
 
     @cached_property
     def matches(self) -> StoredTable:
         """One row per deployment with at least one failure after it."""
         schema = schema_of(_DEPLOYMENT_SCHEMA, batches_failed=LONG, first_failed_ts=INSTANT)
-        return StoredTable(self.spark, f"{self.path}/matches", schema, by_week(utc_date("deployed_ts_utc")))
+        return self.table("matches", schema, by_week(utc_date("deployed_ts_utc")))
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         deployed = extracts.stream(DEPLOYMENTS).where(present("site_id", "deployed_ts_utc"))

@@ -14,10 +14,10 @@ from ferrywatch.plans.incremental import BatchMartStore
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, DATE, EVENTS, INSTANT, LONG, SITE_DAY_SCHEMA, TEXT, schema_of
 from ferrywatch.sources.stored_table import Quarantine, StoredTable, by_hash, by_week
-from ferrywatch.streaming.job import StreamJob
+from ferrywatch.streaming.job import MergingJob
 
 
-class BatchMartStream(StreamJob):
+class BatchMartStream(MergingJob):
     """Keep the batch mart current; a late batch corrects the row of the day it ran."""
 
     @cached_property
@@ -37,7 +37,7 @@ class BatchMartStream(StreamJob):
         return self.mart.table.read().select(*BATCH_MART_SCHEMA.fieldNames())
 
 
-class RetryIncidentStream(StreamJob):
+class RetryIncidentStream(MergingJob):
     """Keep each site's runs of days with failed or deeply retried batches; a late one can join two runs."""
 
     @cached_property
@@ -52,7 +52,7 @@ class RetryIncidentStream(StreamJob):
             troubled_batches=LONG,
             batches_failed=LONG,
         )
-        return StoredTable(self.spark, f"{self.path}/runs", schema, by_hash("site_id"))
+        return self.table("runs", schema, by_hash("site_id"))
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         troubled = extracts.stream(EVENTS).where(batch_troubled(self.thresholds.retry_alert))
@@ -65,20 +65,20 @@ class RetryIncidentStream(StreamJob):
         return self.runs.read()
 
 
-class FeedSilenceStream(StreamJob):
+class FeedSilenceStream(MergingJob):
     """Keep the stretches of over a day in which a site sent nothing; a late batch can split or end one."""
 
     @cached_property
     def spans(self) -> StoredTable:
         """Each site's spans of activity: one more than its silences, however many batches it sends."""
         schema = schema_of(site_id=TEXT, first_seen_ts=INSTANT, last_seen_ts=INSTANT)
-        return StoredTable(self.spark, f"{self.path}/spans", schema, by_hash("site_id"))
+        return self.table("spans", schema, by_hash("site_id"))
 
     @cached_property
     def silences(self) -> StoredTable:
         """The current silences."""
         schema = schema_of(site_id=TEXT, last_seen_ts=INSTANT, resumed_ts=INSTANT)
-        return StoredTable(self.spark, f"{self.path}/silences", schema, by_hash("site_id"))
+        return self.table("silences", schema, by_hash("site_id"))
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         return extracts.stream(EVENTS).select("site_id", "event_ts_utc")
@@ -92,7 +92,7 @@ class FeedSilenceStream(StreamJob):
         return self.silences.read()
 
 
-class EventRoutingStream(StreamJob):
+class EventRoutingStream(MergingJob):
     """Store each batch once, deliver the late ones as a side output, and count both per site-day."""
 
     @cached_property
@@ -109,7 +109,7 @@ class EventRoutingStream(StreamJob):
     def counts(self) -> StoredTable:
         """Punctual batches, late batches and dropped repeats per site-day."""
         schema = schema_of(SITE_DAY_SCHEMA, on_time_batches=LONG, late_batches=LONG, repeats_dropped=LONG)
-        return StoredTable(self.spark, f"{self.path}/counts", schema, by_week("event_date"))
+        return self.table("counts", schema, by_week("event_date"))
 
     @cached_property
     def quarantine(self) -> Quarantine:
@@ -118,7 +118,7 @@ class EventRoutingStream(StreamJob):
 
     def _batch_table(self, name: str) -> StoredTable:
         schema = schema_of(EVENTS.schema, deliveries=LONG)
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, by_week(utc_date("event_ts_utc")))
+        return self.table(name, schema, by_week(utc_date("event_ts_utc")))
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         return extracts.stream(EVENTS)

@@ -15,10 +15,10 @@ from ferrywatch.sources.landed import EVENT_FILES, parse_lines, rejected_lines
 from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, DATE, INSTANT, LANDED_FILES, LONG, TEXT, schema_of
 from ferrywatch.sources.stored_table import Quarantine, StoredTable, by_hash, by_week
 from ferrywatch.sources.workspace import cached
-from ferrywatch.streaming.job import StreamJob
+from ferrywatch.streaming.job import MergingJob
 
 
-class ExtractIngestStream(StreamJob):
+class ExtractIngestStream(MergingJob):
     """Keep the batch mart current from event CSV files, replacing a file's rows when it lands again.
 
     A maximum cannot be subtracted, so each file's share of the mart is stored apart and the mart is
@@ -29,18 +29,18 @@ class ExtractIngestStream(StreamJob):
     def landings(self) -> StoredTable:
         """Per file name, a row for each landing and a row for each week that any landing had batches in."""
         schema = schema_of(file_name=TEXT, landed_ts_utc=INSTANT, file_id=LONG, week_start=DATE)
-        return StoredTable(self.spark, f"{self.path}/landings", schema, by_hash("file_name"))
+        return self.table("landings", schema, by_hash("file_name"))
 
     @cached_property
     def shares(self) -> StoredTable:
         """The batch mart of each current file on its own."""
         schema = schema_of(BATCH_MART_SCHEMA, file_name=TEXT, file_id=LONG)
-        return StoredTable(self.spark, f"{self.path}/shares", schema, by_week("event_date"))
+        return self.table("shares", schema, by_week("event_date"))
 
     @cached_property
     def mart(self) -> StoredTable:
         """The batch mart of all current files."""
-        return StoredTable(self.spark, f"{self.path}/batch_mart", BATCH_MART_SCHEMA, by_week("event_date"))
+        return self.table("batch_mart", BATCH_MART_SCHEMA, by_week("event_date"))
 
     @cached_property
     def quarantine(self) -> Quarantine:

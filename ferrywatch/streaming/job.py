@@ -1,22 +1,18 @@
-"""What all the streaming jobs share."""
+"""What the streaming jobs share."""
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.sources.extracts import ExtractFolder, InputFolder, open_folder
+from ferrywatch.sources.stored_table import StoredTable
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batches are applied as loads to stored tables under one folder.
-
-    No row is ever too late for these jobs, so a watermark could not bound Spark's state store. They
-    keep their state in partitioned tables instead, of which a micro-batch reads only the partitions
-    it touches. After a stop Spark repeats the unfinished micro-batch under its old number, and each
-    table takes a number only once, so nothing is lost or counted twice.
-    """
+    """A stream that keeps its outputs and its progress under one folder, and resumes from there."""
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
         self.spark, self.path, self.thresholds = spark, path, thresholds
@@ -26,8 +22,8 @@ class StreamJob(ABC):
         """Do any setup and return the stream, narrowed so that filters and columns reach the scan."""
 
     @abstractmethod
-    def apply(self, load: int, rows: DataFrame) -> None:
-        """Bring the tables up to date with one micro-batch."""
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """Say where the stream goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -36,15 +32,31 @@ class StreamJob(ABC):
     def start(self, input_dir: InputFolder, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream. Without an ``interval`` it ends once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.open(open_folder(self.spark, input_dir))
-            .writeStream.foreachBatch(lambda rows, load: self.apply(load, rows))
-            .option("checkpointLocation", f"{self.path}/_progress")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.sink(self.open(open_folder(self.spark, input_dir)))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/_progress")
 
     def catch_up(self, input_dir: InputFolder) -> DataFrame:
         """Process all that has arrived since the last run, and return the output table."""
         self.start(input_dir).awaitTermination()
         return self.result()
+
+
+class MergingJob(StreamJob):
+    """A stream whose micro-batches are applied as loads to stored tables.
+
+    No row is ever too late for these jobs, so a watermark could not bound Spark's state store. They
+    keep their state in partitioned tables instead, of which a micro-batch reads only the partitions
+    it touches. After a stop Spark repeats the unfinished micro-batch under its old number, and each
+    table takes a number only once, so nothing is lost or counted twice.
+    """
+
+    @abstractmethod
+    def apply(self, load: int, rows: DataFrame) -> None:
+        """Bring the tables up to date with one micro-batch."""
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(lambda rows, load: self.apply(load, rows))
+
+    def table(self, name: str, schema: StructType, partition: Column) -> StoredTable:
+        """One of the job's tables."""
+        return StoredTable(self.spark, f"{self.path}/{name}", schema, partition)

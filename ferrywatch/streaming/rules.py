@@ -14,20 +14,20 @@ from ferrywatch.operators.relational import union_all
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.schemas import DATE, DOUBLE, LONG, QUALITY, TEXT, schema_of
 from ferrywatch.sources.stored_table import StoredTable, by_week
-from ferrywatch.streaming.job import StreamJob
+from ferrywatch.streaming.job import MergingJob
 
 RULE_DAY = ["event_date", "rule_id"]
 _RECORD_SUMS = ["records_failed", "records_evaluated"]
 
 
-class RuleBreachStream(StreamJob):
+class RuleBreachStream(MergingJob):
     """Keep fleet-wide figures per rule and day, to show a rule that degrades at many sites at once."""
 
     @cached_property
     def breaching_sites(self) -> StoredTable:
         """The sites in breach per rule-day: the least that an exact distinct count has to remember."""
         schema = schema_of(event_date=DATE, rule_id=TEXT, site_id=TEXT)
-        return StoredTable(self.spark, f"{self.path}/breaching_sites", schema, by_week("event_date"))
+        return self.table("breaching_sites", schema, by_week("event_date"))
 
     @cached_property
     def rule_days(self) -> StoredTable:
@@ -42,7 +42,7 @@ class RuleBreachStream(StreamJob):
             records_failed=LONG,
             records_evaluated=LONG,
         )
-        return StoredTable(self.spark, f"{self.path}/rule_days", schema, by_week("event_date"))
+        return self.table("rule_days", schema, by_week("event_date"))
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         return rule_quality(extracts.stream(QUALITY)).where(present(*SITE_DAY, "rule_id", "rule_fail_pct"))

@@ -63,9 +63,10 @@ def _figures(chance: random.Random, site: str, offset: int) -> dict:
     delivered = received - chance.randint(0, 8) - (60 if spell in (3, 4, 5) else 0)
     valid = delivered - chance.randint(0, 8) - (70 if spell in (10, 11) else 0)
     p95 = chance.randint(295, 305) * (3 if spell in (5, 16, 17) else 1) + (offset**2 // 9 if site == "a" else 0)
+    figures = [received, delivered, valid, p95]
     if chance.random() < 0.06:
-        received, delivered, valid, p95 = (chance.choice([0, -1, 5, value]) for value in (received, delivered, valid, p95))
-    return daily(site, offset, received, delivered, valid, p95, workflow=chance.choice(["main"] * 5 + ["lab"]))
+        figures = [chance.choice([0, -1, 5, figure]) for figure in figures]
+    return daily(site, offset, *figures, workflow=chance.choice(["main"] * 5 + ["lab"]))
 
 
 def _daily_rows(chance: random.Random) -> list[dict]:
@@ -103,8 +104,9 @@ def _events(chance: random.Random) -> list[dict]:
 
 
 def _rule_results(chance: random.Random) -> list[dict]:
+    failed, evaluated = [0, 0, 2, 5, 10, 11, 11, 90, -1], [1_000] * 9 + [0, 7]
     return [
-        rule(site, offset, rule_id, chance.choice([0, 0, 2, 5, 10, 11, 11, 90, -1]), chance.choice([1_000] * 9 + [0, 7]))
+        rule(site, offset, rule_id, chance.choice(failed), chance.choice(evaluated))
         for site in [*SITES, "unlisted"]
         for offset in range(66)
         for rule_id in chance.choices(RULES, k=chance.choice([0, 2, 3, 4]))
@@ -175,7 +177,6 @@ def _files(chance: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
         columns, records = kind.schema.fieldNames(), tables[kind.source.name]
         texts = [_csv_text(chance, columns, records[start::20]) for start in range(20)]
         texts += [None, "", "\ufeff", ",".join(columns), f'"{columns[0]}\nx']
-        files += [
-            landed(next(ids), kind.name, text, f"part-{chance.randrange(30)}.csv", chance.randrange(2)) for text in texts
-        ]
+        for text in texts:
+            files.append(landed(next(ids), kind.name, text, f"part-{chance.randrange(30)}.csv", chance.randrange(2)))
     return files

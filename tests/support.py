@@ -165,6 +165,18 @@ def only_row(result: DataFrame) -> dict:
     return row
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it finally ran, without the first drafts that adaptive execution replaced."""
+    kept, draft_depth = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if draft_depth is None or depth < draft_depth:
+            draft_depth = depth if "== Initial Plan ==" in line else None
+        if draft_depth is None:
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns and equal rows in any order. Doubles may differ by the order of summing only."""
     actual, expected = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
@@ -185,4 +197,4 @@ def _same_value(got, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> list[tuple]:
-    return [(True,) if value is None else (False, round(value, 7) if isinstance(value, float) else value) for value in row]
+    return [(value is None, round(value, 7) if isinstance(value, float) else value) for value in row]

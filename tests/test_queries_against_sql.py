@@ -1,5 +1,6 @@
 """Every query that SQL can state returns exactly what its SQL does, on sample, odd and empty tables."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -8,11 +9,14 @@ import pytest
 
 from ferrywatch.queries import catalog
 from ferrywatch.queries.sql import statements
-from tests.support import assert_same_rows, duckdb_over, sample_dir
+from tests.support import assert_same_rows, duckdb_over, executed_plan, sample_dir
 
 QUERIES = catalog()
 STATEMENTS = statements()
 
+# Python evaluation, joins without a key, and windows without a partition.
+UNSCALABLE = re.compile(r"EvalPython|InPandas|Cartesian|NestedLoop|windowspecdefinition\((\S+ (ASC|DESC)|spec)")
+
 
 @pytest.fixture(scope="module")
 def folders(odd_dir, empty_dir) -> dict[str, str]:
@@ -23,8 +27,9 @@ def folders(odd_dir, empty_dir) -> dict[str, str]:
 def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
     """Start the selected cases a few at a time; on tables this small one query leaves most cores idle."""
 
-    def run(tables: str, name: str) -> pa.Table:
-        return QUERIES[name](spark, folders[tables]).toArrow()
+    def run(tables: str, name: str) -> tuple[pa.Table, str]:
+        result = QUERIES[name](spark, folders[tables])
+        return result.toArrow(), executed_plan(result)
 
     selected = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
     cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
@@ -42,8 +47,11 @@ def test_every_statement_belongs_to_a_query():
 def test_query_matches_its_sql(results, folders, name, tables):
     expected = duckdb_over(folders[tables]).sql(STATEMENTS[name]).to_arrow_table()
 
-    assert_same_rows(results[tables, name].result(), expected)
+    rows, plan = results[tables, name].result()
+
+    assert_same_rows(rows, expected)
     assert tables == "empty" or expected.num_rows > 0
+    assert not UNSCALABLE.search(plan)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATEMENTS)))
