@@ -123,18 +123,25 @@ def _report_build(counts: BuildCounts, options: argparse.Namespace) -> int:
 
 
 def _extracts(spark: SparkSession, options: argparse.Namespace) -> ExtractFolder:
-    return ExtractFolder(spark, options.input, dict(options.table))
+    return ExtractFolder(spark, options.input, dict(options.table), dict(options.csv_option))
 
 
 def _thresholds(options: argparse.Namespace) -> Thresholds:
     return Thresholds(**{field.name: getattr(options, field.name) for field in fields(Thresholds)})
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
 def _table_file(text: str) -> tuple[str, str]:
-    table, _, file_name = text.partition("=")
+    table, file_name = _name_and_value(text)
     known = [source.name for source in SOURCES]
-    if table not in known or not file_name:
-        raise argparse.ArgumentTypeError(f"expected TABLE=FILE with TABLE one of {', '.join(known)}")
+    if table not in known:
+        raise argparse.ArgumentTypeError(f"{table} is not one of {', '.join(known)}")
     return table, file_name
 
 
@@ -143,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     tables.add_argument(
         "--table", type=_table_file, action="append", default=[], metavar="TABLE=FILE", help="another file name"
     )
+    tables.add_argument(
+        "--csv-option", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE", help="such as sep=;"
+    )
     thresholds = argparse.ArgumentParser(add_help=False)
     for field in fields(Thresholds):
         option = f"--{field.name.replace('_', '-')}"

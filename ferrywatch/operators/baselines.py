@@ -1,6 +1,7 @@
 """Baselines that a long incident or a slow drift cannot drag along."""
 
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ferrywatch.functions.logic import any_of, one_row_each, present
 from ferrywatch.operators.core import JUDGEMENT_COLUMNS, baseline_measures, judge_rows, site_baselines
 from ferrywatch.operators.incidents import last_date_of
 from ferrywatch.operators.relational import attach, union_all
-from ferrywatch.sources.workspace import checkpoint
+from ferrywatch.sources.workspace import checkpoint, checkpoint_pass
 
 RECENT_DAYS = 14
 
@@ -76,7 +77,7 @@ def refit_baselines(
     kept = checkpoint(with_batches.withColumn("flag_retry", retries_deviate(thresholds)).select(*columns))
 
     fits = []
-    while True:
+    for number in count(1):
         fit = kept.groupBy(*SITE).agg(
             *baseline_measures(),
             *[worst_of(kpi).alias(kpi.column) for kpi in KPIS],
@@ -84,7 +85,8 @@ def refit_baselines(
             F.count("*").alias("fitted_rows"),
         )
         fits.append(checkpoint(fit.select(*SITE, *BASELINES, "fitted_rows", flagged.alias("drops_rows"))))
-        kept = checkpoint(attach(kept, fits[-1].where("drops_rows"), SITE, "inner").where(~flagged).select(*columns))
+        survivors = attach(kept, fits[-1].where("drops_rows"), SITE, "inner").where(~flagged)
+        kept = checkpoint_pass(survivors.select(*columns), number)
         if kept.isEmpty():
             break
 

@@ -1,11 +1,13 @@
 """Follow rollbacks and redeployments back to the rollout that began their chain."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrywatch.functions.logic import present
 from ferrywatch.operators.relational import attach, union_all
-from ferrywatch.sources.workspace import checkpoint
+from ferrywatch.sources.workspace import checkpoint, checkpoint_pass
 
 
 def rollback_chains(deployments: DataFrame) -> DataFrame:
@@ -28,17 +30,16 @@ def rollback_chains(deployments: DataFrame) -> DataFrame:
     linked = checkpoint(_jump(one_link_on, unmoved))
 
     # No open row points at a root any more, so the roots, which are most rows, stay out of the loop.
-    # Settled rows are written once and only read from then on; each pass rewrites just the open ones.
-    settled, open_rows = linked.where(~is_open), linked.where(is_open)
-    while True:
-        jumped = checkpoint(_jump(open_rows, settled.unionByName(open_rows)))
-        newly_settled, open_rows = jumped.where(~is_open), jumped.where(is_open)
-        if newly_settled.isEmpty():
+    still_open = None
+    for number in count(1):
+        was_open, still_open = still_open, linked.where(is_open).count()
+        if still_open in (0, was_open):
             break
-        settled = settled.unionByName(newly_settled)
+        advanced = linked.where(~is_open).unionByName(_jump(linked.where(is_open), linked))
+        linked = checkpoint_pass(advanced, number)
 
     rooted = F.col("chain_state") == "rooted"
-    return union_all([unmoved.where(is_root), settled, open_rows]).select(
+    return union_all([unmoved.where(is_root), linked]).select(
         "deployment_id",
         F.coalesce("chain_state", F.lit("cycle")).alias("chain_state"),
         F.when(rooted, F.col("target_id")).alias("root_deployment_id"),

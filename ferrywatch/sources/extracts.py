@@ -70,13 +70,21 @@ class ExtractFolder(Extracts):
     """Extracts stored in a folder as ``<table>.<format>``, each a file or a folder of files.
 
     ``file_names`` gives other names for some tables, such as ``{"transfer_daily": "days.csv"}``.
+    ``csv_options`` go to Spark's CSV reader, such as ``sep``, or ``multiLine`` if values hold line breaks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_names: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_names: Mapping[str, str] | None = None,
+        csv_options: Mapping[str, str] | None = None,
+    ) -> None:
         super().__init__(self._read)
         self.spark = spark
         self.folder = Folder(spark, path)
         self._file_names = dict(file_names or {})
+        self._csv_options = dict(csv_options or {})
 
     def _find(self, source: Source) -> str | None:
         """The name that a table is stored under, or None if the folder lacks it."""
@@ -101,7 +109,7 @@ class ExtractFolder(Extracts):
     def _read(self, source: Source) -> DataFrame:
         name, file_format = self._locate(source)
         if file_format == "csv":
-            return read_csv(self.spark, self.folder / name, source)
+            return read_csv(self.spark, self.folder / name, source, **self._csv_options)
         return self.spark.read.load(
             self.folder / name, file_format, source.schema, mode="FAILFAST", timeZone="UTC"
         )
@@ -138,14 +146,15 @@ def open_folder(spark: SparkSession, folder: InputFolder) -> ExtractFolder:
     return folder if isinstance(folder, ExtractFolder) else ExtractFolder(spark, folder)
 
 
-def read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, source: Source, **options: str) -> DataFrame:
     """Read a CSV table, binding the source's columns by header name.
 
     Declared columns that the header lacks are null and further columns ride along as text. Times
     without a zone are UTC. An unreadable value fails the job; to set such lines aside instead, or to
     read files whose headers differ, load them as landed files.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    strict = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    text = spark.read.options(**strict | options).csv(path)
     declared = [
         (_parse(field.name, field.dataType) if field.name in text.columns else F.lit(None))
         .cast(field.dataType)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PASSES_PER_TABLE = 8
+
 
 @cache
 def _local_stand_in() -> tempfile.TemporaryDirectory:
@@ -52,6 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_pass(rows: DataFrame, number: int) -> DataFrame:
+    """Cut the lineage of a loop's state after pass ``number``, in a loop that may run any number of times.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. State that is
+    joined with itself doubles the digits of its estimate on every pass, until planning grinds to a
+    halt. So every few passes the state is written as a table, whose size is measured afresh.
+    """
+    return materialize(rows) if number % _PASSES_PER_TABLE == 0 else checkpoint(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Their lineage rebuilds any that are lost."""

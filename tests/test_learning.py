@@ -18,6 +18,7 @@ from ferrywatch.learning.level_shifts import level_shifts
 from ferrywatch.learning.peer_groups import site_peer_groups
 from ferrywatch.learning.release_effects import release_effects
 from ferrywatch.operators.attribution import fleet_releases
+from ferrywatch.operators.baselines import refit_baselines
 from ferrywatch.queries import alerting, changes, model, volume
 from ferrywatch.queries.sql import statement
 from ferrywatch.sources.schemas import DAILY
@@ -82,6 +83,14 @@ def test_baseline_refit_matches_a_loop_over_each_site(spark, data_dir):
     assert max(row[4] for row in expected) > 1
 
 
+def test_baseline_refit_goes_on_for_as_many_passes_as_it_takes(spark):
+    # Each pass drops the two slowest days, which lowers the median just enough to expose the next two.
+    latencies = [1_000 + 10 * n for n in range(65)] + [2_461 - 15 * (n // 2) for n in range(64)]
+    fleet = model_of(spark, transfer_daily=[daily("A", offset, p95=p95) for offset, p95 in enumerate(latencies)])
+
+    assert rows_of(refit_baselines(fleet.rated, fleet.troubled_days)) == [("A", 99.0, 100.0, 1_320.0, 32, 65, 64)]
+
+
 @pytest.mark.parametrize("group_limit", [0, 10**6], ids=["by slices", "in memory"])
 def test_site_and_day_effects_match_five_sweeps_by_hand(spark, odd_dir, group_limit):
     days = ExtractFolder(spark, odd_dir).daily

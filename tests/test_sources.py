@@ -72,6 +72,14 @@ def test_csv_extracts_bind_by_name_and_keep_further_columns(spark, tmp_path):
     ]
 
 
+def test_csv_reader_options_are_passed_on(spark, tmp_path):
+    (tmp_path / "change_log.csv").write_text('scope;description\nA;"two\nlines"\n')
+
+    extracts = ExtractFolder(spark, str(tmp_path), csv_options={"sep": ";", "multiLine": "true"})
+
+    assert rows_of(extracts.changes, "scope", "description") == [("A", "two\nlines")]
+
+
 def test_an_unreadable_or_absent_extract_is_an_error(spark, tmp_path):
     (tmp_path / "transfer_daily.csv").write_text("site_id,records_received\nA,many\n")
     extracts = ExtractFolder(spark, str(tmp_path))
