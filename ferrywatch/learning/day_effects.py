@@ -33,8 +33,8 @@ def site_and_day_effects(daily: DataFrame, sweeps: int = SWEEPS, group_limit: in
 
     net_of_days = cells.withColumn("value", latency.cast("double"))
     for _ in range(sweeps):
-        levels = checkpoint(site_median(net_of_days, SITE))
-        factors = checkpoint(date_median(net_of(levels, SITE), _DATE))
+        levels = checkpoint(site_median(net_of_days, SITE).select(*SITE, "median"))
+        factors = checkpoint(date_median(net_of(levels, SITE), _DATE).select(*_DATE, "median"))
         # One row per calendar day, so it is safe to broadcast at any scale.
         net_of_days = net_of(F.broadcast(factors), _DATE)
 

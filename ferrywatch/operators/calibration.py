@@ -11,6 +11,7 @@ from ferrywatch.functions.arithmetic import spread, total
 from ferrywatch.functions.kpis import deviates, retries_deviate
 from ferrywatch.functions.logic import any_of, holds, one_row_each, present
 from ferrywatch.operators.marts import breaching_rules
+from ferrywatch.operators.relational import join_in_place
 
 CANDIDATE_DROPS_PP = (0.5, 1.0, 2.0, 3.0)
 CANDIDATE_LATENCY_RATIOS = (1.25, 1.5, 2.0)
@@ -65,7 +66,7 @@ def flag_sensitivity(core: DataFrame, rule_mart: DataFrame, thresholds: Threshol
     )
     with_rules = F.when(present("breaches"), F.col("reported")).otherwise(F.col("flagged"))
     stray = ~F.col("flag_valid")
-    return days.join(breaches, SITE_DAY, "left").agg(
+    return join_in_place(days, breaches, SITE_DAY, "left").agg(
         total("flagged").alias("flagged_days"),
         total(with_rules).alias("flagged_with_rules"),
         F.count_distinct(F.when(with_rules > F.col("flagged"), F.col("site_id"))).alias("sites_gaining"),

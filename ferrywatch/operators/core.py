@@ -10,7 +10,7 @@ from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.kpis import baseline_of, deviates, funnel_rate_columns, retries_deviate, worst_of
 from ferrywatch.functions.logic import any_of, present
 from ferrywatch.operators.fan_out import attach_marts
-from ferrywatch.operators.relational import attach
+from ferrywatch.operators.relational import attach, join_in_place
 
 JUDGEMENT_COLUMNS = [*KPI_COLUMNS, *BASELINES, *FLAGS, "any_flag"]
 
@@ -103,7 +103,9 @@ def judge_site_days(
             *[worst_of(kpi).alias(kpi.column) for kpi in KPIS],
         )
     )
-    return with_flags(worst.join(batch_days, SITE_DAY, "left").join(baselines, SITE, "left"), thresholds)
+    with_batches = join_in_place(worst, batch_days, SITE_DAY, "left")
+    # A partition has one baseline row for all the days of a site, so hashing those beats sorting the days.
+    return with_flags(with_batches.join(baselines.hint("shuffle_hash"), SITE, "left"), thresholds)
 
 
 def entity_day_flags(

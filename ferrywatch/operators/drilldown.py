@@ -12,24 +12,18 @@ from ferrywatch.functions.dates import utc_hour
 from ferrywatch.functions.kpis import batch_failed
 from ferrywatch.functions.logic import present
 from ferrywatch.operators.marts import dated_events, rule_in_breach
-from ferrywatch.operators.quantiles import ranked_median, with_ranks
 from ferrywatch.operators.relational import attach
 
 
 def _with_incident(rows: DataFrame, incident_days: DataFrame) -> DataFrame:
-    """The rows of sites that had an incident, with the ``start_date`` and ``days`` of the one they fall in.
+    """The rows of sites that had an incident, with the ``start_date`` of the one they fall in, if any.
 
-    Each site's incident days are packed into one map, no larger than the calendar. That side is far
-    smaller than a row per day, and the rows come out grouped by site, ready to be aggregated in place.
+    Each site's incident days are packed into one map, no larger than the calendar. The rows then come
+    out of the join grouped by site, so an aggregate over a site's days shrinks them before they move.
     """
-    incident = F.struct("start_date", F.count("*").over(Window.partitionBy(*INCIDENT)).alias("days"))
-    calendars = (
-        incident_days.withColumn("incident", incident)
-        .groupBy(*SITE)
-        .agg(F.map_from_entries(F.collect_list(F.struct("event_date", "incident"))).alias("calendar"))
-    )
-    placed = attach(rows, calendars, SITE, "inner").withColumn("incident", F.try_element_at("calendar", "event_date"))
-    return placed.select(*rows.columns, "incident.*")
+    calendar = F.map_from_entries(F.collect_list(F.struct("event_date", "start_date"))).alias("calendar")
+    placed = attach(rows, incident_days.groupBy(*SITE).agg(calendar), SITE, "inner")
+    return placed.withColumn("start_date", F.try_element_at("calendar", "event_date")).drop("calendar")
 
 
 def incident_rule_profile(
@@ -37,30 +31,24 @@ def incident_rule_profile(
 ) -> DataFrame:
     """Per incident and rule, the peak failure rate beside the site's median outside all its incidents."""
     results = rule_mart.where(present(*SITE_DAY, "rule_id", "rule_fail_pct"))
-    placed = _with_incident(results, incident_days)
-
-    # Outside incidents only the count of each rate matters. Results inside keep their date, but weigh
-    # nothing in the median, so one pass over a site's rule yields both its normal level and its peaks.
-    inside = present("start_date")
-    site_rule = [*SITE, "rule_id"]
-    tally = placed.groupBy(
-        *site_rule, "start_date", F.when(inside, F.col("event_date")).alias("event_date"), "rule_fail_pct"
-    ).agg(F.count_if(~inside).alias("weight"))
-    normal = ranked_median("rule_fail_pct", over=Window.partitionBy(*site_rule))
-
-    highest_then_earliest = F.struct((-F.col("rule_fail_pct")).alias("rate"), "event_date")
-    breach_dates = F.collect_set(F.when(rule_in_breach(thresholds), F.col("event_date")))
-    return (
-        with_ranks(tally, site_rule, "rule_fail_pct")
-        .withColumn("normal_fail_pct", normal)
-        .where(inside)
+    rate, inside = F.col("rule_fail_pct"), present("start_date")
+    highest_then_earliest = F.when(inside, F.struct((-rate).alias("rate"), "event_date"))
+    breach_dates = F.collect_set(F.when(inside & rule_in_breach(thresholds), F.col("event_date")))
+    # All the days outside incidents form one group, with no start date. Rates are in thousandths of a
+    # point, so its median needs no more memory for a site with very many results.
+    periods = (
+        _with_incident(results, incident_days)
         .groupBy(*INCIDENT, "rule_id")
         .agg(
-            F.max("rule_fail_pct").alias("peak_fail_pct"),
+            F.max(rate).alias("peak_fail_pct"),
             F.min(highest_then_earliest)["event_date"].alias("peak_date"),
             F.size(breach_dates).cast("long").alias("breach_days"),
-            F.max("normal_fail_pct").alias("normal_fail_pct"),
+            F.median(F.when(~inside, rate)).alias("normal_fail_pct"),
         )
+    )
+    return (
+        periods.withColumn("normal_fail_pct", F.max("normal_fail_pct").over(Window.partitionBy(*SITE, "rule_id")))
+        .where(inside)
         .withColumn("peak_ratio", F.try_divide("peak_fail_pct", "normal_fail_pct"))
     )
 
@@ -70,10 +58,10 @@ def incident_failure_hours(incident_days: DataFrame, events: DataFrame) -> DataF
 
     A recurring hour points at one scheduled batch rather than at the site as a whole.
     """
+    length = F.count("*").over(Window.partitionBy(*INCIDENT)).alias("days")
     failure_dates = F.collect_set(F.when(batch_failed(), F.col("event_date")))
     return (
-        _with_incident(dated_events(events), incident_days)
-        .where(present("start_date"))
+        attach(dated_events(events), incident_days.select(*SITE_DAY, "start_date", length), SITE_DAY, "inner")
         .groupBy(*INCIDENT, "days", utc_hour("event_ts_utc").alias("hour_utc"))
         .agg(
             F.count("*").alias("batches"),

@@ -1,12 +1,12 @@
 """Exact quantiles of groups that are too large to hold in memory.
 
-All of them work on a tally: one row per group and value, with the number of times it occurs in
-``weight``. Tallies are built by ordinary aggregation, which spreads a hot group over the cluster.
+All of them work on a tally: rows that each hold a value and, in ``weight``, how often it occurs.
+Tallies are built by ordinary aggregation, which spreads a hot group over the cluster.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrywatch.operators.relational import attach
@@ -36,41 +36,49 @@ def nearest_rank(value: str, percentile: int) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def ranked_median(value: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate a ranked tally into its median, or compute that as a window function ``over`` the group."""
-    twice_rank, size = F.col("last_rank") * 2, F.col("group_size")
-    middles = [F.min(F.when(reached, F.col(value))) for reached in (twice_rank >= size, twice_rank > size)]
-    lower, upper = middles if over is None else [middle.over(over) for middle in middles]
-    return (lower + upper) / 2
-
-
 def median_in_memory(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The weighted ``median`` of ``value`` per group in one pass, holding each group's values."""
-    return tally.groupBy(*keys).agg(F.percentile("value", 0.5, F.col("weight")).alias("median"))
+    """Per group, the ``group_size`` and the ``lowest``, ``median`` and ``highest`` of ``value``.
+
+    It takes one pass, and holds each group's distinct values in memory.
+    """
+    return tally.groupBy(*keys).agg(
+        F.sum("weight").alias("group_size"),
+        F.min("value").alias("lowest"),
+        F.percentile("value", 0.5, F.col("weight")).alias("median"),
+        F.max("value").alias("highest"),
+    )
 
 
 def median_by_slices(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The weighted ``median`` of ``value`` per group in two passes, for groups of any size.
+    """The same as ``median_in_memory`` in two passes, for groups of any size.
 
-    The first pass counts thin slices of the value range and finds those that hold the middle
-    positions. The second ranks the values of those slices only.
+    The first pass counts thin slices of the value range, and finds those that hold the first, the
+    middle and the last positions. The second ranks the values of those slices only.
     """
-    value = F.col("value")
+    value, size = F.col("value"), F.col("group_size")
     sliced = tally.withColumn("slice", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT))
     slices = with_ranks(sliced.groupBy(*keys, "slice").agg(F.sum("weight").alias("weight")), keys, "slice")
-    middle_slices = (
+    holds_an_end = (F.col("ranks_before") == 0) | (F.col("last_rank") == size)
+    holds_the_middle = size.between(F.col("ranks_before") * 2, F.col("last_rank") * 2)
+    wanted = (
         slices.withColumn("ranks_before", F.col("last_rank") - F.col("weight"))
-        .where("2 * last_rank >= group_size AND 2 * ranks_before <= group_size")
+        .where(holds_an_end | holds_the_middle)
         .select(*keys, "slice", "ranks_before", "group_size")
     )
-    within_slice = Window.partitionBy(*keys, "slice").orderBy("value")
+
+    within_slice, twice_rank = Window.partitionBy(*keys, "slice").orderBy("value"), F.col("last_rank") * 2
+    lower_middle, upper_middle = F.min(F.when(twice_rank >= size, value)), F.min(F.when(twice_rank > size, value))
     return (
-        attach(sliced, middle_slices, [*keys, "slice"], "inner")
+        attach(sliced, wanted, [*keys, "slice"], "inner")
         .groupBy(*keys, "slice", "ranks_before", "group_size", "value")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("last_rank", F.col("ranks_before") + F.sum("weight").over(within_slice))
-        .groupBy(*keys)
-        .agg(ranked_median("value").alias("median"))
+        .groupBy(*keys, "group_size")
+        .agg(
+            F.min(value).alias("lowest"),
+            ((lower_middle + upper_middle) / 2).alias("median"),
+            F.max(value).alias("highest"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from ferrywatch.columns import SITE, SITE_DAY, SITE_WEEK, VOLUMES
 from ferrywatch.functions.logic import all_of, holds, present
 from ferrywatch.operators.marts import dated_events
 from ferrywatch.operators.quantiles import IN_MEMORY_GROUP_LIMIT, median_method
-from ferrywatch.operators.relational import attach
+from ferrywatch.operators.relational import attach, join_in_place
 from ferrywatch.operators.volume import site_day_volumes
 from ferrywatch.operators.weekly import weekly_volumes
 
@@ -23,9 +23,8 @@ def event_ratios(daily: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy(*SITE_DAY)
         .agg(F.sum("record_count").alias("event_records"))
     )
-    return claimed.join(_positive_volumes(daily), SITE_DAY).withColumn(
-        "ratio", F.try_divide("event_records", "records_received")
-    )
+    compared = join_in_place(claimed, _positive_volumes(daily), SITE_DAY)
+    return compared.withColumn("ratio", F.try_divide("event_records", "records_received"))
 
 
 def source_reconciliation(
@@ -50,19 +49,13 @@ def source_reconciliation(
 
     # Events give one ratio a day, but nothing limits how many rule results one site has.
     evaluated = quality.where(present(*SITE_DAY, "records_evaluated"))
-    tally = (
-        attach(evaluated, _positive_volumes(daily), SITE_DAY, "inner")
-        .groupBy(*SITE, F.try_divide("records_evaluated", "records_received").alias("value"))
-        .agg(F.count("*").alias("weight"))
+    tally = attach(evaluated, _positive_volumes(daily), SITE_DAY, "inner").select(
+        *SITE, F.try_divide("records_evaluated", "records_received").alias("value"), F.lit(1).alias("weight")
     )
-    medians = median_method(evaluated, SITE, group_limit)(tally, SITE)
-    ranges = tally.groupBy(*SITE).agg(
-        F.lit("rules").alias("population"),
-        F.sum("weight").alias("ratios"),
-        F.min("value").alias("min_ratio"),
-        F.max("value").alias("max_ratio"),
+    of_rules = median_method(evaluated, SITE, group_limit)(tally, SITE).withColumnsRenamed(
+        {"group_size": "ratios", "lowest": "min_ratio", "median": "median_ratio", "highest": "max_ratio"}
     )
-    return of_events.unionByName(ranges.join(medians.withColumnRenamed("median", "median_ratio"), SITE))
+    return of_events.unionByName(of_rules.withColumn("population", F.lit("rules")))
 
 
 def reconciliation_monitor(daily: DataFrame, events: DataFrame, tolerance: float = 1.5) -> DataFrame:

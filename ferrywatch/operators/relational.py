@@ -34,6 +34,14 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(keyed, same_keys, how).drop(*renamed.values())
 
 
+def join_in_place(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join two aggregates on the keys that both are already partitioned by, moving neither.
+
+    Left to its estimates Spark might still broadcast one of them, which here could only cost time.
+    """
+    return left.join(right.hint("merge"), keys, how)
+
+
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Count narrow, cheaply read rows and mark them for broadcast only if there are few enough."""
     return F.broadcast(rows) if rows.count() <= row_limit else rows

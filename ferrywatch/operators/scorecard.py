@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ferrywatch.columns import BASELINES, DELIVERY, LATENCY, RATES, SITE, SITE_WEEK, VALID, VOLUMES, Kpi
 from ferrywatch.functions.arithmetic import percent, totals
 from ferrywatch.functions.display import count_text, fill, percent_text, seconds_text, week_text
+from ferrywatch.operators.relational import join_in_place
 from ferrywatch.operators.weekly import with_week
 
 
@@ -24,21 +25,17 @@ def latest_complete_week(days: DataFrame) -> Column:
 def site_scorecard(weekly: DataFrame, baselines: DataFrame, week: Column) -> DataFrame:
     """Each site's figures for the week, with a status that follows its daily flags and not its volume."""
     needs_review = fill("REVIEW ({} flagged days)", "flagged_days")
-    return (
-        weekly.where(F.col("week_start") == week)
-        .join(baselines, SITE)
-        .select(
-            *SITE_WEEK,
-            "records_received",
-            "wow_received_pct",
-            *RATES,
-            "worst_daily_p95_seconds",
-            "batches_failed",
-            "batches_retried",
-            "flagged_days",
-            *BASELINES,
-            F.when(F.col("flagged_days") == 0, "OK").otherwise(needs_review).alias("status"),
-        )
+    return join_in_place(weekly.where(F.col("week_start") == week), baselines, SITE).select(
+        *SITE_WEEK,
+        "records_received",
+        "wow_received_pct",
+        *RATES,
+        "worst_daily_p95_seconds",
+        "batches_failed",
+        "batches_retried",
+        "flagged_days",
+        *BASELINES,
+        F.when(F.col("flagged_days") == 0, "OK").otherwise(needs_review).alias("status"),
     )
 
 

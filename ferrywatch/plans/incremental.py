@@ -23,6 +23,7 @@ from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources import schemas
 from ferrywatch.sources.extracts import Extracts
+from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import INSTANT, INT, LONG, schema_of
 from ferrywatch.sources.stored_table import (
@@ -37,15 +38,24 @@ from ferrywatch.sources.stored_table import (
 
 SEED = "seed"
 
+# The ids of a first load of events are spread over about this many blocks, of at least this many ids.
+_FIRST_LOAD_BLOCKS = 16
+_MIN_BLOCK_IDS = 50_000
 
-def split_by_arrival(rows: DataFrame, arrival: str, cutoffs: Sequence[date]) -> dict[int, DataFrame]:
-    """Divide rows into loads 1, 2, ... at UTC midnight of each cutoff. Unknown arrivals come last."""
-    arrived, loads, remaining = F.col(arrival), {}, rows
-    for number, cutoff in enumerate(sorted(cutoffs), start=1):
-        midnight = utc_midnight(F.lit(cutoff))
-        loads[number] = remaining.where(arrived < midnight)
-        remaining = rows.where((arrived >= midnight) | arrived.isNull())
-    return loads | {len(cutoffs) + 1: remaining}
+
+def split_by_arrival(
+    rows: DataFrame, arrival: str, cutoffs: Sequence[date], unknown_first: bool = False
+) -> dict[int, DataFrame]:
+    """Divide rows into loads 1, 2, ... at UTC midnight of each cutoff.
+
+    Rows whose arrival is unknown go into the last load, or with ``unknown_first`` into the first.
+    """
+    arrived, midnights = F.col(arrival), [utc_midnight(F.lit(cutoff)) for cutoff in sorted(cutoffs)]
+    opened = [arrived.isNotNull(), *[arrived >= midnight for midnight in midnights]]
+    not_closed = [*[arrived < midnight for midnight in midnights], arrived.isNotNull()]
+    windows = [start & end for start, end in zip(opened, not_closed, strict=True)]
+    windows[0 if unknown_first else -1] |= arrived.isNull()
+    return {number: rows.where(window) for number, window in enumerate(windows, start=1)}
 
 
 def stored_baselines(extracts: Extracts, output: OutputFolder, period_end: date = REFERENCE_PERIOD_END) -> DataFrame:
@@ -80,15 +90,31 @@ class DailyStore:
 
 
 class EventStore:
-    """The batch events with one current row per id."""
+    """The batch events with one current row per id.
+
+    A rerun may carry another time, so rows are stored by blocks of ids rather than by date. Ids rise
+    over time, which lets a load leave old blocks alone. The first load settles the size of a block.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = StoredTable(spark, f"{path}/events", schemas.EVENTS.schema, by_id_block("transfer_id"))
+        self._folder = Folder(spark, path)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
+    @property
+    def table(self) -> StoredTable:
+        """The stored events."""
+        block_bits = (self._folder.read_note("layout.json") or {}).get("block_bits", 0)
+        partition = by_id_block("transfer_id", block_bits)
+        return StoredTable(self.spark, self._folder / "events", schemas.EVENTS.schema, partition)
+
     def apply(self, load: Load, events: DataFrame) -> None:
         """Upsert new, redelivered and rerun batches; those without an id are quarantined."""
+        if not self._folder.holds("layout.json"):
+            lowest, highest = events.agg(F.min("transfer_id"), F.max("transfer_id")).first()
+            block_ids = max(((highest or 0) - (lowest or 0)) // _FIRST_LOAD_BLOCKS, _MIN_BLOCK_IDS)
+            self._folder.publish_note("layout.json", {"block_bits": block_ids.bit_length()})
+
         identified = present("transfer_id")
         run_together(
             self.spark,

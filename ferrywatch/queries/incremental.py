@@ -27,14 +27,14 @@ def daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per site-day and merge the updates into it load by load; return the stored table."""
     extracts, store = ExtractFolder(spark, data_dir), DailyStore(spark, new_folder(spark, "daily"))
     store.seed(extracts.daily)
-    _deliver_at_least_once(store, split_by_arrival(extracts.updates, "loaded_ts_utc", YEARLY_LOADS))
+    _deliver_at_least_once(store, split_by_arrival(extracts.updates, "loaded_ts_utc", YEARLY_LOADS, unknown_first=True))
     return store.table.read().drop("loaded_ts_utc")
 
 
 def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the events load by load into a table with the latest row of each batch, and return it."""
     events, store = ExtractFolder(spark, data_dir).events, EventStore(spark, new_folder(spark, "events"))
-    _deliver_at_least_once(store, split_by_arrival(events, "ingested_ts_utc", YEARLY_LOADS))
+    _deliver_at_least_once(store, split_by_arrival(events, "ingested_ts_utc", YEARLY_LOADS, unknown_first=True))
     return store.table.read()
 
 

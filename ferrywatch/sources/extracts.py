@@ -18,6 +18,8 @@ FORMATS = ("parquet", "orc", "csv", "json")
 # A backlog is worked off in micro-batches of about this size, so a stop loses little work.
 MICRO_BATCH_BYTES = 256 * 1024**3
 
+_READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
+
 
 class Extracts:
     """The source tables of one fleet. A table is opened only when something asks for it."""
@@ -110,25 +112,19 @@ class ExtractFolder(Extracts):
         name, file_format = self._locate(source)
         if file_format == "csv":
             return read_csv(self.spark, self.folder / name, source, **self._csv_options)
-        return self.spark.read.load(
-            self.folder / name, file_format, source.schema, mode="FAILFAST", timeZone="UTC"
-        )
+        rows = self.spark.read.load(self.folder / name, file_format, source.schema, **_READ_OPTIONS)
+        return rows.select(*source.columns)
 
     def stream(self, source: Source, micro_batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-        """Read a table as a stream that picks up each of its files once, as they appear."""
+        """Read a table as a stream that picks up each of its files once, however old, as they appear."""
         name, file_format = self._locate(source)
         if file_format == "csv":
             raise ValueError("a CSV stream would bind columns by position; stream it as landed files instead")
-        # Spark streams a single file only if it is named by a pattern; the pattern matches folders too.
-        return self.spark.readStream.load(
-            self.folder / f"{{{name}}}",
-            file_format,
-            source.schema,
-            maxBytesPerTrigger=micro_batch_bytes,
-            maxFileAge="36500d",
-            mode="FAILFAST",
-            timeZone="UTC",
-        )
+        # Spark streams a single file only if it is named by a pattern.
+        path = self.folder / (f"{{{name}}}" if self.folder.holds_file(name) else name)
+        pacing = {"maxBytesPerTrigger": micro_batch_bytes, "maxFileAge": "36500d"}
+        rows = self.spark.readStream.load(path, file_format, source.schema, **_READ_OPTIONS, **pacing)
+        return rows.select(*source.columns)
 
     def fingerprint(self, sources: Iterable[Source]) -> str:
         """A digest of the tables' file names, sizes and times, which changes when any file does."""

@@ -30,6 +30,10 @@ class Folder:
         """Whether a file or folder of that relative name exists."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def holds_file(self, name: str) -> bool:
+        """Whether that name exists and is a single file."""
+        return self.holds(name) and self._fs.getFileStatus(self._hadoop_path(self / name)).isFile()
+
     def names_in(self, name: str, pattern: str = "[^._]*") -> list[str]:
         """The entries of a subfolder that match a glob pattern, sorted; by default all but hidden ones."""
         return sorted(entry.getPath().getName() for entry in self._entries(name, pattern))

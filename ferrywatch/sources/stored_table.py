@@ -32,8 +32,8 @@ def by_hash(key: ColumnOrName, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def by_id_block(key: ColumnOrName, block_bits: int = 24, buckets: int = 256) -> Column:
-    """Partition by blocks of consecutive ids, so that a load of recent ids touches few partitions."""
+def by_id_block(key: ColumnOrName, block_bits: int, buckets: int = 256) -> Column:
+    """Partition by blocks of ``2 ** block_bits`` consecutive ids, so that recent ids touch few partitions."""
     return F.pmod(F.shiftright(key, block_bits), F.lit(buckets))
 
 
@@ -94,10 +94,7 @@ class StoredTable:
         self.rewrite(load, others.unionByName(rows.select(*self.schema.fieldNames())), touched)
 
     def rewrite(self, load: Load, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of their partitions, and empty the rest of ``partitions``.
-
-        Without ``partitions`` the rows become the whole table.
-        """
+        """Put ``rows`` in place of the given partitions, or of the whole table. They may also add new ones."""
         if self.has_load(load):
             return
         number = f"{self._commit_count():0{_DIGITS}d}"
@@ -109,9 +106,11 @@ class StoredTable:
         placed.write.partitionBy(_PART).parquet(self._folder / f"data/{version}")
         written = {name.removeprefix(f"{_PART}="): version for name in self._folder.names_in(f"data/{version}")}
 
-        after = {name: kept for name, kept in before.items() if name not in replaced} | written
-        note = {"partitions": after, "touched": sorted(replaced | set(written))}
-        self._folder.publish_note(f"{_COMMITS}/{number}-{_note_name(load)}", note)
+        kept = {name: older for name, older in before.items() if name not in replaced}
+        if overwritten := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"load {load} would discard the stored rows of partitions {overwritten}")
+        note = {"partitions": kept | written, "touched": sorted(replaced | set(written))}
+        self._folder.publish_note(f"{_COMMITS}/{number}-{_escaped(load)}.json", note)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced partitions and abandoned loads, for a retention job to clear between loads."""
@@ -124,7 +123,7 @@ class StoredTable:
         ]
 
     def _commit_of(self, load: Load) -> str | None:
-        return next(iter(self._folder.names_in(_COMMITS, f"{'?' * _DIGITS}-{_note_name(load)}")), None)
+        return next(iter(self._folder.names_in(_COMMITS, f"{'?' * _DIGITS}-{_escaped(load)}.json")), None)
 
     def _commit_count(self) -> int:
         return self._folder.count_in(_COMMITS, "[0-9]*.json")
@@ -137,21 +136,23 @@ class StoredTable:
         return self._folder.read_note(f"{_COMMITS}/{latest}")["partitions"]
 
 
-def _note_name(load: Load) -> str:
-    return f"{quote(str(load), safe='')}.json"
-
-
 class Quarantine:
     """Rows set aside by incremental loads, in one folder per load so that a rerun adds no copies."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
+        self._folder = Folder(spark, path)
 
     def keep(self, load: Load, rows: DataFrame) -> None:
-        """Store the rows that a load rejected."""
-        rows.write.parquet(f"{self.path}/load={quote(str(load), safe='')}", mode="overwrite")
+        """Store the rows that a load rejected, unless an earlier attempt has done so."""
+        name = f"load={_escaped(load)}"
+        if not self._folder.holds(f"{name}/_SUCCESS"):
+            rows.write.parquet(self._folder / name, mode="overwrite")
 
     def read(self) -> DataFrame:
         """Every rejected row, with the load that carried it."""
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self._folder.path)
+
+
+def _escaped(load: Load) -> str:
+    return quote(str(load), safe="")

@@ -12,7 +12,10 @@ from ferrywatch.sources.stored_table import StoredTable
 
 
 class StreamJob(ABC):
-    """A stream that keeps its outputs and its progress under one folder, and resumes from there."""
+    """A stream that keeps its outputs and its progress under one folder, and resumes from there.
+
+    The two belong together: to start over, use a new folder rather than clearing a part of this one.
+    """
 
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
         self.spark, self.path, self.thresholds = spark, path, thresholds

@@ -55,6 +55,13 @@ def test_replacing_keys_with_nothing_empties_their_partition(spark, table):
     assert values_of(table.read(), "event_date") == [day(0), day(14)]
 
 
+def test_rows_outside_the_partitions_being_replaced_are_refused(spark, table):
+    with pytest.raises(ValueError, match="would discard .*2025-11-10"):
+        table.rewrite("second", frame(spark, DAILY, steady("B", [0, 7])), {"2025-11-03"})
+
+    assert values_of(table.read(), "site_id") == ["A"] * 3
+
+
 def test_a_load_that_dies_before_its_commit_leaves_no_trace_in_the_table(spark, table, monkeypatch):
     incoming = frame(spark, DAILY, [daily("B", 0)])
 
@@ -100,6 +107,19 @@ def test_a_rerun_replaces_its_failure_whole(spark, tmp_path):
     assert store.quarantine.read().count() == 1
 
 
+def test_a_load_of_recent_ids_leaves_older_blocks_alone(spark, tmp_path):
+    def batches(ids):
+        return frame(spark, EVENTS, [event("A", at(0), transfer_id=n * 10**9) for n in ids])
+
+    EventStore(spark, str(tmp_path)).apply("history", batches(range(100)))
+    reopened = EventStore(spark, str(tmp_path))
+    reopened.apply("today", batches([98, 99, 100]))
+
+    assert len(reopened.table.touched_by("history")) >= 8
+    assert len(reopened.table.touched_by("today")) == 1
+    assert reopened.table.read().count() == 101
+
+
 def test_late_batches_correct_their_day_and_a_rerun_load_counts_once(spark, tmp_path):
     store = BatchMartStore(spark, str(tmp_path))
     late = frame(spark, EVENTS, [event("A", at(0), "failed", retries=2), event("A", at(20))])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ferrywatch import streaming
+from ferrywatch import ExtractFolder, streaming
 from ferrywatch.queries.sql import statement
 from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.schemas import DAILY, DEPLOYMENTS, EVENTS, LANDED_FILES, SOURCES, Source
@@ -77,6 +78,19 @@ def test_an_interrupted_stream_loses_and_doubles_nothing(interrupted_runs, odd_d
     assert_same_rows(result, duckdb_over(odd_dir).sql(statement(f"stream_{name.replace('-', '_')}")).to_arrow_table())
 
 
+def test_a_table_partitioned_by_date_is_worked_off_in_several_micro_batches(spark, odd_dir, tmp_path, monkeypatch):
+    results = ExtractFolder(spark, odd_dir).quality
+    results.write.partitionBy("event_date").parquet(str(tmp_path / "quality_results.parquet"))
+    extracts, job = ExtractFolder(spark, str(tmp_path)), streaming.RuleBreachStream(spark, str(tmp_path / "out"))
+    monkeypatch.setattr(extracts, "stream", partial(extracts.stream, micro_batch_bytes=60_000))
+
+    streamed = job.catch_up(extracts)
+
+    assert job.rule_days.has_load(1)
+    assert_same_rows(streamed, duckdb_over(odd_dir).sql(statement("stream_rule_breaches")).to_arrow_table())
+    assert_same_rows(extracts.quality, results)
+
+
 def test_a_late_failure_joins_two_runs(spark, tmp_path):
     job = streaming.RetryIncidentStream(spark, str(tmp_path / "out"))
 
