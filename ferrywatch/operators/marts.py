@@ -7,7 +7,7 @@ from ferrywatch.columns import SITE_DAY
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.dates import utc_date
 from ferrywatch.functions.kpis import batch_failed, batch_troubled, rule_fail_rate
-from ferrywatch.functions.logic import present
+from ferrywatch.functions.logic import holds, present
 
 BATCH_COUNTS = ["batches_total", "batches_failed", "batches_retried"]
 BATCH_MAXIMA = ["max_retry_count", "max_batch_duration_s"]
@@ -88,20 +88,35 @@ def breaching_rules(rule_mart: DataFrame, thresholds: Thresholds = DEFAULT_THRES
 
 
 def quality_day_summary(rule_mart: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Per site-day, the worst rule and its rate, and the rules in breach.
+    """Per site-day, the worst rule and its rate, and the rules in breach."""
+    return with_rule_ids_joined(combine_rule_summaries(single_rule_summaries(rule_mart, thresholds)))
+
+
+def single_rule_summaries(rule_mart: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Each rule result that has a site and a date, as a summary of itself alone."""
+    breach = holds(rule_in_breach(thresholds))
+    return rule_mart.where(present(*SITE_DAY)).select(
+        *SITE_DAY,
+        F.col("rule_fail_pct").alias("dq_worst_rule_fail_pct"),
+        breach.cast("long").alias("dq_rules_breaching"),
+        F.col("rule_id").alias("dq_worst_rule_id"),
+        F.when(breach & present("rule_id"), F.array("rule_id")).alias("dq_breaching_rule_ids"),
+    )
 
-    Of rules that tie for worst the smallest id is named, so row order never matters.
-    """
-    rate, breach = F.col("rule_fail_pct"), rule_in_breach(thresholds)
-    worst_first = F.struct((-rate).alias("rate"), F.isnull("rule_id").alias("unnamed"), "rule_id")
-    breaching_ids = F.sort_array(F.collect_set(F.when(breach, F.col("rule_id"))))
-    return (
-        rule_mart.where(present(*SITE_DAY))
-        .groupBy(*SITE_DAY)
-        .agg(
-            F.max(rate).alias("dq_worst_rule_fail_pct"),
-            F.count_if(breach).alias("dq_rules_breaching"),
-            F.min(F.when(rate.isNotNull(), worst_first))["rule_id"].alias("dq_worst_rule_id"),
-            F.array_join(breaching_ids, ",").alias("dq_breaching_rule_ids"),
-        )
+
+def combine_rule_summaries(parts: DataFrame) -> DataFrame:
+    """Merge a site-day's summaries into one. Of rules that tie for worst the smallest id is named."""
+    rate, rule_id = F.col("dq_worst_rule_fail_pct"), F.col("dq_worst_rule_id")
+    worst_first = F.struct((-rate).alias("rate"), rule_id.isNull().alias("unnamed"), rule_id.alias("rule_id"))
+    breaching_ids = F.array_distinct(F.flatten(F.collect_set("dq_breaching_rule_ids")))
+    return parts.groupBy(*SITE_DAY).agg(
+        F.max(rate).alias("dq_worst_rule_fail_pct"),
+        F.sum("dq_rules_breaching").alias("dq_rules_breaching"),
+        F.min(F.when(rate.isNotNull(), worst_first))["rule_id"].alias("dq_worst_rule_id"),
+        F.sort_array(breaching_ids).alias("dq_breaching_rule_ids"),
     )
+
+
+def with_rule_ids_joined(summaries: DataFrame) -> DataFrame:
+    """Turn the array of breaching rules into the comma-separated text that the core carries."""
+    return summaries.withColumn("dq_breaching_rule_ids", F.array_join("dq_breaching_rule_ids", ","))

@@ -17,10 +17,17 @@ from ferrywatch.functions.dates import utc_midnight
 from ferrywatch.functions.logic import present
 from ferrywatch.operators.baselines import frozen_baselines
 from ferrywatch.operators.core import funnel_rates, site_day_core
-from ferrywatch.operators.marts import batch_reliability, combine_batch_marts
+from ferrywatch.operators.marts import (
+    batch_reliability,
+    combine_batch_marts,
+    combine_rule_summaries,
+    rule_quality,
+    single_rule_summaries,
+    with_rule_ids_joined,
+)
+from ferrywatch.operators.relational import union_all
 from ferrywatch.operators.upserts import as_first_versions, current_events, current_site_days
 from ferrywatch.operators.weekly import weekly_rollup
-from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources import schemas
 from ferrywatch.sources.extracts import Extracts
 from ferrywatch.sources.filesystem import Folder
@@ -138,11 +145,11 @@ class BatchMartStore:
 
 
 class ModelStore:
-    """The core and weekly models over a ``DailyStore``.
+    """The core and weekly models, and the daily table and site-day marts that they are refreshed from.
 
     One restated day can move its site's medians and so the flags of all its days, but never those of
     another site. The site is therefore the unit of refresh. The models are stored in ``buckets`` of
-    sites, a number that must not change once seeded; a load rewrites the buckets of the sites it names.
+    sites, and a load rewrites those of the sites it names. Use the same settings for every load.
     """
 
     def __init__(
@@ -154,37 +161,65 @@ class ModelStore:
     ) -> None:
         self.spark, self.thresholds = spark, thresholds
         self.daily = DailyStore(spark, path)
-        self.core = StoredTable(spark, f"{path}/core", schemas.CORE_SCHEMA, by_hash("site_id", buckets))
-        self.weekly = StoredTable(spark, f"{path}/weekly", schemas.WEEKLY_SCHEMA, by_hash("site_id", buckets))
-        self._marts = OutputFolder(spark, f"{path}/marts")
+        week, bucket = by_week("event_date"), by_hash("site_id", buckets)
+        self.batch_mart = StoredTable(spark, f"{path}/batch_mart", schemas.BATCH_MART_SCHEMA, week)
+        self.rule_days = StoredTable(spark, f"{path}/rule_days", schemas.RULE_SUMMARY_SCHEMA, week)
+        self.core = StoredTable(spark, f"{path}/core", schemas.CORE_SCHEMA, bucket)
+        self.weekly = StoredTable(spark, f"{path}/weekly", schemas.WEEKLY_SCHEMA, bucket)
 
-    def seed(self, extracts: Extracts) -> None:
-        """Build the models once in full, and keep the marts so that no refresh reads raw events or rules."""
-        if self.weekly.has_load(SEED):
-            return
-        model = HealthModel(extracts, self.thresholds)
-        run_together(
-            self.spark,
-            lambda: self.daily.seed(extracts.daily),
-            lambda: self._marts.write("batches", model.batch_mart, "parquet"),
-            lambda: self._marts.write("rules", model.rule_days, "parquet"),
-        )
-        self.core.rewrite(SEED, site_day_core(*self._core_inputs(), self.thresholds))
-        self.weekly.rewrite(SEED, weekly_rollup(self.core.read(), self.thresholds))
+    def apply(
+        self,
+        load: Load,
+        updates: DataFrame | None = None,
+        *,
+        daily: DataFrame | None = None,
+        events: DataFrame | None = None,
+        quality: DataFrame | None = None,
+    ) -> None:
+        """Merge the new rows of any of the feeds, then recompute the core and weekly rows of the sites they name.
 
-    def apply(self, load: Load, updates: DataFrame) -> None:
-        """Upsert the updates, then recompute the core and weekly rows of the sites they name."""
+        The first load builds the models in full. No later one reads the raw rows of an earlier one.
+        """
         if self.weekly.has_load(load):
             return
-        self.daily.apply(load, updates)
-
-        sites = updates.where(present(*SITE_DAY)).select(*SITE).distinct()
-        inputs = [rows.join(sites, SITE, "left_semi") for rows in self._core_inputs()]
-        self.core.replace(load, sites, site_day_core(*inputs, self.thresholds))
+        feeds = [rows for rows in (updates, daily, events, quality) if rows is not None]
+        if not feeds:
+            raise ValueError(f"load {load} has no table in it")
+        self._merge_feeds(load, updates, daily, events, quality)
+
+        inputs = [
+            self.daily.table.read().select(*schemas.DAILY.columns),
+            self.batch_mart.read(),
+            with_rule_ids_joined(self.rule_days.read()),
+        ]
+        if self.core.is_empty():
+            self.core.rewrite(load, site_day_core(*inputs, self.thresholds))
+            self.weekly.rewrite(load, weekly_rollup(self.core.read(), self.thresholds))
+            return
 
+        sites = union_all(rows.select(*SITE) for rows in feeds).where(present(*SITE)).distinct()
+        of_sites = [rows.join(sites, SITE, "left_semi") for rows in inputs]
+        self.core.replace(load, sites, site_day_core(*of_sites, self.thresholds))
         refreshed = self.core.read(self.core.touched_by(load)).join(sites, SITE, "left_semi")
         self.weekly.replace(load, sites, weekly_rollup(refreshed, self.thresholds))
 
-    def _core_inputs(self) -> list[DataFrame]:
-        daily = self.daily.table.read().select(*schemas.DAILY.columns)
-        return [daily, self._marts.read("batches"), self._marts.read("rules")]
+    def _merge_feeds(
+        self,
+        load: Load,
+        updates: DataFrame | None,
+        daily: DataFrame | None,
+        events: DataFrame | None,
+        quality: DataFrame | None,
+    ) -> None:
+        merges = []
+        versions = [] if updates is None else [updates]
+        if daily is not None:
+            versions.append(as_first_versions(daily))
+        if versions:
+            merges.append(lambda: self.daily.apply(load, union_all(versions)))
+        if events is not None:
+            merges.append(lambda: self.batch_mart.merge(load, batch_reliability(events), combine_batch_marts))
+        if quality is not None:
+            summaries = single_rule_summaries(rule_quality(quality), self.thresholds)
+            merges.append(lambda: self.rule_days.merge(load, summaries, combine_rule_summaries))
+        run_together(self.spark, *merges)

@@ -32,6 +32,13 @@ def report_of(core: DataFrame, weekly: DataFrame, digest: DataFrame) -> DataFram
     return report_text(display, fleet_summary(weekly, week), digest)
 
 
+def write_report(report: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write a report's lines in place of the earlier report, and return its numbered data lines."""
+    text = checkpoint(report)
+    output.write(REPORT, text.select("line"), "text")
+    return numbered_data_lines(text)
+
+
 def trends_of(rated: DataFrame, judged: DataFrame) -> DataFrame:
     """The trend series of rated daily rows, shaded by the flags in ``judged``."""
     flagged = flagged_days(judged).where(present(*SITE_DAY)).select(*SITE_DAY).distinct()
@@ -50,9 +57,7 @@ def publish_scorecard(
     weekly, digest = run_together(
         spark, lambda: checkpoint(weekly_rollup(core, thresholds)), lambda: checkpoint(digest_of(core))
     )
-    text = checkpoint(report_of(core, weekly, digest))
-    OutputFolder(spark, output_dir).write(REPORT, text.select("line"), "text")
-    return numbered_data_lines(text)
+    return write_report(report_of(core, weekly, digest), OutputFolder(spark, output_dir))
 
 
 def publish_trends(

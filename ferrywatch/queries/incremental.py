@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.operators.upserts import flag_changes
-from ferrywatch.plans.incremental import BatchMartStore, DailyStore, EventStore, ModelStore, split_by_arrival
+from ferrywatch.plans.incremental import SEED, BatchMartStore, DailyStore, EventStore, ModelStore, split_by_arrival
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.workspace import new_folder
@@ -48,11 +48,20 @@ def incremental_batch_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_core_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the core and weekly models, refresh only the sites that have updates, and return the core."""
     extracts, store = ExtractFolder(spark, data_dir), ModelStore(spark, new_folder(spark, "models"))
-    store.seed(extracts)
+    store.apply(SEED, daily=extracts.daily, events=extracts.events, quality=extracts.quality)
     _deliver_at_least_once(store, {1: extracts.updates})
     return store.core.read()
 
 
+def incremental_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the models current as both batch events and restated days arrive; return the weekly model."""
+    extracts, store = ExtractFolder(spark, data_dir), ModelStore(spark, new_folder(spark, "models"))
+    events = split_by_arrival(extracts.events, "ingested_ts_utc", YEARLY_LOADS, unknown_first=True)
+    store.apply(SEED, daily=extracts.daily, events=events[1], quality=extracts.quality)
+    store.apply(1, extracts.updates, events=events[2])
+    return store.weekly.read()
+
+
 def flag_changes_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site-days that the pending updates would flag or clear: new, restated, or by a moved baseline."""
     model = HealthModel.from_folder(spark, data_dir)

@@ -1,4 +1,8 @@
 -- Holds as long as no batch is read after its day has settled.
-SELECT *
-FROM batch_reliability
-WHERE event_date + 1 + 11 <= (SELECT max(event_date) FROM batch_reliability)
+WITH plausible AS (
+    SELECT * FROM transfer_events
+    WHERE epoch_us(event_ts_utc) >= 0 AND (epoch_us(event_ts_utc) - epoch_us(ingested_ts_utc) > 86400000000) IS NOT TRUE
+), mart AS (
+    WITH transfer_events AS (SELECT * FROM plausible) SELECT * FROM ({batch_reliability})
+)
+SELECT * FROM mart WHERE event_date + 1 + 11 <= (SELECT max(event_date) FROM mart)

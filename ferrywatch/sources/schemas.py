@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -139,19 +140,16 @@ _BATCH_MEASURES = schema_of(
 )
 BATCH_MART_SCHEMA = schema_of(SITE_DAY_SCHEMA, _BATCH_MEASURES)
 
+_WORST_RULE = schema_of(dq_worst_rule_fail_pct=DOUBLE, dq_rules_breaching=LONG, dq_worst_rule_id=TEXT)
+RULE_SUMMARY_SCHEMA = schema_of(SITE_DAY_SCHEMA, _WORST_RULE, dq_breaching_rule_ids=ArrayType(TEXT))
+
 CORE_SCHEMA = schema_of(
     DAILY.schema,
     RATE_SCHEMA,
     _BATCH_MEASURES,
-    schema_of(
-        dq_worst_rule_fail_pct=DOUBLE,
-        dq_rules_breaching=LONG,
-        dq_worst_rule_id=TEXT,
-        dq_breaching_rule_ids=TEXT,
-        baseline_delivery_pct=DOUBLE,
-        baseline_valid_pct=DOUBLE,
-        baseline_p95_s=DOUBLE,
-    ),
+    _WORST_RULE,
+    schema_of(dq_breaching_rule_ids=TEXT),
+    schema_of(baseline_delivery_pct=DOUBLE, baseline_valid_pct=DOUBLE, baseline_p95_s=DOUBLE),
     KPI_FLAG_SCHEMA,
     flag_retry=BOOLEAN,
     any_flag=BOOLEAN,

@@ -65,6 +65,10 @@ class StoredTable:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self._current_versions()
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
@@ -81,7 +85,7 @@ class StoredTable:
         """Upsert: ``combine`` reduces the stored and the incoming rows of the touched partitions together."""
         if self.has_load(load):
             return
-        touched = self.partitions_of(incoming) if self._current_versions() else set()
+        touched = set() if self.is_empty() else self.partitions_of(incoming)
         both = self.read(touched).unionByName(incoming.select(*self.schema.fieldNames()))
         self.rewrite(load, combine(both), touched)
 

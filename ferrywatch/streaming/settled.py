@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ferrywatch.functions.dates import utc_date
-from ferrywatch.functions.logic import present
+from ferrywatch.functions.dates import more_than_hours_apart, utc_date
+from ferrywatch.functions.logic import holds, present
 from ferrywatch.operators.marts import batch_measures
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, EVENTS
@@ -17,14 +17,17 @@ class SettledDayStream(StreamJob):
 
     The watermark bounds Spark's state to the days still open. The price is that a batch arriving after
     its day has settled is not counted here; ``BatchMartStream`` is the job that corrects for those.
+    Nor is a batch dated before 1970, where the watermark starts, or over a day after its own arrival:
+    one such wrong clock would otherwise settle every open day at once.
     """
 
     grace_days = 11
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
+        from_the_future = holds(more_than_hours_apart("ingested_ts_utc", "event_ts_utc", 24))
         return (
             extracts.stream(EVENTS)
-            .where(present("site_id", "event_ts_utc"))
+            .where(present("site_id", "event_ts_utc") & ~from_the_future)
             .withWatermark("event_ts_utc", f"{self.grace_days} days")
             .groupBy(F.window("event_ts_utc", "1 day"), "site_id")
             .agg(*batch_measures())

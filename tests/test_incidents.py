@@ -9,9 +9,23 @@ from ferrywatch.operators.incidents import recovery_audit
 from ferrywatch.operators.report import incident_digest
 from ferrywatch.operators.volume import volume_catch_up
 from ferrywatch.queries.incidents import findings_report
+from ferrywatch.queries.sql import statement
 from ferrywatch.sources.schemas import DEPLOYMENTS, EVENTS
 from tests.story import STORY
-from tests.support import at, daily, day, deployment, event, frame, model_of, rows_of, steady, write_extracts
+from tests.support import (
+    assert_same_rows,
+    at,
+    daily,
+    day,
+    deployment,
+    duckdb_over,
+    event,
+    frame,
+    model_of,
+    rows_of,
+    steady,
+    write_extracts,
+)
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +124,19 @@ def test_findings_grade_the_closest_change_and_say_what_is_missing(spark, tmp_pa
     assert "recovery" not in report["slow"].missing_evidence
 
 
+def test_findings_cover_exactly_the_material_incidents_of_odd_rows(spark, odd_dir):
+    expected = duckdb_over(odd_dir).sql(f"""
+        SELECT site_id, start_date, details AS how_far, shortfall
+        FROM ({statement("incident_digest")}) JOIN ({statement("volume_shortfall")}) USING (site_id, start_date)
+        WHERE days > 1 OR dimension_label <> 'retries'
+    """)
+
+    report = findings_report(spark, odd_dir).toArrow()
+
+    assert_same_rows(report.select(expected.columns), expected.to_arrow_table())
+    assert all(how_far in text and "Still needed: " in text for how_far, text in rows_of(report, "how_far", "finding"))
+
+
 def test_the_deployment_before_an_incident_may_be_as_late_as_its_onset(spark):
     model = model_of(
         spark,

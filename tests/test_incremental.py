@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from ferrywatch import ExtractFolder, OutputFolder
+from ferrywatch import OutputFolder
 from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.incremental import BatchMartStore, DailyStore, EventStore, ModelStore, stored_baselines
 from ferrywatch.queries.sql import statement
 from ferrywatch.sources.filesystem import Folder
-from ferrywatch.sources.schemas import DAILY, EVENTS, UPDATES
+from ferrywatch.sources.schemas import DAILY, EVENTS, QUALITY, UPDATES
 from ferrywatch.sources.stored_table import StoredTable, by_week
 from tests.odd_fleet import odd_fleet
 from tests.support import (
@@ -131,18 +131,22 @@ def test_late_batches_correct_their_day_and_a_rerun_load_counts_once(spark, tmp_
     assert rows_of(store.table.read()) == [(day(0), "A", 2, 1, 1, 2, 60, 1, 2), (day(20), "A", 1, 0, 0, 0, 60, 2, 2)]
 
 
-def test_refreshing_site_by_site_equals_a_full_rebuild(spark, odd_dir, tmp_path):
-    store, updates = ModelStore(spark, str(tmp_path)), odd_fleet()["daily_updates"]
-    one_site = [row for row in updates if row["site_id"] == "A"]
+def test_refreshing_load_by_load_equals_a_full_rebuild(spark, odd_dir, tmp_path):
+    store, fleet = ModelStore(spark, str(tmp_path)), odd_fleet()
 
-    store.seed(ExtractFolder(spark, odd_dir))
-    for load, rows in enumerate([updates[::2], updates[1::2], one_site]):
-        store.apply(load, frame(spark, UPDATES, rows))
+    def half(source, which):
+        return frame(spark, source, fleet[source.name][which::2])
+
+    store.apply("a", daily=half(DAILY, 0), events=half(EVENTS, 0), quality=half(QUALITY, 0))
+    store.apply("b", half(UPDATES, 0), daily=half(DAILY, 1))
+    store.apply("c", half(UPDATES, 1), events=half(EVENTS, 1), quality=half(QUALITY, 1))
+    store.apply("c", half(UPDATES, 1), events=half(EVENTS, 1), quality=half(QUALITY, 1))
+    store.apply("one site again", half(UPDATES, 0).where("site_id = 'A'"))
 
     expected = duckdb_over(odd_dir).sql(statement("incremental_core_refresh")).to_arrow_table()
     assert_same_rows(store.core.read(), expected)
     assert_same_rows(store.weekly.read(), weekly_rollup(store.core.read()))
-    assert len(store.core.touched_by(2)) == 1
+    assert len(store.core.touched_by("one site again")) == 1
 
 
 def test_frozen_baselines_stay_as_first_stored(spark, tmp_path):

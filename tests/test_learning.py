@@ -1,8 +1,10 @@
 """Iterative and fitted results, against brute force in plain Python or by their held-out quality."""
 
+import math
 import random
 from collections import defaultdict
-from statistics import median
+from datetime import date, timedelta
+from statistics import mean, median
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from ferrywatch.learning.peer_groups import site_peer_groups
 from ferrywatch.learning.release_effects import release_effects
 from ferrywatch.operators.attribution import fleet_releases
 from ferrywatch.operators.baselines import refit_baselines
-from ferrywatch.queries import alerting, changes, model, volume
+from ferrywatch.queries import alerting, model, volume
 from ferrywatch.queries.sql import statement
 from ferrywatch.sources.schemas import DAILY
 from tests.support import (
@@ -98,11 +100,11 @@ def test_site_and_day_effects_match_five_sweeps_by_hand(spark, odd_dir, group_li
     cells = [cell for cell in cells if None not in cell and cell[2] > 0]
     factors = defaultdict(lambda: 1.0)
     for _ in range(5):
-        levels = medians_by_key((site, p95 / factors[date]) for site, date, p95 in cells)
-        factors = medians_by_key((date, p95 / levels[site]) for site, date, p95 in cells)
+        levels = medians_by_key((site, p95 / factors[on]) for site, on, p95 in cells)
+        factors = medians_by_key((on, p95 / levels[site]) for site, on, p95 in cells)
 
     assert rows_of(site_and_day_effects(days, group_limit=group_limit)) == [
-        *sorted(("day", date.isoformat(), factor) for date, factor in factors.items()),
+        *sorted(("day", on.isoformat(), factor) for on, factor in factors.items()),
         *sorted(("site", site, level) for site, level in levels.items()),
     ]
 
@@ -133,6 +135,18 @@ def test_the_forecast_sees_nothing_of_the_week_it_forecasts(spark):
         ]
 
 
+def test_every_known_site_day_of_the_last_week_gets_a_usable_forecast(spark, odd_dir):
+    wanted = """
+        SELECT event_date, site_id, volume FROM {}
+        QUALIFY event_date > max(event_date) OVER () - 7
+            AND min(event_date) OVER (PARTITION BY site_id) <= max(event_date) OVER () - 7
+    """
+    forecasts = rows_of(volume.volume_forecast(spark, odd_dir))
+
+    assert [row[:3] for row in forecasts] == sorted(sql_rows(odd_dir, "site_day_volumes", wanted))
+    assert all(0 <= row[3] < math.inf for row in forecasts)
+
+
 def test_flag_risk_scores_exactly_the_healthy_days_that_have_a_tomorrow(spark, data_dir):
     examples = f"""
         WITH days AS (SELECT event_date, site_id, bool_or(any_flag) AS flagged FROM {{}} GROUP BY ALL)
@@ -231,10 +245,46 @@ def test_release_effects_recover_a_planted_effect_despite_a_fleet_wide_slowdown(
     assert (found["at once", "latency"].effect, found["at once", "latency"].sites_treated) == (None, 0)
 
 
-def test_release_effects_are_finite_on_odd_rows(spark, odd_dir):
-    estimates = changes.change_effect_estimate(spark, odd_dir).where("std_error IS NOT NULL").collect()
+def latency_effect_by_hand(latency: dict[tuple, float], rollouts: dict[str, date]) -> tuple[float, float]:
+    """One release's effect on log latency and its standard error, cohort by cohort."""
 
-    assert estimates and all(np.isfinite([row.effect, row.ci_low, row.ci_high]).all() for row in estimates)
+    def shift(site: str, start: date) -> float | None:
+        sides = [[(site, start + timedelta(days=n)) for n in offsets] for offsets in ((0, 1), (-3, -2, -1))]
+        after, before = [[latency[key] for key in side if key in latency] for side in sides]
+        return mean(after) - mean(before) if after and before else None
+
+    contributions, reached = defaultdict(float), set()
+    for start in set(rollouts.values()):
+        shifts = {site: shift(site, start) for site, on in latency if on == start}
+        known = {site: value for site, value in shifts.items() if value is not None}
+        cohort = [site for site in known if rollouts.get(site) == start]
+        controls = [site for site in known if rollouts.get(site, date.max) > start + timedelta(days=1)]
+        if cohort and controls:
+            reached.update(cohort)
+            for site in cohort + controls:
+                weight = 1 if site in cohort else -len(cohort) / len(controls)
+                contributions[site] += weight * (known[site] - mean(known[other] for other in controls))
+    effect = sum(contributions.values()) / len(reached)
+    squares = sum((value - effect * (site in reached)) ** 2 for site, value in contributions.items())
+    return effect, (squares / len(reached) / (len(reached) - 1)) ** 0.5
+
+
+def test_release_effects_match_a_cohort_by_cohort_calculation_on_odd_rows(spark, odd_dir):
+    fleet = HealthModel.from_folder(spark, odd_dir)
+    site_days, releases = fleet.site_days.where("p95_latency_seconds > 0"), fleet_releases(fleet.extracts.changes)
+    days = rows_of(site_days, "site_id", "event_date", "p95_latency_seconds")
+    latency = {(site, on): 100 * math.log(p95) for site, on, p95 in days}
+    rollouts = defaultdict(dict)
+    steps = fleet.extracts.deployments.where("deploy_kind = 'rollout'").dropna(subset=["site_id", "deployed_ts_utc"])
+    for instant, release, site in rows_of(steps, "deployed_ts_utc", "change_id", "site_id"):
+        rollouts[release].setdefault(site, instant.date())
+
+    estimates = release_effects(site_days, releases, fleet.extracts.deployments)
+
+    found = rows_of(estimates.where("metric = 'latency' AND sites_treated > 1"), "change_id", "effect", "std_error")
+    assert len(found) > 3
+    for release, *figures in found:
+        assert figures == pytest.approx(latency_effect_by_hand(latency, rollouts[release]))
 
 
 def test_a_small_lasting_shift_is_dated_and_noise_is_not(spark):

@@ -164,6 +164,7 @@ def test_a_day_settles_once_and_takes_late_batches_until_then(spark, tmp_path):
         inbox = deliver(tmp_path / "in", EVENTS, [event("A", instant) for instant in instants])
         return rows_of(job.catch_up(inbox), "event_date", "batches_total")
 
+    deliver(tmp_path / "in", EVENTS, [event("wrong clock", at(900), ingested_ts_utc=at(0))])
     assert settled_after(at(0), at(11, 23)) == []
     assert settled_after(at(0, 23), at(12, 0)) == [(day(0), 2)]
     assert settled_after(at(0), at(1), at(13)) == [(day(0), 2), (day(1), 1)]
