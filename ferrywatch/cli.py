@@ -11,16 +11,16 @@ from pyspark.sql import SparkSession
 
 from ferrywatch import queries
 from ferrywatch.config import Thresholds
-from ferrywatch.plans.incremental import ModelStore
 from ferrywatch.plans.intake import rebuild_from_clean_rows, rebuild_from_files
 from ferrywatch.plans.publish import REPORT, digest_of, publish_scorecard, report_of, write_report
 from ferrywatch.plans.rebuild import BuildCounts, RebuildStopped, rebuild
+from ferrywatch.plans.refresh import FEEDS, ModelStore
 from ferrywatch.plans.validate import validate
 from ferrywatch.session import session_builder
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.landed import scan_landing_folder
 from ferrywatch.sources.outputs import TABLE_FORMATS, OutputFolder
-from ferrywatch.sources.schemas import DAILY, EVENTS, LANDED_FILES, QUALITY, SOURCES, UPDATES
+from ferrywatch.sources.schemas import LANDED_FILES, SOURCES
 from ferrywatch.streaming import STREAM_JOBS
 
 SUCCESS = 0
@@ -79,8 +79,7 @@ def _rebuild_from_files(spark: SparkSession, options: argparse.Namespace) -> int
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge a folder of new rows into the stored models instead of rebuilding them, and update the report."""
     extracts, store = _extracts(spark, options), ModelStore(spark, f"{options.output}/store", _thresholds(options))
-    feeds = {"daily": DAILY, "updates": UPDATES, "events": EVENTS, "quality": QUALITY}
-    store.apply(options.load, **{name: extracts.table(feed) for name, feed in feeds.items() if extracts.holds(feed)})
+    store.apply(options.load, {feed: extracts.table(feed) for feed in FEEDS if extracts.holds(feed)})
     core, output = store.core.read(), OutputFolder(spark, options.output)
     write_report(report_of(core, store.weekly.read(), digest_of(core)), output)
     print(f"Applied load {options.load} and wrote {output.path_of(REPORT)}")

@@ -78,28 +78,12 @@ def merge_retry_runs(runs: DataFrame) -> DataFrame:
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per batch: its earliest delivery, and in ``deliveries`` how many there have been."""
-    payload = [name for name in deliveries.columns if name not in (*BATCH_KEY, "ingested_ts_utc", "deliveries")]
-    return (
-        deliveries.groupBy(*BATCH_KEY)
-        .agg(F.min(F.struct("ingested_ts_utc", *payload)).alias("first"), F.sum("deliveries").alias("deliveries"))
-        .select(*BATCH_KEY, "first.*", "deliveries")
-    )
+    """One row per batch: the delivery that reached the lake first."""
+    payload = [name for name in deliveries.columns if name not in (*BATCH_KEY, "ingested_ts_utc")]
+    earliest = F.min(F.struct("ingested_ts_utc", *payload)).alias("first")
+    return deliveries.groupBy(*BATCH_KEY).agg(earliest).select(*BATCH_KEY, "first.*")
 
 
 def arrived_late() -> Column:
-    """Whether a batch reached the lake over a day after it ran."""
+    """Whether a delivery reached the lake over a day after its batch ran."""
     return more_than_hours_apart("event_ts_utc", "ingested_ts_utc", LATE_HOURS)
-
-
-def delivery_counts(batches: DataFrame) -> DataFrame:
-    """Per site-day of ``first_deliveries``, the punctual batches, the late ones and the repeats dropped."""
-    return (
-        dated_events(batches)
-        .groupBy(*SITE_DAY)
-        .agg(
-            F.count_if(~arrived_late()).alias("on_time_batches"),
-            F.count_if(arrived_late()).alias("late_batches"),
-            F.sum(F.col("deliveries") - 1).alias("repeats_dropped"),
-        )
-    )

@@ -10,44 +10,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrywatch.columns import SITE, SITE_DAY
+from ferrywatch.columns import SITE_DAY
 from ferrywatch.concurrency import run_together
-from ferrywatch.config import DEFAULT_THRESHOLDS, REFERENCE_PERIOD_END, Thresholds
+from ferrywatch.config import REFERENCE_PERIOD_END
 from ferrywatch.functions.dates import utc_midnight
 from ferrywatch.functions.logic import present
 from ferrywatch.operators.baselines import frozen_baselines
-from ferrywatch.operators.core import funnel_rates, site_day_core
-from ferrywatch.operators.marts import (
-    batch_reliability,
-    combine_batch_marts,
-    combine_rule_summaries,
-    rule_quality,
-    single_rule_summaries,
-    with_rule_ids_joined,
-)
-from ferrywatch.operators.relational import union_all
+from ferrywatch.operators.core import funnel_rates
+from ferrywatch.operators.marts import batch_reliability, combine_batch_marts
 from ferrywatch.operators.upserts import as_first_versions, current_events, current_site_days
-from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.sources import schemas
 from ferrywatch.sources.extracts import Extracts
 from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import INSTANT, INT, LONG, schema_of
-from ferrywatch.sources.stored_table import (
-    DEFAULT_BUCKETS,
-    Load,
-    Quarantine,
-    StoredTable,
-    by_hash,
-    by_id_block,
-    by_week,
-)
+from ferrywatch.sources.stored_table import AppendOnlyTable, Load, StoredTable, by_id_block, by_week
 
 SEED = "seed"
 
 # The ids of a first load of events are spread over about this many blocks, of at least this many ids.
 _FIRST_LOAD_BLOCKS = 16
 _MIN_BLOCK_IDS = 50_000
+_LAYOUT = "layout.json"
 
 
 def split_by_arrival(
@@ -80,7 +64,7 @@ class DailyStore:
         self.spark = spark
         schema = schema_of(schemas.DAILY.schema, update_id=LONG, loaded_ts_utc=INSTANT)
         self.table = StoredTable(spark, f"{path}/daily", schema, by_week("event_date"))
-        self.quarantine = Quarantine(spark, f"{path}/quarantine")
+        self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", schema)
 
     def seed(self, daily: DataFrame) -> None:
         """Start from the daily extract."""
@@ -88,11 +72,11 @@ class DailyStore:
 
     def apply(self, load: Load, updates: DataFrame) -> None:
         """Upsert late and restated rows; those without a date or site are quarantined."""
-        rows, keyed = updates.select(*self.table.schema.fieldNames()), present(*SITE_DAY)
+        keyed = present(*SITE_DAY)
         run_together(
             self.spark,
-            lambda: self.quarantine.keep(load, rows.where(~keyed)),
-            lambda: self.table.merge(load, rows.where(keyed), current_site_days),
+            lambda: self.quarantine.append(load, updates.where(~keyed)),
+            lambda: self.table.merge(load, updates.where(keyed), current_site_days),
         )
 
 
@@ -106,30 +90,31 @@ class EventStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self.quarantine = Quarantine(spark, f"{path}/quarantine")
+        self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", schemas.EVENTS.schema)
 
     @property
     def table(self) -> StoredTable:
         """The stored events."""
-        block_bits = (self._folder.read_note("layout.json") or {}).get("block_bits", 0)
+        block_bits = (self._folder.read_note(_LAYOUT) or {}).get("block_bits", 0)
         partition = by_id_block("transfer_id", block_bits)
         return StoredTable(self.spark, self._folder / "events", schemas.EVENTS.schema, partition)
 
     def apply(self, load: Load, events: DataFrame) -> None:
         """Upsert new, redelivered and rerun batches; those without an id are quarantined."""
-        if not self._folder.holds("layout.json"):
-            lowest, highest = events.agg(F.min("transfer_id"), F.max("transfer_id")).first()
-            block_ids = max(((highest or 0) - (lowest or 0)) // _FIRST_LOAD_BLOCKS, _MIN_BLOCK_IDS)
-            self._folder.publish_note("layout.json", {"block_bits": block_ids.bit_length()})
-
+        self._folder.settle_note(_LAYOUT, lambda: {"block_bits": _block_bits_for(events)})
         identified = present("transfer_id")
         run_together(
             self.spark,
-            lambda: self.quarantine.keep(load, events.where(~identified)),
+            lambda: self.quarantine.append(load, events.where(~identified)),
             lambda: self.table.merge(load, events.where(identified), current_events),
         )
 
 
+def _block_bits_for(events: DataFrame) -> int:
+    lowest, highest = events.agg(F.min("transfer_id"), F.max("transfer_id")).first()
+    return max(((highest or 0) - (lowest or 0)) // _FIRST_LOAD_BLOCKS, _MIN_BLOCK_IDS).bit_length()
+
+
 class BatchMartStore:
     """The batch mart, to which each load adds its own counts, so old events are never read again."""
 
@@ -142,84 +127,3 @@ class BatchMartStore:
         added = batch_reliability(events).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
         load_range = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
         self.table.merge(load, added, lambda parts: combine_batch_marts(parts, *load_range))
-
-
-class ModelStore:
-    """The core and weekly models, and the daily table and site-day marts that they are refreshed from.
-
-    One restated day can move its site's medians and so the flags of all its days, but never those of
-    another site. The site is therefore the unit of refresh. The models are stored in ``buckets`` of
-    sites, and a load rewrites those of the sites it names. Use the same settings for every load.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        thresholds: Thresholds = DEFAULT_THRESHOLDS,
-        buckets: int = DEFAULT_BUCKETS,
-    ) -> None:
-        self.spark, self.thresholds = spark, thresholds
-        self.daily = DailyStore(spark, path)
-        week, bucket = by_week("event_date"), by_hash("site_id", buckets)
-        self.batch_mart = StoredTable(spark, f"{path}/batch_mart", schemas.BATCH_MART_SCHEMA, week)
-        self.rule_days = StoredTable(spark, f"{path}/rule_days", schemas.RULE_SUMMARY_SCHEMA, week)
-        self.core = StoredTable(spark, f"{path}/core", schemas.CORE_SCHEMA, bucket)
-        self.weekly = StoredTable(spark, f"{path}/weekly", schemas.WEEKLY_SCHEMA, bucket)
-
-    def apply(
-        self,
-        load: Load,
-        updates: DataFrame | None = None,
-        *,
-        daily: DataFrame | None = None,
-        events: DataFrame | None = None,
-        quality: DataFrame | None = None,
-    ) -> None:
-        """Merge the new rows of any of the feeds, then recompute the core and weekly rows of the sites they name.
-
-        The first load builds the models in full. No later one reads the raw rows of an earlier one.
-        """
-        if self.weekly.has_load(load):
-            return
-        feeds = [rows for rows in (updates, daily, events, quality) if rows is not None]
-        if not feeds:
-            raise ValueError(f"load {load} has no table in it")
-        self._merge_feeds(load, updates, daily, events, quality)
-
-        inputs = [
-            self.daily.table.read().select(*schemas.DAILY.columns),
-            self.batch_mart.read(),
-            with_rule_ids_joined(self.rule_days.read()),
-        ]
-        if self.core.is_empty():
-            self.core.rewrite(load, site_day_core(*inputs, self.thresholds))
-            self.weekly.rewrite(load, weekly_rollup(self.core.read(), self.thresholds))
-            return
-
-        sites = union_all(rows.select(*SITE) for rows in feeds).where(present(*SITE)).distinct()
-        of_sites = [rows.join(sites, SITE, "left_semi") for rows in inputs]
-        self.core.replace(load, sites, site_day_core(*of_sites, self.thresholds))
-        refreshed = self.core.read(self.core.touched_by(load)).join(sites, SITE, "left_semi")
-        self.weekly.replace(load, sites, weekly_rollup(refreshed, self.thresholds))
-
-    def _merge_feeds(
-        self,
-        load: Load,
-        updates: DataFrame | None,
-        daily: DataFrame | None,
-        events: DataFrame | None,
-        quality: DataFrame | None,
-    ) -> None:
-        merges = []
-        versions = [] if updates is None else [updates]
-        if daily is not None:
-            versions.append(as_first_versions(daily))
-        if versions:
-            merges.append(lambda: self.daily.apply(load, union_all(versions)))
-        if events is not None:
-            merges.append(lambda: self.batch_mart.merge(load, batch_reliability(events), combine_batch_marts))
-        if quality is not None:
-            summaries = single_rule_summaries(rule_quality(quality), self.thresholds)
-            merges.append(lambda: self.rule_days.merge(load, summaries, combine_rule_summaries))
-        run_together(self.spark, *merges)

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.operators.upserts import flag_changes
-from ferrywatch.plans.incremental import SEED, BatchMartStore, DailyStore, EventStore, ModelStore, split_by_arrival
+from ferrywatch.plans.incremental import SEED, BatchMartStore, DailyStore, EventStore, split_by_arrival
 from ferrywatch.plans.model import HealthModel
+from ferrywatch.plans.refresh import ModelStore
 from ferrywatch.sources.extracts import ExtractFolder
+from ferrywatch.sources.schemas import DAILY, EVENTS, QUALITY, UPDATES
 from ferrywatch.sources.workspace import new_folder
 
 # Load schedules, as the dates on which one load closes and the next begins.
@@ -15,9 +17,7 @@ MONTHLY_LOADS = [date(2025, 12, 1), date(2026, 1, 1)]
 YEARLY_LOADS = [date(2026, 1, 1)]
 
 
-def _deliver_at_least_once(
-    store: BatchMartStore | DailyStore | EventStore | ModelStore, loads: dict[int, DataFrame]
-) -> None:
+def _deliver_at_least_once(store: BatchMartStore | DailyStore | EventStore | ModelStore, loads: dict) -> None:
     """Apply the loads in turn and then the first one again, as a scheduler that retries might."""
     for load in [*loads, min(loads)]:
         store.apply(load, loads[load])
@@ -48,8 +48,8 @@ def incremental_batch_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_core_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the core and weekly models, refresh only the sites that have updates, and return the core."""
     extracts, store = ExtractFolder(spark, data_dir), ModelStore(spark, new_folder(spark, "models"))
-    store.apply(SEED, daily=extracts.daily, events=extracts.events, quality=extracts.quality)
-    _deliver_at_least_once(store, {1: extracts.updates})
+    store.apply(SEED, {DAILY: extracts.daily, EVENTS: extracts.events, QUALITY: extracts.quality})
+    _deliver_at_least_once(store, {1: {UPDATES: extracts.updates}})
     return store.core.read()
 
 
@@ -57,8 +57,8 @@ def incremental_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the models current as both batch events and restated days arrive; return the weekly model."""
     extracts, store = ExtractFolder(spark, data_dir), ModelStore(spark, new_folder(spark, "models"))
     events = split_by_arrival(extracts.events, "ingested_ts_utc", YEARLY_LOADS, unknown_first=True)
-    store.apply(SEED, daily=extracts.daily, events=events[1], quality=extracts.quality)
-    store.apply(1, extracts.updates, events=events[2])
+    store.apply(SEED, {DAILY: extracts.daily, EVENTS: events[1], QUALITY: extracts.quality})
+    store.apply(1, {UPDATES: extracts.updates, EVENTS: events[2]})
     return store.weekly.read()
 
 

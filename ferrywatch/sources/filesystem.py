@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -75,3 +75,9 @@ class Folder:
         source, target = self._hadoop_path(self / draft), self._hadoop_path(self / name)
         if self.holds(name) or not self._fs.rename(source, target):
             raise FileExistsError(f"another writer has already published {self / name}")
+
+    def settle_note(self, name: str, first_content: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+        """The content of a note that is published on first use and never changed."""
+        if not self.holds(name):
+            self.publish_note(name, first_content())
+        return self.read_note(name)

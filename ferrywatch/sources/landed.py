@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 from ferrywatch.functions.logic import ColumnOrName, as_column, holds
 from ferrywatch.operators.relational import attach, broadcast_if_small, union_all
 from ferrywatch.sources import schemas
-from ferrywatch.sources.schemas import DATE, INSTANT, LONG, TEXT, Source
+from ferrywatch.sources.schemas import DATE, INSTANT, INT, LONG, TEXT, Source, schema_of
 from ferrywatch.sources.workspace import checkpoint
 
 
@@ -34,6 +34,8 @@ QUALITY_FILES = ExtractKind("quality", schemas.QUALITY, schemas.QUALITY.schema)
 CHANGE_FILES = ExtractKind("changes", schemas.CHANGES, schemas.CHANGES.schema)
 EXTRACT_KINDS = [DAILY_FILES, EVENT_FILES, QUALITY_FILES, CHANGE_FILES]
 
+REJECTED_LINE_SCHEMA = schema_of(file_id=LONG, file_name=TEXT, line_no=INT, line=TEXT, reason=TEXT)
+
 # A field is quoted, with inner quotes doubled, or holds no quote at all. The quantifiers are
 # possessive so that a long field neither backtracks nor exhausts the regex engine's stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -121,7 +123,7 @@ def accepted_rows(lines: DataFrame, kind: ExtractKind) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_lines`` rejected, with their file and the reason."""
-    return lines.where(F.isnotnull("reason")).select("file_id", "file_name", "line_no", "line", "reason")
+    return lines.where(F.isnotnull("reason")).select(*REJECTED_LINE_SCHEMA.fieldNames())
 
 
 def audit_files(files: DataFrame) -> DataFrame:

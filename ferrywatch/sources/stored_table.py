@@ -1,7 +1,7 @@
 """Parquet tables that are kept current load by load."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from ferrywatch.functions.dates import week_start
 from ferrywatch.functions.logic import ColumnOrName
 from ferrywatch.sources.filesystem import Folder
+from ferrywatch.sources.schemas import TEXT, schema_of
 
 Load = int | str
 
@@ -62,7 +63,7 @@ class StoredTable:
             if partitions is None or name in partitions
         ]
         if not paths:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+            return _no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def is_empty(self) -> bool:
@@ -140,22 +141,32 @@ class StoredTable:
         return self._folder.read_note(f"{_COMMITS}/{latest}")["partitions"]
 
 
-class Quarantine:
-    """Rows set aside by incremental loads, in one folder per load so that a rerun adds no copies."""
+class AppendOnlyTable:
+    """Rows that loads only ever add to, in one folder per load so that a rerun adds no copies."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
+        self.schema = schema
         self._folder = Folder(spark, path)
+        self._partition_by = partition_by
 
-    def keep(self, load: Load, rows: DataFrame) -> None:
-        """Store the rows that a load rejected, unless an earlier attempt has done so."""
+    def append(self, load: Load, rows: DataFrame) -> None:
+        """Store a load's rows, unless an earlier attempt has done so."""
         name = f"load={_escaped(load)}"
         if not self._folder.holds(f"{name}/_SUCCESS"):
-            rows.write.parquet(self._folder / name, mode="overwrite")
+            writer = rows.select(*self.schema.fieldNames()).write.partitionBy(*self._partition_by)
+            writer.parquet(self._folder / name, mode="overwrite")
 
     def read(self) -> DataFrame:
-        """Every rejected row, with the load that carried it."""
-        return self.spark.read.parquet(self._folder.path)
+        """Every row, with the name of the ``load`` that brought it."""
+        schema = schema_of(self.schema, load=TEXT)
+        if not self._folder.names_in("."):
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self._folder.path).select(*schema.fieldNames())
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
 def _escaped(load: Load) -> str:

@@ -2,9 +2,10 @@
 
 from ferrywatch.streaming.daily import DailyUpsertStream, LiveFlagStream
 from ferrywatch.streaming.deployments import DeploymentFailureStream
-from ferrywatch.streaming.events import BatchMartStream, EventRoutingStream, FeedSilenceStream, RetryIncidentStream
+from ferrywatch.streaming.events import BatchMartStream, FeedSilenceStream, RetryIncidentStream
 from ferrywatch.streaming.files import ExtractIngestStream
 from ferrywatch.streaming.job import StreamJob
+from ferrywatch.streaming.routing import EventRoutingStream
 from ferrywatch.streaming.rules import RuleBreachStream
 from ferrywatch.streaming.settled import SettledDayStream
 

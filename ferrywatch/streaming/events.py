@@ -1,19 +1,15 @@
-"""Jobs on the stream of batch events."""
+"""Jobs that summarize the stream of batch events."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ferrywatch.concurrency import run_together
-from ferrywatch.functions.dates import utc_date
 from ferrywatch.functions.kpis import batch_troubled
-from ferrywatch.functions.logic import present
 from ferrywatch.operators import activity
 from ferrywatch.plans.incremental import BatchMartStore
 from ferrywatch.sources.extracts import ExtractFolder
-from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, DATE, EVENTS, INSTANT, LONG, SITE_DAY_SCHEMA, TEXT, schema_of
-from ferrywatch.sources.stored_table import Quarantine, StoredTable, by_hash, by_week
+from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, DATE, EVENTS, INSTANT, LONG, TEXT, schema_of
+from ferrywatch.sources.stored_table import StoredTable, by_hash
 from ferrywatch.streaming.job import MergingJob
 
 
@@ -90,54 +86,3 @@ class FeedSilenceStream(MergingJob):
 
     def result(self) -> DataFrame:
         return self.silences.read()
-
-
-class EventRoutingStream(MergingJob):
-    """Store each batch once, deliver the late ones as a side output, and count both per site-day."""
-
-    @cached_property
-    def batches(self) -> StoredTable:
-        """The earliest delivery of every batch, with the number of its deliveries."""
-        return self._batch_table("batches")
-
-    @cached_property
-    def late_batches(self) -> StoredTable:
-        """The side output. A batch leaves it again if an earlier, punctual delivery turns up."""
-        return self._batch_table("late_batches")
-
-    @cached_property
-    def counts(self) -> StoredTable:
-        """Punctual batches, late batches and dropped repeats per site-day."""
-        schema = schema_of(SITE_DAY_SCHEMA, on_time_batches=LONG, late_batches=LONG, repeats_dropped=LONG)
-        return self.table("counts", schema, by_week("event_date"))
-
-    @cached_property
-    def quarantine(self) -> Quarantine:
-        """The rows that lack an id, a site or one of their times."""
-        return Quarantine(self.spark, f"{self.path}/quarantine")
-
-    def _batch_table(self, name: str) -> StoredTable:
-        schema = schema_of(EVENTS.schema, deliveries=LONG)
-        return self.table(name, schema, by_week(utc_date("event_ts_utc")))
-
-    def open(self, extracts: ExtractFolder) -> DataFrame:
-        return extracts.stream(EVENTS)
-
-    def apply(self, load: int, rows: DataFrame) -> None:
-        routable = present(*activity.BATCH_KEY, "ingested_ts_utc")
-        deliveries = rows.where(routable).withColumn("deliveries", F.lit(1))
-        run_together(
-            self.spark,
-            lambda: self.quarantine.keep(load, rows.where(~routable)),
-            lambda: self.batches.merge(load, deliveries, activity.first_deliveries),
-        )
-        weeks = self.batches.touched_by(load)
-        batches = self.batches.read(weeks)
-        run_together(
-            self.spark,
-            lambda: self.late_batches.rewrite(load, batches.where(activity.arrived_late()), weeks),
-            lambda: self.counts.rewrite(load, activity.delivery_counts(batches), weeks),
-        )
-
-    def result(self) -> DataFrame:
-        return self.counts.read()

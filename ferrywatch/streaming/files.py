@@ -11,9 +11,9 @@ from ferrywatch.functions.logic import holds
 from ferrywatch.operators.marts import batch_reliability, combine_batch_marts
 from ferrywatch.operators.relational import attach, union_all
 from ferrywatch.sources.extracts import ExtractFolder
-from ferrywatch.sources.landed import EVENT_FILES, parse_lines, rejected_lines
+from ferrywatch.sources.landed import EVENT_FILES, REJECTED_LINE_SCHEMA, parse_lines, rejected_lines
 from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, DATE, INSTANT, LANDED_FILES, LONG, TEXT, schema_of
-from ferrywatch.sources.stored_table import Quarantine, StoredTable, by_hash, by_week
+from ferrywatch.sources.stored_table import AppendOnlyTable, StoredTable, by_hash, by_week
 from ferrywatch.sources.workspace import cached
 from ferrywatch.streaming.job import MergingJob
 
@@ -43,9 +43,9 @@ class ExtractIngestStream(MergingJob):
         return self.table("batch_mart", BATCH_MART_SCHEMA, by_week("event_date"))
 
     @cached_property
-    def quarantine(self) -> Quarantine:
+    def quarantine(self) -> AppendOnlyTable:
         """The rejected lines of every landing."""
-        return Quarantine(self.spark, f"{self.path}/quarantine")
+        return AppendOnlyTable(self.spark, f"{self.path}/quarantine", REJECTED_LINE_SCHEMA)
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         return extracts.stream(LANDED_FILES).where(F.col("extract_kind") == EVENT_FILES.name)
@@ -54,7 +54,7 @@ class ExtractIngestStream(MergingJob):
         with cached(parse_lines(rows, EVENT_FILES)) as lines:
             run_together(
                 self.spark,
-                lambda: self.quarantine.keep(load, rejected_lines(lines)),
+                lambda: self.quarantine.append(load, rejected_lines(lines)),
                 lambda: self._replace_shares(load, rows, lines.where(F.isnull("reason"))),
             )
         weeks = self.shares.touched_by(load)

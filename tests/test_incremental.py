@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from ferrywatch import OutputFolder
+from ferrywatch import OutputFolder, Thresholds
 from ferrywatch.operators.weekly import weekly_rollup
-from ferrywatch.plans.incremental import BatchMartStore, DailyStore, EventStore, ModelStore, stored_baselines
+from ferrywatch.plans.incremental import BatchMartStore, DailyStore, EventStore, stored_baselines
+from ferrywatch.plans.refresh import ModelStore
 from ferrywatch.queries.sql import statement
 from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.schemas import DAILY, EVENTS, QUALITY, UPDATES
@@ -134,14 +135,16 @@ def test_late_batches_correct_their_day_and_a_rerun_load_counts_once(spark, tmp_
 def test_refreshing_load_by_load_equals_a_full_rebuild(spark, odd_dir, tmp_path):
     store, fleet = ModelStore(spark, str(tmp_path)), odd_fleet()
 
-    def half(source, which):
-        return frame(spark, source, fleet[source.name][which::2])
+    def half(which, *sources):
+        return {source: frame(spark, source, fleet[source.name][which::2]) for source in sources}
 
-    store.apply("a", daily=half(DAILY, 0), events=half(EVENTS, 0), quality=half(QUALITY, 0))
-    store.apply("b", half(UPDATES, 0), daily=half(DAILY, 1))
-    store.apply("c", half(UPDATES, 1), events=half(EVENTS, 1), quality=half(QUALITY, 1))
-    store.apply("c", half(UPDATES, 1), events=half(EVENTS, 1), quality=half(QUALITY, 1))
-    store.apply("one site again", half(UPDATES, 0).where("site_id = 'A'"))
+    store.apply("a", half(0, DAILY, EVENTS, QUALITY))
+    store.apply("b", half(0, UPDATES) | half(1, DAILY))
+    store.apply("c", half(1, UPDATES, EVENTS, QUALITY))
+    store.apply("c", half(1, UPDATES, EVENTS, QUALITY))
+    store.apply("one site again", {UPDATES: half(0, UPDATES)[UPDATES].where("site_id = 'A'")})
+    with pytest.raises(ValueError, match="built with"):
+        ModelStore(spark, str(tmp_path), Thresholds(latency_ratio=9)).apply("d", half(0, UPDATES))
 
     expected = duckdb_over(odd_dir).sql(statement("incremental_core_refresh")).to_arrow_table()
     assert_same_rows(store.core.read(), expected)

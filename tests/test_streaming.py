@@ -127,7 +127,7 @@ def test_a_batch_is_late_only_until_its_punctual_delivery_turns_up(spark, tmp_pa
     assert job.late_batches.read().count() == 1
     assert counts_after(punctual) == [(day(0), "A", 1, 0, 1)]
     assert job.late_batches.read().count() == 0
-    assert values_of(job.batches.read(), "ingested_ts_utc") == [at(1)]
+    assert rows_of(job.batches.read(), "transfer_id", "load") == [(1, "0")]
     assert job.quarantine.read().count() == 1
 
 
