@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -104,7 +105,9 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Start or resume a streaming job."""
-    job = STREAM_JOBS[options.name](spark, options.output, _thresholds(options))
+    kind = STREAM_JOBS[options.name]
+    own_settings = {field.name: getattr(options, field.name) for field in fields(kind) if field.name in options}
+    job = kind(spark, options.output, _thresholds(options), **own_settings)
     job.start(_extracts(spark, options), options.every).awaitTermination()
     return SUCCESS
 
@@ -194,6 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, tables, thresholds)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else stop once caught up")
+    stream.add_argument(
+        "--period-end", type=date.fromisoformat, default=argparse.SUPPRESS, help="live-flags: baselines end before this"
+    )
+    stream.add_argument("--grace-days", type=int, default=argparse.SUPPRESS, help="settled-days: wait for late batches")
     add("query", _query, formats).add_argument("name", choices=queries.catalog(), metavar="NAME")
     subcommands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
     return parser

@@ -1,5 +1,7 @@
 """Percentiles over single batches, which summaries of daily p95s cannot give."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def true_weekly_p95(events: DataFrame) -> DataFrame:
     )
 
 
-def latency_sketches(events: DataFrame, keys: list[str] = SITE_DAY, size: int = SKETCH_SIZE) -> DataFrame:
+def latency_sketches(events: DataFrame, keys: Sequence[str] = SITE_DAY, size: int = SKETCH_SIZE) -> DataFrame:
     """Per site-day, or per site-week, the number of ``batches`` and a mergeable ``sketch`` of their latencies."""
     sketch = F.kll_sketch_agg_bigint("latency_seconds", size).alias("sketch")
     return with_week(timed_batches(events)).groupBy(*keys).agg(F.count("*").alias("batches"), sketch)

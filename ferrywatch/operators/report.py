@@ -57,7 +57,7 @@ def _detail_phrases() -> list[Column]:
 
 
 def incident_digest(evidence: DataFrame, *keep: str) -> DataFrame:
-    """Each incident in words: when, which dimensions, how bad, and whether it is over."""
+    """Each incident in words: when, which dimensions, how bad, whether it is over; then the columns to ``keep``."""
     recovery = F.coalesce(fill("Recovered {}.", day_text("recovered_date")), F.lit("Ongoing at window end."))
     return evidence.select(
         *INCIDENT,

@@ -1,10 +1,13 @@
 """Jobs on the stream of late and restated daily rows."""
 
+from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from ferrywatch.columns import KPI_FLAGS, SITE, SITE_DAY, SITE_WEEK
+from ferrywatch.config import REFERENCE_PERIOD_END
 from ferrywatch.functions.logic import any_of, present
 from ferrywatch.operators.core import funnel_rates, with_kpi_flags
 from ferrywatch.operators.relational import attach
@@ -50,8 +53,14 @@ class DailyUpsertStream(MergingJob):
         return self.weekly.read()
 
 
+@dataclass
 class LiveFlagStream(MergingJob):
-    """Alert on each arriving row that deviates. Baselines are frozen, so an alert is never taken back."""
+    """Alert on each arriving row that deviates from the baselines of the dates before ``period_end``.
+
+    Those are frozen when the job first starts, so an alert never has to be taken back.
+    """
+
+    period_end: date = REFERENCE_PERIOD_END
 
     @cached_property
     def alerts(self) -> StoredTable:
@@ -66,7 +75,7 @@ class LiveFlagStream(MergingJob):
         return self.table("alerts", schema, by_week("event_date"))
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
-        baselines = stored_baselines(extracts, OutputFolder(self.spark, self.path))
+        baselines = stored_baselines(extracts, OutputFolder(self.spark, self.path), self.period_end)
         rated = funnel_rates(extracts.stream(UPDATES).where(present(*SITE_DAY)))
         return with_kpi_flags(attach(rated, baselines, SITE, "inner"), self.thresholds).where(any_of(KPI_FLAGS))
 

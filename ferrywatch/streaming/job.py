@@ -1,6 +1,7 @@
 """What the streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,14 +12,16 @@ from ferrywatch.sources.extracts import ExtractFolder, InputFolder, open_folder
 from ferrywatch.sources.stored_table import StoredTable
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream that keeps its outputs and its progress under one folder, and resumes from there.
 
     The two belong together: to start over, use a new folder rather than clearing a part of this one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
-        self.spark, self.path, self.thresholds = spark, path, thresholds
+    spark: SparkSession
+    path: str
+    thresholds: Thresholds = DEFAULT_THRESHOLDS
 
     @abstractmethod
     def open(self, extracts: ExtractFolder) -> DataFrame:

@@ -1,5 +1,7 @@
 """An append-only feed of finished days, for consumers that cannot take corrections."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +14,7 @@ from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, EVENTS
 from ferrywatch.streaming.job import StreamJob
 
 
+@dataclass
 class SettledDayStream(StreamJob):
     """Append each site-day's batch figures once, when the events have moved ``grace_days`` past its end.
 
@@ -21,7 +24,7 @@ class SettledDayStream(StreamJob):
     one such wrong clock would otherwise settle every open day at once.
     """
 
-    grace_days = 11
+    grace_days: int = 11
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         from_the_future = holds(more_than_hours_apart("ingested_ts_utc", "event_ts_utc", 24))

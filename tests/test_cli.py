@@ -8,8 +8,9 @@ import pytest
 from ferrywatch import OutputFolder
 from ferrywatch.cli import CHECKS_FAILED, STOPPED_EARLY, SUCCESS, main
 from ferrywatch.queries import catalog
+from ferrywatch.streaming import LiveFlagStream
 from tests.story import STORY
-from tests.support import at, daily, event, rule, write_extracts
+from tests.support import at, daily, day, event, rule, update, write_extracts
 
 WEEK = {
     "daily": [daily("A", offset, p95=400 if offset == 6 else 300, region="north") for offset in range(7)],
@@ -70,6 +71,15 @@ def test_a_late_failure_reaches_the_report_without_a_rebuild(spark, run, tmp_pat
     assert report[-1] == "- **A, Nov 5–Nov 5** (retries, 1 days): 1 failed batches. Recovered Nov 6."
 
 
+def test_a_stream_takes_its_own_settings(spark, run, tmp_path):
+    history = [daily("A", 0, p95=100), daily("A", 1), daily("A", 2)]
+    write_extracts(tmp_path / "in", transfer_daily=history, daily_updates=[update(1, 9, "A", 3)])
+
+    assert run("stream", "live-flags", "--period-end", day(1).isoformat())[0] == SUCCESS
+
+    assert LiveFlagStream(spark, str(tmp_path / "out")).result().first().flag_latency
+
+
 @pytest.mark.parametrize(
     ("arguments", "expected_code", "expected_text", "written"),
     [
@@ -77,7 +87,6 @@ def test_a_late_failure_reaches_the_report_without_a_rebuild(spark, run, tmp_pat
         (["rebuild-clean"], SUCCESS, "transfer_daily: 112 kept, 0 quarantined, 0 copies", "weekly_rollup"),
         (["publish"], SUCCESS, "Wrote 10 data lines", "scorecard"),
         (["query", "site_baselines"], SUCCESS, "site_baselines", "site_baselines"),
-        (["stream", "retry-incidents"], SUCCESS, "", "runs"),
     ],
 )
 def test_other_commands(run, tmp_path, arguments, expected_code, expected_text, written):
