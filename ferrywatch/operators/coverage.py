@@ -11,7 +11,7 @@ from ferrywatch.functions.dates import days_between, utc_date, week_start
 from ferrywatch.functions.kpis import batch_failed
 from ferrywatch.functions.logic import any_of, one_row_each, present
 from ferrywatch.operators.checks import ROW_COUNTS, site_day_ledger, with_event_date
-from ferrywatch.operators.relational import union_all
+from ferrywatch.operators.relational import attach, union_all
 from ferrywatch.sources.schemas import Source
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
@@ -42,15 +42,12 @@ def grid_profile(tables: Mapping[Source, DataFrame]) -> DataFrame:
 
 def duplicate_site_days(daily: DataFrame) -> DataFrame:
     """The site-days with several daily rows; one version means plain copies, more a conflict."""
-    versions = daily.groupBy(*daily.columns).agg(F.count("*").alias("copies"))
-    return (
-        versions.groupBy(*SITE_DAY)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.count_distinct("workflow").alias("workflows"),
-        )
-        .where("row_count > 1")
+    key = F.struct(*SITE_DAY).alias("key")
+    # Keys alone show which site-days repeat, so only those few have their whole rows compared.
+    repeated = daily.groupBy(key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    versions = attach(daily.select("*", key), repeated, ["key"], "inner").drop("key").distinct()
+    return versions.groupBy(*SITE_DAY, "row_count").agg(
+        F.count("*").alias("versions"), F.count_distinct("workflow").alias("workflows")
     )
 
 

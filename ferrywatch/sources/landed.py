@@ -87,8 +87,8 @@ def current_files(files: DataFrame) -> DataFrame:
 def parse_lines(files: DataFrame, kind: ExtractKind) -> DataFrame:
     """One row per data line of the files of one kind.
 
-    Rows carry ``file_id``, ``file_name``, ``line_no`` (counting data lines from 1), the raw ``line``,
-    the kind's typed columns and a ``reason``, which is null if the line is accepted.
+    Rows carry ``file_id``, ``file_name``, ``line_no`` (counting data lines from 1) and the kind's typed
+    columns. A rejected row also has a ``reason`` and the raw ``line``; on an accepted one both are null.
     """
     names = kind.schema.fieldNames()
     positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
@@ -112,8 +112,14 @@ def parse_lines(files: DataFrame, kind: ExtractKind) -> DataFrame:
     )
     for name in names:
         reason = reason.when(F.isnotnull(f"{name}_text") & F.isnull(name), f"unreadable {name}")
-    line_no = (F.col("offset") + 1).alias("line_no")
-    return lines.select("file_id", "file_name", line_no, "line", *names, reason.alias("reason"))
+    return lines.withColumn("reason", reason).select(
+        "file_id",
+        "file_name",
+        (F.col("offset") + 1).alias("line_no"),
+        *names,
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+    )
 
 
 def accepted_rows(lines: DataFrame, kind: ExtractKind) -> DataFrame:

@@ -121,7 +121,7 @@ def test_each_bad_line_is_rejected_for_its_own_reason(spark):
     }
     lines = parsed(spark, QUALITY_FILES, "\n".join(["records_failed,event_date,ignored", *verdicts]))
 
-    assert dict(rows_of(lines, "line", "reason")) == verdicts
+    assert rows_of(lines, "line_no", "reason") == list(enumerate(verdicts.values(), start=1))
     assert rows_of(lines.where("reason IS NULL"), "records_failed", "event_date", "site_id") == [
         (-7, date(2024, 2, 29), None),
         (None, None, None),
@@ -138,7 +138,7 @@ def test_times_need_a_real_zone(spark):
     }
     lines = parsed(spark, EVENT_FILES, "\n".join(["event_ts_utc", *instants]))
 
-    assert dict(rows_of(lines, "line", "event_ts_utc")) == instants
+    assert rows_of(lines, "line_no", "event_ts_utc") == list(enumerate(instants.values(), start=1))
 
 
 def test_free_text_of_any_length_survives_marks_and_line_ends(spark):
