@@ -1,5 +1,6 @@
 """Read the source tables, as batches or streams, with their declared schemas."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
@@ -12,6 +13,8 @@ from ferrywatch.sources import schemas
 from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.schemas import INSTANT, LONG, TEXT, Source
 
+log = logging.getLogger(__name__)
+
 # Formats that a source may be stored in, in order of preference; each is also the file extension.
 FORMATS = ("parquet", "orc", "csv", "json")
 
@@ -91,8 +94,9 @@ class ExtractFolder(Extracts):
     def _find(self, source: Source) -> str | None:
         """The name that a table is stored under, or None if the folder lacks it."""
         given = self._file_names.get(source.name)
-        candidates = [given] if given else [f"{source.name}.{extension}" for extension in FORMATS]
-        return next(filter(self.folder.holds, candidates), None)
+        if given and not self.folder.holds(given):
+            raise FileNotFoundError(f"{self.folder / given} was named for {source.name} but does not exist")
+        return given or next(filter(self.folder.holds, [f"{source.name}.{extension}" for extension in FORMATS]), None)
 
     def _locate(self, source: Source) -> tuple[str, str]:
         """The name and the format of a table that must be there."""
@@ -151,8 +155,13 @@ def read_csv(spark: SparkSession, path: str, source: Source, **options: str) ->
     """
     strict = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
     text = spark.read.options(**strict | options).csv(path)
+    absent = [name for name in source.columns if name not in text.columns]
+    if absent == source.columns:
+        raise ValueError(f"the header of {path} has no column of {source.name}: {text.columns}")
+    if absent:
+        log.warning("%s has no %s; reading null instead", path, ", ".join(absent))
     declared = [
-        (_parse(field.name, field.dataType) if field.name in text.columns else F.lit(None))
+        (F.lit(None) if field.name in absent else _parse(field.name, field.dataType))
         .cast(field.dataType)
         .alias(field.name)
         for field in source.schema

@@ -88,6 +88,10 @@ def test_an_unreadable_or_absent_extract_is_an_error(spark, tmp_path):
         extracts.daily.collect()
     with pytest.raises(FileNotFoundError, match="no quality_results table"):
         extracts.table(QUALITY)
+    with pytest.raises(FileNotFoundError, match="misspelt.csv was named"):
+        ExtractFolder(spark, str(tmp_path), {QUALITY.name: "misspelt.csv"}).holds(QUALITY)
+    with pytest.raises(ValueError, match="has no column of transfer_daily"):
+        ExtractFolder(spark, str(tmp_path), csv_options={"sep": ";"}).table(DAILY)
 
 
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
