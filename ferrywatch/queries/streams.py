@@ -7,7 +7,10 @@ from ferrywatch.sources.workspace import new_folder
 
 
 def _caught_up(job: type[streaming.StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(spark, new_folder(spark, "stream")).catch_up(data_dir)
+    """Work off the backlog and stop, then resume for whatever landed while that went on."""
+    folder = new_folder(spark, "stream")
+    job(spark, folder).start(data_dir).awaitTermination()
+    return job(spark, folder).catch_up(data_dir)
 
 
 def stream_batch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
