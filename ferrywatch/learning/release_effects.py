@@ -30,9 +30,13 @@ def release_effects(
 
     This is a difference in differences with not-yet-treated controls (Callaway and Sant'Anna, 2021).
     The sites reached on one day form a cohort. Its shift from the ``days_before`` to the first
-    ``days_after`` is compared with the same shift at sites still without the release, which removes
+    ``days_after`` is compared with the same shift at the sites that got the release later, which removes
     both each site's own level and whatever the whole fleet went through. Cohorts are weighted by size
-    and errors are clustered by site. A release that reached everyone at once has no estimate.
+    and errors are clustered by site.
+
+    On both sides only sites that were unflagged before take part. Sites tend to keep their place in the
+    rollout order, so their recovery from one bad release would otherwise be credited to the next.
+    The last cohorts have no controls, and a release that went out all at once has no estimate.
     """
     rollouts = checkpoint(rollout_days(releases, deployments))
     shifts = checkpoint(_cohort_shifts(site_days, rollouts, days_before, days_after))
@@ -101,15 +105,19 @@ def _cohort_shifts(site_days: DataFrame, rollouts: DataFrame, days_before: int,
     before, after = by_date.rangeBetween(-days_before, -1), by_date.rangeBetween(0, days_after - 1)
     shifted = site_days.select(
         *SITE_DAY,
+        F.bool_or("any_flag").over(before).alias("was_flagged"),
         *[(F.avg(value).over(after) - F.avg(value).over(before)).alias(name) for name, value in _outcomes().items()],
-    )
-    # A site-day is used once for each release that is rolling out on that very date.
-    cohort_dates = rollouts.select("change_id", F.col("rollout_date").alias("event_date")).distinct()
+    ).where(~F.col("was_flagged"))
+    # Each rollout is paired with its release's few cohort dates, never each site with each release.
+    cohort_dates = rollouts.groupBy("change_id").agg(F.collect_set("rollout_date").alias("cohort_dates"))
     wait = F.datediff("rollout_date", "event_date")
+    roles = (
+        attach(rollouts, cohort_dates, ["change_id"])
+        .select(*rollouts.columns, F.explode("cohort_dates").alias("event_date"))
+        .where((wait == 0) | (wait >= days_after))
+    )
     return (
-        attach(shifted, cohort_dates, ["event_date"], "inner")
-        .join(rollouts, ["change_id", *SITE], "left")
-        .where(wait.isNull() | (wait == 0) | (wait >= days_after))
+        attach(roles, shifted, SITE_DAY, "inner")
         .select(
             "change_id",
             *SITE_DAY,

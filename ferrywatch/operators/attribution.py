@@ -156,8 +156,7 @@ def release_impact(
 
     before, after = flagged_within(-days, -1), flagged_within(0, days - 1)
     counts = (
-        rollout_days(releases, deployments)
-        .join(flagged_dates, SITE, "left")
+        attach(rollout_days(releases, deployments), flagged_dates, SITE)
         .groupBy("change_id")
         .agg(
             F.count("*").alias("sites_reached"),

@@ -245,20 +245,36 @@ def test_release_effects_recover_a_planted_effect_despite_a_fleet_wide_slowdown(
     assert (found["at once", "latency"].effect, found["at once", "latency"].sites_treated) == (None, 0)
 
 
-def latency_effect_by_hand(latency: dict[tuple, float], rollouts: dict[str, date]) -> tuple[float, float]:
+def test_recovery_from_an_earlier_incident_is_not_blamed_on_a_release(spark):
+    # Early sites get the release on day 10, when half of the late ones happen to recover from a slowdown.
+    waves = {f"S{site}": 10 if site < 4 else 13 for site in range(8)}
+    slow = {(site, offset) for site in ("S4", "S5") for offset in range(6, 10)}
+    fleet = model_of(
+        spark,
+        transfer_daily=[daily(site, n, p95=900 if (site, n) in slow else 300) for site in waves for n in range(20)],
+        change_log=[change("c", "FLEET", at(10))],
+        site_deployments=[deployment(n, site, at(offset)) for n, (site, offset) in enumerate(waves.items())],
+    )
+
+    estimates = release_effects(fleet.site_days, fleet_releases(fleet.extracts.changes), fleet.extracts.deployments)
+
+    assert rows_of(estimates.where("metric = 'latency'"), "sites_treated", "sites_compared", "effect") == [(4, 2, 0)]
+
+
+def latency_effect_by_hand(latency: dict[tuple, float], flagged: set[tuple], rollouts: dict[str, date]) -> tuple:
     """One release's effect on log latency and its standard error, cohort by cohort."""
 
     def shift(site: str, start: date) -> float | None:
         sides = [[(site, start + timedelta(days=n)) for n in offsets] for offsets in ((0, 1), (-3, -2, -1))]
         after, before = [[latency[key] for key in side if key in latency] for side in sides]
-        return mean(after) - mean(before) if after and before else None
+        return mean(after) - mean(before) if after and before and flagged.isdisjoint(sides[1]) else None
 
     contributions, reached = defaultdict(float), set()
     for start in set(rollouts.values()):
         shifts = {site: shift(site, start) for site, on in latency if on == start}
         known = {site: value for site, value in shifts.items() if value is not None}
         cohort = [site for site in known if rollouts.get(site) == start]
-        controls = [site for site in known if rollouts.get(site, date.max) > start + timedelta(days=1)]
+        controls = [site for site in known if rollouts.get(site, start) > start + timedelta(days=1)]
         if cohort and controls:
             reached.update(cohort)
             for site in cohort + controls:
@@ -274,7 +290,7 @@ def test_release_effects_match_a_cohort_by_cohort_calculation_on_odd_rows(spark,
     site_days, releases = fleet.site_days.where("p95_latency_seconds > 0"), fleet_releases(fleet.extracts.changes)
     days = rows_of(site_days, "site_id", "event_date", "p95_latency_seconds")
     latency = {(site, on): 100 * math.log(p95) for site, on, p95 in days}
-    rollouts = defaultdict(dict)
+    flagged, rollouts = set(rows_of(site_days.where("any_flag"), "site_id", "event_date")), defaultdict(dict)
     steps = fleet.extracts.deployments.where("deploy_kind = 'rollout'").dropna(subset=["site_id", "deployed_ts_utc"])
     for instant, release, site in rows_of(steps, "deployed_ts_utc", "change_id", "site_id"):
         rollouts[release].setdefault(site, instant.date())
@@ -284,7 +300,7 @@ def test_release_effects_match_a_cohort_by_cohort_calculation_on_odd_rows(spark,
     found = rows_of(estimates.where("metric = 'latency' AND sites_treated > 1"), "change_id", "effect", "std_error")
     assert len(found) > 3
     for release, *figures in found:
-        assert figures == pytest.approx(latency_effect_by_hand(latency, rollouts[release]))
+        assert figures == pytest.approx(latency_effect_by_hand(latency, flagged, rollouts[release]))
 
 
 def test_a_small_lasting_shift_is_dated_and_noise_is_not(spark):
