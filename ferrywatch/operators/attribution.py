@@ -15,6 +15,9 @@ from ferrywatch.operators.incidents import per_incident, recovered_date
 from ferrywatch.operators.relational import attach, union_all
 
 IMPACT_DAYS = 3
+WATCH_HOURS = 24
+
+_SLOT_SECONDS = 600
 
 
 def dated_changes(changes: DataFrame) -> DataFrame:
@@ -175,37 +178,53 @@ def failure_instants(events: DataFrame) -> DataFrame:
 
 
 def failures_after_deployments(deployments: DataFrame, failures: DataFrame) -> DataFrame:
-    """The deployments followed by a failed batch at their site within 24 hours, with count and first time.
+    """The deployments followed by a failed batch at their site within ``WATCH_HOURS``, with count and first time.
 
-    Those 24 hours are the rest of the deployment's UTC day and the start of the next. Both ends are
-    sorted in among that day's ``failure_instants``, and running totals give the counts, so no
-    deployment is ever paired with each of its failures.
+    The count is the site's ``failure_instants`` from the deployment on, less those from the end of the
+    watch on, so no deployment is ever paired with each of its failures.
     """
-    details = ["deployment_id", "site_id", "change_id", "deployed_ts_utc"]
+    watch, opens, ahead = [*SITE, "deployed_ts_utc"], F.col("opens"), F.col("failures_ahead")
     ends = one_row_each(
         [
             {"opens": F.lit(True), "instant": "deployed_ts_utc"},
-            {"opens": F.lit(False), "instant": hours_later("deployed_ts_utc", 24)},
+            {"opens": F.lit(False), "instant": hours_later("deployed_ts_utc", WATCH_HOURS)},
         ]
     )
-    marks = deployments.where(present("site_id", "deployed_ts_utc")).select(*details, ends)
+    marks = deployments.where(present(*watch)).select(*watch).distinct().select(*watch, ends)
+    watches = (
+        _look_ahead(marks, failures)
+        .groupBy(*watch)
+        .agg(
+            F.sum(F.when(opens, ahead).otherwise(-ahead)).alias("batches_failed"),
+            F.min("next_failed_ts").alias("first_failed_ts"),
+        )
+        .where("batches_failed > 0")
+    )
+    return attach(deployments.select("deployment_id", *SITE, "change_id", "deployed_ts_utc"), watches, watch, "inner")
+
+
+def _look_ahead(marks: DataFrame, failures: DataFrame) -> DataFrame:
+    """Give each mark the number of its site's failures from its ``instant`` on, and the time of the first.
+
+    The running totals are taken in two steps, within short slots of time and then across a site's
+    slots, so that not even one site's storm of failures has to be sorted by a single task.
+    """
+    slot, failed, first_failed = [*SITE, "slot"], F.sum("batches_failed"), F.min("event_ts_utc")
     timeline = union_all([marks, failures.withColumn("instant", F.col("event_ts_utc"))])
+    timeline = timeline.withColumn("slot", F.floor(F.unix_seconds("instant") / _SLOT_SECONDS))
 
-    # Latest first, and at one instant failures before marks: a mark then sees all failures from its instant on.
-    backwards = Window.partitionBy(*SITE, utc_date("instant")).orderBy(F.desc("instant"), F.asc_nulls_first("opens"))
-    from_here_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_day = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    later = F.coalesce(F.sum("batches_failed").over(from_here_on), F.lit(0))
-    earlier = F.sum("batches_failed").over(whole_day) - later
-    first = F.min("event_ts_utc")
-    return (
-        timeline.select(
-            *details,
-            "opens",
-            F.when(F.col("opens"), later).otherwise(earlier).alias("matches"),
-            F.when(F.col("opens"), first.over(from_here_on)).otherwise(first.over(whole_day)).alias("first"),
-        )
-        .where(present("opens") & (F.col("matches") > 0))
-        .groupBy(*details)
-        .agg(F.sum("matches").alias("batches_failed"), F.min("first").alias("first_failed_ts"))
+    # Latest first. The frame takes in every row of the same instant, so a mark sees a failure at its own.
+    rest_of_slot = Window.partitionBy(*slot).orderBy(F.desc("instant"))
+    within = timeline.withColumns({"near": failed.over(rest_of_slot), "near_ts": first_failed.over(rest_of_slot)})
+
+    later_slots = Window.partitionBy(*SITE).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = (
+        timeline.groupBy(*slot)
+        .agg(failed.alias("batches_failed"), first_failed.alias("event_ts_utc"))
+        .select(*slot, failed.over(later_slots).alias("far"), first_failed.over(later_slots).alias("far_ts"))
+    )
+    return attach(within.where(~present("event_ts_utc")), beyond, slot).select(
+        *marks.columns,
+        (F.zeroifnull("near") + F.zeroifnull("far")).alias("failures_ahead"),
+        F.coalesce("near_ts", "far_ts").alias("next_failed_ts"),
     )

@@ -9,7 +9,7 @@ from ferrywatch.concurrency import run_together
 from ferrywatch.functions.dates import hours_later, utc_date
 from ferrywatch.functions.kpis import batch_failed
 from ferrywatch.functions.logic import present
-from ferrywatch.operators.attribution import failure_instants, failures_after_deployments
+from ferrywatch.operators.attribution import WATCH_HOURS, failure_instants, failures_after_deployments
 from ferrywatch.operators.relational import union_all
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.schemas import DEPLOYMENTS, EVENTS, INSTANT, LONG, TEXT, schema_of
@@ -48,7 +48,7 @@ class DeploymentFailureStream(MergingJob):
 
     def apply(self, load: int, rows: DataFrame) -> None:
         # A failure can belong to a deployment of the day before, and so of the week before.
-        changed = F.array(F.coalesce("deployed_ts_utc", "event_ts_utc"), hours_later("event_ts_utc", -24))
+        changed = F.array(F.coalesce("deployed_ts_utc", "event_ts_utc"), hours_later("event_ts_utc", -WATCH_HOURS))
         affected = rows.select(F.explode(F.array_compact(changed)).alias("deployed_ts_utc"))
         weeks, _, _ = run_together(
             self.spark,
@@ -58,7 +58,7 @@ class DeploymentFailureStream(MergingJob):
         )
 
         deployments = self.deployments.read(weeks)
-        window_ends = F.explode(F.array("deployed_ts_utc", hours_later("deployed_ts_utc", 24)))
+        window_ends = F.explode(F.array("deployed_ts_utc", hours_later("deployed_ts_utc", WATCH_HOURS)))
         failure_weeks = self.failures.partitions_of(deployments.select(window_ends.alias("event_ts_utc")))
         self.matches.rewrite(load, failures_after_deployments(deployments, self.failures.read(failure_weeks)), weeks)
 
