@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,14 +60,28 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, content: dict[str, Any]) -> None:
-        """Write a note in place, over any earlier one."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file in place, over any earlier one."""
         stream = self._fs.create(self._hadoop_path(self / name), True)
         try:
-            stream.write(json.dumps(content, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, content: dict[str, Any]) -> None:
+        """Write a note in place, over any earlier one."""
+        self.write_bytes(name, json.dumps(content, sort_keys=True).encode())
+
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """Make a subfolder under a fresh name, and remove it with its contents when the block ends."""
+        path = self / f"{purpose}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._hadoop_path(path))
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+
     def publish_note(self, name: str, content: dict[str, Any]) -> None:
         """Create a new note that appears whole or not at all."""
         parent, slash, _ = name.rpartition("/")

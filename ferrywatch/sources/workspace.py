@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferrywatch.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PASSES_PER_TABLE = 8
@@ -41,6 +43,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared folder that lasts for the length of a block."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder(purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
