@@ -22,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with its scheme."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def is_at(self, path: str) -> bool:
         """Whether a path, however it is spelled, names this folder."""
         base = self._fs.getUri(), self._fs.getWorkingDirectory()
