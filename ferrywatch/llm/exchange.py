@@ -18,9 +18,9 @@ from ferrywatch.llm.tasks import BLOCK_BYTES, Columns, map_blocks, map_groups, t
 from ferrywatch.llm.texts import Texts
 
 PACKED = "bucket long, records binary"
-BUCKET_RECORDS = 2**19
 
-_BUCKET_CAPACITY = 4 * BUCKET_RECORDS
+_BUCKET_RECORDS = 2**19
+_BUCKET_CAPACITY = 4 * _BUCKET_RECORDS
 _CROWD_IN_BLOCK = 32
 _FLAG = np.uint64(1)
 
@@ -58,6 +58,10 @@ class Corpus:
             rows = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
         return cls(rows, least_id, bytes_for(greatest_id - least_id), total_bytes, longest)
 
+    def buckets_for(self, records: int) -> int:
+        """Enough buckets to keep each small and every core busy."""
+        return max(self.docs.sparkSession.sparkContext.defaultParallelism, -(-records // _BUCKET_RECORDS))
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -131,7 +135,7 @@ def group_by_key(
     buckets and sends only one to the key's own bucket, which tells that bucket that the key is crowded.
     A bucket that overflows all the same is streamed through in pieces, as if all its keys were crowded.
     """
-    buckets = max(corpus.docs.sparkSession.sparkContext.defaultParallelism, -(-expected_records // BUCKET_RECORDS))
+    buckets = corpus.buckets_for(expected_records)
     crowd = min(_CROWD_IN_BLOCK, max(2, _BUCKET_CAPACITY * BLOCK_BYTES // (corpus.total_bytes + 1)))
     capacity = _BUCKET_CAPACITY * sum(layout.widths)
 

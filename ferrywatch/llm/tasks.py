@@ -97,7 +97,7 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(apply, schema)
 
 
-def text_function(spark: SparkSession, work: Callable[[Texts], pa.Array], returns: str) -> Callable[[str], Column]:
+def text_function(spark: SparkSession, work: Callable[[Texts], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that computes one value per text, and so leaves a row's other columns in the JVM."""
     supply_package(spark)
 
