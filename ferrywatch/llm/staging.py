@@ -13,7 +13,7 @@ Stage = Callable[[DataFrame], DataFrame]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back. Nothing needs the shuffle files behind it again, so Spark may drop them."""
     spark = rows.sparkSession
     setting = spark.conf.get(_RELEASE_SHUFFLES)
@@ -27,7 +27,7 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
 
 def keep(rows: DataFrame) -> DataFrame:
     """Store a result that the caller goes on reading after the operator has returned."""
-    return _write(rows, new_folder(rows.sparkSession, "result"))
+    return write_table(rows, new_folder(rows.sparkSession, "result"))
 
 
 @contextmanager
@@ -35,4 +35,4 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
     """Give a function that stores intermediate tables, all of which are removed when the block ends."""
     numbers = count()
     with scratch_folder(spark, purpose) as folder:
-        yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
