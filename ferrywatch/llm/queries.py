@@ -1,11 +1,18 @@
 """The corpus operators as ready-made queries, with their default settings, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferrywatch.llm.decontamination import find_leaks
 from ferrywatch.llm.exact_dedup import exact_duplicates
 from ferrywatch.llm.html_extraction import extract_main_text
+from ferrywatch.llm.jaccard_join import jaccard_components
 from ferrywatch.llm.pieces import encode_pieces
+from ferrywatch.llm.pseudo_likelihood import fit_masked_model, pseudo_likelihoods
+from ferrywatch.llm.repeats import remove_repeats
+from ferrywatch.llm.toxicity import fit_toxicity, score_toxicity
+from ferrywatch.llm.training_order import write_training_order
+from ferrywatch.sources.workspace import new_folder
 
 EXACT_DUPLICATE_GROUPS_SQL = """
 SELECT doc_id,
@@ -23,16 +30,56 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for evaluation, and never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and offending spans, from a model that never saw the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the group of near copies that it belongs to."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids under merge-dropout, and whether they decode to its text."""
     return encode_pieces(read_table(spark, data_dir, "documents"))
 
 
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled, fixed-stride shards of token ids; return the shards' manifest."""
+    return write_training_order(read_table(spark, data_dir, "documents"), new_folder(spark, "shards"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it holds, and where."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what remains."""
+    removed = F.col("n_bytes") - F.length("kept")
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def masked_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood and perplexity under a model learned from all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return pseudo_likelihoods(docs, fit_masked_model(docs))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article, without markup, menus, adverts and comments."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
