@@ -24,6 +24,7 @@ MAX_DOCUMENTS = 20_000
 MAX_SEQUENCES = 24_000
 
 _SEQUENCE_WORDS = 16
+_RIDGE = 0.1
 _VERDICT = "struct<score: double, spans: array<struct<start: long, end: long, probability: double>>>"
 
 
@@ -129,8 +130,8 @@ def _fit_calibration(sample: DataFrame, tagger: ChainCrf) -> np.ndarray:
     features, weights = np.stack(columns, axis=1), np.zeros(len(columns))
     for _ in range(25):
         fitted = _sigmoid(features @ weights)
-        curvature = (features.T * peak * fitted * (1 - fitted)) @ features + np.eye(len(weights))
-        weights += np.linalg.solve(curvature, features.T @ (peak * (toxic - fitted)) - weights)
+        curvature = (features.T * peak * fitted * (1 - fitted)) @ features + _RIDGE * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, features.T @ (peak * (toxic - fitted)) - _RIDGE * weights)
     return weights
 
 
