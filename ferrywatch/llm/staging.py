@@ -10,18 +10,36 @@ from ferrywatch.sources.workspace import new_folder, scratch_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_ESTIMATED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCASTS = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    originals = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in originals.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table and read it back. Nothing needs the shuffle files behind it again, so Spark may drop them."""
+    """Write a table and read it back.
+
+    Nothing needs the shuffle files behind it again, so Spark may drop them. And as compressed tables
+    look far smaller than they are, Spark may choose to broadcast only what it has measured.
+    """
     spark = rows.sparkSession
-    setting = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    limit = spark.conf.get(_MEASURED_BROADCASTS, None) or spark.conf.get(_ESTIMATED_BROADCASTS)
+    with _settings(spark, {_RELEASE_SHUFFLES: "true", _ESTIMATED_BROADCASTS: "-1", _MEASURED_BROADCASTS: limit}):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 
