@@ -78,10 +78,9 @@ def _probe_bucket(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterat
         yield block["row"], block["bucket"], [leader for leader, _ in probed], overflow
 
 
-def _partition_until_fit(records: DataFrame, table_bytes: int, spill: Stage) -> DataFrame:
+def _partition_until_fit(records: DataFrame, table_bytes: int, buckets: int | None, spill: Stage) -> DataFrame:
     """Map the ``leader`` of every spilled record to the ``group`` that all equal records share."""
-    volume = records.agg(F.sum("cost")).first()[0] or 0
-    fan_out = max(_FAN_OUT, 2 * volume // table_bytes)
+    fan_out = buckets or max(_FAN_OUT, 2 * (records.agg(F.sum("cost")).first()[0] or 0) // table_bytes)
     records, settled = records.withColumn("bucket", F.lit(0)), []
     for level in count():
         child = F.xxhash64("bucket", F.pmod(F.xxhash64(F.lit(level), "text"), F.lit(fan_out)))
@@ -98,13 +97,14 @@ def _content(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES, buckets: int | None = None) -> DataFrame:
     """Group identical texts, and keep the row with the largest ``doc_id`` of each group.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
     Texts are not normalised, except that null is the empty text. A null id is the smallest. Repeated
     rows all count, and exactly one row of a group is kept. Other columns are ignored, and no rows give
-    no rows. ``table_bytes`` bounds a task's table, or one text does if it is longer.
+    no rows. ``table_bytes`` bounds a task's table, or one text does if it is longer. The first split is
+    into so many ``buckets``, by default, that an average one fills half a table.
     """
     content = _content(F.col("text"))
     numbered = docs.select(
@@ -118,7 +118,7 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     with staging(docs.sparkSession, "grace-hash") as spill:
         schema = "row long, doc_id long, text_sha256 string, cost long, leader long, text binary"
         combined = spill(map_partitions(numbered, partial(_combine_partition, table_bytes=table_bytes), schema))
-        groups = _partition_until_fit(combined.where(F.col("row") == F.col("leader")), table_bytes, spill)
+        groups = _partition_until_fit(combined.where(F.col("row") == F.col("leader")), table_bytes, buckets, spill)
         members = attach(combined.drop("text"), groups, ["leader"], "inner")
         totals = members.groupBy("group").agg(
             F.max(F.struct("doc_id", "row")).alias("winner"), F.count("*").alias("group_size")
