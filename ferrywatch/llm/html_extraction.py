@@ -6,7 +6,7 @@ many paths with short or linked text. So each page is judged by its paths, in fo
 1. Aggregate text length and punctuation per path.
 2. Smooth them over the paths of one section, so that headings and lists go with their paragraphs.
 3. Fuse the ratios into one score, and let it spread to the sections next to it.
-4. Keep the blocks of every path that reaches a share of the page's best score.
+4. Keep the blocks of every path that reaches a share of the page's best score, and their titles.
 
 Markup that declares its role is used as a prior: it is what tells a one-line article from a one-line
 advert. Pages are independent of each other, so nothing is shuffled.
@@ -15,6 +15,7 @@ advert. Pages are independent of each other, so nothing is shuffled.
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ THRESHOLD = 0.25
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，；：！？،؟।]")
 _NEIGHBOUR_SHARE = 0.4
 _MOST_LINKED_SHARE = 0.6
-_PRIORS = {"article": 100.0, "main": 10.0, "h1": 8.0}
+_PRIORS = {"article": 100.0, "main": 10.0}
+_HEADLINE_PRIOR = 8.0
 
 
 @dataclass(slots=True)
@@ -101,14 +103,15 @@ def _path_scores(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> dict[T
     smoothed: dict[TagPath, _Tally] = defaultdict(_Tally)
     for path in prose:
         smoothed[section_of[path]].add(tallies[path])
-    for section in {section_of[path] for path in prose if path.tag == "h1"}:
-        priors[section] *= _PRIORS["h1"]
+    nested = [(inner, section_of.get(inner.parent, paths[0])) for inner in priors]
+    nested = [(inner, outer) for inner, outer in nested if outer is not paths[0]]
+    headed = {section_of[path] for path in prose if path.tag == "h1"}
+    headed.update(inner for inner, outer in nested if outer in headed)
+    priors |= {section: priors[section] * _HEADLINE_PRIOR for section in headed}
 
     # Comments and teasers repeat their container, so a section is scored by what one element of it holds.
     scores = dict.fromkeys(priors, 0.0)
     scores |= {section: priors[section] * tally.fused_ratio() / section.elements for section, tally in smoothed.items()}
-    nested = [(inner, section_of.get(inner.parent, paths[0])) for inner in priors]
-    nested = [(inner, outer) for inner, outer in nested if outer is not paths[0]]
     for giver, taker in [*reversed(nested), *((outer, inner) for inner, outer in nested)]:
         scores[taker] = max(scores[taker], _NEIGHBOUR_SHARE * scores[giver])
     return {path: scores[section_of[path]] for path in prose}
@@ -119,7 +122,10 @@ def main_text(markup: str | None, threshold: float = THRESHOLD) -> str:
     paths, blocks = read_page(markup or "")
     scores = _path_scores(paths, _tally_paths(blocks))
     least = threshold * max(scores.values(), default=0.0)
-    return "\n".join(block.text for block in blocks if least > 0 and scores.get(block.path, 0.0) >= least)
+    content = {path for path, score in scores.items() if score >= least > 0}
+    titles = {block.path for block, following in pairwise(blocks) if following.path in content}
+    content |= {path for path in titles if path.tag in HEADINGS and path in scores}
+    return "\n".join(block.text for block in blocks if block.path in content)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

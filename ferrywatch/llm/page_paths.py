@@ -2,9 +2,10 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 # HTML element names, by how they shape the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,13 +43,24 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class _Step(NamedTuple):
+    """What an element adds to a path: its kind, its names, and whether it is declared to be furniture."""
+
+    tag: str
+    names: str
+    furniture: bool
+
+
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """A chain of tags with their class names. Elements that look alike from the root share one path."""
+    """A chain of tags with their class names. Elements that look alike from the root share one path.
+
+    Only those around a headline are set apart, which tells an article from teasers in the same markup.
+    """
 
     parent: "TagPath | None"
     tag: str
-    furniture: bool = False
+    furniture: bool
     elements: int = 0
 
 
@@ -61,71 +73,90 @@ class Block:
     link_chars: int
 
 
+class _Open(NamedTuple):
+    """An open tag, with the number of the block-level element that it is or lies in."""
+
+    tag: str
+    element: int
+    linked: bool
+    shown: bool
+
+
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, tuple[str, ...], bool]:
-    """An element's step in a path: its kind, the words that name it, and whether it is declared furniture."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role") if name != "id" or tag not in HEADINGS)
-    words = tuple(word.lower() for word in _NAME_WORD.findall(naming))
-    named = any(_FURNITURE_WORDS.fullmatch(word) or _FURNITURE_WORDS.fullmatch(word.removesuffix("s")) for word in words)
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    kind = "header" if tag in CONTAINERS and "header" in words else tag
-    return kind, words, tag in _FURNITURE or hidden or named
+def _describe(tag: str, attributes: str) -> _Step:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    # An id is numbered per element, and a heading's merely repeats its words.
+    identifier = "" if tag in HEADINGS else re.sub(r"\d+", "", values.get("id", ""))
+    names = " ".join([values.get("class", ""), identifier, values.get("role", "")])
+    words = {word.lower().removesuffix("s") for word in _NAME_WORD.findall(names)}
+    hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
+    furniture = tag in _FURNITURE or hidden or any(map(_FURNITURE_WORDS.fullmatch, words))
+    return _Step("header" if tag in CONTAINERS and "header" in words else tag, names, bool(furniture))
 
 
 class _PageReader:
     """The state of one pass over a page's tags. Stray end tags are ignored and missing ones implied."""
 
     def __init__(self) -> None:
-        root = TagPath(None, "body", elements=1)
-        self.paths: dict[tuple, TagPath] = {(): root}
-        self.blocks: list[Block] = []
-        # Per open element: its tag, its path, whether it is within a link, and whether its text is shown.
-        self._open = [("body", root, False, True)]
-        self._depths: Counter[str] = Counter()
+        self.elements: list[tuple[int, _Step]] = [(0, _describe("body", ""))]
+        self.blocks: list[tuple[int, str, int]] = []
+        self._open = [_Open("body", 0, linked=False, shown=True)]
+        self._open_by_tag: dict[str, list[_Open]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
 
     def text(self, raw: str) -> None:
-        _, _, linked, shown = self._open[-1]
-        if shown:
+        if self._open[-1].shown:
             self._parts.append(text := html.unescape(raw))
-            self._link_chars += len(text.strip()) if linked else 0
+            self._link_chars += len(text.strip()) if self._open[-1].linked else 0
 
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
+                self.blocks.append((self._open[-1].element, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
-            while (current := self._open[-1][1].tag) == "p" or current in _ENDS.get(tag, ()):
+            while (current := self.elements[self._open[-1].element][1].tag) == "p" or current in _ENDS.get(tag, ()):
                 self.end(current)
         if tag == "br":
             self._parts.append(" ")
         if tag in _VOID or tag in _IMPLIED or attributes == "/" or attributes.endswith((" /", '"/')):
             return
-        _, path, linked, shown = self._open[-1]
-        kind, _, furniture = step = _describe(tag, attributes)
+        (_, element, linked, shown), step = self._open[-1], _describe(tag, attributes)
         if tag in _BLOCKS:
-            path = self.paths.setdefault((path, step), TagPath(path, kind, furniture))
-            path.elements += 1
+            self.elements.append((element, step))
+            opened = _Open(tag, len(self.elements) - 1, linked, shown)
         else:
-            linked, shown = linked or tag == "a" and "href" in attributes.lower(), shown and not furniture
-        self._open.append((tag, path, linked, shown))
-        self._depths[tag] += 1
+            opened = _Open(tag, element, linked or tag == "a" and "href" in attributes.lower(), shown and not step.furniture)
+        self._open.append(opened)
+        self._open_by_tag[tag].append(opened)
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self.end_block()
-        closed = None
-        while closed != tag and self._depths[tag]:
-            if self._open[-1][0] in _BLOCKS:
+        if not self._open_by_tag[tag]:
+            return
+        opened, closed = self._open_by_tag[tag][-1], None
+        # Mere formatting that was opened outside the present block does not end it.
+        if tag not in _BLOCKS and opened.element != self._open[-1].element and opened.shown and not opened.linked:
+            return
+        while closed is not opened:
+            if self._open[-1].tag in _BLOCKS:
                 self.end_block()
-            closed = self._open.pop()[0]
-            self._depths[closed] -= 1
+            closed = self._open_by_tag[self._open.pop().tag].pop()
+
+
+def _paths_of(elements: list[tuple[int, _Step]]) -> list[TagPath]:
+    """The path of each element, from its parent's number and its step."""
+    holds_headline = [step.tag == "h1" for _, step in elements]
+    for number in reversed(range(len(elements))):
+        holds_headline[elements[number][0]] |= holds_headline[number]
+    paths, known = [TagPath(None, "body", furniture=False, elements=1)], {}
+    for (parent, step), headline in zip(elements[1:], holds_headline[1:]):
+        paths.append(known.setdefault((paths[parent], step, headline), TagPath(paths[parent], step.tag, step.furniture)))
+        paths[-1].elements += 1
+    return paths
 
 
 def read_page(markup: str) -> tuple[list[TagPath], list[Block]]:
@@ -142,4 +173,5 @@ def read_page(markup: str) -> tuple[list[TagPath], list[Block]]:
             reader.start(tag.lower(), attributes)
     reader.text(markup[position:])
     reader.end_block()
-    return list(reader.paths.values()), reader.blocks
+    paths = _paths_of(reader.elements)
+    return list(dict.fromkeys(paths)), [Block(paths[element], *content) for element, *content in reader.blocks]
