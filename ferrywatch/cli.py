@@ -80,10 +80,11 @@ def _rebuild_from_files(spark: SparkSession, options: argparse.Namespace) -> int
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge a folder of new rows into the stored models instead of rebuilding them, and update the report."""
     extracts, store = _extracts(spark, options), ModelStore(spark, f"{options.output}/store", _thresholds(options))
-    store.apply(options.load, {feed: extracts.table(feed) for feed in FEEDS if extracts.holds(feed)})
+    is_new = store.apply(options.load, {feed: extracts.table(feed) for feed in FEEDS if extracts.holds(feed)})
     core, output = store.core.read(), OutputFolder(spark, options.output)
     write_report(report_of(core, store.weekly.read(), digest_of(core)), output)
-    print(f"Applied load {options.load} and wrote {output.path_of(REPORT)}")
+    outcome = f"Applied load {options.load}" if is_new else f"Skipped load {options.load}, which was applied before,"
+    print(f"{outcome} and wrote {output.path_of(REPORT)}")
     return SUCCESS
 
 
@@ -108,7 +109,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     kind = STREAM_JOBS[options.name]
     own_settings = {field.name: getattr(options, field.name) for field in fields(kind) if field.name in options}
     job = kind(spark, options.output, _thresholds(options), **own_settings)
-    job.start(_extracts(spark, options), options.every).awaitTermination()
+    if options.every:
+        job.keep_up(_extracts(spark, options), options.every)
+    else:
+        job.catch_up(_extracts(spark, options))
     return SUCCESS
 
 
@@ -191,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild-clean", _rebuild_clean, tables, thresholds, formats)
     add("rebuild-from-files", _rebuild_from_files, tables, thresholds, formats)
     refresh = add("refresh", _refresh, tables, thresholds)
-    refresh.add_argument("--load", required=True, help="a name for this load, such as its date; a repeat is ignored")
+    refresh.add_argument("--load", required=True, help="a name for this load, such as its date; a repeat is skipped")
     add("validate", _validate, tables)
     add("publish", _publish, tables, thresholds)
     stream = add("stream", _stream, tables, thresholds)

@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, which may hold dots, spaces or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def holds(condition: ColumnOrName) -> Column:
     """True where the condition is true, false where it is false or unknown."""
     return F.coalesce(condition, F.lit(False))

@@ -34,12 +34,16 @@ def merge_active_spans(spans: DataFrame) -> DataFrame:
     return merge_spans(spans, SITE, "first_seen_ts", "last_seen_ts", _is_silence)
 
 
-def feed_silences(spans: DataFrame) -> DataFrame:
-    """The gaps between a site's merged spans, and the open one if it has fallen behind the fleet."""
+def pauses(spans: DataFrame) -> DataFrame:
+    """The end of each of a site's merged spans, with the start of its next one if there is any."""
     resumed = F.lead("first_seen_ts").over(Window.partitionBy(*SITE).orderBy("first_seen_ts"))
-    fleet_last_seen = spans.agg(F.max("last_seen_ts")).scalar()
-    gaps = spans.select(*SITE, "last_seen_ts", resumed.alias("resumed_ts"))
-    return gaps.where(_is_silence(F.col("last_seen_ts"), F.coalesce("resumed_ts", fleet_last_seen)))
+    return spans.select(*SITE, "last_seen_ts", resumed.alias("resumed_ts"))
+
+
+def feed_silences(all_pauses: DataFrame) -> DataFrame:
+    """The pauses that have ended, and the open one of each site that has fallen behind the fleet."""
+    fleet_last_seen = all_pauses.agg(F.max("last_seen_ts")).scalar()
+    return all_pauses.where(_is_silence(F.col("last_seen_ts"), F.coalesce("resumed_ts", fleet_last_seen)))
 
 
 def _is_silence(last_seen: Column, next_seen: Column) -> Column:

@@ -6,9 +6,10 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ferrywatch.columns import ALL_SITES
-from ferrywatch.functions.logic import present
+from ferrywatch.functions.logic import named, present
 
 # Most rows of a few narrow columns that are worth sending to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -58,8 +59,24 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     It is an aggregate, not a ranking window, so copies of a key collapse before the shuffle.
     """
     rest = [name for name in rows.columns if name not in keys and name not in order]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("winner"))
-    return winners.select(*[name if name in keys else f"winner.{name}" for name in rows.columns])
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *map(named, rest))).alias("winner"))
+    return winners.select(*[name if name in keys else F.col("winner")[name].alias(name) for name in rows.columns])
+
+
+def conform(rows: DataFrame, schema: StructType, keep_further: bool = False) -> DataFrame:
+    """The schema's columns in its order and types, null where the rows lack one; then optionally their others."""
+    given = rows.columns
+    declared = [(named(field.name) if field.name in given else F.lit(None)).cast(field.dataType) for field in schema]
+    further = [named(name) for name in given if keep_further and name not in schema.names]
+    return rows.select(*(column.alias(name) for column, name in zip(declared, schema.names)), *further)
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A checksum of the rows that no order or partitioning changes."""
+    values = [named(name) for name in rows.columns]
+    # Spark's hash passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    return str(rows.agg(F.sum(row_hash.cast("decimal(38)"))).collect()[0][0] or 0)
 
 
 def by_site_and_fleet(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

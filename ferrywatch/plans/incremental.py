@@ -1,13 +1,14 @@
 """Keep stored tables current load by load, instead of rebuilding them.
 
-Every ``apply`` takes the name of a load and its rows. Applying a load again, whole or after a stop
-halfway through, leaves the same tables as applying it once.
+Every ``apply`` takes the name of a load and its rows, and says whether the load was new. Applying it
+again, whole or after a stop halfway through, leaves the same tables as applying it once. Other rows
+under a name that is taken raise ``LoadConflict``.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrywatch.columns import SITE_DAY
@@ -21,18 +22,12 @@ from ferrywatch.operators.marts import batch_reliability, combine_batch_marts
 from ferrywatch.operators.upserts import as_first_versions, current_events, current_site_days
 from ferrywatch.sources import schemas
 from ferrywatch.sources.extracts import Extracts
-from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import INSTANT, INT, LONG, schema_of
-from ferrywatch.sources.stored_table import AppendOnlyTable, Load, StoredTable, by_id_block, by_week
+from ferrywatch.sources.stored_table import Load, MergedTable, StoredTable, by_week
 
 SEED = "seed"
 
-# The ids of a first load of events are spread over about this many blocks, of at least this many ids.
-_FIRST_LOAD_BLOCKS = 16
-_MIN_BLOCK_IDS = 50_000
-_LAYOUT = "layout.json"
-
 
 def split_by_arrival(
     rows: DataFrame, arrival: str, cutoffs: Sequence[date], unknown_first: bool = False
@@ -57,62 +52,52 @@ def stored_baselines(extracts: Extracts, output: OutputFolder, period_end: date
     return output.read(name)
 
 
-class DailyStore:
-    """The daily table with one row per site-day. Each row keeps its version, so an older update loses."""
+class _KeyedStore:
+    """A table with one current row per key, and a quarantine for the rows that lack a part of theirs."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        schema = schema_of(schemas.DAILY.schema, update_id=LONG, loaded_ts_utc=INSTANT)
-        self.table = StoredTable(spark, f"{path}/daily", schema, by_week("event_date"))
-        self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", schema)
+    def __init__(self, table: MergedTable, quarantine: StoredTable, keys: Sequence[str]) -> None:
+        self.table, self.quarantine, self._keys = table, quarantine, keys
 
-    def seed(self, daily: DataFrame) -> None:
-        """Start from the daily extract."""
-        self.apply(SEED, as_first_versions(daily))
-
-    def apply(self, load: Load, updates: DataFrame) -> None:
-        """Upsert late and restated rows; those without a date or site are quarantined."""
-        keyed = present(*SITE_DAY)
-        run_together(
-            self.spark,
-            lambda: self.quarantine.append(load, updates.where(~keyed)),
-            lambda: self.table.merge(load, updates.where(keyed), current_site_days),
+    def apply(self, load: Load, rows: DataFrame) -> bool:
+        """Upsert new, late and restated rows."""
+        keyed = present(*self._keys)
+        applied = run_together(
+            self.table.spark,
+            lambda: self.quarantine.append(load, rows.where(~keyed)),
+            lambda: self.table.append(load, rows.where(keyed)),
         )
+        return any(applied)
 
 
-class EventStore:
-    """The batch events with one current row per id.
+class DailyStore(_KeyedStore):
+    """The daily table with one row per site-day. Each row keeps its version, so an older update loses.
 
-    A rerun may carry another time, so rows are stored by blocks of ids rather than by date. Ids rise
-    over time, which lets a load leave old blocks alone. The first load settles the size of a block.
+    It is partitioned by week unless another ``partition`` is given, and keeps columns that are not declared.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self._folder = Folder(spark, path)
-        self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", schemas.EVENTS.schema)
-
-    @property
-    def table(self) -> StoredTable:
-        """The stored events."""
-        block_bits = (self._folder.read_note(_LAYOUT) or {}).get("block_bits", 0)
-        partition = by_id_block("transfer_id", block_bits)
-        return StoredTable(self.spark, self._folder / "events", schemas.EVENTS.schema, partition)
-
-    def apply(self, load: Load, events: DataFrame) -> None:
-        """Upsert new, redelivered and rerun batches; those without an id are quarantined."""
-        self._folder.settle_note(_LAYOUT, lambda: {"block_bits": _block_bits_for(events)})
-        identified = present("transfer_id")
-        run_together(
-            self.spark,
-            lambda: self.quarantine.append(load, events.where(~identified)),
-            lambda: self.table.merge(load, events.where(identified), current_events),
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+        schema = schema_of(schemas.DAILY.schema, update_id=LONG, loaded_ts_utc=INSTANT)
+        partition = by_week("event_date") if partition is None else partition
+        super().__init__(
+            MergedTable(spark, f"{path}/daily", schema, partition, keeps_further_columns=True, combine=current_site_days),
+            StoredTable(spark, f"{path}/quarantine", schema, keeps_further_columns=True),
+            SITE_DAY,
         )
 
+    def seed(self, daily: DataFrame) -> bool:
+        """Start from the daily extract."""
+        return self.apply(SEED, as_first_versions(daily))
 
-def _block_bits_for(events: DataFrame) -> int:
-    lowest, highest = events.agg(F.min("transfer_id"), F.max("transfer_id")).first()
-    return max(((highest or 0) - (lowest or 0)) // _FIRST_LOAD_BLOCKS, _MIN_BLOCK_IDS).bit_length()
+
+class EventStore(_KeyedStore):
+    """The batch events with one current row per id, so that a rerun replaces its failure."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(
+            MergedTable(spark, f"{path}/events", schemas.EVENTS.schema, combine=current_events),
+            StoredTable(spark, f"{path}/quarantine", schemas.EVENTS.schema),
+            ["transfer_id"],
+        )
 
 
 class BatchMartStore:
@@ -120,10 +105,13 @@ class BatchMartStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = schema_of(schemas.BATCH_MART_SCHEMA, first_load=INT, last_load=INT)
-        self.table = StoredTable(spark, f"{path}/batch_mart", schema, by_week("event_date"))
+        self.table = MergedTable(spark, f"{path}/batch_mart", schema, by_week("event_date"), combine=_add_up_loads)
 
-    def apply(self, load: int, events: DataFrame) -> None:
+    def apply(self, load: int, events: DataFrame) -> bool:
         """Add a load's batches to their site-days, however long ago those were."""
         added = batch_reliability(events).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        load_range = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
-        self.table.merge(load, added, lambda parts: combine_batch_marts(parts, *load_range))
+        return self.table.append(load, added)
+
+
+def _add_up_loads(parts: DataFrame) -> DataFrame:
+    return combine_batch_marts(parts, F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))

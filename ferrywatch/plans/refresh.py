@@ -1,6 +1,6 @@
 """Keep the core and weekly models current as new, late and restated rows arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,16 @@ from ferrywatch.plans.incremental import DailyStore
 from ferrywatch.sources import schemas
 from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.schemas import DAILY, EVENTS, QUALITY, UPDATES, Source
-from ferrywatch.sources.stored_table import DEFAULT_BUCKETS, Load, StoredTable, by_hash, by_week
+from ferrywatch.sources.stored_table import (
+    DEFAULT_BUCKETS,
+    Load,
+    LoadConflict,
+    MergedTable,
+    ReplacedTable,
+    StoredTable,
+    by_hash,
+    note_of,
+)
 from ferrywatch.sources.workspace import materialize
 
 # The tables that a load may bring rows of.
@@ -27,12 +36,46 @@ FEEDS = [DAILY, UPDATES, EVENTS, QUALITY]
 _SETTINGS = "settings.json"
 
 
+class SiteScope:
+    """The sites that one load refreshes, in tables that share their buckets of sites.
+
+    One restated day can move its site's medians and so the flags of all its days, but never those of
+    another site. The site is therefore the unit of refresh. Without ``sites``, the load is the first.
+    """
+
+    def __init__(self, load: Load, sites: DataFrame | None = None, buckets: Collection[str] | None = None) -> None:
+        self._load, self._sites, self._buckets = load, sites, buckets
+
+    @classmethod
+    def named_in(cls, load: Load, feeds: Iterable[DataFrame], table: StoredTable) -> "SiteScope":
+        """The scope of the sites that occur in any of the feeds."""
+        sites = materialize(union_all(rows.select(*SITE) for rows in feeds).where(present(*SITE)).distinct())
+        return cls(load, sites, table.partitions_of(sites))
+
+    def read(self, table: StoredTable) -> DataFrame:
+        """The table's rows of these sites."""
+        return table.read(self._buckets, self._sites)
+
+    def write(self, table: ReplacedTable, rows: DataFrame) -> None:
+        """Store these sites' new rows in place of their old ones."""
+        if self._sites is not None:
+            table.replace(self._load, self._sites, rows)
+        elif not table.has_load(self._load):
+            table.append(self._load, rows)
+
+
+def pin_settings(folder: Folder, thresholds: Thresholds, buckets: int) -> None:
+    """Record the settings of a store on first use, and refuse others later."""
+    settings = asdict(thresholds) | {"buckets": buckets}
+    if (built_with := folder.settle_note(_SETTINGS, lambda: settings)) != settings:
+        raise ValueError(f"untouched sites would keep the settings that this store was built with: {built_with}")
+
+
 class ModelStore:
     """The core and weekly models, and the daily table and site-day marts that they are refreshed from.
 
-    One restated day can move its site's medians and so the flags of all its days, but never those of
-    another site. The site is therefore the unit of refresh. The models are stored in ``buckets`` of
-    sites, and a load rewrites those of the sites it names.
+    All are stored in ``buckets`` of sites. A load reads the buckets of the sites that it names, and writes
+    the rows of those sites only. Choose so many buckets that one holds a few gigabytes at most.
     """
 
     def __init__(
@@ -43,44 +86,43 @@ class ModelStore:
         buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self.spark, self.thresholds = spark, thresholds
-        self._folder, self._settings = Folder(spark, path), asdict(thresholds) | {"buckets": buckets}
-        week, bucket = by_week("event_date"), by_hash("site_id", buckets)
-        self.daily = DailyStore(spark, path)
-        self.batch_mart = StoredTable(spark, f"{path}/batch_mart", schemas.BATCH_MART_SCHEMA, week)
-        self.rule_days = StoredTable(spark, f"{path}/rule_days", schemas.RULE_SUMMARY_SCHEMA, week)
-        self.core = StoredTable(spark, f"{path}/core", schemas.CORE_SCHEMA, bucket)
-        self.weekly = StoredTable(spark, f"{path}/weekly", schemas.WEEKLY_SCHEMA, bucket)
-
-    def apply(self, load: Load, feeds: Mapping[Source, DataFrame]) -> None:
+        self._folder, self._buckets, bucket = Folder(spark, path), buckets, by_hash("site_id", buckets)
+        self.daily = DailyStore(spark, path, bucket)
+        self.batch_mart = MergedTable(
+            spark, f"{path}/batch_mart", schemas.BATCH_MART_SCHEMA, bucket, combine=marts.combine_batch_marts
+        )
+        self.rule_days = MergedTable(
+            spark, f"{path}/rule_days", schemas.RULE_SUMMARY_SCHEMA, bucket, combine=marts.combine_rule_summaries
+        )
+        self.core = ReplacedTable(
+            spark, f"{path}/core", schemas.CORE_SCHEMA, bucket, keeps_further_columns=True, keys=SITE
+        )
+        self.weekly = ReplacedTable(spark, f"{path}/weekly", schemas.WEEKLY_SCHEMA, bucket, keys=SITE)
+
+    def apply(self, load: Load, feeds: Mapping[Source, DataFrame]) -> bool:
         """Merge new rows of any of the ``FEEDS``, then recompute the core and weekly rows of the sites they name.
 
-        The first load builds the models in full. No later one reads the raw rows of an earlier one, and
-        applying a load again, whole or after a stop halfway through, changes nothing.
+        The first load builds the models in full, and no later one reads the raw rows of an earlier one.
+        A load that was applied before changes nothing and returns False; one that stopped halfway is
+        finished. Other rows under a name that is taken raise ``LoadConflict``.
         """
         if not feeds or not set(feeds) <= set(FEEDS):
             raise ValueError(f"a load needs one or more of {', '.join(feed.name for feed in FEEDS)}")
-        built_with = self._folder.settle_note(_SETTINGS, lambda: self._settings)
-        if built_with != self._settings:
-            raise ValueError(f"untouched sites would keep the settings that this store was built with: {built_with}")
-        if self.weekly.has_load(load):
-            return
+        pin_settings(self._folder, self.thresholds, self._buckets)
+        brought = {"feeds": sorted(feed.name for feed in feeds)}
+        if (earlier := self._folder.settle_note(note_of(load), lambda: brought)) != brought:
+            raise LoadConflict(f"load {load} has brought {', '.join(earlier['feeds'])}; give other tables a new name")
 
         self._merge(load, feeds)
-        inputs = [
-            self.daily.table.read().select(*DAILY.columns),
-            self.batch_mart.read(),
-            marts.with_rule_ids_joined(self.rule_days.read()),
-        ]
-        if self.core.is_empty():
-            self.core.rewrite(load, site_day_core(*inputs, self.thresholds))
-            self.weekly.rewrite(load, weekly_rollup(self.core.read(), self.thresholds))
-            return
-
-        sites = materialize(union_all(rows.select(*SITE) for rows in feeds.values()).where(present(*SITE)).distinct())
-        of_sites = [rows.join(sites, SITE, "left_semi") for rows in inputs]
-        self.core.replace(load, sites, site_day_core(*of_sites, self.thresholds))
-        refreshed = self.core.read(self.core.touched_by(load)).join(sites, SITE, "left_semi")
-        self.weekly.replace(load, sites, weekly_rollup(refreshed, self.thresholds))
+        if self.weekly.has_load(load):
+            return False
+        is_first = self.weekly.last_load() is None and self.core.last_load() in (None, str(load))
+        scope = SiteScope(load) if is_first else SiteScope.named_in(load, feeds.values(), self.core)
+        daily = scope.read(self.daily.table).drop("update_id", "loaded_ts_utc")
+        rule_days = marts.with_rule_ids_joined(scope.read(self.rule_days))
+        scope.write(self.core, site_day_core(daily, scope.read(self.batch_mart), rule_days, self.thresholds))
+        scope.write(self.weekly, weekly_rollup(scope.read(self.core), self.thresholds))
+        return True
 
     def _merge(self, load: Load, feeds: Mapping[Source, DataFrame]) -> None:
         versions = [feeds[UPDATES]] if UPDATES in feeds else []
@@ -91,9 +133,8 @@ class ModelStore:
         if versions:
             merges.append(lambda: self.daily.apply(load, union_all(versions)))
         if EVENTS in feeds:
-            counts = marts.batch_reliability(feeds[EVENTS])
-            merges.append(lambda: self.batch_mart.merge(load, counts, marts.combine_batch_marts))
+            merges.append(lambda: self.batch_mart.append(load, marts.batch_reliability(feeds[EVENTS])))
         if QUALITY in feeds:
             summaries = marts.single_rule_summaries(marts.rule_quality(feeds[QUALITY]), self.thresholds)
-            merges.append(lambda: self.rule_days.merge(load, summaries, marts.combine_rule_summaries))
+            merges.append(lambda: self.rule_days.append(load, summaries))
         run_together(self.spark, *merges)

@@ -1,8 +1,11 @@
--- Holds as long as no batch is read after its day has settled.
-WITH plausible AS (
-    SELECT * FROM transfer_events
-    WHERE epoch_us(event_ts_utc) >= 0 AND (epoch_us(event_ts_utc) - epoch_us(ingested_ts_utc) > 86400000000) IS NOT TRUE
+WITH timed AS (
+    SELECT *, (event_ts_utc AT TIME ZONE 'UTC')::DATE AS ran, (ingested_ts_utc AT TIME ZONE 'UTC')::DATE AS arrived
+    FROM transfer_events
+    WHERE site_id IS NOT NULL AND event_ts_utc IS NOT NULL
+), counted AS (
+    SELECT * FROM timed
+    WHERE (epoch_us(event_ts_utc) - epoch_us(ingested_ts_utc) > 86400000000 OR arrived - ran > 11) IS NOT TRUE
 ), mart AS (
-    WITH transfer_events AS (SELECT * FROM plausible) SELECT * FROM ({batch_reliability})
+    WITH transfer_events AS (SELECT * FROM counted) SELECT * FROM ({batch_reliability})
 )
-SELECT * FROM mart WHERE event_date + 1 + 11 <= (SELECT max(event_date) FROM mart)
+SELECT * FROM mart WHERE event_date + 11 < (SELECT max(least(ran, arrived)) FROM counted WHERE arrived IS NOT NULL)

@@ -9,7 +9,7 @@ from ferrywatch.sources.workspace import new_folder
 def _caught_up(job: type[streaming.StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the backlog and stop, then resume for whatever landed while that went on."""
     folder = new_folder(spark, "stream")
-    job(spark, folder).start(data_dir).awaitTermination()
+    job(spark, folder).catch_up(data_dir)
     return job(spark, folder).catch_up(data_dir)
 
 
@@ -59,5 +59,5 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_settled_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch figures of each site-day, appended once when the watermark has passed it."""
+    """The batch figures of each site-day, appended once when its grace period has passed."""
     return _caught_up(streaming.SettledDayStream, spark, data_dir)

@@ -31,6 +31,15 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def widen(schema: StructType, other: StructType) -> StructType:
+    """A schema followed by the further fields of another. A column that both have must be of one type."""
+    kinds = {field.name: field.dataType.simpleString() for field in schema}
+    for field in other:
+        if kinds.get(field.name) not in (None, field.dataType.simpleString()):
+            raise TypeError(f"column {field.name} was {kinds[field.name]} and now is {field.dataType.simpleString()}")
+    return StructType([*schema, *(field for field in other if field.name not in kinds)]).toNullable()
+
+
 @dataclass(frozen=True, eq=False)
 class Source:
     """A source table: the name it is stored under and its columns."""

@@ -1,173 +1,230 @@
-"""Parquet tables that are kept current load by load."""
+"""Parquet tables that are kept current load by load, at the cost of the load and not of the table.
+
+A load never rewrites stored rows. It writes its own rows to a new folder, a segment, and then publishes
+one note that lists the table's segments. Until then readers see the table as it was, and afterwards a
+second attempt at the load does nothing. Reading combines the segments. One job at a time may write.
+"""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
+from itertools import count
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ferrywatch.concurrency import run_together
 from ferrywatch.functions.dates import week_start
-from ferrywatch.functions.logic import ColumnOrName
+from ferrywatch.functions.logic import ColumnOrName, holds
+from ferrywatch.operators.relational import attach, conform, content_digest
 from ferrywatch.sources.filesystem import Folder
-from ferrywatch.sources.schemas import TEXT, schema_of
+from ferrywatch.sources.schemas import TEXT, schema_of, widen
 
 Load = int | str
 
 DEFAULT_BUCKETS = 8
+# So many segments of one generation are folded into one of the next. A row is thus rewritten, and a
+# reader opens, a number of segments that grows with the logarithm of the number of loads.
+SEGMENTS_PER_FOLD = 8
 
-_PART = "part"
-# Holds one note per load, named <position in the table's history>-<load>.json.
-_COMMITS = "_commits"
-_DIGITS = 10
+_SEGMENT, _PART = "stored_segment", "stored_part"
 
 
 def by_week(day: ColumnOrName) -> Column:
-    """Partition by the week of a date, so that a load leaves older weeks alone."""
+    """Partition by the week of a date, so that a load need not read older weeks."""
     return week_start(day)
 
 
 def by_hash(key: ColumnOrName, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Partition by a hash of the key, for tables that have no date to go by."""
+    """Partition by a hash of the key, so that a load reads only the buckets of its keys."""
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def by_id_block(key: ColumnOrName, block_bits: int, buckets: int = 256) -> Column:
-    """Partition by blocks of ``2 ** block_bits`` consecutive ids, so that recent ids touch few partitions."""
-    return F.pmod(F.shiftright(key, block_bits), F.lit(buckets))
+class LoadConflict(ValueError):
+    """A load came under the name of an earlier one, but with other content."""
 
 
 class StoredTable:
-    """A partitioned Parquet table to which each named load is applied once, completely or not at all.
-
-    Overwriting partitions in place would lose rows if the job stopped at the wrong moment. Instead a
-    load writes the partitions it touches to a new folder, then publishes one note that says where
-    every partition now lives. Until then readers see the table as it was, and afterwards a second
-    attempt at the same load does nothing. One job at a time may write a table.
+    """A table to which each named load adds its rows once, completely or not at all.
 
-    ``partition`` must never be null and must have few values, like the ``by_...`` expressions here.
+    ``partition`` must have few values, like the ``by_...`` expressions here. With ``keeps_further_columns``
+    the table takes on the columns that a load has beyond its schema.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column | None = None,
+        keeps_further_columns: bool = False,
+    ) -> None:
         self.spark = spark
-        self.schema = schema
-        self._folder = Folder(spark, path)
-        self._partition = partition.cast("string")
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of the given partitions or of all."""
-        paths = [
-            self._folder / f"data/{version}/{_PART}={name}"
-            for name, version in self._current_versions().items()
-            if partitions is None or name in partitions
-        ]
-        if not paths:
-            return _no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        return not self._current_versions()
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows belong to."""
-        return {name for (name,) in rows.select(self._partition).distinct().collect()}
+        self._folder, self._declared, self._keeps_further = Folder(spark, path), schema, keeps_further_columns
+        self._partition = F.concat_ws("", F.lit("all") if partition is None else partition.cast("string"))
+        self._clustering = [] if partition is None else [_PART]
+
+    def read(self, partitions: Collection[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally only of some partitions, or only those that equal a row of ``matching``.
+
+        The columns of ``matching`` must be among those by which the table combines or replaces rows.
+        """
+        state = self._state()
+        rows = self._scan("rows", state["segments"], StructType.fromJson(state["schema"]), partitions)
+        if matching is not None:
+            rows = attach(rows, matching, matching.columns, "left_semi")
+        return self._resolve(rows, state["segments"])
+
+    def append(self, load: Load, rows: DataFrame) -> bool:
+        """Add a load's rows, or return False if that was done before. Raises ``LoadConflict`` if they were others."""
+        rows = conform(rows, self._declared, self._keeps_further)
+        if receipt := self._receipt(load):
+            if receipt["digest"] != content_digest(rows):
+                raise LoadConflict(f"{self._folder.path} has taken other rows as load {load}; give these a new name")
+            return False
+        segment = self._write({"rows": rows})
+        stored = self._scan("rows", [segment], rows.schema).drop(_SEGMENT)
+        self._commit_load(load, segment, rows.schema, content_digest(stored))
+        return True
 
     def has_load(self, load: Load) -> bool:
         """Whether the load has been applied."""
-        return self._commit_of(load) is not None
+        return self._receipt(load) is not None
 
-    def touched_by(self, load: Load) -> set[str]:
-        """The partitions that an applied load wrote or emptied."""
-        return set(self._folder.read_note(f"{_COMMITS}/{self._commit_of(load)}")["touched"])
+    def last_load(self) -> str | None:
+        """The name of the latest load, or None before the first."""
+        return self._state()["load"]
 
-    def merge(self, load: Load, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: ``combine`` reduces the stored and the incoming rows of the touched partitions together."""
-        if self.has_load(load):
-            return
-        touched = set() if self.is_empty() else self.partitions_of(incoming)
-        both = self.read(touched).unionByName(incoming.select(*self.schema.fieldNames()))
-        self.rewrite(load, combine(both), touched)
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong to."""
+        return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
-    def replace(self, load: Load, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of all stored rows that match one of the ``keys``."""
-        if self.has_load(load):
-            return
-        touched = self.partitions_of(keys)
-        others = self.read(touched).join(keys, keys.columns, "left_anti")
-        self.rewrite(load, others.unionByName(rows.select(*self.schema.fieldNames())), touched)
-
-    def rewrite(self, load: Load, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Put ``rows`` in place of the given partitions, or of the whole table. They may also add new ones."""
-        if self.has_load(load):
-            return
-        number = f"{self._commit_count():0{_DIGITS}d}"
-        before = self._current_versions()
-        replaced = set(before if partitions is None else partitions)
-
-        version = f"{number}-{uuid.uuid4().hex}"
-        placed = rows.select(*self.schema.fieldNames(), self._partition.alias(_PART))
-        placed.write.partitionBy(_PART).parquet(self._folder / f"data/{version}")
-        written = {name.removeprefix(f"{_PART}="): version for name in self._folder.names_in(f"data/{version}")}
-
-        kept = {name: older for name, older in before.items() if name not in replaced}
-        if overwritten := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"load {load} would discard the stored rows of partitions {overwritten}")
-        note = {"partitions": kept | written, "touched": sorted(replaced | set(written))}
-        self._folder.publish_note(f"{_COMMITS}/{number}-{_escaped(load)}.json", note)
+    def compact(self) -> None:
+        """Fold the whole table into one segment, after which reading it combines nothing."""
+        if len(segments := self._state()["segments"]) > 1:
+            self._fold(segments)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of replaced partitions and abandoned loads, for a retention job to clear between loads."""
-        current = self._current_versions()
-        return [
-            self._folder / f"data/{version}/{name}"
-            for version in self._folder.names_in("data")
-            for name in self._folder.names_in(f"data/{version}")
-            if current.get(name.removeprefix(f"{_PART}=")) != version
-        ]
+        """The folders of folded segments and abandoned loads, for a retention job to clear between loads."""
+        current = {f"{_SEGMENT}={segment['name']}" for segment in self._state()["segments"]}
+        stored = [(kind, name) for kind in ("rows", "keys") for name in self._folder.names_in(kind)]
+        return [self._folder / f"{kind}/{name}" for kind, name in stored if name not in current]
+
+    def _resolve(self, rows: DataFrame, segments: list[dict]) -> DataFrame:
+        """The current rows, from the stored rows of the given segments."""
+        return rows.drop(_SEGMENT)
+
+    def _folded(self, segments: list[dict], state: dict[str, Any]) -> dict[str, DataFrame]:
+        """What one segment must hold to stand for the given ones."""
+        return {"rows": self._resolve(self._scan("rows", segments, StructType.fromJson(state["schema"])), segments)}
+
+    def _scan(self, kind: str, segments: list[dict], schema: StructType, partitions: Collection | None = None) -> DataFrame:
+        layout = schema_of(schema, **{_SEGMENT: TEXT, _PART: TEXT})
+        if not segments:
+            return conform(self.spark.range(0).drop("id"), layout).drop(_PART).limit(0)
+        paths = [self._folder / f"{kind}/{_SEGMENT}={segment['name']}" for segment in segments]
+        rows = self.spark.read.load(paths, "parquet", layout, basePath=self._folder / kind)
+        return (rows if partitions is None else rows.where(F.col(_PART).isin(*partitions))).drop(_PART)
+
+    def _write(self, tables: dict[str, DataFrame], generation: int = 0) -> dict:
+        """Write a segment whose name sorts after all earlier ones. Its files follow its size, not the task count."""
+        name = f"{self._state()['commits']:010d}-{uuid.uuid4().hex}"
+
+        def write(kind: str) -> None:
+            partition, clustering = (self._partition, self._clustering) if kind == "rows" else (F.lit("all"), [])
+            clustered = tables[kind].withColumn(_PART, partition).hint("rebalance", *clustering)
+            clustered.write.partitionBy(_PART).parquet(self._folder / f"{kind}/{_SEGMENT}={name}")
+
+        run_together(self.spark, *[partial(write, kind) for kind in tables])
+        return {"name": name, "generation": generation}
+
+    def _state(self) -> dict[str, Any]:
+        """The latest commit. Commits are numbered without gaps, so it is found without listing them all."""
+        bound = next(2**power for power in count() if not self._folder.holds(f"_commits/{2**power}.json"))
+        commits = bisect_left(range(1, bound), True, key=lambda number: not self._folder.holds(f"_commits/{number}.json"))
+        empty = {"commits": 0, "segments": [], "schema": self._declared.jsonValue(), "load": None}
+        return self._folder.read_note(f"_commits/{commits}.json") if commits else empty
+
+    def _receipt(self, load: Load) -> dict[str, Any] | None:
+        state = self._state()
+        return state if state["load"] == str(load) else self._folder.read_note(note_of(load))
+
+    def _commit(self, state: dict[str, Any], **changes: Any) -> None:
+        number = state["commits"] + 1
+        self._folder.publish_note(f"_commits/{number}.json", state | changes | {"commits": number})
+
+    def _commit_load(self, load: Load, segment: dict, schema: StructType, digest: str | None) -> None:
+        state = self._state()
+        # A commit vouches for the latest load only, so the one before gets a receipt of its own first.
+        if state["load"] is not None:
+            self._folder.settle_note(note_of(state["load"]), lambda: {"digest": state["digest"]})
+        widened = widen(StructType.fromJson(state["schema"]), schema).jsonValue()
+        self._commit(state, load=str(load), digest=digest, schema=widened, segments=[*state["segments"], segment])
+        while len(newest := self._state()["segments"][-SEGMENTS_PER_FOLD:]) == SEGMENTS_PER_FOLD:
+            if newest[0]["generation"] > newest[-1]["generation"]:
+                break
+            self._fold(newest)
+
+    def _fold(self, newest: list[dict]) -> None:
+        state = self._state()
+        folded = self._write(self._folded(newest, state), max(segment["generation"] for segment in newest) + 1)
+        self._commit(state, segments=[*state["segments"][: -len(newest)], folded])
+
+
+class MergedTable(StoredTable):
+    """A table whose rows are what ``combine`` makes of all loads together: sums, maxima, latest versions.
+
+    ``combine`` must be associative and must never combine rows of different partitions. A load then
+    stores just its own combined rows, and reads nothing.
+    """
 
-    def _commit_of(self, load: Load) -> str | None:
-        return next(iter(self._folder.names_in(_COMMITS, f"{'?' * _DIGITS}-{_escaped(load)}.json")), None)
+    def __init__(self, *arguments: Any, combine: Callable[[DataFrame], DataFrame], **options: Any) -> None:
+        super().__init__(*arguments, **options)
+        self._combine = combine
 
-    def _commit_count(self) -> int:
-        return self._folder.count_in(_COMMITS, "[0-9]*.json")
+    def append(self, load: Load, rows: DataFrame) -> bool:
+        return super().append(load, self._combine(conform(rows, self._declared, self._keeps_further)))
 
-    def _current_versions(self) -> dict[str, str]:
-        count = self._commit_count()
-        if not count:
-            return {}
-        (latest,) = self._folder.names_in(_COMMITS, f"{count - 1:0{_DIGITS}d}-*.json")
-        return self._folder.read_note(f"{_COMMITS}/{latest}")["partitions"]
+    def _resolve(self, rows: DataFrame, segments: list[dict]) -> DataFrame:
+        rows = rows.drop(_SEGMENT)
+        return conform(self._combine(rows), rows.schema) if len(segments) > 1 else rows
 
 
-class AppendOnlyTable:
-    """Rows that loads only ever add to, in one folder per load so that a rerun adds no copies."""
+class ReplacedTable(StoredTable):
+    """A table in which a load puts new rows, or none, in place of all earlier rows with certain ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        self.spark = spark
-        self.schema = schema
-        self._folder = Folder(spark, path)
-        self._partition_by = partition_by
+    def __init__(self, *arguments: Any, keys: Sequence[str], **options: Any) -> None:
+        super().__init__(*arguments, **options)
+        self._key_schema = StructType([self._declared[key] for key in keys])
+
+    def replace(self, load: Load, keys: DataFrame, rows: DataFrame) -> None:
+        """Store the ``rows`` and the ``keys`` that they replace, unless the load has been applied.
 
-    def append(self, load: Load, rows: DataFrame) -> None:
-        """Store a load's rows, unless an earlier attempt has done so."""
-        name = f"load={_escaped(load)}"
-        if not self._folder.holds(f"{name}/_SUCCESS"):
-            writer = rows.select(*self.schema.fieldNames()).write.partitionBy(*self._partition_by)
-            writer.parquet(self._folder / name, mode="overwrite")
+        The rows are taken to follow from other tables, which may have moved on, so a repeat is not compared.
+        """
+        if not self.has_load(load):
+            rows = conform(rows, self._declared, self._keeps_further)
+            self._commit_load(load, self._write({"rows": rows, "keys": conform(keys, self._key_schema)}), rows.schema, None)
 
-    def read(self) -> DataFrame:
-        """Every row, with the name of the ``load`` that brought it."""
-        schema = schema_of(self.schema, load=TEXT)
-        if not self._folder.names_in("."):
-            return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._folder.path).select(*schema.fieldNames())
+    def _replaced_keys(self, segments: list[dict]) -> DataFrame:
+        """Each key that the segments replace, with the last segment that does."""
+        replacing = [segment for segment in segments if self._folder.holds(f"keys/{_SEGMENT}={segment['name']}")]
+        keys = self._scan("keys", replacing, self._key_schema)
+        return keys.groupBy(*self._key_schema.names).agg(F.max(_SEGMENT).alias("replaced_in"))
 
+    def _resolve(self, rows: DataFrame, segments: list[dict]) -> DataFrame:
+        dated = attach(rows, self._replaced_keys(segments[1:]), self._key_schema.names)
+        return dated.where(~holds(F.col(_SEGMENT) < F.col("replaced_in"))).drop(_SEGMENT, "replaced_in")
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    def _folded(self, segments: list[dict], state: dict[str, Any]) -> dict[str, DataFrame]:
+        over_older = segments if len(segments) < len(state["segments"]) else []
+        return super()._folded(segments, state) | {"keys": self._replaced_keys(over_older).drop("replaced_in")}
 
 
-def _escaped(load: Load) -> str:
-    return quote(str(load), safe="")
+def note_of(load: Load) -> str:
+    """The name of the note in which a folder remembers something about a load."""
+    return f"_loads/load-{quote(str(load), safe='')}.json"

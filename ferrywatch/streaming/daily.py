@@ -5,6 +5,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ferrywatch.columns import KPI_FLAGS, SITE, SITE_DAY, SITE_WEEK
 from ferrywatch.config import REFERENCE_PERIOD_END
@@ -17,11 +18,11 @@ from ferrywatch.sources import schemas
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import DATE, LONG, TEXT, UPDATES, schema_of
-from ferrywatch.sources.stored_table import StoredTable, by_week
-from ferrywatch.streaming.job import MergingJob
+from ferrywatch.sources.stored_table import MergedTable, ReplacedTable, by_week
+from ferrywatch.streaming.job import StreamJob
 
 
-class DailyUpsertStream(MergingJob):
+class DailyUpsertStream(StreamJob):
     """Apply updates to the daily table, and keep weekly volumes and rates in step with it."""
 
     @cached_property
@@ -30,31 +31,32 @@ class DailyUpsertStream(MergingJob):
         return DailyStore(self.spark, self.path)
 
     @cached_property
-    def weekly(self) -> StoredTable:
+    def weekly(self) -> ReplacedTable:
         """Volumes and pooled rates per site-week."""
         site_week = schema_of(site_id=TEXT, week_start=DATE, days_reported=LONG)
         schema = schema_of(site_week, schemas.VOLUME_SCHEMA, schemas.RATE_SCHEMA)
-        return self.table("weekly", schema, by_week("week_start"))
+        return ReplacedTable(self.spark, f"{self.path}/weekly", schema, by_week("week_start"), keys=SITE_WEEK)
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         if not self.weekly.has_load(SEED):
             self.daily.seed(extracts.daily)
-            self.weekly.rewrite(SEED, weekly_volumes(self.daily.table.read()))
+            self.weekly.append(SEED, weekly_volumes(self.daily.table.read()))
         return extracts.stream(UPDATES)
 
     def apply(self, load: int, rows: DataFrame) -> None:
         self.daily.apply(load, rows)
         # Weeks are summed afresh from their stored days, so a restated day replaces its old figures.
         site_weeks = with_week(rows).select(*SITE_WEEK).distinct()
-        days = with_week(self.daily.table.read(self.daily.table.touched_by(load)))
-        self.weekly.replace(load, site_weeks, weekly_volumes(days.join(site_weeks, SITE_WEEK, "left_semi")))
+        weekdays = F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("event_date")
+        days = self.daily.table.read(self.daily.table.partitions_of(rows), site_weeks.select(*SITE, weekdays))
+        self.weekly.replace(load, site_weeks, weekly_volumes(days))
 
     def result(self) -> DataFrame:
         return self.weekly.read()
 
 
 @dataclass
-class LiveFlagStream(MergingJob):
+class LiveFlagStream(StreamJob):
     """Alert on each arriving row that deviates from the baselines of the dates before ``period_end``.
 
     Those are frozen when the job first starts, so an alert never has to be taken back.
@@ -63,7 +65,7 @@ class LiveFlagStream(MergingJob):
     period_end: date = REFERENCE_PERIOD_END
 
     @cached_property
-    def alerts(self) -> StoredTable:
+    def alerts(self) -> MergedTable:
         """One row per flagged update."""
         schema = schema_of(
             schema_of(update_id=LONG),
@@ -72,7 +74,7 @@ class LiveFlagStream(MergingJob):
             schema_of(p95_latency_seconds=LONG),
             schemas.KPI_FLAG_SCHEMA,
         )
-        return self.table("alerts", schema, by_week("event_date"))
+        return MergedTable(self.spark, f"{self.path}/alerts", schema, combine=lambda alerts: alerts.distinct())
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         baselines = stored_baselines(extracts, OutputFolder(self.spark, self.path), self.period_end)
@@ -80,7 +82,7 @@ class LiveFlagStream(MergingJob):
         return with_kpi_flags(attach(rated, baselines, SITE, "inner"), self.thresholds).where(any_of(KPI_FLAGS))
 
     def apply(self, load: int, rows: DataFrame) -> None:
-        self.alerts.merge(load, rows, lambda alerts: alerts.distinct())
+        self.alerts.append(load, rows)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -5,39 +5,42 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferrywatch.columns import SITE, SITE_DAY
 from ferrywatch.concurrency import run_together
-from ferrywatch.functions.dates import hours_later, utc_date
+from ferrywatch.functions.dates import utc_date
 from ferrywatch.functions.kpis import batch_failed
 from ferrywatch.functions.logic import present
-from ferrywatch.operators.attribution import WATCH_HOURS, failure_instants, failures_after_deployments
+from ferrywatch.operators.attribution import failure_instants, failures_after_deployments
 from ferrywatch.operators.relational import union_all
 from ferrywatch.sources.extracts import ExtractFolder
-from ferrywatch.sources.schemas import DEPLOYMENTS, EVENTS, INSTANT, LONG, TEXT, schema_of
-from ferrywatch.sources.stored_table import StoredTable, by_week
-from ferrywatch.streaming.job import MergingJob
+from ferrywatch.sources.schemas import DATE, DEPLOYMENTS, EVENTS, INSTANT, LONG, TEXT, schema_of
+from ferrywatch.sources.stored_table import MergedTable, ReplacedTable, by_week
+from ferrywatch.sources.workspace import cached
+from ferrywatch.streaming.job import StreamJob
 
 _DEPLOYMENT_SCHEMA = schema_of(deployment_id=LONG, site_id=TEXT, change_id=TEXT, deployed_ts_utc=INSTANT)
 
 
-class DeploymentFailureStream(MergingJob):
+class DeploymentFailureStream(StreamJob):
     """Keep the deployments that a failed batch followed within a day, whichever side arrives first."""
 
     @cached_property
-    def deployments(self) -> StoredTable:
+    def deployments(self) -> MergedTable:
         """Every deployment seen that has a site and a time."""
-        return self.table("deployments", _DEPLOYMENT_SCHEMA, by_week(utc_date("deployed_ts_utc")))
+        path, schema = f"{self.path}/deployments", schema_of(_DEPLOYMENT_SCHEMA, event_date=DATE)
+        return MergedTable(self.spark, path, schema, by_week("event_date"), combine=lambda seen: seen.distinct())
 
     @cached_property
-    def failures(self) -> StoredTable:
+    def failures(self) -> MergedTable:
         """The failed batches seen, counted per site and instant."""
-        schema = schema_of(site_id=TEXT, event_ts_utc=INSTANT, batches_failed=LONG)
-        return self.table("failures", schema, by_week(utc_date("event_ts_utc")))
+        schema = schema_of(event_date=DATE, site_id=TEXT, event_ts_utc=INSTANT, batches_failed=LONG)
+        return MergedTable(self.spark, f"{self.path}/failures", schema, by_week("event_date"), combine=_add_failures)
 
     @cached_property
-    def matches(self) -> StoredTable:
+    def matches(self) -> ReplacedTable:
         """One row per deployment with at least one failure after it."""
-        schema = schema_of(_DEPLOYMENT_SCHEMA, batches_failed=LONG, first_failed_ts=INSTANT)
-        return self.table("matches", schema, by_week(utc_date("deployed_ts_utc")))
+        schema = schema_of(_DEPLOYMENT_SCHEMA, batches_failed=LONG, first_failed_ts=INSTANT, event_date=DATE)
+        return ReplacedTable(self.spark, f"{self.path}/matches", schema, keys=SITE_DAY)
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         deployed = extracts.stream(DEPLOYMENTS).where(present("site_id", "deployed_ts_utc"))
@@ -47,24 +50,28 @@ class DeploymentFailureStream(MergingJob):
         )
 
     def apply(self, load: int, rows: DataFrame) -> None:
-        # A failure can belong to a deployment of the day before, and so of the week before.
-        changed = F.array(F.coalesce("deployed_ts_utc", "event_ts_utc"), hours_later("event_ts_utc", -WATCH_HOURS))
-        affected = rows.select(F.explode(F.array_compact(changed)).alias("deployed_ts_utc"))
-        weeks, _, _ = run_together(
-            self.spark,
-            lambda: self.matches.partitions_of(affected),
-            lambda: self.deployments.merge(load, rows.where(present("deployed_ts_utc")), lambda seen: seen.distinct()),
-            lambda: self.failures.merge(load, failure_instants(rows), _add_failures),
-        )
-
-        deployments = self.deployments.read(weeks)
-        window_ends = F.explode(F.array("deployed_ts_utc", hours_later("deployed_ts_utc", WATCH_HOURS)))
-        failure_weeks = self.failures.partitions_of(deployments.select(window_ends.alias("event_ts_utc")))
-        self.matches.rewrite(load, failures_after_deployments(deployments, self.failures.read(failure_weeks)), weeks)
+        # A failure can belong to a deployment of its own day or of the day before.
+        day = utc_date(F.coalesce("deployed_ts_utc", "event_ts_utc"))
+        days = F.array_compact(F.array(day, F.when(present("event_ts_utc"), F.date_sub(day, 1))))
+        with cached(rows.select(*SITE, F.explode(days).alias("event_date")).distinct()) as affected:
+            watched = affected.withColumn("event_date", F.explode(F.array("event_date", F.date_add("event_date", 1))))
+            weeks, _, _ = run_together(
+                self.spark,
+                lambda: self.failures.partitions_of(watched),
+                lambda: self.deployments.append(load, _dated(rows.where(present("deployed_ts_utc")), "deployed_ts_utc")),
+                lambda: self.failures.append(load, _dated(failure_instants(rows), "event_ts_utc")),
+            )
+            deployments, failures = self.deployments.read(weeks, affected), self.failures.read(weeks, watched)
+            matched = failures_after_deployments(deployments.drop("event_date"), failures.drop("event_date"))
+            self.matches.replace(load, affected, _dated(matched, "deployed_ts_utc"))
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().drop("event_date")
+
+
+def _dated(rows: DataFrame, instant: str) -> DataFrame:
+    return rows.withColumn("event_date", utc_date(instant))
 
 
 def _add_failures(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("site_id", "event_ts_utc").agg(F.sum("batches_failed").alias("batches_failed"))
+    return counts.groupBy(*SITE_DAY, "event_ts_utc").agg(F.sum("batches_failed").alias("batches_failed"))

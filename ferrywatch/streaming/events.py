@@ -4,16 +4,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ferrywatch.columns import SITE
 from ferrywatch.functions.kpis import batch_troubled
 from ferrywatch.operators import activity
 from ferrywatch.plans.incremental import BatchMartStore
+from ferrywatch.plans.refresh import SiteScope
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, DATE, EVENTS, INSTANT, LONG, TEXT, schema_of
-from ferrywatch.sources.stored_table import StoredTable, by_hash
-from ferrywatch.streaming.job import MergingJob
+from ferrywatch.sources.stored_table import MergedTable, ReplacedTable, by_hash
+from ferrywatch.sources.workspace import cached
+from ferrywatch.streaming.job import StreamJob
 
 
-class BatchMartStream(MergingJob):
+class BatchMartStream(StreamJob):
     """Keep the batch mart current; a late batch corrects the row of the day it ran."""
 
     @cached_property
@@ -33,11 +36,11 @@ class BatchMartStream(MergingJob):
         return self.mart.table.read().select(*BATCH_MART_SCHEMA.fieldNames())
 
 
-class RetryIncidentStream(MergingJob):
+class RetryIncidentStream(StreamJob):
     """Keep each site's runs of days with failed or deeply retried batches; a late one can join two runs."""
 
     @cached_property
-    def runs(self) -> StoredTable:
+    def runs(self) -> MergedTable:
         """The current runs, which are also all the state there is."""
         schema = schema_of(
             site_id=TEXT,
@@ -48,41 +51,43 @@ class RetryIncidentStream(MergingJob):
             troubled_batches=LONG,
             batches_failed=LONG,
         )
-        return self.table("runs", schema, by_hash("site_id"))
+        return MergedTable(self.spark, f"{self.path}/runs", schema, combine=activity.merge_retry_runs)
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         troubled = extracts.stream(EVENTS).where(batch_troubled(self.thresholds.retry_alert))
         return troubled.select("site_id", "event_ts_utc", "status", "retry_count")
 
     def apply(self, load: int, rows: DataFrame) -> None:
-        self.runs.merge(load, activity.single_day_runs(rows, self.thresholds.retry_alert), activity.merge_retry_runs)
+        self.runs.append(load, activity.single_day_runs(rows, self.thresholds.retry_alert))
 
     def result(self) -> DataFrame:
         return self.runs.read()
 
 
-class FeedSilenceStream(MergingJob):
+class FeedSilenceStream(StreamJob):
     """Keep the stretches of over a day in which a site sent nothing; a late batch can split or end one."""
 
     @cached_property
-    def spans(self) -> StoredTable:
+    def spans(self) -> MergedTable:
         """Each site's spans of activity: one more than its silences, however many batches it sends."""
         schema = schema_of(site_id=TEXT, first_seen_ts=INSTANT, last_seen_ts=INSTANT)
-        return self.table("spans", schema, by_hash("site_id"))
+        bucket = by_hash("site_id")
+        return MergedTable(self.spark, f"{self.path}/spans", schema, bucket, combine=activity.merge_active_spans)
 
     @cached_property
-    def silences(self) -> StoredTable:
-        """The current silences."""
+    def silences(self) -> ReplacedTable:
+        """What follows each span. A site's last row is a silence only once the fleet has moved on without it."""
         schema = schema_of(site_id=TEXT, last_seen_ts=INSTANT, resumed_ts=INSTANT)
-        return self.table("silences", schema, by_hash("site_id"))
+        return ReplacedTable(self.spark, f"{self.path}/silences", schema, keys=SITE)
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         return extracts.stream(EVENTS).select("site_id", "event_ts_utc")
 
     def apply(self, load: int, rows: DataFrame) -> None:
-        self.spans.merge(load, activity.active_days(rows), activity.merge_active_spans)
-        # It is the sites absent from a micro-batch that fall silent, so all of them are judged again.
-        self.silences.rewrite(load, activity.feed_silences(self.spans.read()))
+        with cached(activity.active_days(rows)) as days:
+            self.spans.append(load, days)
+            scope = SiteScope.named_in(load, [days], self.spans)
+        scope.write(self.silences, activity.pauses(scope.read(self.spans)))
 
     def result(self) -> DataFrame:
-        return self.silences.read()
+        return activity.feed_silences(self.silences.read())

@@ -5,47 +5,48 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferrywatch.columns import SITE_DAY
 from ferrywatch.concurrency import run_together
 from ferrywatch.functions.dates import week_start
-from ferrywatch.functions.logic import holds
 from ferrywatch.operators.marts import batch_reliability, combine_batch_marts
 from ferrywatch.operators.relational import attach, union_all
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.landed import EVENT_FILES, REJECTED_LINE_SCHEMA, parse_lines, rejected_lines
 from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, DATE, INSTANT, LANDED_FILES, LONG, TEXT, schema_of
-from ferrywatch.sources.stored_table import AppendOnlyTable, StoredTable, by_hash, by_week
+from ferrywatch.sources.stored_table import MergedTable, ReplacedTable, StoredTable, by_hash, by_week
 from ferrywatch.sources.workspace import cached
-from ferrywatch.streaming.job import MergingJob
+from ferrywatch.streaming.job import StreamJob
 
 
-class ExtractIngestStream(MergingJob):
+class ExtractIngestStream(StreamJob):
     """Keep the batch mart current from event CSV files, replacing a file's rows when it lands again.
 
     A maximum cannot be subtracted, so each file's share of the mart is stored apart and the mart is
-    added up again from the shares, for the weeks that a landing affects.
+    added up again from the shares, for the site-days that a landing affects.
     """
 
     @cached_property
-    def landings(self) -> StoredTable:
+    def landings(self) -> MergedTable:
         """Per file name, a row for each landing and a row for each week that any landing had batches in."""
         schema = schema_of(file_name=TEXT, landed_ts_utc=INSTANT, file_id=LONG, week_start=DATE)
-        return self.table("landings", schema, by_hash("file_name"))
+        path = f"{self.path}/landings"
+        return MergedTable(self.spark, path, schema, by_hash("file_name"), combine=lambda noted: noted.distinct())
 
     @cached_property
-    def shares(self) -> StoredTable:
+    def shares(self) -> ReplacedTable:
         """The batch mart of each current file on its own."""
         schema = schema_of(BATCH_MART_SCHEMA, file_name=TEXT, file_id=LONG)
-        return self.table("shares", schema, by_week("event_date"))
+        return ReplacedTable(self.spark, f"{self.path}/shares", schema, by_week("event_date"), keys=["file_name"])
 
     @cached_property
-    def mart(self) -> StoredTable:
+    def mart(self) -> ReplacedTable:
         """The batch mart of all current files."""
-        return self.table("batch_mart", BATCH_MART_SCHEMA, by_week("event_date"))
+        return ReplacedTable(self.spark, f"{self.path}/batch_mart", BATCH_MART_SCHEMA, keys=SITE_DAY)
 
     @cached_property
-    def quarantine(self) -> AppendOnlyTable:
+    def quarantine(self) -> StoredTable:
         """The rejected lines of every landing."""
-        return AppendOnlyTable(self.spark, f"{self.path}/quarantine", REJECTED_LINE_SCHEMA)
+        return StoredTable(self.spark, f"{self.path}/quarantine", REJECTED_LINE_SCHEMA)
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         return extracts.stream(LANDED_FILES).where(F.col("extract_kind") == EVENT_FILES.name)
@@ -57,24 +58,22 @@ class ExtractIngestStream(MergingJob):
                 lambda: self.quarantine.append(load, rejected_lines(lines)),
                 lambda: self._replace_shares(load, rows, lines.where(F.isnull("reason"))),
             )
-        weeks = self.shares.touched_by(load)
-        self.mart.rewrite(load, combine_batch_marts(self.shares.read(weeks)), weeks)
 
     def _replace_shares(self, load: int, files: DataFrame, events: DataFrame) -> None:
         arrived = batch_reliability(events, "file_name", "file_id")
         weeks_covered = arrived.select("file_name", week_start("event_date").alias("week_start"))
-        noted = union_all([files.select("file_name", "landed_ts_utc", "file_id"), weeks_covered])
-        self.landings.merge(load, noted, lambda landings: landings.distinct())
-
-        history = self.landings.read(self.landings.touched_by(load))
-        history = attach(history, files.select("file_name").distinct(), ["file_name"], "left_semi")
-        current = history.groupBy("file_name").agg(
-            F.max(F.struct("landed_ts_utc", "file_id"))["file_id"].alias("current_id")
-        )
-        weeks = self.shares.partitions_of(history.select(F.col("week_start").alias("event_date")).dropna())
-
-        candidates = attach(self.shares.read(weeks).unionByName(arrived), current, ["file_name"])
-        self.shares.rewrite(load, candidates.where(~holds(F.col("file_id") != F.col("current_id"))), weeks)
+        self.landings.append(load, union_all([files.select("file_name", "landed_ts_utc", "file_id"), weeks_covered]))
+
+        history = self.landings.read(self.landings.partitions_of(files), files.select("file_name"))
+        weeks = self.shares.partitions_of(history.select(F.col("week_start").alias("event_date")))
+        latest = history.groupBy("file_name").agg(F.max(F.struct("landed_ts_utc", "file_id"))["file_id"].alias("file_id"))
+        with cached(latest.join(files.select("file_id"), "file_id", "left_semi")) as newly_current:
+            names, added = newly_current.select("file_name"), attach(arrived, newly_current, ["file_id"], "left_semi")
+            site_days = union_all([self.shares.read(weeks, names), added]).select(*SITE_DAY).distinct()
+            others = attach(self.shares.read(weeks, site_days), names, ["file_name"], "left_anti")
+            # The mart commits first, while the shares still say which site-days the replaced files had.
+            self.mart.replace(load, site_days, combine_batch_marts(others.unionByName(added)))
+            self.shares.replace(load, names, added)
 
     def result(self) -> DataFrame:
         return self.mart.read()

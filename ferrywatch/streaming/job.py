@@ -3,20 +3,23 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.sources.extracts import ExtractFolder, InputFolder, open_folder
-from ferrywatch.sources.stored_table import StoredTable
 
 
 @dataclass
 class StreamJob(ABC):
-    """A stream that keeps its outputs and its progress under one folder, and resumes from there.
+    """A stream whose micro-batches are applied as loads to stored tables.
+
+    Files come in any order, so a watermark would drop rows, and without one nothing would bound Spark's
+    state store. The jobs keep their state in tables instead, to which a micro-batch adds only its own
+    rows. After a stop Spark repeats the unfinished micro-batch under its old number, and each table
+    takes a number only once, so nothing is lost or counted twice.
 
-    The two belong together: to start over, use a new folder rather than clearing a part of this one.
+    The tables and the progress lie under one folder and belong together: to start over, use a new one.
     """
 
     spark: SparkSession
@@ -28,8 +31,8 @@ class StreamJob(ABC):
         """Do any setup and return the stream, narrowed so that filters and columns reach the scan."""
 
     @abstractmethod
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        """Say where the stream goes."""
+    def apply(self, load: int, rows: DataFrame) -> None:
+        """Bring the tables up to date with one micro-batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -38,7 +41,8 @@ class StreamJob(ABC):
     def start(self, input_dir: InputFolder, interval: str | None = None) -> StreamingQuery:
         """Start or resume the stream. Without an ``interval`` it ends once it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.sink(self.open(open_folder(self.spark, input_dir)))
+        stream = self.open(open_folder(self.spark, input_dir))
+        writer = stream.writeStream.foreachBatch(lambda rows, load: self.apply(load, rows))
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/_progress")
 
     def catch_up(self, input_dir: InputFolder) -> DataFrame:
@@ -46,23 +50,6 @@ class StreamJob(ABC):
         self.start(input_dir).awaitTermination()
         return self.result()
 
-
-class MergingJob(StreamJob):
-    """A stream whose micro-batches are applied as loads to stored tables.
-
-    No row is ever too late for these jobs, so a watermark could not bound Spark's state store. They
-    keep their state in partitioned tables instead, of which a micro-batch reads only the partitions
-    it touches. After a stop Spark repeats the unfinished micro-batch under its old number, and each
-    table takes a number only once, so nothing is lost or counted twice.
-    """
-
-    @abstractmethod
-    def apply(self, load: int, rows: DataFrame) -> None:
-        """Bring the tables up to date with one micro-batch."""
-
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda rows, load: self.apply(load, rows))
-
-    def table(self, name: str, schema: StructType, partition: Column) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, partition)
+    def keep_up(self, input_dir: InputFolder, interval: str) -> None:
+        """Process what arrives at an interval such as '5 minutes', until the job is stopped."""
+        self.start(input_dir, interval).awaitTermination()

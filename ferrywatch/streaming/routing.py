@@ -7,46 +7,48 @@ from pyspark.sql import functions as F
 
 from ferrywatch.columns import SITE_DAY
 from ferrywatch.concurrency import run_together
-from ferrywatch.functions.arithmetic import total
-from ferrywatch.functions.dates import utc_date, week_start
+from ferrywatch.functions.arithmetic import totals
+from ferrywatch.functions.dates import utc_date
 from ferrywatch.functions.logic import present
 from ferrywatch.operators.activity import BATCH_KEY, arrived_late, first_deliveries
 from ferrywatch.operators.marts import dated_events
 from ferrywatch.operators.relational import union_all
 from ferrywatch.sources.extracts import ExtractFolder
-from ferrywatch.sources.schemas import DATE, EVENTS, LONG, SITE_DAY_SCHEMA, schema_of
-from ferrywatch.sources.stored_table import AppendOnlyTable, StoredTable, by_week
-from ferrywatch.streaming.job import MergingJob
+from ferrywatch.sources.schemas import EVENTS, LONG, SITE_DAY_SCHEMA, schema_of
+from ferrywatch.sources.stored_table import MergedTable, ReplacedTable, StoredTable, by_week
+from ferrywatch.sources.workspace import cached
+from ferrywatch.streaming.job import StreamJob
 
+_COUNTS = ["on_time_batches", "late_batches", "repeats_dropped"]
 
-class EventRoutingStream(MergingJob):
+
+class EventRoutingStream(StreamJob):
     """Store each batch once, deliver the late ones as a side output, and count both per site-day.
 
-    The table of batches is as large as the stream, so it is never rewritten: a micro-batch reads just
-    the keys of the weeks it touches and appends what is new. Only the two small tables are revised.
+    A micro-batch reads just the keys of the weeks that it touches, and writes only what it changes.
     """
 
     @cached_property
-    def batches(self) -> AppendOnlyTable:
+    def batches(self) -> StoredTable:
         """Every batch, as it was first seen."""
-        schema = schema_of(EVENTS.schema, week=DATE)
-        return AppendOnlyTable(self.spark, f"{self.path}/batches", schema, partition_by=["week"])
+        return StoredTable(self.spark, f"{self.path}/batches", EVENTS.schema, by_week(utc_date("event_ts_utc")))
 
     @cached_property
-    def late_batches(self) -> StoredTable:
+    def late_batches(self) -> ReplacedTable:
         """The side output. A batch leaves it again if an earlier, punctual delivery turns up."""
-        return self.table("late_batches", EVENTS.schema, by_week(utc_date("event_ts_utc")))
+        week = by_week(utc_date("event_ts_utc"))
+        return ReplacedTable(self.spark, f"{self.path}/late_batches", EVENTS.schema, week, keys=BATCH_KEY)
 
     @cached_property
-    def counts(self) -> StoredTable:
+    def counts(self) -> MergedTable:
         """Punctual batches, late batches and dropped repeats per site-day."""
-        schema = schema_of(SITE_DAY_SCHEMA, on_time_batches=LONG, late_batches=LONG, repeats_dropped=LONG)
-        return self.table("counts", schema, by_week("event_date"))
+        schema = schema_of(SITE_DAY_SCHEMA, **dict.fromkeys(_COUNTS, LONG))
+        return MergedTable(self.spark, f"{self.path}/counts", schema, combine=_add_counts)
 
     @cached_property
-    def quarantine(self) -> AppendOnlyTable:
+    def quarantine(self) -> StoredTable:
         """The rows that lack an id, a site or one of their times."""
-        return AppendOnlyTable(self.spark, f"{self.path}/quarantine", EVENTS.schema)
+        return StoredTable(self.spark, f"{self.path}/quarantine", EVENTS.schema)
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         return extracts.stream(EVENTS)
@@ -56,41 +58,32 @@ class EventRoutingStream(MergingJob):
         deliveries = rows.where(routable)
         weeks, _ = run_together(
             self.spark,
-            lambda: self.late_batches.partitions_of(deliveries),
+            lambda: self.batches.partitions_of(deliveries),
             lambda: self.quarantine.append(load, rows.where(~routable)),
         )
-        new_batches = self._append_new(load, deliveries, weeks)
-
-        punctual = deliveries.where(~arrived_late()).select(*BATCH_KEY).distinct()
-        still_late = self.late_batches.read(weeks).join(punctual, BATCH_KEY, "left_anti")
-        self.late_batches.rewrite(load, union_all([still_late, new_batches.where(arrived_late())]), weeks)
-
-        counted = {"deliveries": deliveries, "batches": new_batches, "late": self.late_batches.read(weeks)}
-        self.counts.rewrite(load, _recount(self.counts.read(weeks), counted), weeks)
-
-    def _append_new(self, load: int, deliveries: DataFrame, weeks: set[str]) -> DataFrame:
-        """Store the batches that no earlier load brought, and return them as stored."""
-        this_load = F.col("load") == str(load)
-        known = self.batches.read().where(~this_load & F.col("week").cast("string").isin(*weeks))
-        unseen = first_deliveries(deliveries).join(known, BATCH_KEY, "left_anti")
-        self.batches.append(load, unseen.withColumn("week", week_start(utc_date("event_ts_utc"))))
-        return self.batches.read().where(this_load)
+        if self.batches.has_load(load):
+            return
+        reprieved = self.late_batches.read(weeks, deliveries.where(~arrived_late()).select(*BATCH_KEY))
+        # Each table commits before those that it was worked out from, so a repeat finds them unchanged.
+        with cached(first_deliveries(deliveries).join(self.batches.read(weeks), BATCH_KEY, "left_anti")) as unseen:
+            if not self.counts.has_load(load):
+                self.counts.append(load, _count_changes(deliveries, unseen, reprieved))
+            self.late_batches.replace(load, reprieved, unseen.where(arrived_late()))
+            self.batches.append(load, unseen)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
-def _recount(stored: DataFrame, counted: dict[str, DataFrame]) -> DataFrame:
-    """Add the new deliveries and batches to the stored counts. The late ones are counted afresh."""
-    batches = F.col("on_time_batches") + F.col("late_batches")
-    earlier = stored.withColumns({"batches": batches, "deliveries": batches + F.col("repeats_dropped")})
-    marks = [dated_events(rows).select(*SITE_DAY, F.lit(1).alias(name)) for name, rows in counted.items()]
-    return (
-        union_all([earlier, *marks])
-        .groupBy(*SITE_DAY)
-        .agg(
-            (total("batches") - total("late")).alias("on_time_batches"),
-            total("late").alias("late_batches"),
-            (total("deliveries") - total("batches")).alias("repeats_dropped"),
-        )
+def _count_changes(deliveries: DataFrame, unseen: DataFrame, reprieved: DataFrame) -> DataFrame:
+    """What a micro-batch adds to the counts. Every delivery is a repeat, except one for each new batch."""
+    late = arrived_late().cast("int")
+    changes = [(deliveries, (0, 0, 1)), (unseen, (1 - late, late, -1)), (reprieved, (1, -1, 0))]
+    return union_all(
+        dated_events(rows).select(*SITE_DAY, *(F.lit(amount).alias(name) for amount, name in zip(amounts, _COUNTS)))
+        for rows, amounts in changes
     )
+
+
+def _add_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SITE_DAY).agg(*totals(*_COUNTS))

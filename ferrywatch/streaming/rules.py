@@ -13,24 +13,25 @@ from ferrywatch.operators.marts import breaching_rules, rule_quality
 from ferrywatch.operators.relational import union_all
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.schemas import DATE, DOUBLE, LONG, QUALITY, TEXT, schema_of
-from ferrywatch.sources.stored_table import StoredTable, by_week
-from ferrywatch.streaming.job import MergingJob
+from ferrywatch.sources.stored_table import MergedTable, by_week
+from ferrywatch.streaming.job import StreamJob
 
 RULE_DAY = ["event_date", "rule_id"]
 _RECORD_SUMS = ["records_failed", "records_evaluated"]
 
 
-class RuleBreachStream(MergingJob):
+class RuleBreachStream(StreamJob):
     """Keep fleet-wide figures per rule and day, to show a rule that degrades at many sites at once."""
 
     @cached_property
-    def breaching_sites(self) -> StoredTable:
+    def breaching_sites(self) -> MergedTable:
         """The sites in breach per rule-day: the least that an exact distinct count has to remember."""
         schema = schema_of(event_date=DATE, rule_id=TEXT, site_id=TEXT)
-        return self.table("breaching_sites", schema, by_week("event_date"))
+        path = f"{self.path}/breaching_sites"
+        return MergedTable(self.spark, path, schema, by_week("event_date"), combine=lambda sites: sites.distinct())
 
     @cached_property
-    def rule_days(self) -> StoredTable:
+    def rule_days(self) -> MergedTable:
         """The figures per rule-day, with the sums behind the pooled rate."""
         schema = schema_of(
             event_date=DATE,
@@ -42,15 +43,16 @@ class RuleBreachStream(MergingJob):
             records_failed=LONG,
             records_evaluated=LONG,
         )
-        return self.table("rule_days", schema, by_week("event_date"))
+        return MergedTable(self.spark, f"{self.path}/rule_days", schema, combine=_combine_rule_days)
 
     def open(self, extracts: ExtractFolder) -> DataFrame:
         return rule_quality(extracts.stream(QUALITY)).where(present(*SITE_DAY, "rule_id", "rule_fail_pct"))
 
     def apply(self, load: int, rows: DataFrame) -> None:
         breaches = breaching_rules(rows, self.thresholds).select(*RULE_DAY, *SITE)
-        self.breaching_sites.merge(load, breaches, lambda sites: sites.distinct())
-        known_sites = self.breaching_sites.read(self.breaching_sites.touched_by(load))
+        self.breaching_sites.append(load, breaches)
+        weeks = self.breaching_sites.partitions_of(breaches)
+        known_sites = self.breaching_sites.read(weeks, breaches.select(*RULE_DAY).distinct())
         site_counts = known_sites.groupBy(*RULE_DAY).agg(F.count("*").alias("sites_breaching"))
 
         results = rows.withColumns(
@@ -61,7 +63,7 @@ class RuleBreachStream(MergingJob):
                 "pooled_fail_pct": F.col("rule_fail_pct"),
             }
         )
-        self.rule_days.merge(load, union_all([results, site_counts]), _combine_rule_days)
+        self.rule_days.append(load, union_all([results, site_counts]))
 
     def result(self) -> DataFrame:
         return self.rule_days.read().drop(*_RECORD_SUMS)

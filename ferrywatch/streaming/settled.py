@@ -1,45 +1,103 @@
 """An append-only feed of finished days, for consumers that cannot take corrections."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from time import sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from ferrywatch.columns import SITE_DAY
+from ferrywatch.concurrency import run_together
 from ferrywatch.functions.dates import more_than_hours_apart, utc_date
-from ferrywatch.functions.logic import holds, present
-from ferrywatch.operators.marts import batch_measures
-from ferrywatch.sources.extracts import ExtractFolder
-from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, EVENTS
+from ferrywatch.functions.logic import present
+from ferrywatch.operators.marts import batch_measures, combine_batch_marts, dated_events
+from ferrywatch.sources.extracts import ExtractFolder, InputFolder
+from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, DATE, EVENTS, LONG, TEXT, schema_of
+from ferrywatch.sources.stored_table import MergedTable, StoredTable, by_week
 from ferrywatch.streaming.job import StreamJob
 
+# How far a site's clock may run ahead of the lake's before its rows are refused.
+CLOCK_TOLERANCE_HOURS = 24
+
 
 @dataclass
 class SettledDayStream(StreamJob):
     """Append each site-day's batch figures once, when the events have moved ``grace_days`` past its end.
 
-    The watermark bounds Spark's state to the days still open. The price is that a batch arriving after
-    its day has settled is not counted here; ``BatchMartStream`` is the job that corrects for those.
-    Nor is a batch dated before 1970, where the watermark starts, or over a day after its own arrival:
-    one such wrong clock would otherwise settle every open day at once.
+    Whether a row is too late follows from its own two times, and days are settled only after all
+    available files have been read. So neither the order of the files nor their split into micro-batches
+    changes the result. Every row ends in a settled day, in a ``pending`` one, or in ``set_aside``.
+
+    Time moves on only as far as a row's two times both vouch for. A row without an arrival time is
+    counted, but however far ahead it is dated, it settles nothing.
     """
 
     grace_days: int = 11
 
+    @cached_property
+    def counted(self) -> MergedTable:
+        """The figures of every site-day so far, with its number of rows and the date that they vouch for."""
+        schema = schema_of(BATCH_MART_SCHEMA, event_rows=LONG, reached=DATE)
+        return MergedTable(self.spark, f"{self.path}/counted", schema, by_week("event_date"), combine=_add_up)
+
+    @cached_property
+    def settled(self) -> StoredTable:
+        """The feed. Each load is named after the day number before which it settled everything."""
+        return StoredTable(self.spark, f"{self.path}/settled_days", BATCH_MART_SCHEMA)
+
+    @cached_property
+    def set_aside(self) -> StoredTable:
+        """The rows that no day counts, each with the reason. ``BatchMartStream`` corrects for the late ones."""
+        return StoredTable(self.spark, f"{self.path}/set_aside", schema_of(EVENTS.schema, reason=TEXT))
+
     def open(self, extracts: ExtractFolder) -> DataFrame:
-        from_the_future = holds(more_than_hours_apart("ingested_ts_utc", "event_ts_utc", 24))
-        return (
-            extracts.stream(EVENTS)
-            .where(present("site_id", "event_ts_utc") & ~from_the_future)
-            .withWatermark("event_ts_utc", f"{self.grace_days} days")
-            .groupBy(F.window("event_ts_utc", "1 day"), "site_id")
-            .agg(*batch_measures())
-            .withColumn("event_date", utc_date("window.start"))
-            .select(*BATCH_MART_SCHEMA.fieldNames())
+        return extracts.stream(EVENTS)
+
+    def apply(self, load: int, rows: DataFrame) -> None:
+        day, arrived = utc_date("event_ts_utc"), utc_date("ingested_ts_utc")
+        judged = rows.withColumn(
+            "reason",
+            F.when(~present("site_id", "event_ts_utc"), "no_site_or_time")
+            .when(more_than_hours_apart("ingested_ts_utc", "event_ts_utc", CLOCK_TOLERANCE_HOURS), "dated_after_arrival")
+            .when(F.datediff(arrived, day) > self.grace_days, "arrived_after_grace_period")
+            .when(~self._is_open(day), "delivered_after_settlement"),
         )
+        reached = F.max(F.when(arrived.isNotNull(), F.least(day, arrived))).alias("reached")
+        counted = dated_events(judged.where(~present("reason"))).groupBy(*SITE_DAY)
+        run_together(
+            self.spark,
+            lambda: self.set_aside.append(load, judged.where(present("reason"))),
+            lambda: self.counted.append(load, counted.agg(*batch_measures(), F.count("*").alias("event_rows"), reached)),
+        )
+
+    def catch_up(self, input_dir: InputFolder) -> DataFrame:
+        self.start(input_dir).awaitTermination()
+        pending, settled_before = self.pending(), self.settled.last_load()
+        (horizon,) = pending.agg(F.unix_date(F.max("reached")) - self.grace_days).first()
+        if horizon is not None and (settled_before is None or horizon > int(settled_before)):
+            self.settled.append(horizon, pending.where(F.unix_date("event_date") < horizon))
+        return self.result()
+
+    def keep_up(self, input_dir: InputFolder, interval: str) -> None:
+        """Catch up again and again. A running query could not tell when it has read a whole backlog."""
+        pause = F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval"))
+        (seconds,) = self.spark.range(1).select(pause).first()
+        while True:
+            self.catch_up(input_dir)
+            sleep(seconds)
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("parquet").option("path", f"{self.path}/settled_days")
+    def pending(self) -> DataFrame:
+        """The figures so far of the days that have not settled yet."""
+        return self.counted.read().where(self._is_open(F.col("event_date")))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(BATCH_MART_SCHEMA).parquet(f"{self.path}/settled_days")
+        return self.settled.read()
+
+    def _is_open(self, day: Column) -> Column:
+        horizon = self.settled.last_load()
+        return F.lit(True) if horizon is None else day >= F.date_from_unix_date(F.lit(int(horizon)))
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return combine_batch_marts(parts, F.sum("event_rows").alias("event_rows"), F.max("reached").alias("reached"))

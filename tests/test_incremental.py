@@ -1,7 +1,9 @@
 """Stored tables end the same however their rows are split into loads, reordered, replayed or interrupted."""
 
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ferrywatch import OutputFolder, Thresholds
@@ -9,9 +11,10 @@ from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.incremental import BatchMartStore, DailyStore, EventStore, stored_baselines
 from ferrywatch.plans.refresh import ModelStore
 from ferrywatch.queries.sql import statement
+from ferrywatch.sources import stored_table
 from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.schemas import DAILY, EVENTS, QUALITY, UPDATES
-from ferrywatch.sources.stored_table import StoredTable, by_week
+from ferrywatch.sources.stored_table import LoadConflict, ReplacedTable, StoredTable, by_week
 from tests.odd_fleet import odd_fleet
 from tests.support import (
     assert_same_rows,
@@ -30,37 +33,66 @@ from tests.support import (
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> StoredTable:
-    stored = StoredTable(spark, str(tmp_path), DAILY.schema, by_week("event_date"))
+def table(spark, tmp_path) -> ReplacedTable:
+    stored = ReplacedTable(spark, str(tmp_path), DAILY.schema, by_week("event_date"), keys=["event_date", "site_id"])
     assert stored.read().count() == 0
-    stored.rewrite("first", frame(spark, DAILY, steady("A", [0, 7, 14])))
+    stored.append("first", frame(spark, DAILY, steady("A", [0, 7, 14])))
     return stored
 
 
-def test_a_load_rewrites_only_the_partitions_it_touches(spark, table):
+def stored_rows(folder: Path) -> dict[Path, int]:
+    """The number of rows in each data file below a folder."""
+    return {path: pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")}
+
+
+def test_a_load_leaves_every_stored_file_as_it_is(spark, table):
     before = set(table.read().inputFiles())
 
-    table.merge("a/b c", frame(spark, DAILY, [daily("B", 8)]), lambda rows: rows)
+    table.append("a/b c", frame(spark, DAILY, [daily("B", 8), daily("C", None)]))
 
-    assert table.touched_by("a/b c") == {"2025-11-10"}
-    assert {Path(path).parent.name for path in before - set(table.read().inputFiles())} == {"part=2025-11-10"}
-    assert [Path(path).name for path in table.obsolete_folders()] == ["part=2025-11-10"]
+    assert before < set(table.read().inputFiles())
     assert values_of(table.read({"2025-11-10"}), "site_id") == ["A", "B"]
+    assert table.read().count() == 5
 
 
-def test_replacing_keys_with_nothing_empties_their_partition(spark, table):
-    keys = frame(spark, DAILY, [daily("A", 7)]).select("event_date", "site_id")
-
-    table.replace("second", keys, frame(spark, DAILY, []))
+def test_replacing_keys_with_nothing_removes_their_rows(spark, table):
+    table.replace("second", frame(spark, DAILY, [daily("A", 7)]), frame(spark, DAILY, []))
 
     assert values_of(table.read(), "event_date") == [day(0), day(14)]
 
 
-def test_rows_outside_the_partitions_being_replaced_are_refused(spark, table):
-    with pytest.raises(ValueError, match="would discard .*2025-11-10"):
-        table.rewrite("second", frame(spark, DAILY, steady("B", [0, 7])), {"2025-11-03"})
+def test_other_rows_under_a_name_that_is_taken_are_refused(spark, table):
+    table.append("second", frame(spark, DAILY, [daily("B", 0, received=None, delivered=5)]))
+
+    assert not table.append("first", frame(spark, DAILY, steady("A", [14, 7, 0])))
+    for load, rows in [("first", steady("A", [0, 7, 14, 14])), ("second", [daily("B", 0, 5, None, 5)])]:
+        with pytest.raises(LoadConflict, match=load):
+            table.append(load, frame(spark, DAILY, rows))
+    assert table.read().count() == 4
+
+
+def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": 40})
+    rows = frame(spark, DAILY, [daily(site, offset) for site in "ABCDEFGH" for offset in range(63)]).repartition(40)
+
+    StoredTable(spark, str(tmp_path), DAILY.schema, by_week("event_date")).append("nine weeks", rows)
 
-    assert values_of(table.read(), "site_id") == ["A"] * 3
+    assert len(stored_rows(tmp_path)) == 9
+
+
+def test_segments_are_folded_as_loads_add_up_and_the_folded_ones_can_be_expired(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "SEGMENTS_PER_FOLD", 2)
+    for load, offset in enumerate([0, 7, 0, 14, 0], start=1):
+        restated = frame(spark, DAILY, [daily("A", offset, p95=load)])
+        table.replace(load, restated, restated if offset < 14 else restated.limit(0))
+
+    for files in (4, 2):
+        for folder in table.obsolete_folders():
+            shutil.rmtree(folder)
+        assert len(stored_rows(tmp_path / "rows")) == files
+        assert rows_of(table.read(), "event_date", "p95_latency_seconds") == [(day(0), 5), (day(7), 2)]
+        table.compact()
+    assert all(map(table.has_load, ["first", 1, 2, 3, 4, 5]))
 
 
 def test_a_load_that_dies_before_its_commit_leaves_no_trace_in_the_table(spark, table, monkeypatch):
@@ -71,11 +103,11 @@ def test_a_load_that_dies_before_its_commit_leaves_no_trace_in_the_table(spark,
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Folder, "publish_note", die)
-        table.merge("second", incoming, lambda rows: rows)
+        table.append("second", incoming)
     assert (table.has_load("second"), table.read().count()) == (False, 3)
 
     for _ in range(2):
-        table.merge("second", incoming, lambda rows: rows)
+        table.append("second", incoming)
     assert table.read().count() == 4
 
 
@@ -93,7 +125,7 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, tmp_path):
         (day(1), 6, None),
         (day(30), 2, 8),
     ]
-    assert rows_of(store.quarantine.read(), "load", "site_id") == [("newer", None), ("seed", "A")]
+    assert rows_of(store.quarantine.read(), "update_id", "site_id") == [(2, None), (None, "A")]
 
 
 def test_a_rerun_replaces_its_failure_whole(spark, tmp_path):
@@ -108,7 +140,7 @@ def test_a_rerun_replaces_its_failure_whole(spark, tmp_path):
     assert store.quarantine.read().count() == 1
 
 
-def test_a_load_of_recent_ids_leaves_older_blocks_alone(spark, tmp_path):
+def test_a_load_of_events_writes_only_its_own_rows(spark, tmp_path):
     def batches(ids):
         return frame(spark, EVENTS, [event("A", at(0), transfer_id=n * 10**9) for n in ids])
 
@@ -116,11 +148,23 @@ def test_a_load_of_recent_ids_leaves_older_blocks_alone(spark, tmp_path):
     reopened = EventStore(spark, str(tmp_path))
     reopened.apply("today", batches([98, 99, 100]))
 
-    assert len(reopened.table.touched_by("history")) >= 8
-    assert len(reopened.table.touched_by("today")) == 1
+    assert sum(stored_rows(tmp_path).values()) == 103
     assert reopened.table.read().count() == 101
 
 
+@pytest.mark.parametrize("fleet_size", [40, 800])
+def test_what_thirty_updates_write_does_not_grow_with_the_fleet(spark, tmp_path, fleet_size):
+    store = ModelStore(spark, str(tmp_path))
+    store.apply("history", {DAILY: frame(spark, DAILY, [daily(str(n // 14), n % 14) for n in range(14 * fleet_size)])})
+    before = sum(stored_rows(tmp_path).values())
+
+    store.apply("today", {UPDATES: frame(spark, UPDATES, [update(n, 20, str(n), 3, p95=999) for n in range(30)])})
+
+    # Per site: the update, its fourteen days in the core, its two weeks, and its key in those two tables.
+    assert sum(stored_rows(tmp_path).values()) - before == 30 * (1 + 14 + 2 + 2)
+    assert (store.core.read().count(), store.core.read().where("any_flag").count()) == (14 * fleet_size, 30)
+
+
 def test_late_batches_correct_their_day_and_a_rerun_load_counts_once(spark, tmp_path):
     store = BatchMartStore(spark, str(tmp_path))
     late = frame(spark, EVENTS, [event("A", at(0), "failed", retries=2), event("A", at(20))])
@@ -140,8 +184,11 @@ def test_refreshing_load_by_load_equals_a_full_rebuild(spark, odd_dir, tmp_path)
 
     store.apply("a", half(0, DAILY, EVENTS, QUALITY))
     store.apply("b", half(0, UPDATES) | half(1, DAILY))
-    store.apply("c", half(1, UPDATES, EVENTS, QUALITY))
-    store.apply("c", half(1, UPDATES, EVENTS, QUALITY))
+    assert store.apply("c", half(1, UPDATES, EVENTS, QUALITY))
+    assert not store.apply("c", half(1, UPDATES, EVENTS, QUALITY))
+    for other in (half(0, UPDATES) | half(1, EVENTS, QUALITY), half(1, DAILY, UPDATES, EVENTS, QUALITY)):
+        with pytest.raises(LoadConflict):
+            store.apply("c", other)
     store.apply("one site again", {UPDATES: half(0, UPDATES)[UPDATES].where("site_id = 'A'")})
     with pytest.raises(ValueError, match="built with"):
         ModelStore(spark, str(tmp_path), Thresholds(latency_ratio=9)).apply("d", half(0, UPDATES))
@@ -149,7 +196,6 @@ def test_refreshing_load_by_load_equals_a_full_rebuild(spark, odd_dir, tmp_path)
     expected = duckdb_over(odd_dir).sql(statement("incremental_core_refresh")).to_arrow_table()
     assert_same_rows(store.core.read(), expected)
     assert_same_rows(store.weekly.read(), weekly_rollup(store.core.read()))
-    assert len(store.core.touched_by("one site again")) == 1
 
 
 def test_frozen_baselines_stay_as_first_stored(spark, tmp_path):

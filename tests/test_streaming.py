@@ -14,7 +14,7 @@ from ferrywatch import ExtractFolder, streaming
 from ferrywatch.queries.sql import statement
 from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.schemas import DAILY, DEPLOYMENTS, EVENTS, LANDED_FILES, SOURCES, Source
-from ferrywatch.streaming.job import MergingJob
+from ferrywatch.streaming.job import StreamJob
 from tests.odd_fleet import odd_fleet
 from tests.support import (
     arrow_table,
@@ -30,7 +30,7 @@ from tests.support import (
 )
 
 DELIVERIES = 3
-MERGING_JOBS = {name: job for name, job in streaming.STREAM_JOBS.items() if issubclass(job, MergingJob)}
+MERGING_JOBS = {name: job for name, job in streaming.STREAM_JOBS.items() if job is not streaming.SettledDayStream}
 
 
 def deliver(inbox: Path, source: Source, records: list[dict]) -> str:
@@ -48,10 +48,10 @@ def interrupted_runs(spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
 
     def publish_then_die(folder: Folder, name: str, content: dict) -> None:
         publish(folder, name, content)
-        if "/dying" in folder.path and name.endswith("-1.json"):
+        if "/dying" in folder.path and content.get("load") == "1":
             raise OSError("the job died")
 
-    def run(job: type[MergingJob], folder: Path) -> tuple[pa.Table, int]:
+    def run(job: type[StreamJob], folder: Path) -> tuple[pa.Table, int]:
         inbox, deaths = deliver(folder / "in", DAILY, fleet[DAILY.name]), 0
         for delivery in range(DELIVERIES):
             for source in set(SOURCES) - {DAILY}:
@@ -127,7 +127,7 @@ def test_a_batch_is_late_only_until_its_punctual_delivery_turns_up(spark, tmp_pa
     assert job.late_batches.read().count() == 1
     assert counts_after(punctual) == [(day(0), "A", 1, 0, 1)]
     assert job.late_batches.read().count() == 0
-    assert rows_of(job.batches.read(), "transfer_id", "load") == [(1, "0")]
+    assert rows_of(job.batches.read(), "transfer_id", "ingested_ts_utc") == [(1, at(1, micros=1))]
     assert job.quarantine.read().count() == 1
 
 
@@ -168,3 +168,48 @@ def test_a_day_settles_once_and_takes_late_batches_until_then(spark, tmp_path):
     assert settled_after(at(0), at(11, 23)) == []
     assert settled_after(at(0, 23), at(12, 0)) == [(day(0), 2)]
     assert settled_after(at(0), at(1), at(13)) == [(day(0), 2), (day(1), 1)]
+    assert values_of(job.set_aside.read(), "reason") == ["dated_after_arrival", "delivered_after_settlement"]
+
+
+def test_a_far_future_row_without_an_arrival_time_settles_nothing(spark, tmp_path):
+    job = streaming.SettledDayStream(spark, str(tmp_path / "out"), grace_days=2)
+    undated = [event("A", at(offset), ingested_ts_utc=None) for offset in (0, 9_000)]
+    at_the_limit = [event("A", at(0), ingested_ts_utc=at(3, 0, micros)) for micros in (-1, 0)]
+
+    assert rows_of(job.catch_up(deliver(tmp_path / "in", EVENTS, undated))) == []
+    settled = job.catch_up(deliver(tmp_path / "in", EVENTS, [*at_the_limit, event("A", at(1)), event("A", at(3))]))
+
+    assert rows_of(settled, "event_date", "batches_total") == [(day(0), 2)]
+    assert values_of(job.pending(), "event_date") == [day(1), day(3), day(9_000)]
+    assert values_of(job.set_aside.read(), "reason") == ["arrived_after_grace_period"]
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_settling_ignores_the_split_and_order_of_files_and_accounts_for_every_row(
+    spark, odd_dir, tmp_path, monkeypatch, newest_first
+):
+    events = sorted(odd_fleet()[EVENTS.name], key=lambda row: row["event_ts_utc"] or at(0), reverse=newest_first)
+    for third in range(3):
+        inbox = deliver(tmp_path / "in", EVENTS, events[third * len(events) // 3 : (third + 1) * len(events) // 3])
+    extracts, job = ExtractFolder(spark, inbox), streaming.SettledDayStream(spark, str(tmp_path / "out"))
+    monkeypatch.setattr(extracts, "stream", partial(extracts.stream, micro_batch_bytes=1))
+
+    settled = job.catch_up(extracts)
+
+    assert job.counted.has_load(2)
+    assert_same_rows(settled, duckdb_over(odd_dir).sql(statement("stream_settled_days")).to_arrow_table())
+    counted = [job.counted.read(matching=settled.select("event_date", "site_id")), job.pending()]
+    assert sum(sum(values_of(days, "event_rows")) for days in counted) + job.set_aside.read().count() == len(events)
+
+
+def test_settled_days_keep_up_by_catching_up_at_the_interval(spark, tmp_path, monkeypatch):
+    job = streaming.SettledDayStream(spark, str(tmp_path / "out"), grace_days=0)
+
+    def interrupt(seconds):
+        raise InterruptedError(f"asked to wait {seconds} s")
+
+    monkeypatch.setattr(streaming.settled, "sleep", interrupt)
+    with pytest.raises(InterruptedError, match="wait 300 s"):
+        job.keep_up(deliver(tmp_path / "in", EVENTS, [event("A", at(0)), event("A", at(1))]), "5 minutes")
+
+    assert values_of(job.result(), "event_date") == [day(0)]
