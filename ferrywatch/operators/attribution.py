@@ -54,14 +54,18 @@ def change_correlation(incident_days: DataFrame, changes: DataFrame, fleet_scope
     )
 
 
+def incident_onsets(incident_days: DataFrame) -> DataFrame:
+    """Each incident's ``onset_ts``: the first troubled batch of its first day, or the end of that day without one."""
+    onset = F.coalesce("first_troubled_ts", utc_midnight(F.date_add("start_date", 1)))
+    return incident_days.where("event_date = start_date").select(*INCIDENT, onset.alias("onset_ts"))
+
+
 def deployment_attribution(incident_days: DataFrame, deployments: DataFrame) -> DataFrame:
     """Per incident, the last deployment to its site at or before the onset, however long ago.
 
-    The onset is the first troubled batch of the first day, or the end of that day without one. This
-    as-of join runs over one candidate per site and day, whatever the number of deployments.
+    This as-of join runs over one candidate per site and day, whatever the number of deployments.
     """
-    onset = F.coalesce("first_troubled_ts", utc_midnight(F.date_add("start_date", 1)))
-    onsets = incident_days.where("event_date = start_date").select(*SITE_DAY, onset.alias("onset_ts"))
+    onsets = incident_onsets(incident_days).withColumnRenamed("start_date", "event_date")
 
     # A day's onset can be as late as the following midnight, so that instant belongs to the day before.
     just_before = F.timestamp_micros(F.unix_micros("deployed_ts_utc") - 1)

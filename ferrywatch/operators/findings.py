@@ -1,16 +1,17 @@
-"""A written finding per material incident: what moved, what coincided, and what is still unknown."""
+"""A written finding per incident: what moved, what coincided, and what is still unknown."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferrywatch.columns import FLEET_SCOPE, INCIDENT, KPI_FLAGS, KPIS
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
-from ferrywatch.functions.dates import utc_date
+from ferrywatch.functions.dates import seconds_between, utc_date
 from ferrywatch.functions.display import count_text, day_text, fill, list_text, percent_text, tenths_text
 from ferrywatch.functions.logic import any_of, holds, present
 from ferrywatch.operators.alerts import ALERT_DAYS, ALERT_SIGMAS, severity, with_sigma_scores
-from ferrywatch.operators.attribution import change_correlation
+from ferrywatch.operators.attribution import change_correlation, incident_onsets
 from ferrywatch.operators.incidents import DIMENSIONS, incident_days
+from ferrywatch.operators.relational import attach
 from ferrywatch.operators.report import incident_digest
 from ferrywatch.operators.volume import volume_shortfall
 
@@ -22,14 +23,17 @@ def findings(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     fleet_scope: str = FLEET_SCOPE,
 ) -> DataFrame:
-    """Write up every incident that moved a KPI or persisted; a single day of retries is not material.
+    """Write up every incident, each of which has crossed a materiality threshold.
 
-    ``link`` grades the closest change: ``site_change``, ``fleet_release``, ``after_first_failure`` or
-    ``none``. No grade is proof, so ``missing_evidence`` always says what would settle the cause.
+    ``severity`` is ``major`` if the incident both did harm (a KPI moved or a batch failed) and persisted,
+    ``moderate`` if it did one of the two, and otherwise ``minor``. ``link`` grades the closest change:
+    ``site_change`` or ``fleet_release`` if it was made before the onset, else ``after_onset`` or ``none``. No
+    grade is proof, so ``missing_evidence`` always says what would settle the cause.
     """
-    material = evidence.where(any_of(KPI_FLAGS) | (F.col("days") >= ALERT_DAYS))
+    harmful, persistent = any_of(KPI_FLAGS) | (F.col("batches_failed") > 0), F.col("days") >= ALERT_DAYS
+    kept = ["end_date", "recovered_date", "flag_retry", *KPI_FLAGS, "batches_failed", "breaching_rule_ids"]
     described = (
-        incident_digest(material, "end_date", "recovered_date", "flag_retry", *KPI_FLAGS, "breaching_rule_ids")
+        incident_digest(evidence, *kept)
         .join(volume_shortfall(site_days).select(*INCIDENT, "shortfall", "shortfall_pct"), INCIDENT)
         .join(_unflagged_moves(site_days), INCIDENT)
         .join(_closest_changes(site_days, changes, fleet_scope), INCIDENT)
@@ -40,6 +44,7 @@ def findings(
         *INCIDENT,
         "end_date",
         "days",
+        F.when(harmful & persistent, "major").when(harmful | persistent, "moderate").otherwise("minor").alias("severity"),
         F.col("dimension_label").alias("what_moved"),
         F.col("details").alias("how_far"),
         "unflagged_moves",
@@ -71,20 +76,21 @@ def _closest_changes(site_days: DataFrame, changes: DataFrame, fleet_scope: str)
     """Per incident, how many changes outside staging coincided, and the one that fits it best."""
     live = changes.where(~holds(F.lower(F.trim("environment")) == "staging"))
     best_first = F.struct(
-        holds(F.col("offset_seconds") > 0).alias("came_later"),
+        (F.col("change_ts_utc") >= F.col("onset_ts")).alias("came_later"),
         (F.col("scope") != F.col("site_id")).alias("fleet_wide"),
         "change_ts_utc",
         "change_id",
-        "offset_seconds",
+        seconds_between("onset_ts", "change_ts_utc").alias("offset_seconds"),
     )
     link = (
         F.when(F.isnull("best"), "none")
-        .when(F.col("best.came_later"), "after_first_failure")
+        .when(F.col("best.came_later"), "after_onset")
         .when(F.col("best.fleet_wide"), "fleet_release")
         .otherwise("site_change")
     )
+    days = incident_days(site_days)
     return (
-        change_correlation(incident_days(site_days), live, fleet_scope)
+        attach(change_correlation(days, live, fleet_scope), incident_onsets(days), INCIDENT)
         .groupBy(*INCIDENT)
         .agg(F.count("scope").alias("changes"), F.min(F.when(present("scope"), best_first)).alias("best"))
         .select(*INCIDENT, "changes", link.alias("link"), "best.*")
@@ -96,7 +102,7 @@ def _open_questions() -> list[Column]:
     link = F.col("link")
     return [
         F.when(link == "none", "any change at the site or its network that the log does not record"),
-        F.when(link == "after_first_failure", "what made batches fail before the change went out"),
+        F.when(link == "after_onset", "what began the trouble before the change went out"),
         F.when(link == "fleet_release", "when the release reached this site, and how other sites took it"),
         F.when(link == "site_change", "what the change altered, and whether it preceded the first bad batch"),
         F.when(F.col("flag_retry"), "the reasons given for the retries"),
@@ -115,7 +121,7 @@ def _sentences() -> list[Column]:
         F.coalesce("change_id", F.lit("(no id)")),
         day_text(utc_date("change_ts_utc")),
     )
-    minutes_late = F.ceil(F.col("offset_seconds") / 60)
+    minutes_late = F.floor(F.col("offset_seconds") / 60)
     volume = fill(
         "Volume was {} ({} records) below the site's normal for these weekdays.",
         percent_text("shortfall_pct"),
@@ -127,7 +133,7 @@ def _sentences() -> list[Column]:
         F.when(F.col("lost_volume"), volume),
         F.col("recovery"),
         F.when(F.col("link") == "none", "No logged change coincides.")
-        .when(F.col("came_later"), fill("{} came {} min after the first failed batch.", change, minutes_late))
+        .when(F.col("came_later"), fill("{} came at least {} min after the trouble began.", change, minutes_late))
         .otherwise(fill("{} coincides, which does not make it the cause.", change)),
         fill("Still needed: {}.", "missing_evidence"),
     ]

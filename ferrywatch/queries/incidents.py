@@ -31,7 +31,7 @@ def incident_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A paragraph per material incident: what moved and how far, the closest change, the open questions."""
+    """A paragraph and a severity per incident: what moved and how far, the closest change, the open questions."""
     model = HealthModel.from_folder(spark, data_dir)
     evidence, site_days = run_together(spark, lambda: checkpoint(model.evidence), lambda: checkpoint(model.site_days))
     return findings(evidence, site_days, model.extracts.changes)

@@ -15,6 +15,7 @@ from tests.story import STORY
 from tests.support import (
     assert_same_rows,
     at,
+    change,
     daily,
     day,
     deployment,
@@ -113,22 +114,38 @@ def test_findings_grade_the_closest_change_and_say_what_is_missing(spark, tmp_pa
     report = {row.site_id: row for row in findings_report(spark, write_extracts(tmp_path, **STORY)).collect()}
 
     assert {site: (row.link, row.change_id, row.changes) for site, row in report.items()} == {
-        "outage": ("after_first_failure", "release-1", 1),
+        "blip": ("none", None, 0),
+        "outage": ("after_onset", "release-1", 1),
         "bad-data": ("site_change", "mapping-1", 2),
         "slow": ("none", None, 0),
     }
     assert "Volume was 52.4% (11,000 records) below" in report["outage"].finding
-    assert "Fleet release release-1 of Nov 12 came 60 min after the first failed batch." in report["outage"].finding
+    assert "release-1 of Nov 12 came at least 60 min after the trouble began." in report["outage"].finding
     assert report["bad-data"].unflagged_moves.startswith("delivery by ")
     assert "whether the missing records arrived later" in report["outage"].missing_evidence
     assert "recovery" not in report["slow"].missing_evidence
 
 
-def test_findings_cover_exactly_the_material_incidents_of_odd_rows(spark, odd_dir):
+def test_a_one_day_failure_is_written_up_and_a_change_in_mid_incident_is_not_taken_for_a_cause(spark, tmp_path):
+    folder = write_extracts(
+        tmp_path,
+        transfer_daily=[daily("A", offset, p95=999 if offset in (10, 11, 20, 21) else 300) for offset in range(30)],
+        transfer_events=[event("A", at(2), "failed"), event("A", at(5), retries=2)],
+        change_log=[change("second day", "A", at(11, 0)), change("late", "A", at(21)), change("early", "FLEET", at(20))],
+    )
+
+    assert rows_of(findings_report(spark, folder), "start_date", "severity", "link", "change_id") == [
+        (day(2), "moderate", "none", None),
+        (day(5), "minor", "none", None),
+        (day(10), "major", "after_onset", "second day"),
+        (day(20), "major", "fleet_release", "early"),
+    ]
+
+
+def test_findings_cover_every_incident_of_odd_rows(spark, odd_dir):
     expected = duckdb_over(odd_dir).sql(f"""
         SELECT site_id, start_date, details AS how_far, shortfall
         FROM ({statement("incident_digest")}) JOIN ({statement("volume_shortfall")}) USING (site_id, start_date)
-        WHERE days > 1 OR dimension_label <> 'retries'
     """)
 
     report = findings_report(spark, odd_dir).toArrow()
