@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ferrywatch.columns import SITE, SITE_DAY
 from ferrywatch.functions.logic import present
-from ferrywatch.operators.quantiles import IN_MEMORY_GROUP_LIMIT, median_method
+from ferrywatch.operators.quantiles import median_by_slices
 from ferrywatch.operators.relational import attach
 from ferrywatch.sources.workspace import checkpoint
 
@@ -14,11 +14,11 @@ SWEEPS = 5
 _DATE = ["event_date"]
 
 
-def site_and_day_effects(daily: DataFrame, sweeps: int = SWEEPS, group_limit: int = IN_MEMORY_GROUP_LIMIT) -> DataFrame:
+def site_and_day_effects(daily: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """Fit daily p95 latency as a site's level times a date's factor, by median polish (Tukey, 1977).
 
     Each sweep sets the levels given the factors, then the factors given the levels. A date's group
-    holds every site, so the group sizes are measured first and decide how the medians are taken.
+    holds every site, so no median ever keeps a group in memory.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
@@ -26,15 +26,14 @@ def site_and_day_effects(daily: DataFrame, sweeps: int = SWEEPS, group_limit: in
     cells = checkpoint(
         daily.where(present(*SITE_DAY) & (latency > 0)).groupBy(*SITE_DAY, latency).agg(F.count("*").alias("weight"))
     )
-    site_median, date_median = median_method(cells, SITE, group_limit), median_method(cells, _DATE, group_limit)
 
     def net_of(effects: DataFrame, keys: list[str]) -> DataFrame:
         return attach(cells, effects, keys).withColumn("value", latency / F.col("median")).drop("median")
 
     net_of_days = cells.withColumn("value", latency.cast("double"))
     for _ in range(sweeps):
-        levels = checkpoint(site_median(net_of_days, SITE).select(*SITE, "median"))
-        factors = checkpoint(date_median(net_of(levels, SITE), _DATE).select(*_DATE, "median"))
+        levels = checkpoint(median_by_slices(net_of_days, SITE).select(*SITE, "median"))
+        factors = checkpoint(median_by_slices(net_of(levels, SITE), _DATE).select(*_DATE, "median"))
         # One row per calendar day, so it is safe to broadcast at any scale.
         net_of_days = net_of(F.broadcast(factors), _DATE)
 

@@ -4,21 +4,16 @@ All of them work on a tally: rows that each hold a value and, in ``weight``, how
 Tallies are built by ordinary aggregation, which spreads a hot group over the cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrywatch.operators.relational import attach
 
-# Most values of one group that Spark's own median is allowed to hold in an aggregation buffer.
-IN_MEMORY_GROUP_LIMIT = 250_000
-
 # Slices per e-fold of the value; around a median of 1, a slice is 0.01% wide.
 _SLICES_PER_LOG_UNIT = 20_000
 
-MedianMethod = Callable[[DataFrame, Sequence[str]], DataFrame]
-
 
 def with_ranks(tally: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``last_rank``, the position of a value's last occurrence in its group, and ``group_size``."""
@@ -36,21 +31,8 @@ def nearest_rank(value: str, percentile: int) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def median_in_memory(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the ``group_size`` and the ``lowest``, ``median`` and ``highest`` of ``value``.
-
-    It takes one pass, and holds each group's distinct values in memory.
-    """
-    return tally.groupBy(*keys).agg(
-        F.sum("weight").alias("group_size"),
-        F.min("value").alias("lowest"),
-        F.percentile("value", 0.5, F.col("weight")).alias("median"),
-        F.max("value").alias("highest"),
-    )
-
-
 def median_by_slices(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same as ``median_in_memory`` in two passes, for groups of any size.
+    """Per group of any size, the ``group_size`` and the ``lowest``, ``median`` and ``highest`` of ``value``.
 
     The first pass counts thin slices of the value range, and finds those that hold the first, the
     middle and the last positions. The second ranks the values of those slices only.
@@ -80,9 +62,3 @@ def median_by_slices(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max(value).alias("highest"),
         )
     )
-
-
-def median_method(rows: DataFrame, keys: Sequence[str], limit: int = IN_MEMORY_GROUP_LIMIT) -> MedianMethod:
-    """Measure the largest group of ``rows`` and pick the cheaper median that is safe for it."""
-    too_large = rows.groupBy(*keys).count().where(F.col("count") > limit)
-    return median_in_memory if too_large.isEmpty() else median_by_slices

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ferrywatch.columns import SITE, SITE_DAY, SITE_WEEK, VOLUMES
 from ferrywatch.functions.logic import all_of, holds, present
 from ferrywatch.operators.marts import dated_events
-from ferrywatch.operators.quantiles import IN_MEMORY_GROUP_LIMIT, median_method
+from ferrywatch.operators.quantiles import median_by_slices
 from ferrywatch.operators.relational import attach, join_in_place
 from ferrywatch.operators.volume import site_day_volumes
 from ferrywatch.operators.weekly import weekly_volumes
@@ -27,9 +27,7 @@ def event_ratios(daily: DataFrame, events: DataFrame) -> DataFrame:
     return compared.withColumn("ratio", F.try_divide("event_records", "records_received"))
 
 
-def source_reconciliation(
-    daily: DataFrame, events: DataFrame, quality: DataFrame, group_limit: int = IN_MEMORY_GROUP_LIMIT
-) -> DataFrame:
+def source_reconciliation(daily: DataFrame, events: DataFrame, quality: DataFrame) -> DataFrame:
     """Per site, the range and median of batch records and of rule populations over the daily volume.
 
     Neither ties back to the funnel, which is why neither is ever used as a volume. Rules overlap, so
@@ -52,7 +50,7 @@ def source_reconciliation(
     tally = attach(evaluated, _positive_volumes(daily), SITE_DAY, "inner").select(
         *SITE, F.try_divide("records_evaluated", "records_received").alias("value"), F.lit(1).alias("weight")
     )
-    of_rules = median_method(evaluated, SITE, group_limit)(tally, SITE).withColumnsRenamed(
+    of_rules = median_by_slices(tally, SITE).withColumnsRenamed(
         {"group_size": "ratios", "lowest": "min_ratio", "median": "median_ratio", "highest": "max_ratio"}
     )
     return of_events.unionByName(of_rules.withColumn("population", F.lit("rules")))

@@ -9,13 +9,10 @@ from statistics import median
 import pyarrow as pa
 import pytest
 
-from ferrywatch import ExtractFolder
-from ferrywatch.operators.quantiles import median_by_slices, median_in_memory, median_method
-from ferrywatch.operators.reconciliation import source_reconciliation
+from ferrywatch.operators.quantiles import median_by_slices
 from ferrywatch.queries import data_quality, latency
-from ferrywatch.queries.sql import statement
 from tests.odd_fleet import odd_fleet
-from tests.support import assert_same_rows, at, duckdb_over, event, rows_of, write_extracts
+from tests.support import at, event, rows_of, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +52,7 @@ def assert_near_rank(estimate: float, values: list[int], fraction: float) -> Non
     assert low <= estimate <= high
 
 
-@pytest.mark.parametrize("method", [median_in_memory, median_by_slices])
-def test_weighted_medians_are_exact(spark, method):
+def test_weighted_medians_are_exact(spark):
     chance = random.Random(11)
     draws = [
         lambda: chance.gauss(0, 1e6),
@@ -73,26 +69,11 @@ def test_weighted_medians_are_exact(spark, method):
     for row in tally:
         groups[row["key"]] += [row["value"]] * row["weight"]
 
-    found = method(spark.createDataFrame(pa.Table.from_pylist(tally)), ["key"])
+    found = median_by_slices(spark.createDataFrame(pa.Table.from_pylist(tally)), ["key"])
 
     assert rows_of(found, "key", "median") == [(key, median(values)) for key, values in groups.items()]
 
 
-def test_the_largest_group_decides_the_method(spark):
-    rows = spark.range(10).selectExpr("least(id, 3) AS key")
-
-    assert median_method(rows, ["key"], limit=7) is median_in_memory
-    assert median_method(rows, ["key"], limit=6) is median_by_slices
-
-
-def test_reconciliation_is_the_same_when_a_site_is_too_large_for_memory(spark, odd_dir):
-    extracts = ExtractFolder(spark, odd_dir)
-
-    sliced = source_reconciliation(extracts.daily, extracts.events, extracts.quality, group_limit=0)
-
-    assert_same_rows(sliced, duckdb_over(odd_dir).sql(statement("source_reconciliation")).to_arrow_table())
-
-
 def test_sketched_weekly_percentiles_are_near_their_true_rank(spark, events_dir, latencies):
     groups = defaultdict(list)
     for (date, site), values in latencies.items():
