@@ -3,56 +3,94 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferrywatch.columns import KPIS, SITE, SITE_DAY
+from ferrywatch.columns import KPIS, LATENCY, SITE, SITE_DAY, Kpi
 from ferrywatch.functions.logic import one_row_each, present
 
 MIN_SEGMENT_DAYS = 7
 MIN_SCORE = 8.0
+# So many of the latest readings must, on average, lie nearer to the new level than to the old.
+CONFIRMING_DAYS = 3
+# A step must explain so many variances more than a straight line does.
+STEP_OVER_TREND = 4.0
+
+# The third lowest and third highest readings of a series bound all others.
+_CLIP_RANK = 3
+_SERIES = [*SITE, "metric"]
+
+
+def _readings(site_days: DataFrame) -> DataFrame:
+    """Each series' possible readings as ``x``, its strays pulled in, with the number of impossible ones."""
+
+    def reading(kpi: Kpi) -> dict[str, Column]:
+        value = F.col(kpi.column)
+        # In hundredths every KPI is a whole number, so the sums are exact and ties break the same way each run.
+        return {
+            "metric": F.lit(kpi.name),
+            "up_is_worse": F.lit(kpi.higher_is_worse),
+            "possible": value > 0 if kpi is LATENCY else value.between(0, 100),
+            "x": F.rint(value * 100),
+        }
+
+    whole = Window.partitionBy(*_SERIES).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    low, high = (F.nth_value("x", _CLIP_RANK).over(whole.orderBy(way("x"))) for way in (F.asc, F.desc))
+    return (
+        site_days.where(~F.col("any_flag"))
+        .select(*SITE_DAY, one_row_each(map(reading, KPIS)))
+        .where(present("x"))
+        .withColumn("impossible_days", F.count_if(~F.col("possible")).over(whole))
+        .where("possible")
+        .withColumn("x", F.greatest(F.least("x", high), low))
+        .withColumn("t", F.datediff("event_date", F.min("event_date").over(whole)).cast("double"))
+    )
 
 
 def level_shifts(site_days: DataFrame, min_days: int = MIN_SEGMENT_DAYS, min_score: float = MIN_SCORE) -> DataFrame:
-    """Per site and KPI, the date that best splits its unflagged days into two levels, if any does clearly.
+    """Per site and KPI, the date that best splits its unflagged days into two levels, if that is a lasting step.
 
     Every date is tried at once from running sums, and scored by the t statistic of the means on either
-    side. Picking the best of many dates inflates that score, which is why the bar is set so high.
+    side. Picking the best of many dates inflates that score, which is why the bar is set so high. The
+    step must also fit better than a steady drift, and the latest days must still be at the new level.
     """
-    series = [*SITE, "metric"]
-    # In hundredths every KPI is a whole number, so the sums are exact and ties break the same way each run.
-    readings = one_row_each(
-        {"metric": F.lit(kpi.name), "up_is_worse": F.lit(kpi.higher_is_worse), "x": F.rint(F.col(kpi.column) * 100)}
-        for kpi in KPIS
-    )
-    by_date = Window.partitionBy(*series).orderBy("event_date")
+    x, t = F.col("x"), F.col("t")
+    by_date = Window.partitionBy(*_SERIES).orderBy("event_date")
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def on_both_sides(name: str, measure: Column) -> dict[str, Column]:
         return {f"{name}_before": measure.over(earlier), f"{name}_after": measure.over(whole) - measure.over(earlier)}
 
+    def centred(left: Column, right: Column) -> Column:
+        return F.sum(left * right).over(whole) - F.sum(left).over(whole) * F.avg(right).over(whole)
+
+    sums = on_both_sides("days", F.count(x)) | on_both_sides("sum", F.sum(x))
+    sums["squares"] = F.sum(x * x).over(whole)
+    sums["left_by_trend"] = centred(x, x) - F.try_divide(centred(x, t) * centred(x, t), centred(t, t))
+    sums["latest"] = F.avg(F.when(F.isnull("beyond"), x)).over(whole)
+
     days_before, days_after = F.col("days_before"), F.col("days_after")
     before, after = F.col("sum_before") / days_before, F.col("sum_after") / days_after
-    unexplained = F.col("squares") - F.col("sum_before") * before - F.col("sum_after") * after
+    left_by_step = F.col("squares") - F.col("sum_before") * before - F.col("sum_after") * after
     # A perfectly steady series still varies by the hundredth that it is rounded to.
-    variance = F.greatest(unexplained / (days_before + days_after - 2), F.lit(1.0))
+    variance = F.greatest(left_by_step / (days_before + days_after - 2), F.lit(1.0))
+    is_step = F.col("left_by_trend") - left_by_step >= STEP_OVER_TREND * variance
+    lasts = F.abs(F.col("latest") - after) < F.abs(F.col("latest") - before)
     split = F.struct(
         (F.abs(after - before) / F.sqrt(variance / days_before + variance / days_after)).alias("score"),
         F.col("event_date").alias("shift_date"),
         (before / 100).alias("mean_before"),
         (after / 100).alias("mean_after"),
         ((after > before) == F.col("up_is_worse")).alias("worsened"),
+        "impossible_days",
+        (is_step & lasts).alias("confirmed"),
     )
     return (
-        site_days.where(~F.col("any_flag"))
-        .select(*SITE_DAY, readings)
-        .where(present("x"))
-        .withColumns(
-            on_both_sides("days", F.count("x"))
-            | on_both_sides("sum", F.sum("x"))
-            | {"squares": F.sum(F.col("x") * F.col("x")).over(whole)}
-        )
+        _readings(site_days)
+        .withColumn("beyond", F.lead("x", CONFIRMING_DAYS).over(by_date))
+        .withColumns(sums)
         .where(F.least(days_before, days_after) >= min_days)
-        .groupBy(*series)
+        .groupBy(*_SERIES)
         .agg(F.max(split).alias("best"))
-        .select(*series, "best.*")
-        .where(F.col("score") >= min_score)
+        .select(*_SERIES, "best.*")
+        .where(F.col("confirmed") & (F.col("score") >= min_score))
+        .drop("confirmed")
     )

@@ -63,6 +63,7 @@ def _figures(chance: random.Random, site: str, offset: int) -> dict:
     delivered = received - chance.randint(0, 8) - (60 if spell in (3, 4, 5) else 0)
     valid = delivered - chance.randint(0, 8) - (70 if spell in (10, 11) else 0)
     p95 = chance.randint(295, 305) * (3 if spell in (5, 16, 17) else 1) + (offset**2 // 9 if site == "a" else 0)
+    p95 += 60 if site == "A" and offset >= 35 else 0
     figures = [received, delivered, valid, p95]
     if chance.random() < 0.06:
         figures = [chance.choice([0, -1, 5, figure]) for figure in figures]

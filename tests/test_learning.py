@@ -93,8 +93,7 @@ def test_baseline_refit_goes_on_for_as_many_passes_as_it_takes(spark):
     assert rows_of(refit_baselines(fleet.rated, fleet.troubled_days)) == [("A", 99.0, 100.0, 1_320.0, 32, 65, 64)]
 
 
-@pytest.mark.parametrize("group_limit", [0, 10**6], ids=["by slices", "in memory"])
-def test_site_and_day_effects_match_five_sweeps_by_hand(spark, odd_dir, group_limit):
+def test_site_and_day_effects_match_five_sweeps_by_hand(spark, odd_dir):
     days = ExtractFolder(spark, odd_dir).daily
     cells = rows_of(days, "site_id", "event_date", "p95_latency_seconds")
     cells = [cell for cell in cells if None not in cell and cell[2] > 0]
@@ -103,7 +102,7 @@ def test_site_and_day_effects_match_five_sweeps_by_hand(spark, odd_dir, group_li
         levels = medians_by_key((site, p95 / factors[on]) for site, on, p95 in cells)
         factors = medians_by_key((on, p95 / levels[site]) for site, on, p95 in cells)
 
-    assert rows_of(site_and_day_effects(days, group_limit=group_limit)) == [
+    assert rows_of(site_and_day_effects(days)) == [
         *sorted(("day", on.isoformat(), factor) for on, factor in factors.items()),
         *sorted(("site", site, level) for site, level in levels.items()),
     ]
@@ -314,3 +313,21 @@ def test_a_small_lasting_shift_is_dated_and_noise_is_not(spark):
     shifts = level_shifts(model_of(spark, transfer_daily=rows).site_days)
 
     assert rows_of(shifts, "site_id", "metric", "shift_date", "worsened") == [("shifted", "delivery", day(17), True)]
+
+
+def test_a_step_is_found_despite_dirty_rows_and_a_ramp_or_an_ended_spell_is_no_shift(spark):
+    chance = random.Random(3)
+    courses = {
+        "dirty step": lambda offset: {5: -300, 40: -280}.get(offset, 30 * (offset >= 30)),
+        "ramp": lambda offset: offset,
+        "ended spell": lambda offset: 30 * (20 <= offset < 56),
+    }
+    rows = [
+        daily(site, offset, p95=300 + course(offset) - chance.randint(0, 6))
+        for site, course in courses.items()
+        for offset in range(63)
+    ]
+
+    shifts = level_shifts(model_of(spark, transfer_daily=rows).site_days)
+
+    assert rows_of(shifts, "site_id", "shift_date", "impossible_days") == [("dirty step", day(30), 1)]
