@@ -79,11 +79,12 @@ def ingestion_lag_profile(events: DataFrame) -> DataFrame:
     """How long event rows take to reach the lake, in started minutes, per site and for the fleet.
 
     It shows how long a day has to stay open before its figures can be trusted. A negative lag means
-    that a clock is wrong.
+    that a clock is wrong; it is rounded away from zero too, so that even a microsecond counts as early.
     """
     micros = F.unix_micros("ingested_ts_utc") - F.unix_micros("event_ts_utc")
     timed = events.where(present("site_id", "event_ts_utc", "ingested_ts_utc"))
-    tally = by_site_and_fleet(timed.withColumn("lag", F.ceil(micros / 60e6)), ["lag"], F.count("*").alias("weight"))
+    minutes = F.when(micros < 0, F.floor(micros / 60e6)).otherwise(F.ceil(micros / 60e6))
+    tally = by_site_and_fleet(timed.withColumn("lag", minutes), ["lag"], F.count("*").alias("weight"))
     lag, weight, groups = F.col("lag"), F.col("weight"), ["level", "site_id"]
     return (
         with_ranks(tally, groups, "lag")
