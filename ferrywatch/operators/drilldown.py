@@ -59,14 +59,18 @@ def incident_failure_hours(incident_days: DataFrame, events: DataFrame) -> DataF
     A recurring hour points at one scheduled batch rather than at the site as a whole.
     """
     length = F.count("*").over(Window.partitionBy(*INCIDENT)).alias("days")
-    failure_dates = F.collect_set(F.when(batch_failed(), F.col("event_date")))
+    per_hour = (
+        dated_events(events)
+        .groupBy(*SITE_DAY, utc_hour("event_ts_utc").alias("hour_utc"))
+        .agg(F.count("*").alias("batches"), F.count_if(batch_failed()).alias("batches_failed"))
+    )
     return (
-        attach(dated_events(events), incident_days.select(*SITE_DAY, "start_date", length), SITE_DAY, "inner")
-        .groupBy(*INCIDENT, "days", utc_hour("event_ts_utc").alias("hour_utc"))
+        per_hour.join(incident_days.select(*SITE_DAY, "start_date", length), SITE_DAY)
+        .groupBy(*INCIDENT, "days", "hour_utc")
         .agg(
-            F.count("*").alias("batches"),
-            F.count_if(batch_failed()).alias("batches_failed"),
-            F.size(failure_dates).cast("long").alias("days_failed"),
+            F.sum("batches").alias("batches"),
+            F.sum("batches_failed").alias("batches_failed"),
+            F.count_if(F.col("batches_failed") > 0).alias("days_failed"),
         )
         .where("batches_failed > 0")
         .withColumn("recurring", (F.col("days") >= 2) & (F.col("days_failed") == F.col("days")))

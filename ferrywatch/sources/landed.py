@@ -6,6 +6,7 @@ silently, so lines are split and checked here with string functions instead. Fil
 they are scanned; their text is never shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ferrywatch.functions.logic import ColumnOrName, as_column, holds
-from ferrywatch.operators.relational import attach, broadcast_if_small, union_all
+from ferrywatch.operators.relational import attach, broadcast_if_small
 from ferrywatch.sources import schemas
 from ferrywatch.sources.schemas import DATE, INSTANT, INT, LONG, TEXT, Source, schema_of
 from ferrywatch.sources.workspace import checkpoint
@@ -91,28 +92,14 @@ def parse_lines(files: DataFrame, kind: ExtractKind) -> DataFrame:
     columns. A rejected row also has a ``reason`` and the raw ``line``; on an accepted one both are null.
     """
     names = kind.schema.fieldNames()
-    positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
+    fields = F.col("fields")
     lines = (
-        _opened(files.where(F.col("extract_kind") == kind.name))
-        .withColumns({"positions": positions, "width": F.array_size("header")})
+        _bound(_opened(files.where(F.col("extract_kind") == kind.name)), _positions(kind))
         .select("file_id", "file_name", "positions", "width", F.posexplode("body").alias("offset", "line"))
         .withColumn("fields", _fields("line"))
-        .withColumns(
-            {
-                f"{name}_text": F.nullif(F.get("fields", F.col("positions")[index]), F.lit(""))
-                for index, name in enumerate(names)
-            }
-        )
-        .withColumns({field.name: _typed(f"{field.name}_text", field.dataType) for field in kind.schema})
+        .withColumns({field.name: _typed(_cell(fields, index), field.dataType) for index, field in enumerate(kind.schema)})
     )
-    reason = (
-        F.when(F.isnull("width"), "unreadable header")
-        .when(F.isnull("fields"), "stray or unclosed quote")
-        .when(F.size("fields") != F.col("width"), "wrong number of fields")
-    )
-    for name in names:
-        reason = reason.when(F.isnotnull(f"{name}_text") & F.isnull(name), f"unreadable {name}")
-    return lines.withColumn("reason", reason).select(
+    return lines.withColumn("reason", _fault(fields, kind, already_typed=True)).select(
         "file_id",
         "file_name",
         (F.col("offset") + 1).alias("line_no"),
@@ -133,39 +120,66 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """Account for every file, superseded or not: its lines, its rejects and the columns it lacks."""
+    """Account for every file, superseded or not: its lines, its rejects and the columns it lacks.
+
+    The text is scanned once, and each file's lines are judged by the rules of its kind within its own row.
+    """
     header = F.coalesce("header", F.array())
-    missing = F.coalesce(
-        *[
-            F.when(F.col("extract_kind") == kind.name, F.array_except(F.lit(kind.schema.fieldNames()), header))
-            for kind in EXTRACT_KINDS
-        ]
-    )
-    listed = _opened(files).select(
+
+    def by_kind(value: Callable[[ExtractKind], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("extract_kind") == kind.name, value(kind)) for kind in EXTRACT_KINDS])
+
+    def accepted(kind: ExtractKind) -> Column:
+        return F.size(F.filter(F.transform("body", _fields), lambda fields: _fault(fields, kind).isNull()))
+
+    audited = _bound(_opened(files), by_kind(_positions)).select(
         "file_id",
         "file_name",
         "extract_kind",
         F.size("body").cast("long").alias("data_lines"),
-        F.concat_ws(",", missing).alias("missing_columns"),
+        F.coalesce(by_kind(accepted), F.lit(0)).cast("long").alias("accepted_lines"),
+        F.concat_ws(",", by_kind(lambda kind: F.array_except(F.lit(kind.schema.names), header))).alias("missing_columns"),
     )
-    verdicts = union_all(parse_lines(files, kind).select("file_id", "reason") for kind in EXTRACT_KINDS)
-    accepted = verdicts.groupBy("file_id").agg(F.count_if(F.isnull("reason")).alias("accepted_lines"))
-    superseded = superseded_ids(files).withColumn("superseded", F.lit(True))
-    return (
-        listed.join(accepted, "file_id", "left")
-        .join(superseded, "file_id", "left")
-        .fillna({"accepted_lines": 0})
-        .select(
-            "file_id",
-            "file_name",
-            "extract_kind",
-            holds("superseded").alias("superseded"),
-            "data_lines",
-            "accepted_lines",
-            (F.col("data_lines") - F.col("accepted_lines")).alias("rejected_lines"),
-            "missing_columns",
-        )
+    return audited.join(superseded_ids(files).withColumn("superseded", F.lit(True)), "file_id", "left").select(
+        "file_id",
+        "file_name",
+        "extract_kind",
+        holds("superseded").alias("superseded"),
+        "data_lines",
+        "accepted_lines",
+        (F.col("data_lines") - F.col("accepted_lines")).alias("rejected_lines"),
+        "missing_columns",
+    )
+
+
+def _positions(kind: ExtractKind) -> Column:
+    """Where the header has each of the kind's columns; -1 for one that it lacks."""
+    return F.array(*[F.array_position("header", name).cast("int") - 1 for name in kind.schema.names])
+
+
+def _bound(opened: DataFrame, positions: Column) -> DataFrame:
+    return opened.withColumns({"positions": positions, "width": F.array_size("header")})
+
+
+def _cell(fields: Column, index: int) -> Column:
+    """The text that a line has for the kind's column of that number, or null if it has none."""
+    text = F.get(fields, F.col("positions")[index])
+    return F.when(text != "", text)
+
+
+def _fault(fields: Column, kind: ExtractKind, already_typed: bool = False) -> Column:
+    """Why a line is rejected, or null if it is not."""
+    reason = (
+        F.when(F.isnull("width"), "unreadable header")
+        .when(fields.isNull(), "stray or unclosed quote")
+        .when(F.size(fields) != F.col("width"), "wrong number of fields")
     )
+    for index, field in enumerate(kind.schema):
+        if field.dataType != TEXT:
+            text = _cell(fields, index)
+            value = F.col(field.name) if already_typed else _typed(text, field.dataType)
+            reason = reason.when(value.isNull() & text.isNotNull(), f"unreadable {field.name}")
+    return reason
 
 
 def _opened(files: DataFrame) -> DataFrame:
@@ -192,7 +206,6 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _typed(name: str, kind: DataType) -> Column:
+def _typed(text: Column, kind: DataType) -> Column:
     """The value that a field's text stands for, or null if it stands for none."""
-    text = F.col(name)
     return text if kind == TEXT else F.when(text.rlike(rf"\A{_SHAPES[kind]}\z"), text.try_cast(kind))
