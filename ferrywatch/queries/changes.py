@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.learning.release_effects import release_effects
-from ferrywatch.operators import attribution, chains
+from ferrywatch.operators import attribution, chains, live_periods
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources.extracts import ExtractFolder
 
@@ -43,3 +43,9 @@ def change_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     model = HealthModel.from_folder(spark, data_dir)
     releases = attribution.fleet_releases(model.extracts.changes)
     return release_effects(model.site_days, releases, model.extracts.deployments)
+
+
+def enriched_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change with the periods in which it was live on each site, and the rollbacks that ended them."""
+    extracts = ExtractFolder(spark, data_dir)
+    return live_periods.enriched_change_log(extracts.changes, extracts.deployments)
