@@ -1,5 +1,7 @@
 """UTC days and Monday-to-Sunday weeks. Nothing here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -30,6 +32,18 @@ def week_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "week")
 
 
+def day_in_week(day: str, monday: date | None) -> Column:
+    """Whether a date lies in the given week, as two plain bounds that reach the file scan."""
+    first = F.lit(monday).cast("date")
+    return (F.col(day) >= first) & (F.col(day) < F.date_add(first, 7))
+
+
+def instant_in_week(instant: str, monday: date | None) -> Column:
+    """The same for an instant, by its UTC day."""
+    first = F.lit(monday).cast("date")
+    return (F.col(instant) >= utc_midnight(first)) & (F.col(instant) < utc_midnight(F.date_add(first, 7)))
+
+
 def site_calendar() -> WindowSpec:
     """A site's rows in date order, for range frames counted in calendar days rather than in rows."""
     return Window.partitionBy("site_id").orderBy(F.unix_date("event_date"))

@@ -1,15 +1,15 @@
 """The core model: daily figures judged against each site's own baselines."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ferrywatch.columns import BASELINES, FLAGS, KPI_COLUMNS, KPIS, SITE, SITE_DAY
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.kpis import baseline_of, deviates, funnel_rate_columns, retries_deviate, worst_of
 from ferrywatch.functions.logic import any_of, present
-from ferrywatch.operators.fan_out import attach_marts
+from ferrywatch.operators.fan_out import attach_marts, refuse_fan_out
 from ferrywatch.operators.relational import attach, join_in_place
 
 JUDGEMENT_COLUMNS = [*KPI_COLUMNS, *BASELINES, *FLAGS, "any_flag"]
@@ -58,16 +58,30 @@ def site_day_core(
     rule_days: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     entity: Sequence[str] = SITE,
+    *,
+    vetted: bool = False,
 ) -> DataFrame:
     """Every daily row with its rates, batch and rule diagnostics, baselines and flags.
 
-    The daily extract decides which rows exist. A mart that would multiply one fails the job.
+    The daily extract decides which rows exist. A mart that would multiply one fails the job, unless the
+    marts are ``vetted``: known to have one row per site-day, which saves the check.
     """
     rated = funnel_rates(daily)
-    diagnosed = attach_marts(rated, {"batch mart": batch_mart, "rule summary": rule_days})
+    diagnosed = attach_marts(rated, {"batch mart": batch_mart, "rule summary": rule_days}, vetted)
     return with_flags(attach(diagnosed, site_baselines(rated, entity), entity), thresholds)
 
 
+def guarded_core(
+    daily: DataFrame, marts: Mapping[str, DataFrame], verdicts: Iterable[Row], thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The core from a named batch mart and rule summary, given the rows of their ``fan_out_report``.
+
+    Raises ``FanOutError`` before any work is spent on a mart that would multiply daily rows.
+    """
+    refuse_fan_out(row for row in verdicts if row.mart in marts)
+    return site_day_core(daily, *marts.values(), thresholds, vetted=True)
+
+
 def flagged_days(core: DataFrame) -> DataFrame:
     """The rows that deviate materially in at least one respect."""
     return core.where("any_flag")

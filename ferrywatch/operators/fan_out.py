@@ -1,9 +1,9 @@
 """Guards against joins that multiply daily rows, which would silently inflate every KPI."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ferrywatch.columns import SITE_DAY
@@ -17,20 +17,25 @@ class FanOutError(RuntimeError):
     """Joining a mart would change, or has changed, the number of daily rows."""
 
 
-def attach_marts(daily: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+def attach_marts(daily: DataFrame, marts: Mapping[str, DataFrame], vetted: bool = False) -> DataFrame:
     """Left-join the named marts by site-day, and fail the job as soon as a daily row finds two partners.
 
     The marts are joined to each other first, where their aggregation left them, so the daily rows move
-    only once. The guard runs inside that join and costs no extra pass over either side.
+    only once. Marts that are ``vetted``, as any aggregate by site-day is, are joined without the guard.
     """
+
+    def attach_all(sides: Iterable[DataFrame]) -> DataFrame:
+        return attach(daily, reduce(lambda left, right: left.join(right, SITE_DAY, "full"), sides), SITE_DAY)
+
+    if vetted:
+        return attach_all(marts.values())
     partners = F.count("*").over(Window.partitionBy(*SITE_DAY))
     marks = {name: f"_repeated_in_{position}" for position, name in enumerate(marts)}
-    marked = [mart.withColumn(marks[name], F.when(partners > 1, name)) for name, mart in marts.items()]
-    together = reduce(lambda left, right: left.join(right, SITE_DAY, "full"), marked)
+    joined = attach_all(mart.withColumn(marks[name], F.when(partners > 1, name)) for name, mart in marts.items())
 
     offender = F.coalesce(*marks.values())
     guard = F.assert_true(offender.isNull(), fill("join fan-out: the {} repeats {} at {}", offender, *SITE_DAY))
-    return attach(daily, together, SITE_DAY).where(guard.isNull()).drop(*marks.values())
+    return joined.where(guard.isNull()).drop(*marks.values())
 
 
 def fan_out_report(daily: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,9 +63,8 @@ def fan_out_report(daily: DataFrame, marts: Mapping[str, DataFrame]) -> DataFram
     return per_key.agg(one_row_each(outcomes)).withColumn("verdict", verdict)
 
 
-def refuse_fan_out(daily: DataFrame, marts: Mapping[str, DataFrame]) -> None:
-    """Raise ``FanOutError`` before any work is spent on a mart that would multiply daily rows."""
-    refused = fan_out_report(daily, marts).where("verdict = 'ABORT'").collect()
-    if refused:
+def refuse_fan_out(verdicts: Iterable[Row]) -> None:
+    """Raise ``FanOutError`` if any row of a ``fan_out_report`` says that its mart would multiply daily rows."""
+    if refused := [row for row in verdicts if row.verdict == "ABORT"]:
         findings = [f"{row.mart} would turn {row.daily_rows} daily rows into {row.joined_rows}" for row in refused]
         raise FanOutError("; ".join(findings))

@@ -1,5 +1,7 @@
 """The scorecard: one week of every site beside its baselines, and the fleet's total."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +12,22 @@ from ferrywatch.operators.relational import join_in_place
 from ferrywatch.operators.weekly import with_week
 
 
-def latest_week(days: DataFrame) -> Column:
+def latest_week(days: DataFrame) -> date | None:
     """The Monday of the last week in which any site reported, complete or not."""
-    return with_week(days).agg(F.max("week_start")).scalar()
+    return with_week(days).agg(F.max("week_start")).collect()[0][0]
 
 
-def latest_complete_week(days: DataFrame) -> Column:
+def latest_complete_week(days: DataFrame) -> date | None:
     """The Monday of the last week on each of whose seven days some site reported."""
     weekdays_seen = F.bit_or(F.expr("shiftleft(1, weekday(event_date))")).alias("weekdays_seen")
     weeks = with_week(days).groupBy("week_start").agg(weekdays_seen)
-    return weeks.where(F.bit_count("weekdays_seen") == 7).agg(F.max("week_start")).scalar()
+    return weeks.where(F.bit_count("weekdays_seen") == 7).agg(F.max("week_start")).collect()[0][0]
 
 
-def site_scorecard(weekly: DataFrame, baselines: DataFrame, week: Column) -> DataFrame:
+def site_scorecard(weekly: DataFrame, baselines: DataFrame, week: date | None) -> DataFrame:
     """Each site's figures for the week, with a status that follows its daily flags and not its volume."""
     needs_review = fill("REVIEW ({} flagged days)", "flagged_days")
-    return join_in_place(weekly.where(F.col("week_start") == week), baselines, SITE).select(
+    return join_in_place(weekly.where(F.col("week_start") == F.lit(week)), baselines, SITE).select(
         *SITE_WEEK,
         "records_received",
         "wow_received_pct",
@@ -58,7 +60,7 @@ def scorecard_display(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def fleet_summary(weekly: DataFrame, week: Column) -> DataFrame:
+def fleet_summary(weekly: DataFrame, week: date | None) -> DataFrame:
     """The whole fleet's volumes and pooled rates for the week, as figures and as one sentence."""
     sentence = fill(
         "Fleet this week: {} records received, {} delivered, {} of deliveries valid.",
@@ -67,7 +69,7 @@ def fleet_summary(weekly: DataFrame, week: Column) -> DataFrame:
         percent_text(VALID.column),
     )
     return (
-        weekly.where(F.col("week_start") == week)
+        weekly.where(F.col("week_start") == F.lit(week))
         .groupBy("week_start")
         .agg(F.count("*").alias("sites"), *totals(*VOLUMES))
         .select(

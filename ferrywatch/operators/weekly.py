@@ -1,15 +1,18 @@
 """Monday-to-Sunday rollups. A rolled-up rate is always a ratio of sums, never a mean of rates."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferrywatch.columns import DELIVERY, RATES, SITE_DAY, SITE_WEEK, VALID, VOLUMES
+from ferrywatch.columns import DELIVERY, RATES, SITE, SITE_DAY, SITE_WEEK, VALID, VOLUMES
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.arithmetic import percent, percent_change, round_half_even, totals
 from ferrywatch.functions.dates import week_start
 from ferrywatch.functions.logic import holds, one_row_each, present
 from ferrywatch.operators.core import funnel_rates
 from ferrywatch.operators.marts import batch_counts, dated_events
+from ferrywatch.operators.relational import join_in_place
 
 # A weekly rate is rounded to two places, so only a gap beyond half of that is a real difference.
 _ROUNDING_SLACK_PP = 0.005
@@ -54,6 +57,14 @@ def weekly_rollup(core: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     )
 
 
+def compare_with_earlier_days(one_week: DataFrame, days: DataFrame, week: date | None) -> DataFrame:
+    """Give the rollup of a single week its change in volume from each site's last reported week before it."""
+    earlier = weekly_volumes(days.where(F.col("event_date") < F.lit(week)))
+    previous = earlier.groupBy(*SITE).agg(F.max_by("records_received", "week_start").alias("previous"))
+    compared = join_in_place(one_week.drop("flag_volume_swing"), previous, SITE, "left")
+    return compared.withColumn("wow_received_pct", percent_change("records_received", "previous")).drop("previous")
+
+
 def fleet_weekly_trend(weekly: DataFrame) -> DataFrame:
     """Per week, the fleet's volumes and pooled rates, and how many sites need a look."""
     weeks = funnel_rates(

@@ -16,7 +16,7 @@ from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.operators.checks import with_event_date
 from ferrywatch.operators.cleansing import triage
 from ferrywatch.plans.rebuild import BuildCounts, rebuild
-from ferrywatch.sources.extracts import Extracts, InputFolder, open_folder
+from ferrywatch.sources.extracts import ExtractFolder, Extracts, InputFolder, open_folder
 from ferrywatch.sources.landed import (
     EXTRACT_KINDS,
     ExtractKind,
@@ -46,6 +46,12 @@ class CleaningCounts:
     dropped_copies: int
 
 
+class _LoadedFiles(ExtractFolder):
+    """Tables loaded from landed files. The ``file_id`` that traces a row is no column of its extract."""
+
+    whole_table = ExtractFolder.table
+
+
 def table_name(source: Source) -> str:
     """The output that holds a source's usable rows."""
     return f"{source.name}.parquet"
@@ -72,7 +78,7 @@ def clean_extracts(extracts: Extracts, output: OutputFolder) -> list[CleaningCou
     """Split the three model sources into kept and quarantined rows, and account for every row."""
 
     def clean(source: Source) -> CleaningCounts:
-        rows = extracts.table(source)
+        rows = extracts.whole_table(source)
         _write_both(output, source, *triage(source, rows))
         kept, quarantined, read = run_together(
             output.spark, output.read(table_name(source)).count, output.read(quarantine_name(source)).count, rows.count
@@ -90,7 +96,7 @@ def rebuild_from_files(
     """Load the landed files into ``<output_dir>/loaded`` and rebuild from them alone."""
     spark, prepared = files.sparkSession, f"{output_dir}/{LOADED}"
     load_landed_files(files, OutputFolder(spark, prepared))
-    return rebuild(spark, prepared, output_dir, thresholds, file_format=file_format)
+    return rebuild(spark, _LoadedFiles(spark, prepared), output_dir, thresholds, file_format=file_format)
 
 
 def rebuild_from_clean_rows(

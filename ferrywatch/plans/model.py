@@ -1,17 +1,21 @@
 """The analytical model as a graph of lazy DataFrames."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
+from ferrywatch.functions.dates import day_in_week, instant_in_week
 from ferrywatch.functions.kpis import batch_troubled
 from ferrywatch.operators import core, incidents, marts, scorecard, weekly
 from ferrywatch.sources.extracts import ExtractFolder, Extracts
+from ferrywatch.sources.schemas import DAILY, QUALITY
 
 
 class HealthModel:
-    """The model's tables over one set of extracts. Nothing is computed until a table is acted on.
+    """The model's tables over one set of extracts. Nothing is computed until a table is acted on,
+    except that the scorecard and the fleet line first look up their week.
 
     Each table is planned from the least input that gives the same answer as going through the full
     core. Flags, for one, need no rule results and only the troubled few of the batch events.
@@ -56,6 +60,11 @@ class HealthModel:
         """Every rule result with its failure rate."""
         return marts.rule_quality(self.extracts.quality)
 
+    @cached_property
+    def whole_rule_mart(self) -> DataFrame:
+        """The rule mart as it is published, with the extract's further columns."""
+        return marts.rule_quality(self.extracts.whole_table(QUALITY))
+
     @cached_property
     def rule_days(self) -> DataFrame:
         """The worst and the breaching rules per site-day."""
@@ -63,8 +72,9 @@ class HealthModel:
 
     @cached_property
     def core(self) -> DataFrame:
-        """Every daily row with all its diagnostics, baselines and flags."""
-        return core.site_day_core(self.extracts.daily, self.batch_mart, self.rule_days, self.thresholds)
+        """Every daily row with the extract's further columns and all its diagnostics, baselines and flags."""
+        daily = self.extracts.whole_table(DAILY)
+        return core.site_day_core(daily, self.batch_mart, self.rule_days, self.thresholds, vetted=True)
 
     @cached_property
     def judged_rows(self) -> DataFrame:
@@ -83,8 +93,11 @@ class HealthModel:
     @cached_property
     def weekly(self) -> DataFrame:
         """The site-week rollup."""
-        recovery_effort = marts.batch_reliability(self.extracts.events.where(batch_troubled(min_retries=1)))
-        judged = core.judge_rows(self.rated, recovery_effort, self.baselines, self.thresholds)
+        return self._rolled_up(self.rated, self.extracts.events)
+
+    def _rolled_up(self, rated: DataFrame, events: DataFrame) -> DataFrame:
+        recovery_effort = marts.batch_reliability(events.where(batch_troubled(min_retries=1)))
+        judged = core.judge_rows(rated, recovery_effort, self.baselines, self.thresholds)
         return weekly.weekly_rollup(judged, self.thresholds)
 
     @cached_property
@@ -102,16 +115,24 @@ class HealthModel:
         """One row per incident, with how bad it was."""
         breaches = marts.breaching_rules(self.rule_mart, self.thresholds)
         breach_days = marts.quality_day_summary(breaches, self.thresholds)
-        rows = core.site_day_core(self.extracts.daily, self.batch_mart, breach_days, self.thresholds)
+        rows = core.site_day_core(self.extracts.daily, self.batch_mart, breach_days, self.thresholds, vetted=True)
         return incidents.incident_evidence(rows, self.last_date)
 
     @cached_property
     def scorecard(self) -> DataFrame:
         """Each site's latest week beside its baselines."""
-        return scorecard.site_scorecard(self.weekly, self.baselines, scorecard.latest_week(self.extracts.daily))
+        return self.scorecard_of(scorecard.latest_week(self.extracts.daily))
+
+    def scorecard_of(self, week: date | None) -> DataFrame:
+        """The scorecard of one week. Of other weeks it reads no events, and of their days only the history it needs."""
+        days = self.rated.where(day_in_week("event_date", week))
+        this_week = self._rolled_up(days, self.extracts.events.where(instant_in_week("event_ts_utc", week)))
+        compared = weekly.compare_with_earlier_days(this_week, self.extracts.daily, week)
+        return scorecard.site_scorecard(compared, self.baselines, week)
 
     @cached_property
     def fleet(self) -> DataFrame:
         """The fleet's latest week."""
-        daily = self.extracts.daily
-        return scorecard.fleet_summary(weekly.weekly_volumes(daily), scorecard.latest_week(daily))
+        week = scorecard.latest_week(self.extracts.daily)
+        days = self.extracts.daily.where(day_in_week("event_date", week))
+        return scorecard.fleet_summary(weekly.weekly_volumes(days), week)

@@ -1,5 +1,7 @@
 """Publish the stakeholder report and the series behind its trend chart."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.columns import SITE_DAY
@@ -25,9 +27,9 @@ def digest_of(core: DataFrame) -> DataFrame:
     return incident_digest(incident_evidence(core, last_date_of(core)))
 
 
-def report_of(core: DataFrame, weekly: DataFrame, digest: DataFrame) -> DataFrame:
-    """The report's lines, sorted across the cluster, from the built models."""
-    week = latest_week(core)
+def report_of(core: DataFrame, weekly: DataFrame, digest: DataFrame, week: date | None = None) -> DataFrame:
+    """The report's lines, sorted across the cluster, from the built models; by default for the latest week."""
+    week = week or latest_week(core)
     display = scorecard_display(site_scorecard(weekly, baselines_in(core), week))
     return report_text(display, fleet_summary(weekly, week), digest)
 

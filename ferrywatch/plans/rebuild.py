@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from ferrywatch.concurrency import run_together
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.arithmetic import total
-from ferrywatch.operators.core import flagged_days, site_day_core
-from ferrywatch.operators.fan_out import FanOutError, refuse_fan_out
+from ferrywatch.operators.core import flagged_days, guarded_core
+from ferrywatch.operators.fan_out import FanOutError, fan_out_report
 from ferrywatch.operators.relational import union_all
+from ferrywatch.operators.scorecard import latest_week
 from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.plans.publish import REPORT, TRENDS, digest_of, report_of, trends_of
-from ferrywatch.sources.extracts import ExtractFolder, InputFolder, open_folder
+from ferrywatch.sources.extracts import ExtractFolder, InputFolder, MissingColumns, open_folder
 from ferrywatch.sources.outputs import OutputFolder
-from ferrywatch.sources.schemas import CHANGES, DAILY, EVENTS, QUALITY
-from ferrywatch.sources.workspace import checkpoint, materialize
+from ferrywatch.sources.schemas import CHANGES, CORE_SCHEMA, DAILY, EVENTS, QUALITY
+from ferrywatch.sources.workspace import cached, checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +66,11 @@ def rebuild(
 ) -> BuildCounts:
     """Build every output from the extracts as they are, replacing what the output folder held.
 
-    With ``resume``, outputs that an earlier run finished from the very same files and settings are
-    kept. ``should_stop`` is asked between the stages and raises ``RebuildStopped`` if it says so.
-    Raises ``FanOutError`` if the core does not have exactly one row per daily row.
+    The outputs are written as drafts and published when all are finished, so a run that fails or stops
+    leaves the last good ones readable. With ``resume``, what an earlier run finished from the very same
+    files and settings is kept. ``should_stop`` is asked between the stages and raises ``RebuildStopped``
+    if it says so. Raises ``MissingColumns`` if an extract lacks a needed column, and ``FanOutError`` if the
+    core does not have exactly one row per daily row.
     """
     run = _Run(open_folder(spark, input_dir), OutputFolder(spark, output_dir), thresholds, file_format, resume)
 
@@ -76,16 +79,24 @@ def rebuild(
             raise RebuildStopped(f"stopped before {stage}")
 
     def batch_mart_then_core() -> DataFrame:
-        batch_mart = run.write_batch_mart()
-        stop_if_asked("the core")
-        return run.build_core(batch_mart)
+        with cached(run.reuse_or_plan(BATCH_MART, lambda: run.model.batch_mart)) as batch_mart:
+            run.write(BATCH_MART, lambda: batch_mart)
+            stop_if_asked("the core")
+            return run.reuse_or_plan(CORE, lambda: materialize(run.core_from(batch_mart)))
 
     stop_if_asked("the marts")
-    run.withdraw_other_builds()
-    core, _ = run_together(spark, batch_mart_then_core, run.write_rule_mart)
-    site_days, flagged = run.verified_counts(core)
+    core, daily_rows, _ = run_together(
+        spark,
+        batch_mart_then_core,
+        run.model.extracts.daily.count,
+        lambda: run.write(RULE_MART, lambda: run.model.whole_rule_mart),
+    )
     stop_if_asked("the outputs made from the core")
-    counts = BuildCounts(site_days, flagged, site_weeks=run.write_from_core(core))
+    run.write_from_core(core)
+    counts = BuildCounts(*(run.finished[name].row_count(name) for name in (CORE, FLAGGED, WEEKLY)))
+    if counts.site_days != daily_rows:
+        raise FanOutError(f"the core has {counts.site_days} rows for {daily_rows} daily rows")
+    run.publish()
     log.info("Built %d site-days, %d of them flagged, and %d site-weeks", *astuple(counts))
     return counts
 
@@ -112,76 +123,66 @@ class _Run:
         self.spark, self.output, self.file_format = extracts.spark, output, file_format
         self.model = HealthModel(extracts, thresholds)
 
-        # No model uses the change log, so it may be absent; an unreadable one should still be noticed.
-        if extracts.holds(CHANGES):
-            log.info("The change log has %d entries", extracts.changes.count())
-        self.build = f"{extracts.fingerprint([DAILY, EVENTS, QUALITY])} {astuple(thresholds)} {file_format}"
-        self.finished = {name for name in OUTPUTS if resume and output.is_complete(name, self.build)}
-
-    def withdraw_other_builds(self) -> None:
-        """Make sure that nothing left by another build can pass for a part of this one."""
-        for name in set(OUTPUTS) - self.finished:
-            self.output.withdraw(name)
-
-    def write_batch_mart(self) -> DataFrame:
-        """Write the batch mart and return it. This is the only pass over the events."""
-        rows = self._reuse_or_build(BATCH_MART, lambda: self.model.batch_mart)
-        self._write(BATCH_MART, lambda: rows)
-        return rows
-
-    def write_rule_mart(self) -> None:
-        """Write the rule mart."""
-        self._write(RULE_MART, lambda: self.model.rule_mart)
-
-    def build_core(self, batch_mart: DataFrame) -> DataFrame:
-        """Build the core. A mart that has lain in the output folder since an earlier run is vetted first."""
-        model = self.model
-        if BATCH_MART in self.finished and CORE not in self.finished:
-            refuse_fan_out(model.extracts.daily, {f"the stored {BATCH_MART}": batch_mart})
-        return self._reuse_or_build(
-            CORE, lambda: site_day_core(model.extracts.daily, batch_mart, model.rule_days, model.thresholds)
-        )
-
-    def verified_counts(self, core: DataFrame) -> tuple[int, int]:
-        """The core's numbers of rows and of flagged rows, provided it has one row per daily row."""
-        (rows, flagged), daily_rows = run_together(
-            self.spark, core.agg(F.count("*"), F.count_if("any_flag")).first, self.model.extracts.daily.count
+        sources = [DAILY, EVENTS, QUALITY]
+        _, files, _ = run_together(
+            self.spark, lambda: extracts.require(sources), lambda: extracts.fingerprint(sources), lambda: _note_changes(extracts)
         )
-        if rows != daily_rows:
-            raise FanOutError(f"the core has {rows} rows for {daily_rows} daily rows")
-        return rows, flagged
-
-    def write_from_core(self, core: DataFrame) -> int:
-        """Write the core and all that follows from it; return the number of site-weeks."""
-
-        def weekly_and_report() -> int:
-            weekly, digest = run_together(
-                self.spark,
-                lambda: self._reuse_or_build(WEEKLY, lambda: weekly_rollup(core, self.model.thresholds)),
-                lambda: None if REPORT in self.finished else checkpoint(digest_of(core)),
-            )
-            site_weeks, *_ = run_together(
+        self.build = f"{files} {astuple(thresholds)} {file_format}"
+        self.drafts = output.drafts
+        self.finished = {
+            name: folder for folder in (self.drafts, output) for name in OUTPUTS if resume and folder.is_complete(name, self.build)
+        }
+
+    def core_from(self, batch_mart: DataFrame) -> DataFrame:
+        """Plan the core. A mart that has lain in the output folder since an earlier run is vetted first."""
+        model, daily = self.model, self.model.extracts.whole_table(DAILY)
+        if batch_mart is model.batch_mart:
+            return model.core
+        stored = {f"the stored {BATCH_MART}": batch_mart}
+        verdicts = fan_out_report(daily, stored).collect()
+        return guarded_core(daily, stored | {"the rule summary": model.rule_days}, verdicts, model.thresholds)
+
+    def write_from_core(self, core: DataFrame) -> None:
+        """Write the core and all that follows from it."""
+        known = core.select(*[name for name in core.columns if name in CORE_SCHEMA.names])
+
+        def report(weekly: DataFrame) -> DataFrame:
+            digest, week = run_together(self.spark, lambda: checkpoint(digest_of(known)), lambda: latest_week(known))
+            return report_of(known, weekly, digest, week).select("line")
+
+        with cached(self.reuse_or_plan(WEEKLY, lambda: weekly_rollup(known, self.model.thresholds))) as weekly:
+            run_together(
                 self.spark,
-                weekly.count,
-                lambda: self._write(WEEKLY, lambda: weekly),
-                lambda: self._write(REPORT, lambda: report_of(core, weekly, digest).select("line"), "text"),
+                lambda: self.write(REPORT, lambda: report(weekly), "text"),
+                lambda: self.write(WEEKLY, lambda: weekly),
+                lambda: self.write(CORE, lambda: core),
+                lambda: self.write(FLAGGED, lambda: flagged_days(core)),
+                lambda: self.write(TRENDS, lambda: trends_of(known, known)),
             )
-            return site_weeks
-
-        site_weeks, *_ = run_together(
-            self.spark,
-            weekly_and_report,
-            lambda: self._write(CORE, lambda: core),
-            lambda: self._write(FLAGGED, lambda: flagged_days(core)),
-            lambda: self._write(TRENDS, lambda: trends_of(core, core)),
-        )
-        return site_weeks
 
-    def _reuse_or_build(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        return self.output.read(name) if name in self.finished else materialize(plan())
+    def reuse_or_plan(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        """An output as an earlier run of this build finished it, or else as planned."""
+        return self.finished[name].read(name) if name in self.finished else plan()
 
-    def _write(self, name: str, plan: Callable[[], DataFrame], file_format: str | None = None) -> None:
+    def write(self, name: str, plan: Callable[[], DataFrame], file_format: str | None = None) -> None:
+        """Write an output's draft, unless it is finished already."""
         if name in self.finished:
             log.info("Keeping %s from the earlier run", name)
         else:
-            self.output.write(name, plan(), file_format or self.file_format, self.build)
+            self.drafts.write(name, plan(), file_format or self.file_format, self.build)
+            self.finished[name] = self.drafts
+
+    def publish(self) -> None:
+        """Switch to the drafts. The old outputs are withdrawn first, so that two builds never pass for one."""
+        drafted = [name for name in OUTPUTS if self.finished[name] is self.drafts]
+        for step in (self.output.withdraw, self.output.publish):
+            for name in drafted:
+                step(name)
+
+
+def _note_changes(extracts: ExtractFolder) -> None:
+    """No model uses the change log, so it may be absent or lack columns; an unreadable one should still be noticed."""
+    try:
+        log.info("The change log has %d entries", extracts.changes.count() if extracts.holds(CHANGES) else 0)
+    except MissingColumns as lack:
+        log.warning("%s", lack)

@@ -120,7 +120,8 @@ class ModelStore:
         scope = SiteScope(load) if is_first else SiteScope.named_in(load, feeds.values(), self.core)
         daily = scope.read(self.daily.table).drop("update_id", "loaded_ts_utc")
         rule_days = marts.with_rule_ids_joined(scope.read(self.rule_days))
-        scope.write(self.core, site_day_core(daily, scope.read(self.batch_mart), rule_days, self.thresholds))
+        core = site_day_core(daily, scope.read(self.batch_mart), rule_days, self.thresholds, vetted=True)
+        scope.write(self.core, core)
         scope.write(self.weekly, weekly_rollup(scope.read(self.core), self.thresholds))
         return True
 

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from ferrywatch.concurrency import run_together
 from ferrywatch.operators.checks import check_models, check_sources
 from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.plans.rebuild import CORE, WEEKLY
-from ferrywatch.sources.extracts import InputFolder, open_folder
+from ferrywatch.sources.extracts import ExtractFolder, Extracts, InputFolder, open_folder
 from ferrywatch.sources.outputs import OutputFolder
+from ferrywatch.sources.schemas import DAILY, EVENTS, QUALITY
 from ferrywatch.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -56,8 +58,31 @@ class Verdict:
 def validate(spark: SparkSession, input_dir: InputFolder, output_dir: str) -> Verdict:
     """Run all sixteen checks, skipping those whose model is absent or unfinished. Nothing is changed."""
     extracts, output = open_folder(spark, input_dir), OutputFolder(spark, output_dir)
+    extracts.require([DAILY, EVENTS, QUALITY])
+    return run_checks(extracts, output.find(CORE), output.find(WEEKLY))
+
+
+def run_checks(extracts: Extracts, core: DataFrame | None, weekly: DataFrame | None) -> Verdict:
+    """The sixteen checks on any sources and on the models built from them."""
     on_sources = check_sources(extracts.daily, extracts.events, extracts.quality)
-    on_models = check_models(extracts.daily, output.find(CORE), output.find(WEEKLY))
+    return _verdict(on_sources, check_models(extracts.daily, core, weekly))
+
+
+def build_and_validate(extracts: ExtractFolder, output: OutputFolder) -> Verdict:
+    """Write the core and weekly models and run all sixteen checks. Those on the sources do not wait for the models."""
+
+    def on_written_models() -> DataFrame:
+        write_checked_models(HealthModel(extracts), output)
+        return check_models(extracts.daily, output.read(CORE), output.read(WEEKLY))
+
+    def on_sources() -> DataFrame:
+        return checkpoint(check_sources(extracts.daily, extracts.events, extracts.quality))
+
+    extracts.require([DAILY, EVENTS, QUALITY])
+    return _verdict(*run_together(extracts.spark, on_sources, on_written_models))
+
+
+def _verdict(on_sources: DataFrame, on_models: DataFrame) -> Verdict:
     report = checkpoint(on_sources.unionByName(on_models))
     verdict = Verdict(report, sorted(report.collect()))
     log.info("%s", verdict.summary())

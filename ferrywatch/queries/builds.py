@@ -37,6 +37,6 @@ def rebuild_model_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "rebuild-resumed")
     output = OutputFolder(spark, output_dir)
     with suppress(RebuildStopped):
-        rebuild(spark, data_dir, output_dir, should_stop=lambda: output.is_complete(BATCH_MART))
+        rebuild(spark, data_dir, output_dir, should_stop=lambda: output.drafts.is_complete(BATCH_MART))
     rebuild(spark, data_dir, output_dir, resume=True)
     return output.read(WEEKLY)

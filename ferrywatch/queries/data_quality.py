@@ -1,18 +1,23 @@
 """Data quality."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.operators import checks, coverage, reconciliation
-from ferrywatch.operators.fan_out import fan_out_report
+from ferrywatch.operators.core import guarded_core
+from ferrywatch.operators.fan_out import FanOutError, fan_out_report
 from ferrywatch.operators.upserts import apply_updates
 from ferrywatch.operators.weekly import weekly_volumes
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.plans.rebuild import CORE, WEEKLY
-from ferrywatch.plans.validate import validate, write_checked_models
+from ferrywatch.plans.validate import build_and_validate, validate, write_checked_models
 from ferrywatch.sources.extracts import ExtractFolder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import DAILY, EVENTS, QUALITY, Source
-from ferrywatch.sources.workspace import new_folder
+from ferrywatch.sources.workspace import checkpoint, new_folder
+
+log = logging.getLogger(__name__)
 
 
 def _model_sources(spark: SparkSession, data_dir: str) -> dict[Source, DataFrame]:
@@ -22,9 +27,8 @@ def _model_sources(spark: SparkSession, data_dir: str) -> dict[Source, DataFrame
 
 def validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the core and weekly models, then run all sixteen checks on them and on the sources."""
-    output_dir = new_folder(spark, "validate")
-    write_checked_models(HealthModel.from_folder(spark, data_dir), OutputFolder(spark, output_dir))
-    return validate(spark, data_dir, output_dir).report
+    output = OutputFolder(spark, new_folder(spark, "validate"))
+    return build_and_validate(ExtractFolder(spark, data_dir), output).report
 
 
 def validate_before_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +68,14 @@ def guard_join_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality_day_summary": model.rule_days,
         "rule_quality": model.rule_mart,
     }
-    return fan_out_report(model.extracts.daily, marts)
+    report = checkpoint(fan_out_report(model.extracts.daily, marts))
+    verdicts = report.collect()
+    for rule_mart in ("quality_day_summary", "rule_quality"):
+        try:
+            guarded_core(model.extracts.daily, {name: marts[name] for name in ("batch_reliability", rule_mart)}, verdicts)
+        except FanOutError as refusal:
+            log.warning("Refused to build the core: %s", refusal)
+    return report
 
 
 def grid_profile(spark: SparkSession, data_dir: str) -> DataFrame:

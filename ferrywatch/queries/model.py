@@ -15,7 +15,7 @@ def batch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule result with the share of its own population that failed."""
-    return HealthModel.from_folder(spark, data_dir).rule_mart
+    return HealthModel.from_folder(spark, data_dir).whole_rule_mart
 
 
 def breaching_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from ferrywatch.operators.upserts import apply_updates
 from ferrywatch.plans import publish
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources.extracts import ExtractFolder, Extracts
-from ferrywatch.sources.workspace import checkpoint, new_folder
+from ferrywatch.sources.workspace import materialize, new_folder
 
 
 def publish_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,9 @@ def site_scorecard_display(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_week_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard with all updates applied, for the last full week rather than the one just begun."""
     extracts = ExtractFolder(spark, data_dir)
-    current = checkpoint(apply_updates(extracts.daily, extracts.updates))
+    current = materialize(apply_updates(extracts.daily, extracts.updates))
     model = HealthModel(Extracts.of(transfer_daily=current, transfer_events=extracts.events))
-    return scorecard.site_scorecard(model.weekly, model.baselines, scorecard.latest_complete_week(current))
+    return model.scorecard_of(scorecard.latest_complete_week(current))
 
 
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Read the source tables, as batches or streams, with their declared schemas."""
 
-import logging
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache
+from functools import cache, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
+from ferrywatch.concurrency import run_together
 from ferrywatch.functions.display import fill
+from ferrywatch.functions.logic import named
 from ferrywatch.sources import schemas
 from ferrywatch.sources.filesystem import Folder
 from ferrywatch.sources.schemas import INSTANT, LONG, TEXT, Source
 
-log = logging.getLogger(__name__)
-
 # Formats that a source may be stored in, in order of preference; each is also the file extension.
 FORMATS = ("parquet", "orc", "csv", "json")
 
@@ -24,11 +24,57 @@ MICRO_BATCH_BYTES = 256 * 1024**3
 _READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 
+class MissingColumns(ValueError):
+    """Extracts lack columns that the model needs. ``columns`` names each like ``transfer_events.status``."""
+
+    def __init__(self, columns: list[str]) -> None:
+        super().__init__(f"the extracts lack needed columns: {', '.join(columns)}")
+        self.columns = columns
+
+
+def require_columns(found: Mapping[Source, Iterable[str]]) -> None:
+    """Raise ``MissingColumns`` unless each source's needed columns are among those found, in any case."""
+    folded = {source: {name.lower() for name in names} for source, names in found.items()}
+    if absent := [f"{source.name}.{name}" for source in found for name in source.needed if name not in folded[source]]:
+        raise MissingColumns(absent)
+
+
+def _declared_in(source: Source, names: Iterable[str]) -> list[str]:
+    folded = {name.lower() for name in names}
+    return [name for name in source.columns if name in folded]
+
+
 class Extracts:
-    """The source tables of one fleet. A table is opened only when something asks for it."""
+    """The source tables of one fleet. A table is opened only when something asks for it.
+
+    A table that lacks a needed column is refused. An optional one that it lacks stays absent rather than
+    turning into nulls, so that exactly the jobs that use it fail.
+    """
 
     def __init__(self, open_table: Callable[[Source], DataFrame]) -> None:
-        self.table = cache(open_table)
+        self._opened = cache(open_table)
+
+    def table(self, source: Source) -> DataFrame:
+        """A table's declared columns, in table order."""
+        rows = self._opened(source)
+        require_columns({source: rows.columns})
+        return rows.select(*_declared_in(source, rows.columns))
+
+    def whole_table(self, source: Source) -> DataFrame:
+        """``table``, followed by the further columns of a source whose rows reach a model.
+
+        One that is named like a column of that model gets ``source_`` before its name.
+        """
+        if source not in schemas.CARRIED_SOURCES:
+            return self.table(source)
+        rows = self._opened(source)
+        taken, further = {*schemas.CARRIED_SOURCES[source], *map(str.lower, rows.columns)}, []
+        for name in (name for name in rows.columns if name.lower() not in source.columns):
+            alias = name
+            while name.lower() in schemas.CARRIED_SOURCES[source] and alias.lower() in taken:
+                alias = f"source_{alias}"
+            further.append(named(name).alias(alias))
+        return rows.select(*self.table(source).columns, *further)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Extracts":
@@ -112,23 +158,44 @@ class ExtractFolder(Extracts):
         """Whether the folder has that table."""
         return self._find(source) is not None
 
+    def require(self, sources: list[Source]) -> None:
+        """Open several tables at once, and raise one ``MissingColumns`` for all that they lack."""
+        tables = run_together(self.spark, *[partial(self._opened, source) for source in sources])
+        require_columns({source: rows.columns for source, rows in zip(sources, tables)})
+
+    def _stored_schema(self, source: Source) -> StructType:
+        """The declared columns that the files have, with their declared types, and then their other columns."""
+        name, file_format = self._locate(source)
+        try:
+            stored = self.spark.read.load(self.folder / name, file_format, **_READ_OPTIONS).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            stored = None
+        # A folder without files, like JSON without records, has no rows that could lack anything.
+        if not stored:
+            return source.schema
+        declared = [source.schema[name] for name in _declared_in(source, stored.names)]
+        return StructType([*declared, *(field for field in stored if field.name.lower() not in source.columns)])
+
     def _read(self, source: Source) -> DataFrame:
         name, file_format = self._locate(source)
         if file_format == "csv":
             return read_csv(self.spark, self.folder / name, source, **self._csv_options)
-        rows = self.spark.read.load(self.folder / name, file_format, source.schema, **_READ_OPTIONS)
-        return rows.select(*source.columns)
+        return self.spark.read.load(self.folder / name, file_format, self._stored_schema(source), **_READ_OPTIONS)
 
     def stream(self, source: Source, micro_batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
         """Read a table as a stream that picks up each of its files once, however old, as they appear."""
         name, file_format = self._locate(source)
         if file_format == "csv":
             raise ValueError("a CSV stream would bind columns by position; stream it as landed files instead")
+        schema = self._stored_schema(source)
+        require_columns({source: schema.names})
         # Spark streams a single file only if it is named by a pattern.
         path = self.folder / (f"{{{name}}}" if self.folder.holds_file(name) else name)
         pacing = {"maxBytesPerTrigger": micro_batch_bytes, "maxFileAge": "36500d"}
-        rows = self.spark.readStream.load(path, file_format, source.schema, **_READ_OPTIONS, **pacing)
-        return rows.select(*source.columns)
+        rows = self.spark.readStream.load(path, file_format, schema, **_READ_OPTIONS, **pacing)
+        return rows.select(*_declared_in(source, schema.names))
 
     def fingerprint(self, sources: Iterable[Source]) -> str:
         """A digest of the tables' file names, sizes and times, which changes when any file does."""
@@ -149,25 +216,13 @@ def open_folder(spark: SparkSession, folder: InputFolder) -> ExtractFolder:
 def read_csv(spark: SparkSession, path: str, source: Source, **options: str) -> DataFrame:
     """Read a CSV table, binding the source's columns by header name.
 
-    Declared columns that the header lacks are null and further columns ride along as text. Times
-    without a zone are UTC. An unreadable value fails the job; to set such lines aside instead, or to
-    read files whose headers differ, load them as landed files.
+    Further columns ride along as text, and times without a zone are UTC. An unreadable value fails the
+    job; to set such lines aside instead, or to read files whose headers differ, load them as landed files.
     """
     strict = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
     text = spark.read.options(**strict | options).csv(path)
-    absent = [name for name in source.columns if name not in text.columns]
-    if absent == source.columns:
-        raise ValueError(f"the header of {path} has no column of {source.name}: {text.columns}")
-    if absent:
-        log.warning("%s has no %s; reading null instead", path, ", ".join(absent))
-    declared = [
-        (F.lit(None) if field.name in absent else _parse(field.name, field.dataType))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field in source.schema
-    ]
-    extra = [f"`{name.replace('`', '``')}`" for name in text.columns if name not in source.columns]
-    return text.select(*declared, *extra)
+    declared = [_parse(name, source.schema[name].dataType).alias(name) for name in _declared_in(source, text.columns)]
+    return text.select(*declared, *(named(name) for name in text.columns if name.lower() not in source.columns))
 
 
 def _parse(name: str, kind: DataType) -> Column:

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -15,7 +15,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -40,18 +39,17 @@ class Folder:
         """Whether that name exists and is a single file."""
         return self.holds(name) and self._fs.getFileStatus(self._hadoop_path(self / name)).isFile()
 
-    def names_in(self, name: str, pattern: str = "[^._]*") -> list[str]:
-        """The entries of a subfolder that match a glob pattern, sorted; by default all but hidden ones."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name, pattern))
+    def names_in(self, name: str) -> list[str]:
+        """The entries of a subfolder that are not hidden, sorted."""
+        entries = self._fs.listStatus(self._hadoop_path(self / name)) if self.holds(name) else []
+        return sorted(found for entry in entries if (found := entry.getPath().getName())[0] not in "._")
 
-    def count_in(self, name: str, pattern: str) -> int:
-        """The number of matching entries in a subfolder, without fetching their names."""
-        return len(self._entries(name, pattern))
-
-    def _entries(self, name: str, pattern: str) -> Sequence[Any]:
-        if not self.holds(name):
-            return []
-        return self._fs.listStatus(self._hadoop_path(self / name), self._glob_filter(pattern))
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a relative name that is still free."""
+        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        self._fs.mkdirs(target.getParent())
+        if self.holds(new_name) or not self._fs.rename(source, target):
+            raise FileExistsError(f"cannot move {self / name} to {self / new_name}")
 
     def read_note(self, name: str) -> dict[str, Any] | None:
         """The content of a note, or None if it is absent or its writer stopped halfway."""
@@ -88,13 +86,11 @@ class Folder:
             self._fs.delete(self._hadoop_path(path), True)
 
     def publish_note(self, name: str, content: dict[str, Any]) -> None:
-        """Create a new note that appears whole or not at all."""
+        """Create a new note that appears whole or not at all. Fails if another writer was first."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}.draft-{uuid.uuid4().hex}"
         self.write_note(draft, content)
-        source, target = self._hadoop_path(self / draft), self._hadoop_path(self / name)
-        if self.holds(name) or not self._fs.rename(source, target):
-            raise FileExistsError(f"another writer has already published {self / name}")
+        self.move(draft, name)
 
     def settle_note(self, name: str, first_content: Callable[[], dict[str, Any]]) -> dict[str, Any]:
         """The content of a note that is published on first use and never changed."""

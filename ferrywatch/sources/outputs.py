@@ -1,10 +1,13 @@
 """The output folder: written models, and the record of which of them are complete."""
 
+import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ferrywatch.functions.logic import any_of, named
 from ferrywatch.sources.filesystem import Folder
 
 TABLE_FORMATS = ("csv", "parquet", "orc", "json")
@@ -18,11 +21,11 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _FULL_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _FULL_TIMES, "json": _FULL_TIMES}
+_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _FULL_TIMES, "json": _FULL_TIMES | {"ignoreNullFields": False}}
 # Spark reads "" as null unless it is told that some other text means null; this one cannot occur.
-_READ_OPTIONS = _WRITE_OPTIONS | {
-    "csv": _WRITE_OPTIONS["csv"] | {"multiLine": True, "nullValue": "\ufdd0null\ufdd0", "mode": "FAILFAST"}
-}
+_READ_OPTIONS = _WRITE_OPTIONS | {"csv": _WRITE_OPTIONS["csv"] | {"nullValue": "\ufdd0null\ufdd0", "mode": "FAILFAST"}}
+
+_DRAFTS, _REPLACED = "_drafts", "_replaced"
 
 
 class OutputFolder:
@@ -41,11 +44,30 @@ class OutputFolder:
         """The folder that holds an output's files."""
         return self._folder / name
 
+    @property
+    def drafts(self) -> "OutputFolder":
+        """Where a build gathers its outputs, out of the readers' sight, until it can ``publish`` them all."""
+        return OutputFolder(self.spark, self._folder / _DRAFTS)
+
     def write(self, name: str, rows: DataFrame, file_format: str = "csv", build: str | None = None) -> None:
-        """Write an output in place of the earlier one."""
+        """Write an output in place of the earlier one, counting its rows on the way."""
         self.withdraw(name)
-        rows.write.save(self.path_of(name), file_format, "overwrite", **_WRITE_OPTIONS.get(file_format, {}))
+        # Only CSV whose values hold no line break can be read back in several splits per file.
+        texts = [named(column) for column, kind in rows.dtypes if kind == "string" and file_format == "csv"]
+        broken = any_of([F.lit(False), *(text.contains(mark) for text in texts for mark in "\r\n")])
+        seen = Observation()
+        observed = rows.observe(seen, F.count("*").alias("rows"), F.count_if(broken).alias("multi_line_rows"))
+        observed.write.save(self.path_of(name), file_format, "overwrite", **_WRITE_OPTIONS.get(file_format, {}))
         status = {"complete": True, "format": file_format, "schema": rows.schema.jsonValue(), "build": build}
+        self._folder.write_note(f"_status/{name}.json", status | seen.get)
+
+    def publish(self, name: str) -> None:
+        """Put a finished draft in an output's place. The earlier one is kept under ``_replaced``."""
+        status = self.drafts._complete_status(name)
+        self.withdraw(name)
+        if self._folder.holds(name):
+            self._folder.move(name, f"{_REPLACED}/{name}-{uuid.uuid4().hex}")
+        self._folder.move(f"{_DRAFTS}/{name}", name)
         self._folder.write_note(f"_status/{name}.json", status)
 
     def withdraw(self, name: str) -> None:
@@ -57,6 +79,15 @@ class OutputFolder:
         status = self._folder.read_note(f"_status/{name}.json")
         return status if status and status["complete"] and self._folder.holds(name) else None
 
+    def _complete_status(self, name: str) -> dict[str, Any]:
+        if (status := self._status(name)) is None:
+            raise FileNotFoundError(f"{self._folder.path} holds no finished {name}")
+        return status
+
+    def row_count(self, name: str) -> int:
+        """The number of rows that were written to an output that must be complete."""
+        return self._complete_status(name)["rows"]
+
     def is_complete(self, name: str, build: str | None = None) -> bool:
         """Whether the output was written to the end, and by that build if one is given."""
         status = self._status(name)
@@ -64,15 +95,11 @@ class OutputFolder:
 
     def find(self, name: str) -> DataFrame | None:
         """Read an output back with its schema, or return None if it is absent or unfinished."""
-        status = self._status(name)
-        if status is None:
-            return None
-        schema, options = StructType.fromJson(status["schema"]), _READ_OPTIONS.get(status["format"], {})
-        return self.spark.read.load(self.path_of(name), status["format"], schema, **options)
+        return self.read(name) if self.is_complete(name) else None
 
     def read(self, name: str) -> DataFrame:
         """Read back an output that must be complete."""
-        rows = self.find(name)
-        if rows is None:
-            raise FileNotFoundError(f"{self._folder.path} holds no finished {name}")
-        return rows
+        status = self._complete_status(name)
+        schema, options = StructType.fromJson(status["schema"]), _READ_OPTIONS.get(status["format"], {})
+        multi_line = status["format"] == "csv" and status.get("multi_line_rows") != 0
+        return self.spark.read.load(self.path_of(name), status["format"], schema, multiLine=multi_line, **options)

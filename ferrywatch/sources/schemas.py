@@ -42,16 +42,22 @@ def widen(schema: StructType, other: StructType) -> StructType:
 
 @dataclass(frozen=True, eq=False)
 class Source:
-    """A source table: the name it is stored under and its columns."""
+    """A source table: the name it is stored under, its columns, and those that most jobs can do without."""
 
     name: str
     schema: StructType
+    optional: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         """The column names, in table order."""
         return self.schema.fieldNames()
 
+    @property
+    def needed(self) -> list[str]:
+        """The columns without which an extract is refused, in table order."""
+        return [name for name in self.columns if name not in self.optional]
+
 
 # One row per site and UTC day: the authority for volume, delivery, validity and latency.
 DAILY = Source(
@@ -66,6 +72,7 @@ DAILY = Source(
         p95_latency_seconds=LONG,
         bytes_per_record=LONG,
     ),
+    optional=("workflow", "bytes_per_record"),
 )
 
 # The columns that a site itself reports for a batch; the rest are added on the way into the lake.
@@ -89,6 +96,7 @@ EVENTS = Source(
         error_text=TEXT,
         ingested_ts_utc=INSTANT,
     ),
+    optional=("record_count", "latency_seconds", "retry_reason", "error_text", "ingested_ts_utc"),
 )
 
 # One row per site, day and validation rule.
@@ -108,6 +116,7 @@ CHANGES = Source(
         description=TEXT,
         environment=TEXT,
     ),
+    optional=("change_type", "description", "environment"),
 )
 
 # One row per step that put a change on a site or took it off.
@@ -124,7 +133,8 @@ DEPLOYMENTS = Source(
 )
 
 # Late and restated daily rows that have not been applied yet.
-UPDATES = Source("daily_updates", schema_of(schema_of(update_id=LONG, loaded_ts_utc=INSTANT), DAILY.schema))
+_VERSION_SCHEMA = schema_of(update_id=LONG, loaded_ts_utc=INSTANT)
+UPDATES = Source("daily_updates", schema_of(_VERSION_SCHEMA, DAILY.schema), DAILY.optional)
 
 # One row per CSV file that landed, with its whole text.
 LANDED_FILES = Source(
@@ -175,3 +185,10 @@ WEEKLY_SCHEMA = schema_of(
     batches_retried=LONG,
     flagged_days=LONG,
 )
+
+# The sources whose further columns reach a model, each with the names that are taken on the way there.
+CARRIED_SOURCES = {
+    DAILY: [*CORE_SCHEMA.names, *_VERSION_SCHEMA.names],
+    UPDATES: [*CORE_SCHEMA.names, *_VERSION_SCHEMA.names],
+    QUALITY: [*QUALITY.columns, "rule_fail_pct"],
+}

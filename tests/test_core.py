@@ -4,8 +4,9 @@ import pytest
 
 from ferrywatch import Thresholds
 from ferrywatch.columns import FLAGS, SITE_DAY
-from ferrywatch.operators.core import entity_day_flags, site_day_core
-from ferrywatch.operators.fan_out import FanOutError, refuse_fan_out
+from ferrywatch.operators.core import entity_day_flags, guarded_core, site_day_core
+from ferrywatch.operators.fan_out import FanOutError, fan_out_report
+from ferrywatch.queries.data_quality import guard_join_fan_out
 from ferrywatch.sources.schemas import CORE_SCHEMA, WEEKLY_SCHEMA
 from tests.support import at, daily, day, event, model_of, only_row, rows_of, rule, steady, values_of
 
@@ -114,11 +115,20 @@ def test_core_refuses_a_mart_that_fans_out(spark):
 
     with pytest.raises(Exception, match="join fan-out: the batch mart repeats 2025-11-03 at A"):
         site_day_core(days, doubled, model.rule_days).count()
+    verdicts = fan_out_report(days, {"sound": model.batch_mart, "doubled": doubled}).collect()
     with pytest.raises(FanOutError, match="doubled would turn 1 daily rows into 2"):
-        refuse_fan_out(days, {"sound": model.batch_mart, "doubled": doubled})
+        guarded_core(days, {"doubled": doubled, "rules": model.rule_days}, verdicts)
+    assert guarded_core(days, {"sound": model.batch_mart, "rules": model.rule_days}, verdicts).count() == 1
     assert site_day_core(days, doubled.where("site_id = 'B'"), model.rule_days).count() == 1
 
 
+def test_the_guard_query_refuses_the_build_and_still_reports_every_mart(spark, odd_dir, caplog):
+    report = guard_join_fan_out(spark, odd_dir)
+
+    assert [verdict for _, verdict in rows_of(report, "mart", "verdict")] == ["OK", "OK", "ABORT"]
+    assert caplog.text.count("Refused to build the core: rule_quality would turn") == 1
+
+
 def test_each_workflow_is_judged_against_its_own_baseline(spark):
     rows = [*steady("A", range(5)), *steady("A", range(3), p95=900, workflow="lab")]
     model = model_of(spark, transfer_daily=rows)

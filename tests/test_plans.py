@@ -65,9 +65,6 @@ def lopsided(spark) -> HealthModel:
         pytest.param(
             lambda model: drilldown.incident_rule_profile(model.incident_days, model.rule_mart), 1, id="rules"
         ),
-        pytest.param(
-            lambda model: drilldown.incident_failure_hours(model.incident_days, model.extracts.events), 1, id="hours"
-        ),
         pytest.param(
             lambda model: attribution.deployment_attribution(model.incident_days, model.extracts.deployments),
             1,
@@ -113,6 +110,30 @@ def test_the_largest_table_is_scanned_once_and_without_its_error_text(spark, set
     assert "error_text" not in events
 
 
+@pytest.mark.parametrize("name", ["site_scorecard", "site_scorecard_display", "complete_week_scorecard", "fleet_summary"])
+def test_the_bounds_of_the_scored_week_reach_the_scans(spark, name):
+    plan = plan_of(catalog()[name](spark, sample_dir("sf0.001")))
+
+    assert "GreaterThanOrEqual(event_date,2025-12-29), LessThan(event_date,2026-01-05)" in plan
+    assert len(scans_of(plan, "transfer_events")) == (name != "fleet_summary")
+    for events in scans_of(plan, "transfer_events"):
+        assert re.search(r"GreaterThanOrEqual\(event_ts_utc,2025-12-2.*LessThan\(event_ts_utc,2026-01-0", events)
+
+
+def test_failure_hours_are_counted_before_the_events_are_shuffled_or_joined(spark):
+    plan = plan_of(catalog()["incident_failure_hours"](spark, sample_dir("sf0.001"))).splitlines()
+
+    (scan,) = [number for number, line in enumerate(plan) if scans_of(line, "transfer_events") and "retry_count" not in line]
+
+    assert "partial_count" in next(line for line in reversed(plan[:scan]) if re.search("Aggregate|Exchange|Join", line))
+
+
+def test_the_audit_reads_the_text_of_landed_files_once(spark):
+    plan = plan_of(catalog()["extract_file_audit"](spark, sample_dir("sf0.001")))
+
+    assert sum("csv_text" in scan for scan in scans_of(plan, "extract_files")) == 1
+
+
 def test_the_text_of_landed_files_is_not_shuffled(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     files = HealthModel.from_folder(spark, sample_dir("sf0.001")).extracts.landed_files

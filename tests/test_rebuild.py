@@ -1,16 +1,20 @@
 """Rebuilds replace their outputs, survive being stopped anywhere, and account for every source row."""
 
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from ferrywatch import HealthModel, OutputFolder, Thresholds, publish_scorecard, rebuild
+from ferrywatch import ExtractFolder, HealthModel, OutputFolder, Thresholds, publish_scorecard, rebuild
+from ferrywatch.operators.fan_out import FanOutError
 from ferrywatch.plans.intake import CleaningCounts, clean_extracts, quarantine_name, rebuild_from_clean_rows, table_name
-from ferrywatch.plans.publish import REPORT
+from ferrywatch.plans.publish import REPORT, publish_trends
 from ferrywatch.plans.rebuild import BATCH_MART, CORE, FLAGGED, OUTPUTS, RULE_MART, WEEKLY, BuildCounts, RebuildStopped
-from ferrywatch.sources.schemas import CORE_SCHEMA, DAILY, EVENTS
+from ferrywatch.plans.refresh import ModelStore
+from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, CORE_SCHEMA, DAILY, EVENTS, QUALITY
 from tests.story import STORY
-from tests.support import assert_same_rows, at, daily, event, model_of, rows_of, rule, values_of, write_extracts
+from tests.support import assert_same_rows, at, daily, event, frame, model_of, rows_of, rule, values_of, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -78,42 +82,84 @@ def test_a_report_spread_over_many_parts_keeps_its_order_and_numbers(spark, sett
 def test_a_stopped_run_resumes_without_redoing_what_it_finished(spark, story_dir, undisturbed, tmp_path, monkeypatch):
     output = OutputFolder(spark, str(tmp_path))
     with pytest.raises(RebuildStopped, match="before the core"):
-        rebuild(spark, story_dir, str(tmp_path), should_stop=lambda: output.is_complete(BATCH_MART))
-    assert complete(output) == {BATCH_MART, RULE_MART}
-    first_parts = parts_of(output, BATCH_MART)
+        rebuild(spark, story_dir, str(tmp_path), should_stop=lambda: output.drafts.is_complete(BATCH_MART))
+    assert complete(output.drafts) == {BATCH_MART, RULE_MART}
+    first_parts = [part.name for part in parts_of(output.drafts, BATCH_MART)]
 
     # The second attempt dies in the middle of a write and leaves a torn file behind.
     def write_or_die(folder, name, *arguments, write=OutputFolder.write):
         if name != WEEKLY:
             return write(folder, name, *arguments)
-        (tmp_path / WEEKLY).mkdir()
-        (tmp_path / WEEKLY / "part-00000.csv").write_text("site_id,week_start\nhalf a ro")
+        Path(folder.path_of(WEEKLY)).mkdir()
+        Path(folder.path_of(WEEKLY), "part-00000.csv").write_text("site_id,week_start\nhalf a ro")
         raise OSError("lost the connection")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the connection"):
         patch.setattr(OutputFolder, "write", write_or_die)
         rebuild(spark, story_dir, str(tmp_path), resume=True)
-    assert complete(output) == set(OUTPUTS) - {WEEKLY}
+    assert (complete(output), complete(output.drafts)) == (set(), set(OUTPUTS) - {WEEKLY})
 
     assert rebuild(spark, story_dir, str(tmp_path), resume=True) == BuildCounts(112, 7, 16)
-    assert parts_of(output, BATCH_MART) == first_parts
+    assert [part.name for part in parts_of(output, BATCH_MART)] == first_parts
     for name in OUTPUTS:
         assert_same_rows(output.read(name), undisturbed.read(name))
 
 
-def test_outputs_of_another_build_are_neither_kept_nor_left_standing(spark, story_dir, tmp_path):
+def test_outputs_of_another_build_stay_readable_until_all_are_replaced(spark, story_dir, tmp_path):
     output, lenient = OutputFolder(spark, str(tmp_path)), Thresholds(retry_alert=3)
     rebuild(spark, story_dir, str(tmp_path))
     answers = iter([False, True])
 
     with pytest.raises(RebuildStopped):
         rebuild(spark, story_dir, str(tmp_path), lenient, resume=True, should_stop=lambda: next(answers))
-    assert complete(output) == {BATCH_MART, RULE_MART}
+    assert complete(output) == set(OUTPUTS) and output.read(FLAGGED).count() == 7
 
     rebuild(spark, story_dir, str(tmp_path), lenient, resume=True)
     assert (output.read(CORE).count(), output.read(FLAGGED).count()) == (112, 6)
 
 
+def test_a_rebuild_that_fails_or_miscounts_leaves_the_last_good_outputs(spark, story_dir, undisturbed, tmp_path, monkeypatch):
+    output_dir = shutil.copytree(undisturbed.path_of(""), str(tmp_path / "out"))
+    bad_value = ExtractFolder(spark, write_extracts(tmp_path / "in", **STORY), {DAILY.name: "days.csv"})
+    (tmp_path / "in" / "days.csv").write_text(",".join(DAILY.needed) + "\n,A,many,,,\n")
+
+    with pytest.raises(Exception, match="cannot read 'many'"):
+        rebuild(spark, bad_value, output_dir)
+    monkeypatch.setattr(HealthModel, "core", property(lambda _: undisturbed.read(CORE).limit(111)))
+    with pytest.raises(FanOutError, match="111 rows for 112 daily rows"):
+        rebuild(spark, story_dir, output_dir)
+
+    for name in OUTPUTS:
+        assert text_of(OutputFolder(spark, output_dir), name) == text_of(undisturbed, name)
+    assert complete(OutputFolder(spark, output_dir)) == set(OUTPUTS)
+
+
+def test_further_daily_and_rule_columns_reach_the_written_and_the_stored_models(spark, story_dir, tmp_path):
+    further = ["region.name `é`", "week_start"]
+    for source in (DAILY, EVENTS, QUALITY):
+        rows = ExtractFolder(spark, story_dir).table(source).select("*", *(F.lit("").alias(name) for name in further))
+        rows.write.parquet(str(tmp_path / "in" / f"{source.name}.parquet"))
+    extracts, output = ExtractFolder(spark, str(tmp_path / "in")), OutputFolder(spark, str(tmp_path / "out"))
+    store = ModelStore(spark, str(tmp_path / "store"), buckets=1)
+
+    rebuild(spark, extracts, str(tmp_path / "out"))
+    store.apply("narrow", {DAILY: frame(spark, DAILY, [daily("other", 0)])})
+    store.apply("wide", {DAILY: extracts.whole_table(DAILY)})
+
+    assert output.read(CORE).columns[8:10] == output.read(FLAGGED).columns[8:10] == output.read(RULE_MART).columns[5:7] == further
+    assert output.read(BATCH_MART).columns == BATCH_MART_SCHEMA.names
+    assert set(rows_of(output.read(CORE), *further)) == {("", "")}
+    assert set(rows_of(store.core.read(), *further)) == {("", ""), (None, None)}
+
+
+def test_the_trend_series_replaces_the_earlier_one(spark, story_dir, tmp_path):
+    publish_trends(spark, story_dir, str(tmp_path / "out"))
+
+    series = publish_trends(spark, write_extracts(tmp_path / "in", transfer_daily=[daily("A", 0)]), str(tmp_path / "out"))
+
+    assert values_of(series, "site_id") == ["A"] * 3
+
+
 def test_cleaning_accounts_for_every_row(spark, tmp_path):
     extracts = model_of(
         spark,

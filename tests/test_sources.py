@@ -4,10 +4,14 @@ from datetime import date, datetime, timezone
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from ferrywatch import ExtractFolder, OutputFolder
 from ferrywatch.plans.intake import load_landed_files, quarantine_name, table_name
+from ferrywatch.queries import catalog
 from ferrywatch.sources import workspace
+from ferrywatch.sources.extracts import MissingColumns
 from ferrywatch.sources.landed import (
     CHANGE_FILES,
     EVENT_FILES,
@@ -19,7 +23,7 @@ from ferrywatch.sources.landed import (
 from ferrywatch.sources.outputs import TABLE_FORMATS
 from ferrywatch.sources.schemas import DAILY, EVENTS, LANDED_FILES, QUALITY
 from tests.odd_fleet import SITES
-from tests.support import assert_same_rows, at, daily, event, frame, landed, rows_of, values_of
+from tests.support import assert_same_rows, at, daily, event, frame, landed, only_row, rows_of, values_of
 
 
 @pytest.mark.parametrize("file_format", TABLE_FORMATS)
@@ -55,25 +59,62 @@ def test_extracts_are_found_in_any_format(spark, tmp_path, file_format):
     assert_same_rows(ExtractFolder(spark, str(tmp_path)).events, events)
 
 
-def test_csv_extracts_bind_by_name_and_keep_further_columns(spark, tmp_path):
+def test_csv_extracts_bind_by_name(spark, tmp_path):
     (tmp_path / "batches.csv").write_text(
-        "site_id,a.note,retry_count,event_ts_utc\n"
-        "A,kept,2.0,2025-11-03T23:30:00-01:00\n"
-        "B,,,2025-11-04 00:30:00\n"
-        "C,,1,2025-11-04 00:30:00+00:00\n"
+        "site_id,a.note,retry_count,event_ts_utc,Status,duration_seconds,transfer_id\n"
+        "A,x,2.0,2025-11-03T23:30:00-01:00,failed,,\n"
+        "B,,,2025-11-04 00:30:00,,,\n"
+        "C,,1,2025-11-04 00:30:00+00:00,,,\n"
     )
     events = ExtractFolder(spark, str(tmp_path), {EVENTS.name: "batches.csv"}).events
 
-    assert events.columns == [*EVENTS.columns, "a.note"]
-    assert rows_of(events, "site_id", "event_ts_utc", "retry_count", "status", "a.note") == [
-        ("A", at(1, 0.5), 2, None, "kept"),
-        ("B", at(1, 0.5), None, None, None),
-        ("C", at(1, 0.5), 1, None, None),
+    assert events.columns == EVENTS.needed
+    assert rows_of(events, "site_id", "event_ts_utc", "retry_count", "status") == [
+        ("A", at(1, 0.5), 2, "failed"),
+        ("B", at(1, 0.5), None, None),
+        ("C", at(1, 0.5), 1, None),
     ]
 
 
+@pytest.mark.parametrize("file_format", TABLE_FORMATS)
+def test_a_lacking_column_is_refused_but_one_full_of_nulls_is_not(spark, tmp_path, file_format):
+    events, output = frame(spark, EVENTS, [event("A", at(0), None)]), OutputFolder(spark, str(tmp_path))
+    output.write(f"renamed.{file_format}", events.withColumnRenamed("status", "state").drop("transfer_id"), file_format)
+    output.write(f"transfer_events.{file_format}", events.select(*EVENTS.needed), file_format)
+    renamed = ExtractFolder(spark, str(tmp_path), {EVENTS.name: f"renamed.{file_format}"})
+
+    for read in [renamed.table] if file_format == "csv" else [renamed.table, renamed.stream]:
+        with pytest.raises(MissingColumns, match="transfer_events.transfer_id, transfer_events.status"):
+            read(EVENTS)
+    assert values_of(catalog()["batch_reliability"](spark, str(tmp_path)), "batches_total") == [1]
+    with pytest.raises(AnalysisException, match="latency_seconds"):
+        catalog()["true_weekly_p95"](spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("file_format", TABLE_FORMATS)
+def test_further_columns_of_any_name_are_kept(spark, tmp_path, file_format):
+    further = [F.lit(name).alias(name) for name in ("a.b c", "Any_Flag", "source_any_flag")]
+    days = frame(spark, DAILY, [daily("A", 0)]).select(*further, "*")
+    OutputFolder(spark, str(tmp_path)).write(f"transfer_daily.{file_format}", days, file_format)
+
+    whole = only_row(ExtractFolder(spark, str(tmp_path)).whole_table(DAILY))
+
+    assert list(whole)[:-3] == DAILY.columns
+    assert [whole[name] for name in ("a.b c", "source_source_Any_Flag")] == ["a.b c", "Any_Flag"]
+
+
+def test_csv_without_line_breaks_in_its_values_is_read_back_in_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    output = OutputFolder(spark, str(tmp_path))
+
+    output.write("rows", spark.range(2_000, numPartitions=1).selectExpr("concat('row, ', id) AS text"))
+
+    assert output.read("rows").select(F.spark_partition_id()).distinct().count() > 10
+    assert output.row_count("rows") == output.read("rows").distinct().count() == 2_000
+
+
 def test_csv_reader_options_are_passed_on(spark, tmp_path):
-    (tmp_path / "change_log.csv").write_text('scope;description\nA;"two\nlines"\n')
+    (tmp_path / "change_log.csv").write_text('scope;description;change_id;change_ts_utc\nA;"two\nlines";;\n')
 
     extracts = ExtractFolder(spark, str(tmp_path), csv_options={"sep": ";", "multiLine": "true"})
 
@@ -81,7 +122,7 @@ def test_csv_reader_options_are_passed_on(spark, tmp_path):
 
 
 def test_an_unreadable_or_absent_extract_is_an_error(spark, tmp_path):
-    (tmp_path / "transfer_daily.csv").write_text("site_id,records_received\nA,many\n")
+    (tmp_path / "transfer_daily.csv").write_text(",".join(DAILY.needed) + "\n,A,many,,,\n")
     extracts = ExtractFolder(spark, str(tmp_path))
 
     with pytest.raises(Exception, match="cannot read 'many' in column records_received"):
@@ -90,7 +131,7 @@ def test_an_unreadable_or_absent_extract_is_an_error(spark, tmp_path):
         extracts.table(QUALITY)
     with pytest.raises(FileNotFoundError, match="misspelt.csv was named"):
         ExtractFolder(spark, str(tmp_path), {QUALITY.name: "misspelt.csv"}).holds(QUALITY)
-    with pytest.raises(ValueError, match="has no column of transfer_daily"):
+    with pytest.raises(MissingColumns, match="transfer_daily.event_date"):
         ExtractFolder(spark, str(tmp_path), csv_options={"sep": ";"}).table(DAILY)
 
 
