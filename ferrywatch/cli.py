@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch import queries
 from ferrywatch.config import Thresholds
+from ferrywatch.plans.closing import History, close_week
 from ferrywatch.plans.intake import rebuild_from_clean_rows, rebuild_from_files
 from ferrywatch.plans.publish import REPORT, digest_of, publish_scorecard, report_of, write_report
 from ferrywatch.plans.rebuild import BuildCounts, RebuildStopped, rebuild
@@ -72,15 +73,14 @@ def _rebuild_clean(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _rebuild_from_files(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load landed CSV files, from their table or from a subfolder per kind, and build everything from them."""
-    extracts = _extracts(spark, options)
-    files = extracts.landed_files if extracts.holds(LANDED_FILES) else scan_landing_folder(spark, options.input)
+    files = _landed_files(spark, options)
     return _report_build(rebuild_from_files(files, options.output, _thresholds(options), options.format), options)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge a folder of new rows into the stored models instead of rebuilding them, and update the report."""
     extracts, store = _extracts(spark, options), ModelStore(spark, f"{options.output}/store", _thresholds(options))
-    is_new = store.apply(options.load, {feed: extracts.table(feed) for feed in FEEDS if extracts.holds(feed)})
+    is_new = store.apply(options.load, {feed: extracts.whole_table(feed) for feed in FEEDS if extracts.holds(feed)})
     core, output = store.core.read(), OutputFolder(spark, options.output)
     write_report(report_of(core, store.weekly.read(), digest_of(core)), output)
     outcome = f"Applied load {options.load}" if is_new else f"Skipped load {options.load}, which was applied before,"
@@ -88,6 +88,16 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _close_week(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load landed files into the stored history, refresh and check the models, and publish the report."""
+    history = History(spark, f"{options.output}/history", _thresholds(options))
+    if options.history:
+        history.seed(ExtractFolder(spark, options.history))
+    closed = close_week(history, options.load, _landed_files(spark, options), OutputFolder(spark, options.output))
+    print(f"{'Applied' if closed.was_new else 'Skipped'} load {options.load}. {closed.verdict.summary()}")
+    return SUCCESS
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the extracts and any written models; exit with 1 if a check fails."""
     verdict = validate(spark, _extracts(spark, options), options.output)
@@ -144,6 +154,11 @@ def _extracts(spark: SparkSession, options: argparse.Namespace) -> ExtractFolder
     return ExtractFolder(spark, options.input, dict(options.table), dict(options.csv_option))
 
 
+def _landed_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    extracts = _extracts(spark, options)
+    return extracts.landed_files if extracts.holds(LANDED_FILES) else scan_landing_folder(spark, options.input)
+
+
 def _thresholds(options: argparse.Namespace) -> Thresholds:
     return Thresholds(**{field.name: getattr(options, field.name) for field in fields(Thresholds)})
 
@@ -196,6 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild-from-files", _rebuild_from_files, tables, thresholds, formats)
     refresh = add("refresh", _refresh, tables, thresholds)
     refresh.add_argument("--load", required=True, help="a name for this load, such as its date; a repeat is skipped")
+    close = add("close-week", _close_week, tables, thresholds)
+    close.add_argument("--load", required=True, help="a name for these files, such as their week; a repeat is skipped")
+    close.add_argument("--history", help="on the first run, a folder with the extracts of all earlier weeks")
     add("validate", _validate, tables)
     add("publish", _publish, tables, thresholds)
     stream = add("stream", _stream, tables, thresholds)

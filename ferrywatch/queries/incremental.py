@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.operators.upserts import flag_changes
+from ferrywatch.plans.closing import History, close_week
 from ferrywatch.plans.incremental import SEED, BatchMartStore, DailyStore, EventStore, split_by_arrival
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.plans.refresh import ModelStore
 from ferrywatch.sources.extracts import ExtractFolder
+from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import DAILY, EVENTS, QUALITY, UPDATES
 from ferrywatch.sources.workspace import new_folder
 
@@ -62,6 +64,16 @@ def incremental_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.weekly.read()
 
 
+def close_landed_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed week into the stored history, refresh and check the models, and return its scorecard."""
+    extracts, folder = ExtractFolder(spark, data_dir), new_folder(spark, "history")
+    history, output = History(spark, f"{folder}/store"), OutputFolder(spark, folder)
+    history.seed(extracts)
+    closed = close_week(history, "landed week", extracts.landed_files, output)
+    history.load_files("landed week", extracts.landed_files)
+    return closed.scorecard
+
+
 def flag_changes_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site-days that the pending updates would flag or clear: new, restated, or by a moved baseline."""
     model = HealthModel.from_folder(spark, data_dir)

@@ -60,12 +60,22 @@ def test_rebuild_from_a_landing_folder(run, tmp_path):
     assert code == SUCCESS and "7 site-days (0 flagged)" in printed
 
 
+def test_close_a_week_from_a_landing_folder(run, tmp_path):
+    for kind, records in WEEK.items():
+        write_csv(tmp_path / "in" / kind / "week.csv", records)
+
+    code, printed = run("close-week", "--load", "week 45", "--history", write_extracts(tmp_path / "history"))
+
+    assert code == SUCCESS and "Applied load week 45. 0 of 16 checks failed" in printed
+
+
 def test_a_late_failure_reaches_the_report_without_a_rebuild(spark, run, tmp_path):
     write_csv(tmp_path / "in" / "days.csv", WEEK["daily"])
     write_csv(tmp_path / "in" / "late.csv", [event("A", at(2).isoformat(), "failed")])
 
     assert run("refresh", "--load", "first", "--table", "transfer_daily=days.csv")[0] == SUCCESS
     assert run("refresh", "--load", "second", "--table", "transfer_events=late.csv")[0] == SUCCESS
+    assert "Skipped load second" in run("refresh", "--load", "second", "--table", "transfer_events=late.csv")[1]
 
     report = [row.line for row in OutputFolder(spark, str(tmp_path / "out")).read("scorecard").collect()]
     assert report[-1] == "- **A, Nov 5–Nov 5** (retries, 1 days): 1 failed batches. Recovered Nov 6."
