@@ -27,7 +27,9 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
         least = edges.groupBy("high").agg(F.min("low").alias("least"))
         hooked = attach(attach(edges, least, ["high"]), least.toDF("low", "further"), ["low"])
         hooks = F.col("least"), F.coalesce("further", "low")
-        moved = hooked.select(F.explode(F.array("high", F.greatest(*hooks))).alias("high"), F.least(*hooks).alias("low"))
+        moved = hooked.select(
+            F.explode(F.array("high", F.greatest(*hooks))).alias("high"), F.least(*hooks).alias("low")
+        )
         edges = stage(moved.where("high > low").distinct())
     return edges.toDF("node", "component")
 

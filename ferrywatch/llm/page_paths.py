@@ -130,7 +130,8 @@ class _PageReader:
             self.elements.append((element, step))
             opened = _Open(tag, len(self.elements) - 1, linked, shown)
         else:
-            opened = _Open(tag, element, linked or tag == "a" and "href" in attributes.lower(), shown and not step.furniture)
+            is_link = tag == "a" and "href" in attributes.lower()
+            opened = _Open(tag, element, linked or is_link, shown and not step.furniture)
         self._open.append(opened)
         self._open_by_tag[tag].append(opened)
 
@@ -154,7 +155,9 @@ def _paths_of(elements: list[tuple[int, _Step]]) -> list[TagPath]:
         holds_headline[elements[number][0]] |= holds_headline[number]
     paths, known = [TagPath(None, "body", furniture=False, elements=1)], {}
     for (parent, step), headline in zip(elements[1:], holds_headline[1:]):
-        paths.append(known.setdefault((paths[parent], step, headline), TagPath(paths[parent], step.tag, step.furniture)))
+        paths.append(
+            known.setdefault((paths[parent], step, headline), TagPath(paths[parent], step.tag, step.furniture))
+        )
         paths[-1].elements += 1
     return paths
 

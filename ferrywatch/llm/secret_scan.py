@@ -81,7 +81,7 @@ def _fragments(text: Column) -> Column:
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every candidate: ``doc_id``, ``path``, ``start`` in code points, ``value``, and the text ``before`` and ``after``.
+    """Every candidate: ``doc_id``, ``path``, ``start`` offset, ``value``, and the text ``before`` and ``after``.
 
     These rows, with a ``label`` added, are what ``fit_secret_filter`` learns from.
     """
@@ -119,14 +119,15 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 
 def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the forest's features. Coverage is the share of a value's four-character stretches found in the dictionary."""
+    """Add the forest's features. Coverage is the share of a value's four-character stretches in the dictionary."""
     keyed = candidates.withColumn("value_key", F.xxhash64("value"))
     fragments = keyed.select("value_key", "value").distinct().select("value_key", F.explode(_fragments(F.col("value"))))
     known = fragments.toDF("value_key", "fragment").join(dictionary, "fragment", "semi")
     counted = attach(keyed, known.groupBy("value_key").agg(F.count("*").alias("known")), ["value_key"])
     stretches = F.greatest(F.length("value") - _FRAGMENT_CHARS + 1, F.lit(1))
     covered = counted.withColumn("coverage", F.coalesce("known", F.lit(0)) / stretches)
-    return covered.select(*candidates.columns, *(feature.cast("double").alias(name) for name, feature in _features().items()))
+    features = [feature.cast("double").alias(name) for name, feature in _features().items()]
+    return covered.select(*candidates.columns, *features)
 
 
 def fit_secret_filter(

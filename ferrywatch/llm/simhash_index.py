@@ -94,7 +94,9 @@ class BenchmarkIndex:
         sizes = np.array([window_size(length) for length in words.counts.tolist()])
         self._by_size = {}
         for size in np.unique(sizes).tolist():
-            entries = [(item, skip) for item in np.flatnonzero(sizes == size) for skip in {0, words.counts[item] - size}]
+            entries = [
+                (item, skip) for item in np.flatnonzero(sizes == size) for skip in {0, words.counts[item] - size}
+            ]
             items, skips = np.array(entries).T
             prints = np.array([fingerprint(words, start, start + size) for start in words.offsets[items] + skips])
             self._by_size[size] = HammingIndex(prints, rule.radius), items, skips

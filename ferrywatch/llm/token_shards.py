@@ -51,7 +51,7 @@ def shard_name(shard: int) -> str:
 
 
 def write_shard(folder: str, shard: int, sequences: np.ndarray) -> str:
-    """Write a shard under a draft name and then give it its own, so a repeated task is harmless. Returns its SHA-256."""
+    """Write a shard and return its SHA-256. It gets its name only when whole, so a repeated task is harmless."""
     filesystem, path = FileSystem.from_uri(folder)
     draft = f"{path}/.draft-{uuid.uuid4().hex}"
     with filesystem.open_output_stream(draft, compression=None) as stream:

@@ -68,7 +68,8 @@ class ToxicityModel:
             end=texts.char_offsets(text, words.starts[last] + words.lengths[last]),
             probability=np.maximum.reduceat(marginals[tagged], starts).round(6),
         )
-        return pa.StructArray.from_arrays([(peak * _sigmoid(features @ self.calibration)).round(6), spans], ["score", "spans"])
+        scores = peak * _sigmoid(features @ self.calibration)
+        return pa.StructArray.from_arrays([scores.round(6), spans], ["score", "spans"])
 
     def verdict(self, spark: SparkSession) -> Column:
         """``judge`` as a struct column over ``text``. The model that is broadcast has a fixed size of 4 MB."""
@@ -79,7 +80,8 @@ class ToxicityModel:
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     annotations = [F.flatten(F.collect_set("spans")).alias("spans")] if "spans" in labels.columns else []
     known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "semi")
-    one_each = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean").cast("long")).alias("toxic"), *annotations)
+    toxic = F.max(F.col("toxic").cast("boolean").cast("long")).alias("toxic")
+    one_each = known.groupBy("doc_id").agg(toxic, *annotations)
     chosen = one_each.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
@@ -90,7 +92,9 @@ def _training_sequences(block: pa.RecordBatch) -> Columns:
     words, spans = texts.bare_words(), block["spans"].flatten()
     origins = np.repeat(texts.offsets[:-1], block["spans"].value_lengths().fill_null(0).to_numpy())
     places = texts.offsets[words.text_of] + texts.char_offsets(words.text_of, words.starts)
-    opened, closed = (np.sort(origins + spans.field(name).to_numpy()).searchsorted(places, "right") for name in ("start", "end"))
+    opened, closed = (
+        np.sort(origins + spans.field(name).to_numpy()).searchsorted(places, "right") for name in ("start", "end")
+    )
     labels = (opened > closed).astype(np.int8)
 
     starts, sizes = runs(words.text_of, (np.arange(len(words)) - words.offsets[words.text_of]) // _SEQUENCE_WORDS)

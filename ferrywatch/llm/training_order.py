@@ -91,7 +91,8 @@ def _fragments(stream: DataFrame, layout: ShardLayout, shards: range) -> DataFra
         spanned = (ends - 1) // length - starts // length + 1
         row, sequence = owners(spanned), ranges(starts // length, spanned)
         shard, place = np.divmod(permutation.slots_of(sequence), layout.shard_sequences)
-        row, sequence, shard, place = np.stack([row, sequence, shard, place])[:, (shard >= shards.start) & (shard < shards.stop)]
+        in_wave = (shard >= shards.start) & (shard < shards.stop)
+        row, sequence, shard, place = (values[in_wave] for values in (row, sequence, shard, place))
         bounds = np.clip([sequence * length, (sequence + 1) * length], starts[row], ends[row])
         parts = [tokens.data[a:b].tobytes() for a, b in zip(*tokens.offsets[row] + (bounds - starts[row]) * width)]
         return shard, place * length + bounds[0] % length, parts
