@@ -72,7 +72,10 @@ def site_day_core(
 
 
 def guarded_core(
-    daily: DataFrame, marts: Mapping[str, DataFrame], verdicts: Iterable[Row], thresholds: Thresholds = DEFAULT_THRESHOLDS
+    daily: DataFrame,
+    marts: Mapping[str, DataFrame],
+    verdicts: Iterable[Row],
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The core from a named batch mart and rule summary, given the rows of their ``fan_out_report``.
 

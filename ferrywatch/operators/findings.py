@@ -31,6 +31,7 @@ def findings(
     grade is proof, so ``missing_evidence`` always says what would settle the cause.
     """
     harmful, persistent = any_of(KPI_FLAGS) | (F.col("batches_failed") > 0), F.col("days") >= ALERT_DAYS
+    grade = F.when(harmful & persistent, "major").when(harmful | persistent, "moderate").otherwise("minor")
     kept = ["end_date", "recovered_date", "flag_retry", *KPI_FLAGS, "batches_failed", "breaching_rule_ids"]
     described = (
         incident_digest(evidence, *kept)
@@ -44,7 +45,7 @@ def findings(
         *INCIDENT,
         "end_date",
         "days",
-        F.when(harmful & persistent, "major").when(harmful | persistent, "moderate").otherwise("minor").alias("severity"),
+        grade.alias("severity"),
         F.col("dimension_label").alias("what_moved"),
         F.col("details").alias("how_far"),
         "unflagged_moves",

@@ -62,7 +62,11 @@ class History:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, buckets: int = DEFAULT_BUCKETS
+        self,
+        spark: SparkSession,
+        path: str,
+        thresholds: Thresholds = DEFAULT_THRESHOLDS,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self.spark, self.thresholds, self._folder, self._buckets = spark, thresholds, Folder(spark, path), buckets
 
@@ -83,7 +87,9 @@ class History:
             WEEKLY: table(WEEKLY, schemas.WEEKLY_SCHEMA, SITE),
         }
         self.quarantine = {
-            kind.source: StoredTable(spark, f"{path}/quarantine/{kind.name}", schema_of(REJECTED_LINE_SCHEMA, kind.schema))
+            kind.source: StoredTable(
+                spark, f"{path}/quarantine/{kind.name}", schema_of(REJECTED_LINE_SCHEMA, kind.schema)
+            )
             for kind in _KINDS
         }
 
@@ -98,7 +104,9 @@ class History:
         if self.sources[DAILY].last_load() is not None and not self.sources[DAILY].has_load(SEED):
             raise LoadConflict("files have been loaded already, and the history must come before them")
         if not self._is_finished(SEED):
-            self._store(SEED, {source: with_event_date(source, extracts.whole_table(source)) for source in self.sources})
+            self._store(
+                SEED, {source: with_event_date(source, extracts.whole_table(source)) for source in self.sources}
+            )
             self._refresh_sites(SiteScope(SEED))
 
     def load_files(self, load: Load, files: DataFrame) -> bool:

@@ -79,7 +79,9 @@ class DailyStore(_KeyedStore):
         schema = schema_of(schemas.DAILY.schema, update_id=LONG, loaded_ts_utc=INSTANT)
         partition = by_week("event_date") if partition is None else partition
         super().__init__(
-            MergedTable(spark, f"{path}/daily", schema, partition, keeps_further_columns=True, combine=current_site_days),
+            MergedTable(
+                spark, f"{path}/daily", schema, partition, keeps_further_columns=True, combine=current_site_days
+            ),
             StoredTable(spark, f"{path}/quarantine", schema, keeps_further_columns=True),
             SITE_DAY,
         )

@@ -125,12 +125,18 @@ class _Run:
 
         sources = [DAILY, EVENTS, QUALITY]
         _, files, _ = run_together(
-            self.spark, lambda: extracts.require(sources), lambda: extracts.fingerprint(sources), lambda: _note_changes(extracts)
+            self.spark,
+            lambda: extracts.require(sources),
+            lambda: extracts.fingerprint(sources),
+            lambda: _note_changes(extracts),
         )
         self.build = f"{files} {astuple(thresholds)} {file_format}"
         self.drafts = output.drafts
         self.finished = {
-            name: folder for folder in (self.drafts, output) for name in OUTPUTS if resume and folder.is_complete(name, self.build)
+            name: folder
+            for folder in (self.drafts, output)
+            for name in OUTPUTS
+            if resume and folder.is_complete(name, self.build)
         }
 
     def core_from(self, batch_mart: DataFrame) -> DataFrame:

@@ -72,7 +72,9 @@ def guard_join_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = report.collect()
     for rule_mart in ("quality_day_summary", "rule_quality"):
         try:
-            guarded_core(model.extracts.daily, {name: marts[name] for name in ("batch_reliability", rule_mart)}, verdicts)
+            guarded_core(
+                model.extracts.daily, {name: marts[name] for name in ("batch_reliability", rule_mart)}, verdicts
+            )
         except FanOutError as refusal:
             log.warning("Refused to build the core: %s", refusal)
     return report

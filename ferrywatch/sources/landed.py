@@ -97,7 +97,9 @@ def parse_lines(files: DataFrame, kind: ExtractKind) -> DataFrame:
         _bound(_opened(files.where(F.col("extract_kind") == kind.name)), _positions(kind))
         .select("file_id", "file_name", "positions", "width", F.posexplode("body").alias("offset", "line"))
         .withColumn("fields", _fields("line"))
-        .withColumns({field.name: _typed(_cell(fields, index), field.dataType) for index, field in enumerate(kind.schema)})
+        .withColumns(
+            {field.name: _typed(_cell(fields, index), field.dataType) for index, field in enumerate(kind.schema)}
+        )
     )
     return lines.withColumn("reason", _fault(fields, kind, already_typed=True)).select(
         "file_id",
@@ -138,7 +140,9 @@ def audit_files(files: DataFrame) -> DataFrame:
         "extract_kind",
         F.size("body").cast("long").alias("data_lines"),
         F.coalesce(by_kind(accepted), F.lit(0)).cast("long").alias("accepted_lines"),
-        F.concat_ws(",", by_kind(lambda kind: F.array_except(F.lit(kind.schema.names), header))).alias("missing_columns"),
+        F.concat_ws(
+            ",", by_kind(lambda kind: F.array_except(F.lit(kind.schema.names), header))
+        ).alias("missing_columns"),
     )
     return audited.join(superseded_ids(files).withColumn("superseded", F.lit(True)), "file_id", "left").select(
         "file_id",

@@ -122,7 +122,9 @@ class StoredTable:
         """What one segment must hold to stand for the given ones."""
         return {"rows": self._resolve(self._scan("rows", segments, StructType.fromJson(state["schema"])), segments)}
 
-    def _scan(self, kind: str, segments: list[dict], schema: StructType, partitions: Collection | None = None) -> DataFrame:
+    def _scan(
+        self, kind: str, segments: list[dict], schema: StructType, partitions: Collection | None = None
+    ) -> DataFrame:
         layout = schema_of(schema, **{_SEGMENT: TEXT, _PART: TEXT})
         if not segments:
             return conform(self.spark.range(0).drop("id"), layout).drop(_PART).limit(0)
@@ -144,8 +146,11 @@ class StoredTable:
 
     def _state(self) -> dict[str, Any]:
         """The latest commit. Commits are numbered without gaps, so it is found without listing them all."""
-        bound = next(2**power for power in count() if not self._folder.holds(f"_commits/{2**power}.json"))
-        commits = bisect_left(range(1, bound), True, key=lambda number: not self._folder.holds(f"_commits/{number}.json"))
+
+        def is_free(number: int) -> bool:
+            return not self._folder.holds(f"_commits/{number}.json")
+
+        commits = bisect_left(range(1, next(2**power for power in count() if is_free(2**power))), True, key=is_free)
         empty = {"commits": 0, "segments": [], "schema": self._declared.jsonValue(), "load": None}
         return self._folder.read_note(f"_commits/{commits}.json") if commits else empty
 
@@ -208,7 +213,8 @@ class ReplacedTable(StoredTable):
         """
         if not self.has_load(load):
             rows = conform(rows, self._declared, self._keeps_further)
-            self._commit_load(load, self._write({"rows": rows, "keys": conform(keys, self._key_schema)}), rows.schema, None)
+            segment = self._write({"rows": rows, "keys": conform(keys, self._key_schema)})
+            self._commit_load(load, segment, rows.schema, digest=None)
 
     def _replaced_keys(self, segments: list[dict]) -> DataFrame:
         """Each key that the segments replace, with the last segment that does."""

@@ -58,7 +58,9 @@ class DeploymentFailureStream(StreamJob):
             weeks, _, _ = run_together(
                 self.spark,
                 lambda: self.failures.partitions_of(watched),
-                lambda: self.deployments.append(load, _dated(rows.where(present("deployed_ts_utc")), "deployed_ts_utc")),
+                lambda: self.deployments.append(
+                    load, _dated(rows.where(present("deployed_ts_utc")), "deployed_ts_utc")
+                ),
                 lambda: self.failures.append(load, _dated(failure_instants(rows), "event_ts_utc")),
             )
             deployments, failures = self.deployments.read(weeks, affected), self.failures.read(weeks, watched)

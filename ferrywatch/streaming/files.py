@@ -66,7 +66,9 @@ class ExtractIngestStream(StreamJob):
 
         history = self.landings.read(self.landings.partitions_of(files), files.select("file_name"))
         weeks = self.shares.partitions_of(history.select(F.col("week_start").alias("event_date")))
-        latest = history.groupBy("file_name").agg(F.max(F.struct("landed_ts_utc", "file_id"))["file_id"].alias("file_id"))
+        latest = history.groupBy("file_name").agg(
+            F.max(F.struct("landed_ts_utc", "file_id"))["file_id"].alias("file_id")
+        )
         with cached(latest.join(files.select("file_id"), "file_id", "left_semi")) as newly_current:
             names, added = newly_current.select("file_name"), attach(arrived, newly_current, ["file_id"], "left_semi")
             site_days = union_all([self.shares.read(weeks, names), added]).select(*SITE_DAY).distinct()

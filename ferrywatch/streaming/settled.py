@@ -56,19 +56,21 @@ class SettledDayStream(StreamJob):
 
     def apply(self, load: int, rows: DataFrame) -> None:
         day, arrived = utc_date("event_ts_utc"), utc_date("ingested_ts_utc")
+        clock_is_wrong = more_than_hours_apart("ingested_ts_utc", "event_ts_utc", CLOCK_TOLERANCE_HOURS)
         judged = rows.withColumn(
             "reason",
             F.when(~present("site_id", "event_ts_utc"), "no_site_or_time")
-            .when(more_than_hours_apart("ingested_ts_utc", "event_ts_utc", CLOCK_TOLERANCE_HOURS), "dated_after_arrival")
+            .when(clock_is_wrong, "dated_after_arrival")
             .when(F.datediff(arrived, day) > self.grace_days, "arrived_after_grace_period")
             .when(~self._is_open(day), "delivered_after_settlement"),
         )
         reached = F.max(F.when(arrived.isNotNull(), F.least(day, arrived))).alias("reached")
-        counted = dated_events(judged.where(~present("reason"))).groupBy(*SITE_DAY)
+        site_days = dated_events(judged.where(~present("reason"))).groupBy(*SITE_DAY)
+        counted = site_days.agg(*batch_measures(), F.count("*").alias("event_rows"), reached)
         run_together(
             self.spark,
             lambda: self.set_aside.append(load, judged.where(present("reason"))),
-            lambda: self.counted.append(load, counted.agg(*batch_measures(), F.count("*").alias("event_rows"), reached)),
+            lambda: self.counted.append(load, counted),
         )
 
     def catch_up(self, input_dir: InputFolder) -> DataFrame:

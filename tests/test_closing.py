@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, at, daily, event, frame, landed, mod
 
 
 def csv_text(records: list[dict], *more_lines: str) -> str:
-    lines = [",".join("" if value is None else str(value).replace(" ", "T") for value in row.values()) for row in records]
+    lines = [
+        ",".join("" if value is None else str(value).replace(" ", "T") for value in row.values()) for row in records
+    ]
     return "\n".join([",".join(records[0]), *lines, *more_lines])
 
 
@@ -52,7 +54,9 @@ def test_landed_site_days_replace_stored_ones_and_all_five_models_follow(spark,
     with pytest.raises(LoadConflict):
         history.load_files("week", files.limit(1))
     rebuilt = model_of(spark, **{name: staying[name] + landing[name] for name in staying})
-    expected = {CORE: rebuilt.core, BATCH_MART: rebuilt.batch_mart, RULE_MART: rebuilt.rule_mart, WEEKLY: rebuilt.weekly}
+    expected = {
+        CORE: rebuilt.core, BATCH_MART: rebuilt.batch_mart, RULE_MART: rebuilt.rule_mart, WEEKLY: rebuilt.weekly
+    }
     for name, rows in (expected | {FLAGGED: rebuilt.core.where("any_flag")}).items():
         assert_same_rows(history.models[name].read(), rows)
     assert rows_of(closed.scorecard, "site_id", "status") == [("A", "REVIEW (1 flagged days)")]

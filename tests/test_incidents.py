@@ -131,7 +131,9 @@ def test_a_one_day_failure_is_written_up_and_a_change_in_mid_incident_is_not_tak
         tmp_path,
         transfer_daily=[daily("A", offset, p95=999 if offset in (10, 11, 20, 21) else 300) for offset in range(30)],
         transfer_events=[event("A", at(2), "failed"), event("A", at(5), retries=2)],
-        change_log=[change("second day", "A", at(11, 0)), change("late", "A", at(21)), change("early", "FLEET", at(20))],
+        change_log=[
+            change("second day", "A", at(11, 0)), change("late", "A", at(21)), change("early", "FLEET", at(20))
+        ],
     )
 
     assert rows_of(findings_report(spark, folder), "start_date", "severity", "link", "change_id") == [

@@ -110,7 +110,9 @@ def test_the_largest_table_is_scanned_once_and_without_its_error_text(spark, set
     assert "error_text" not in events
 
 
-@pytest.mark.parametrize("name", ["site_scorecard", "site_scorecard_display", "complete_week_scorecard", "fleet_summary"])
+@pytest.mark.parametrize(
+    "name", ["site_scorecard", "site_scorecard_display", "complete_week_scorecard", "fleet_summary"]
+)
 def test_the_bounds_of_the_scored_week_reach_the_scans(spark, name):
     plan = plan_of(catalog()[name](spark, sample_dir("sf0.001")))
 
@@ -123,7 +125,9 @@ def test_the_bounds_of_the_scored_week_reach_the_scans(spark, name):
 def test_failure_hours_are_counted_before_the_events_are_shuffled_or_joined(spark):
     plan = plan_of(catalog()["incident_failure_hours"](spark, sample_dir("sf0.001"))).splitlines()
 
-    (scan,) = [number for number, line in enumerate(plan) if scans_of(line, "transfer_events") and "retry_count" not in line]
+    (scan,) = [
+        number for number, line in enumerate(plan) if scans_of(line, "transfer_events") and "retry_count" not in line
+    ]
 
     assert "partial_count" in next(line for line in reversed(plan[:scan]) if re.search("Aggregate|Exchange|Join", line))
 

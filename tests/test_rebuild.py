@@ -118,7 +118,9 @@ def test_outputs_of_another_build_stay_readable_until_all_are_replaced(spark, st
     assert (output.read(CORE).count(), output.read(FLAGGED).count()) == (112, 6)
 
 
-def test_a_rebuild_that_fails_or_miscounts_leaves_the_last_good_outputs(spark, story_dir, undisturbed, tmp_path, monkeypatch):
+def test_a_rebuild_that_fails_or_miscounts_leaves_the_last_good_outputs(
+    spark, story_dir, undisturbed, tmp_path, monkeypatch
+):
     output_dir = shutil.copytree(undisturbed.path_of(""), str(tmp_path / "out"))
     bad_value = ExtractFolder(spark, write_extracts(tmp_path / "in", **STORY), {DAILY.name: "days.csv"})
     (tmp_path / "in" / "days.csv").write_text(",".join(DAILY.needed) + "\n,A,many,,,\n")
@@ -146,7 +148,8 @@ def test_further_daily_and_rule_columns_reach_the_written_and_the_stored_models(
     store.apply("narrow", {DAILY: frame(spark, DAILY, [daily("other", 0)])})
     store.apply("wide", {DAILY: extracts.whole_table(DAILY)})
 
-    assert output.read(CORE).columns[8:10] == output.read(FLAGGED).columns[8:10] == output.read(RULE_MART).columns[5:7] == further
+    assert output.read(CORE).columns[8:10] == output.read(FLAGGED).columns[8:10] == further
+    assert output.read(RULE_MART).columns[5:7] == further
     assert output.read(BATCH_MART).columns == BATCH_MART_SCHEMA.names
     assert set(rows_of(output.read(CORE), *further)) == {("", "")}
     assert set(rows_of(store.core.read(), *further)) == {("", ""), (None, None)}
@@ -155,7 +158,9 @@ def test_further_daily_and_rule_columns_reach_the_written_and_the_stored_models(
 def test_the_trend_series_replaces_the_earlier_one(spark, story_dir, tmp_path):
     publish_trends(spark, story_dir, str(tmp_path / "out"))
 
-    series = publish_trends(spark, write_extracts(tmp_path / "in", transfer_daily=[daily("A", 0)]), str(tmp_path / "out"))
+    series = publish_trends(
+        spark, write_extracts(tmp_path / "in", transfer_daily=[daily("A", 0)]), str(tmp_path / "out")
+    )
 
     assert values_of(series, "site_id") == ["A"] * 3
 

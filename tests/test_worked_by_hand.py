@@ -130,7 +130,9 @@ def test_threshold_sweep(query):
 
 
 def test_baseline_drift(query):
-    days = [daily("A", 27, p95=100), daily("A", 28, p95=1), daily("A", 46, p95=1), daily("A", 47, delivered=9_700, p95=151)]
+    days = [
+        daily("A", 27, p95=100), daily("A", 28, p95=1), daily("A", 46, p95=1), daily("A", 47, delivered=9_700, p95=151)
+    ]
 
     assert query("baseline_drift", transfer_daily=[*days, daily(None, 60)]) == [
         ("A", "delivery", 99, 97, False),
@@ -230,7 +232,9 @@ def test_release_impact(query):
     tables = {
         "transfer_daily": [row for site, offsets in flagged.items() for row in slow(site, *offsets)],
         "change_log": [change("c", "FLEET", at(9)), change("unsent", "FLEET", at(9)), change("local", "both", at(9))],
-        "site_deployments": [deployment(number, site, at(10 + number // 5)) for number, site in enumerate([*flagged] * 2)],
+        "site_deployments": [
+            deployment(number, site, at(10 + number // 5)) for number, site in enumerate([*flagged] * 2)
+        ],
     }
 
     assert query("release_impact", **tables) == [("c", 5, 2, 2, 1), ("unsent", 0, 0, 0, 0)]
@@ -246,7 +250,9 @@ def test_site_reliability(query):
 def test_ingestion_lag_profile(query):
     arrivals = [at(0, micros=-30_000_000), at(0), at(0, micros=1), at(1), at(1, micros=1), None]
 
-    profile = query("ingestion_lag_profile", transfer_events=[event("A", at(0), ingested_ts_utc=time) for time in arrivals])
+    profile = query(
+        "ingestion_lag_profile", transfer_events=[event("A", at(0), ingested_ts_utc=time) for time in arrivals]
+    )
 
     assert profile[1] == ("site", "A", 5, 1, 1, 1, 1_441, 1_441, 1_441)
 
@@ -293,7 +299,9 @@ def test_source_coverage_gaps(query):
 
 
 def test_source_freshness(query):
-    tables = {"transfer_daily": [daily("A", 4), daily("B", 3), daily(None, 9)], "transfer_events": [event("A", at(5, 0))]}
+    tables = {
+        "transfer_daily": [daily("A", 4), daily("B", 3), daily(None, 9)], "transfer_events": [event("A", at(5, 0))]
+    }
 
     found = query("source_freshness", "source_table site_id lag_days freshness", **tables)
 
@@ -334,7 +342,9 @@ def test_reconciliation_monitor(query):
         "transfer_events": [event("A", at(offset), record_count=count) for offset, count in enumerate(counts)],
     }
 
-    assert query("reconciliation_monitor", "event_records median_ratio direction", **tables) == [(399, 6, "low"), (901, 6, "high")]
+    found = query("reconciliation_monitor", "event_records median_ratio direction", **tables)
+
+    assert found == [(399, 6, "low"), (901, 6, "high")]
 
 
 def test_stale_weekly_reconciliation(query):
@@ -363,7 +373,9 @@ def test_flag_changes_after_reload(query):
 
 
 def test_true_weekly_p95(query):
-    batches = [event(site, at(0), latency_seconds=value) for site, top in [("A", 20), ("B", 19)] for value in range(top + 1)]
+    batches = [
+        event(site, at(0), latency_seconds=value) for site, top in [("A", 20), ("B", 19)] for value in range(top + 1)
+    ]
 
     assert query("true_weekly_p95", "site_id batches p95_seconds", transfer_events=batches) == [
         ("A", 20, 19),
@@ -383,8 +395,9 @@ def test_enriched_change_log(query):
         deployment(9, "A", None, change_id="never live"),
     ]
     log = [change("c", "A", None), change("c", None, at(0)), change("c", "Z", at(0)), change("never live", "A", at(0))]
+    columns = "change_id scope deployment_id rollback_id"
 
-    assert query("enriched_change_log", "change_id scope deployment_id rollback_id", change_log=log, site_deployments=steps) == [
+    assert query("enriched_change_log", columns, change_log=log, site_deployments=steps) == [
         ("c", "Z", 2, 5),
         ("c", "Z", 7, None),
         ("never live", "A", None, None),
