@@ -4,8 +4,8 @@ Every item-sized window of every text gets a SimHash of its words. A multi-index
 returns all items whose fingerprint lies within a radius, and an exact cosine of weighted word shingles
 then decides. A shingle weighs less the more items hold it, so a shared question template is no leak.
 
-The benchmark travels to the corpus, which is never shuffled. It is broadcast in portions of a bounded
-number of words, and a larger benchmark takes more portions.
+The benchmark travels to the corpus, of which only digests are shuffled. It is broadcast in portions of a
+bounded number of words, one at a time, so a larger benchmark takes more passes and no more memory.
 """
 
 from collections.abc import Iterator
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from ferrywatch.llm.arrays import offsets_of, ranges
 from ferrywatch.llm.simhash_index import BenchmarkIndex, LeakRule
-from ferrywatch.llm.staging import staging
+from ferrywatch.llm.staging import keep, staging
 from ferrywatch.llm.tasks import Columns, map_blocks, text_function
 from ferrywatch.llm.texts import Texts
-from ferrywatch.operators.relational import attach
+from ferrywatch.operators.relational import attach, broadcast_if_small, union_all
 
 PORTION_WORDS = 100_000
 
+_MOST_DIGESTS = 200_000
 _LEAKS = "array<struct<item_id: long, start: long, end: long, similarity: double>>"
 
 
@@ -59,19 +60,28 @@ def _portions(items: DataFrame, portion_words: int) -> Iterator[list[Row]]:
         yield portion
 
 
-def _leaks_in_text(benchmark: DataFrame, rule: LeakRule, portion_words: int) -> Column:
-    spark = benchmark.sparkSession
+def _text_digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
 
-    def search(items: list[Row]) -> Column:
+
+def _leaks_by_digest(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, portion_words: int) -> DataFrame:
+    """The ``digest`` and the ``leaks`` of every distinct text that holds an item."""
+    spark = docs.sparkSession
+
+    def search(items: list[Row]) -> DataFrame:
         frequencies = {shingle: count for item in items for shingle, count in (item.shared or {}).items()}
         ids, texts = [item.item_id for item in items], [item.text for item in items]
         index = spark.sparkContext.broadcast(BenchmarkIndex(ids, texts, frequencies, rule))
-        return text_function(spark, lambda block: index.value.leaks(block), _LEAKS)("text")
+        leaks = text_function(spark, lambda block: index.value.leaks(block), _LEAKS)("text")
+        found = stage(docs.select(_text_digest(), F.explode(leaks)))
+        index.destroy()
+        return found
 
     with staging(spark, "benchmark") as stage:
         items = stage(_with_frequencies(_shingled_items(benchmark, rule.shingle_words)))
-        searches = [search(portion) for portion in _portions(items, portion_words)]
-    return F.sort_array(F.concat(F.array().cast(_LEAKS), *searches))
+        none = docs.limit(0).select(_text_digest(), F.explode(F.array().cast(_LEAKS)))
+        found = union_all([none, *map(search, _portions(items, portion_words))]).toDF("digest", "leak")
+        return keep(found.groupBy("digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
 
 
 def find_leaks(
@@ -85,13 +95,18 @@ def find_leaks(
     clean. An item with fewer words than a shingle identifies nothing and is skipped, repeated items
     count once, and an empty benchmark finds nothing. Null ids are carried; other columns are ignored.
     """
-    found = docs.select("doc_id", _leaks_in_text(benchmark, rule, portion_words).alias("leaks"))
-    n_items = F.size("leaks")
-    return found.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "leaks")
+    found = _leaks_by_digest(docs, benchmark, rule, portion_words)
+    leaks = F.coalesce("leaks", F.array())
+    return keep(
+        attach(docs.select("doc_id", _text_digest()), found, ["digest"]).select(
+            "doc_id", (F.size(leaks) > 0).alias("contaminated"), F.size(leaks).alias("n_items"), leaks.alias("leaks")
+        )
+    )
 
 
 def drop_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), portion_words: int = PORTION_WORDS
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
-    return docs.where(F.size(_leaks_in_text(benchmark, rule, portion_words)) == 0)
+    leaked = broadcast_if_small(_leaks_by_digest(docs, benchmark, rule, portion_words).select("digest"), _MOST_DIGESTS)
+    return docs.select(_text_digest(), F.struct("*").alias("row")).join(leaked, "digest", "anti").select("row.*")
