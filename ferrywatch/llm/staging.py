@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ _ESTIMATED_BROADCASTS = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCASTS = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Settings belong to the whole session, so only one write at a time may change them.
+_SETTINGS_LOCK = Lock()
+
 
 @contextmanager
 def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -37,9 +41,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     look far smaller than they are, Spark may choose to broadcast only what it has measured.
     """
     spark = rows.sparkSession
-    limit = spark.conf.get(_MEASURED_BROADCASTS, None) or spark.conf.get(_ESTIMATED_BROADCASTS)
-    with _settings(spark, {_RELEASE_SHUFFLES: "true", _ESTIMATED_BROADCASTS: "-1", _MEASURED_BROADCASTS: limit}):
-        rows.write.parquet(path, compression="zstd")
+    with _SETTINGS_LOCK:
+        limit = spark.conf.get(_MEASURED_BROADCASTS, None) or spark.conf.get(_ESTIMATED_BROADCASTS)
+        with _settings(spark, {_RELEASE_SHUFFLES: "true", _ESTIMATED_BROADCASTS: "-1", _MEASURED_BROADCASTS: limit}):
+            rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
