@@ -83,7 +83,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
     toxic = F.max(F.col("toxic").cast("boolean").cast("long")).alias("toxic")
     one_each = known.groupBy("doc_id").agg(toxic, *annotations)
     chosen = one_each.orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
 
 
 def _training_sequences(block: pa.RecordBatch) -> Columns:
@@ -151,8 +151,8 @@ def fit_toxicity(
     ``spans`` names a column of the labels with annotated (``start``, ``end``) offsets in code points.
     At most ``max_documents`` documents are used, drawn by a hash of their id, and of those at most
     ``max_sequences`` sequences of 16 words are gathered to fit the CRF. Labels that are null or lack
-    a document are ignored, and of contradictory ones toxic wins. Without examples of both kinds, the
-    model scores every text near 0.
+    a document are ignored, of contradictory ones toxic wins, and copies of a text count once. Without
+    examples of both kinds, the model scores every text near 0.
     """
     annotations = [F.col(spans).alias("spans")] if spans else []
     with staging(docs.sparkSession, "toxicity") as stage:
