@@ -59,11 +59,12 @@ def _tally_paths(blocks: list[Block]) -> dict[TagPath, _Tally]:
 
 
 def _page_wrappers(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> set[TagPath]:
-    """Paths around the headline or main element and most of the text: layout, whatever they are called."""
+    """Paths around the headline or main element and most of the possible content, whatever they are called."""
     below = {path: tallies[path].chars - tallies[path].link_chars if path in tallies else 0 for path in paths}
     landmarks = {path for path in paths if path.tag in ("h1", "main")}
     for path in reversed(paths[1:]):
-        below[path.parent] += below[path]
+        if path in landmarks or not path.furniture:
+            below[path.parent] += below[path]
         if path in landmarks:
             landmarks.add(path.parent)
     return {path for path in landmarks if path.tag in CONTAINERS and 2 * below[path] > below[paths[0]]}

@@ -23,12 +23,12 @@ _IMPLIED = {"html", "head", "body"}
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role by which authors name what surrounds an article.
+# Words in a class, id or role by which authors name what surrounds an article, less any plural s.
 _FURNITURE_WORDS = re.compile(
     r"ad|advert\w*|alert|banner|breadcrumb|comment|commentlist|complementary|consent|contentinfo|cookie|copyright"
-    r"|dialog|discussion|disqus|foot|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager"
-    r"|pagination|popup|promo|recommended|related|replies|reply|search|share|sharing|side|sidebar|signup|social"
-    r"|sponsor\w*|subscribe|toolbar|topbar|widget"
+    r"|dialog|disclaimer|discussion|feedback|foot|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|pager|pagination|popular|popup|promo|recommended|related|repl(?:y|ie)|respond|response|search"
+    r"|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|talkback|teaser|toolbar|topbar|trending|widget"
 )
 
 _MARKUP = re.compile(
@@ -40,6 +40,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -107,7 +108,7 @@ class _PageReader:
 
     def text(self, raw: str) -> None:
         if self._open[-1].shown:
-            self._parts.append(text := html.unescape(raw))
+            self._parts.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
             self._link_chars += len(text.strip()) if self._open[-1].linked else 0
 
     def end_block(self) -> None:

@@ -58,6 +58,7 @@ LAYOUTS = {
     "one form": f"<form><div class='menu'>{MENU}</div><div>{HEADLINE}{BODY}</div></form>",
     "teasers": f"<article>{HEADLINE}{BODY}</article>"
     + f"<article><h2><a href=x>More</a></h2><p>{NOTICE}</article>" * 4,
+    "much discussed": f"<div class='with-comments'>{HEADLINE}{BODY}</div><div id=replies>{REMARK * 20}</div>",
     "nothing else": HEADLINE + BODY,
 }
 
@@ -76,6 +77,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("</div></p><p><b>never closed<p>second</b> part</i>", "never closed\nsecond part"),
         ("<font><p>one</font> block</p>", "one block"),
         ("<p>cut off<a href='", "cut off"),
+        pytest.param(f"<p>a&#{'9' * 5_000};b", "a\ufffdb", id="endless reference"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{MENU}</nav><footer>{NOTICE}</footer>", ""),
     ],
