@@ -6,7 +6,7 @@ separately, and the partial overlaps are summed per pair.
 
 Which pairs to count follows from the same order: two similar sets must share a shingle among the first
 few of each, early enough for the rest to suffice. The documents that hold a shingle there form its cohort.
-A cohort is never expanded into all its pairs:
+To find components, a cohort is never expanded into all its pairs:
 
 1. Each member is counted against the cohort's leader alone, which connects a family of near copies.
 2. Members that this leaves outside the cohort's main component are counted against every member that
@@ -89,7 +89,8 @@ def _similar_pairs(pairs: DataFrame, segments: DataFrame, settings: JoinSettings
     partial_overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, weight: total + weight)
     overlaps = facing.groupBy("left", "right", "left_size", "right_size").agg(F.sum(partial_overlap).alias("overlap"))
     similar = settings.room(F.col("overlap"), F.col("left_size")) >= F.col("right_size")
-    return overlaps.where(similar).select("left", "right")
+    union = F.col("left_size") + F.col("right_size") - F.col("overlap")
+    return overlaps.where(similar).select("left", "right", (F.col("overlap") / union).alias("similarity"))
 
 
 def _cohorts(ordered: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -129,7 +130,7 @@ def _unconnected_pairs(labelled: DataFrame) -> DataFrame:
         outsiders.alias("a")
         .join(members.alias("b"), ["token", "slice"])
         .where("(b.component = b.main OR b.component < a.component) AND a.room >= b.size AND b.room >= a.size")
-        .select(F.col("a.doc_id").alias("left"), F.col("b.doc_id").alias("right"))
+        .select(F.least("a.doc_id", "b.doc_id").alias("left"), F.greatest("a.doc_id", "b.doc_id").alias("right"))
     )
 
 
@@ -141,7 +142,14 @@ def _components(ordered: DataFrame, settings: JoinSettings, stage: Stage) -> Dat
 
     unconnected = _unconnected_pairs(stage(with_component(cohorts, families, "doc_id")))
     bridges = stage(_similar_pairs(unconnected, segments, settings))
-    return connected_components(families.toDF("left", "right").unionByName(bridges), stage)
+    return connected_components(families.toDF("left", "right").unionByName(bridges.drop("similarity")), stage)
+
+
+def _members_and_order(docs: DataFrame, settings: JoinSettings, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    corpus = Corpus.measure(docs)
+    members = stage(_with_representatives(stage(set_summaries(corpus, settings.shingle_words))))
+    tokens = stage(_linkable_tokens(shared_tokens(corpus, settings.shingle_words), members, settings))
+    return members, stage(_in_global_order(tokens, settings))
 
 
 def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -152,15 +160,26 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     with nothing. A pair exactly at the threshold links. There is one row per id: rows without one are
     left out, and of rows that share one the greatest text counts. Other columns are ignored.
     """
-    corpus = Corpus.measure(docs)
     with staging(docs.sparkSession, "jaccard-join") as stage:
-        members = stage(_with_representatives(stage(set_summaries(corpus, settings.shingle_words))))
-        tokens = stage(_linkable_tokens(shared_tokens(corpus, settings.shingle_words), members, settings))
-        components = _components(stage(_in_global_order(tokens, settings)), settings, stage)
-        labelled = with_component(members, components, "representative")
+        members, ordered = _members_and_order(docs, settings, stage)
+        labelled = with_component(members, _components(ordered, settings, stage), "representative")
         return keep(labelled.select("doc_id", "size", "component").toDF("doc_id", "n_shingles", "component_id"))
 
 
+def jaccard_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> tuple[DataFrame, DataFrame]:
+    """The join's own rows, by the rules of ``jaccard_components``: a table of members and one of links.
+
+    Each ``doc_id`` is a member of a ``representative``, the least id with the same set. Each similar pair of
+    representatives is a link: ``left``, ``right`` and ``similarity``. A family of differing near copies has
+    quadratically many links, so ask for components where the links themselves are not needed.
+    """
+    with staging(docs.sparkSession, "jaccard-join") as stage:
+        members, ordered = _members_and_order(docs, settings, stage)
+        each_alone = stage(_cohorts(ordered, settings)).withColumn("component", F.col("doc_id"))
+        links = _similar_pairs(_unconnected_pairs(each_alone), stage(_segments(ordered, settings.fragments)), settings)
+        return keep(members.drop("size")), keep(links)
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the least id of each component, with all its rows and columns. Rows without an id stay."""
     copies = jaccard_components(docs, settings).where("doc_id != component_id").select("doc_id")

@@ -1,5 +1,7 @@
 """The corpus operators as ready-made queries, with their default settings, over a folder of Parquet tables."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ferrywatch.llm.toxicity import fit_toxicity, score_toxicity
 from ferrywatch.llm.training_order import write_training_order
 from ferrywatch.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 EXACT_DUPLICATE_GROUPS_SQL = """
 SELECT doc_id,
        max(doc_id) OVER same_text AS keep_id,
@@ -54,7 +58,9 @@ def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled, fixed-stride shards of token ids; return the shards' manifest."""
-    return write_training_order(read_table(spark, data_dir, "documents"), new_folder(spark, "shards"))
+    folder = new_folder(spark, "shards")
+    log.info("Writing the shards to %s", folder)
+    return write_training_order(read_table(spark, data_dir, "documents"), folder)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """The join's components are exactly those of comparing every pair."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from ferrywatch.llm import exchange, jaccard_join
 from ferrywatch.llm.components import connected_components
-from ferrywatch.llm.jaccard_join import JoinSettings, jaccard_components
+from ferrywatch.llm.jaccard_join import JoinSettings, jaccard_components, jaccard_links
 from ferrywatch.llm.queries import near_duplicate_groups
 from ferrywatch.llm.staging import keep
-from tests.llm.brute_force import near_duplicate_components
+from tests.llm.brute_force import near_duplicate_components, shingle_set
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, sample_texts, words
 from tests.support import rows_of, sample_dir
 
@@ -57,6 +58,21 @@ def test_loose_families_and_common_passages_lose_no_link(spark, monkeypatch, set
     assert found == near_duplicate_components(table, settings.shingle_words, settings.percent)
 
 
+def test_the_links_are_all_similar_pairs_of_differing_sets(spark):
+    chance = random.Random(6)
+    texts = [prose(chance, 100)]
+    for _ in range(60):
+        texts.append(edited(chance, chance.choice(texts), chance.randint(0, 2)))
+    sets = [shingle_set(text) for text in texts]
+    pairs = combinations(sorted({sets.index(own) for own in sets}), 2)
+    similarities = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+
+    members, links = jaccard_links(documents(spark, enumerate(texts)))
+
+    assert rows_of(members) == [(doc_id, sets.index(own)) for doc_id, own in enumerate(sets)]
+    assert rows_of(links) == [link for link in similarities if link[2] >= 0.75]
+
+
 def test_a_large_family_costs_far_fewer_comparisons_than_it_has_pairs(spark, monkeypatch):
     chance, compared = random.Random(4), []
     original = prose(chance, 150)
