@@ -39,6 +39,10 @@ class Folder:
         """Whether that name exists and is a single file."""
         return self.holds(name) and self._fs.getFileStatus(self._hadoop_path(self / name)).isFile()
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def names_in(self, name: str) -> list[str]:
         """The entries of a subfolder that are not hidden, sorted."""
         entries = self._fs.listStatus(self._hadoop_path(self / name)) if self.holds(name) else []

@@ -27,8 +27,8 @@ from ferrywatch.sources.schemas import TEXT, schema_of, widen
 Load = int | str
 
 DEFAULT_BUCKETS = 8
-# So many segments of one generation are folded into one of the next. A row is thus rewritten, and a
-# reader opens, a number of segments that grows with the logarithm of the number of loads.
+# The newest segments are folded into one when they are at least so many and none outweighs the others
+# together. Small loads thus leave a large segment alone, and a row is rewritten only as its segment doubles.
 SEGMENTS_PER_FOLD = 8
 
 _SEGMENT, _PART = "stored_segment", "stored_part"
@@ -132,7 +132,7 @@ class StoredTable:
         rows = self.spark.read.load(paths, "parquet", layout, basePath=self._folder / kind)
         return (rows if partitions is None else rows.where(F.col(_PART).isin(*partitions))).drop(_PART)
 
-    def _write(self, tables: dict[str, DataFrame], generation: int = 0) -> dict:
+    def _write(self, tables: dict[str, DataFrame]) -> dict:
         """Write a segment whose name sorts after all earlier ones. Its files follow its size, not the task count."""
         name = f"{self._state()['commits']:010d}-{uuid.uuid4().hex}"
 
@@ -142,7 +142,7 @@ class StoredTable:
             clustered.write.partitionBy(_PART).parquet(self._folder / f"{kind}/{_SEGMENT}={name}")
 
         run_together(self.spark, *[partial(write, kind) for kind in tables])
-        return {"name": name, "generation": generation}
+        return {"name": name, "bytes": sum(self._folder.size_of(f"{kind}/{_SEGMENT}={name}") for kind in tables)}
 
     def _state(self) -> dict[str, Any]:
         """The latest commit. Commits are numbered without gaps, so it is found without listing them all."""
@@ -169,14 +169,16 @@ class StoredTable:
             self._folder.settle_note(note_of(state["load"]), lambda: {"digest": state["digest"]})
         widened = widen(StructType.fromJson(state["schema"]), schema).jsonValue()
         self._commit(state, load=str(load), digest=digest, schema=widened, segments=[*state["segments"], segment])
-        while len(newest := self._state()["segments"][-SEGMENTS_PER_FOLD:]) == SEGMENTS_PER_FOLD:
-            if newest[0]["generation"] > newest[-1]["generation"]:
+        segments = self._state()["segments"]
+        for first in range(len(segments) - SEGMENTS_PER_FOLD + 1):
+            sizes = [segment["bytes"] for segment in segments[first:]]
+            if 2 * max(sizes) <= sum(sizes):
+                self._fold(segments[first:])
                 break
-            self._fold(newest)
 
     def _fold(self, newest: list[dict]) -> None:
         state = self._state()
-        folded = self._write(self._folded(newest, state), max(segment["generation"] for segment in newest) + 1)
+        folded = self._write(self._folded(newest, state))
         self._commit(state, segments=[*state["segments"][: -len(newest)], folded])
 
 

@@ -80,17 +80,21 @@ def test_the_number_of_files_does_not_follow_the_number_of_tasks(spark, settings
     assert len(stored_rows(tmp_path)) == 9
 
 
-def test_segments_are_folded_as_loads_add_up_and_the_folded_ones_can_be_expired(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "SEGMENTS_PER_FOLD", 2)
-    for load, offset in enumerate([0, 7, 0, 14, 0], start=1):
+def test_small_segments_are_folded_beside_a_large_one_and_can_then_be_expired(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "SEGMENTS_PER_FOLD", 3)
+    table.append("large", frame(spark, DAILY, [daily(str(number**3), 0, number) for number in range(20_000)]))
+    large_files = set(table.read().inputFiles())
+    for load, offset in enumerate([0, 14, 0, 7, 0], start=1):
         restated = frame(spark, DAILY, [daily("A", offset, p95=load)])
         table.replace(load, restated, restated if offset < 14 else restated.limit(0))
+    assert large_files < set(table.read().inputFiles())
 
-    for files in (4, 2):
+    for most_segments in (5, 1):
         for folder in table.obsolete_folders():
             shutil.rmtree(folder)
-        assert len(stored_rows(tmp_path / "rows")) == files
-        assert rows_of(table.read(), "event_date", "p95_latency_seconds") == [(day(0), 5), (day(7), 2)]
+        assert len(list((tmp_path / "rows").iterdir())) <= most_segments
+        restated = table.read().where("site_id = 'A'")
+        assert rows_of(restated, "event_date", "p95_latency_seconds") == [(day(0), 5), (day(7), 4)]
         table.compact()
     assert all(map(table.has_load, ["first", 1, 2, 3, 4, 5]))
 
