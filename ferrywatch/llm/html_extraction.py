@@ -82,16 +82,16 @@ def _sections(paths: list[TagPath], wrappers: set[TagPath]) -> tuple[dict[TagPat
         outer = section_of.get(path.parent)
         if outer is None or path.furniture and path not in wrappers:
             continue
-        if path.tag == "header" or path.parent in in_header:
-            # A page's header goes whole; one within the declared content keeps its headings.
-            if priors[outer] == 1.0 or path.tag not in HEADINGS | {"header", "hgroup", "div"}:
-                continue
+        # A page's header goes whole; one within the declared content keeps its headings.
+        if path.tag == "header" and priors[outer] == 1.0:
+            continue
+        if path.tag in ("header", "hgroup") or path.parent in in_header:
             in_header.add(path)
         if outer.tag != "article" and (path.tag in CONTAINERS or path in layout_cells):
             section_of[path], priors[path] = path, priors[outer] * _PRIORS.get(path.tag, 1.0)
         else:
             section_of[path] = outer
-    return {path: section for path, section in section_of.items() if path.tag != "header"}, priors
+    return {path: section_of[path] for path in section_of if path not in in_header or path.tag in HEADINGS}, priors
 
 
 def _path_scores(paths: list[TagPath], tallies: dict[TagPath, _Tally]) -> dict[TagPath, float]:

@@ -30,6 +30,8 @@ _FURNITURE_WORDS = re.compile(
     r"|newsletter|notice|pager|pagination|popular|popup|promo|recommended|related|repl(?:y|ie)|respond|response|search"
     r"|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|talkback|teaser|toolbar|topbar|trending|widget"
 )
+# And words by which they name the article itself.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -92,7 +94,9 @@ def _describe(tag: str, attributes: str) -> _Step:
     words = {word.lower().removesuffix("s") for word in _NAME_WORD.findall(names)}
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     furniture = tag in _FURNITURE or hidden or any(map(_FURNITURE_WORDS.fullmatch, words))
-    return _Step("header" if tag in CONTAINERS and "header" in words else tag, names, bool(furniture))
+    if tag == "header" or tag in CONTAINERS and "header" in words:
+        tag = "hgroup" if words & _ARTICLE_WORDS else "header"
+    return _Step(tag, names, bool(furniture))
 
 
 class _PageReader:

@@ -59,6 +59,8 @@ LAYOUTS = {
     "teasers": f"<article>{HEADLINE}{BODY}</article>"
     + f"<article><h2><a href=x>More</a></h2><p>{NOTICE}</article>" * 4,
     "much discussed": f"<div class='with-comments'>{HEADLINE}{BODY}</div><div id=replies>{REMARK * 20}</div>",
+    "blog": f"<div id=page><div class=header><h1>Site</h1></div><div class=post><div class=post-header>{HEADLINE}"
+    f"By me</div><div class=post-body>{BODY}</div></div></div>",
     "nothing else": HEADLINE + BODY,
 }
 
