@@ -154,7 +154,7 @@ def group_by_key(
         held, held_bytes = [], 0
         for batch in batches:
             held.append(batch)
-            held_bytes += batch["records"].nbytes
+            held_bytes += len(Texts.of(batch["records"]).data)
             if held_bytes > capacity:
                 break
         else:
@@ -163,4 +163,6 @@ def group_by_key(
         for piece in text_blocks(chain(held, batches), column="records"):
             yield settle(KeyGroups.of(layout, [piece], all_crowded=True))
 
-    return map_groups(map_blocks(corpus.docs, scatter, PACKED), "bucket", gather, schema)
+    # What is crowded depends on the blocks, so a task that is run again must cut the very same ones.
+    scattered = map_blocks(corpus.docs.sortWithinPartitions("doc_id"), scatter, PACKED)
+    return map_groups(scattered, "bucket", gather, schema)
