@@ -14,7 +14,7 @@ from ferrywatch import queries
 from ferrywatch.config import Thresholds
 from ferrywatch.plans.closing import History, close_week
 from ferrywatch.plans.intake import rebuild_from_clean_rows, rebuild_from_files
-from ferrywatch.plans.publish import REPORT, digest_of, publish_scorecard, report_of, write_report
+from ferrywatch.plans.publish import REPORT, publish_scorecard, report_of, write_report
 from ferrywatch.plans.rebuild import BuildCounts, RebuildStopped, rebuild
 from ferrywatch.plans.refresh import FEEDS, ModelStore
 from ferrywatch.plans.validate import validate
@@ -82,7 +82,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     extracts, store = _extracts(spark, options), ModelStore(spark, f"{options.output}/store", _thresholds(options))
     is_new = store.apply(options.load, {feed: extracts.whole_table(feed) for feed in FEEDS if extracts.holds(feed)})
     core, output = store.core.read(), OutputFolder(spark, options.output)
-    write_report(report_of(core, store.weekly.read(), digest_of(core)), output)
+    write_report(report_of(core, store.weekly.read()), output)
     outcome = f"Applied load {options.load}" if is_new else f"Skipped load {options.load}, which was applied before,"
     print(f"{outcome} and wrote {output.path_of(REPORT)}")
     return SUCCESS

@@ -21,7 +21,7 @@ from ferrywatch.operators.relational import content_digest
 from ferrywatch.operators.scorecard import latest_week, site_scorecard
 from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.incremental import SEED
-from ferrywatch.plans.publish import REPORT, digest_of, report_of
+from ferrywatch.plans.publish import REPORT, report_of
 from ferrywatch.plans.rebuild import BATCH_MART, CORE, FLAGGED, RULE_MART, WEEKLY
 from ferrywatch.plans.refresh import SiteScope, pin_settings
 from ferrywatch.plans.validate import Verdict, run_checks
@@ -47,7 +47,7 @@ from ferrywatch.sources.stored_table import (
     by_hash,
     note_of,
 )
-from ferrywatch.sources.workspace import cached, checkpoint
+from ferrywatch.sources.workspace import cached
 
 VERDICTS = "check_verdicts"
 
@@ -184,7 +184,6 @@ def close_week(history: History, load: Load, files: DataFrame, output: OutputFol
         cached(history.models[CORE].read().select(*schemas.CORE_SCHEMA.names)) as core,
         cached(history.models[WEEKLY].read()) as weekly,
     ):
-        week = latest_week(core)
 
         def check() -> Verdict:
             verdict = run_checks(history.extracts, core, weekly)
@@ -192,7 +191,7 @@ def close_week(history: History, load: Load, files: DataFrame, output: OutputFol
             return verdict
 
         def report() -> None:
-            output.write(REPORT, report_of(core, weekly, checkpoint(digest_of(core)), week).select("line"), "text")
+            output.write(REPORT, report_of(core, weekly).select("line"), "text")
 
-        verdict, _ = run_together(history.spark, check, report)
+        verdict, week, _ = run_together(history.spark, check, lambda: latest_week(core), report)
     return ClosedWeek(site_scorecard(weekly, baselines_in(core), week), verdict, was_new)

@@ -1,7 +1,5 @@
 """Publish the stakeholder report and the series behind its trend chart."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.columns import SITE_DAY
@@ -16,22 +14,24 @@ from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.model import HealthModel
 from ferrywatch.sources.extracts import InputFolder, open_folder
 from ferrywatch.sources.outputs import OutputFolder
-from ferrywatch.sources.workspace import checkpoint, materialize
+from ferrywatch.sources.workspace import cached, checkpoint, materialize
 
 REPORT = "scorecard"
 TRENDS = "kpi_trend_series"
 
 
-def digest_of(core: DataFrame) -> DataFrame:
-    """The incidents of a built core, in words."""
-    return incident_digest(incident_evidence(core, last_date_of(core)))
+def report_of(core: DataFrame, weekly: DataFrame) -> DataFrame:
+    """The report's lines, sorted across the cluster, from the built models."""
+
+    def latest_figures() -> tuple[DataFrame, DataFrame]:
+        week = latest_week(core)
+        return scorecard_display(site_scorecard(weekly, baselines_in(core), week)), fleet_summary(weekly, week)
 
+    def incidents() -> DataFrame:
+        return checkpoint(incident_digest(incident_evidence(core, last_date_of(core))))
 
-def report_of(core: DataFrame, weekly: DataFrame, digest: DataFrame, week: date | None = None) -> DataFrame:
-    """The report's lines, sorted across the cluster, from the built models; by default for the latest week."""
-    week = week or latest_week(core)
-    display = scorecard_display(site_scorecard(weekly, baselines_in(core), week))
-    return report_text(display, fleet_summary(weekly, week), digest)
+    (display, fleet), digest = run_together(core.sparkSession, latest_figures, incidents)
+    return report_text(display, fleet, digest)
 
 
 def write_report(report: DataFrame, output: OutputFolder) -> DataFrame:
@@ -56,10 +56,8 @@ def publish_scorecard(
     incident, so a large one comes as several part files, which follow each other in name order.
     """
     core = materialize(HealthModel(open_folder(spark, input_dir), thresholds).core)
-    weekly, digest = run_together(
-        spark, lambda: checkpoint(weekly_rollup(core, thresholds)), lambda: checkpoint(digest_of(core))
-    )
-    return write_report(report_of(core, weekly, digest), OutputFolder(spark, output_dir))
+    with cached(weekly_rollup(core, thresholds)) as weekly:
+        return write_report(report_of(core, weekly), OutputFolder(spark, output_dir))
 
 
 def publish_trends(

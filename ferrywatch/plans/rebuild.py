@@ -13,14 +13,13 @@ from ferrywatch.functions.arithmetic import total
 from ferrywatch.operators.core import flagged_days, guarded_core
 from ferrywatch.operators.fan_out import FanOutError, fan_out_report
 from ferrywatch.operators.relational import union_all
-from ferrywatch.operators.scorecard import latest_week
 from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.model import HealthModel
-from ferrywatch.plans.publish import REPORT, TRENDS, digest_of, report_of, trends_of
+from ferrywatch.plans.publish import REPORT, TRENDS, report_of, trends_of
 from ferrywatch.sources.extracts import ExtractFolder, InputFolder, MissingColumns, open_folder
 from ferrywatch.sources.outputs import OutputFolder
 from ferrywatch.sources.schemas import CHANGES, CORE_SCHEMA, DAILY, EVENTS, QUALITY
-from ferrywatch.sources.workspace import cached, checkpoint, materialize
+from ferrywatch.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -78,20 +77,16 @@ def rebuild(
         if should_stop():
             raise RebuildStopped(f"stopped before {stage}")
 
-    def batch_mart_then_core() -> DataFrame:
-        with cached(run.reuse_or_plan(BATCH_MART, lambda: run.model.batch_mart)) as batch_mart:
-            run.write(BATCH_MART, lambda: batch_mart)
-            stop_if_asked("the core")
-            return run.reuse_or_plan(CORE, lambda: materialize(run.core_from(batch_mart)))
-
     stop_if_asked("the marts")
-    core, daily_rows, _ = run_together(
-        spark,
-        batch_mart_then_core,
-        run.model.extracts.daily.count,
-        lambda: run.write(RULE_MART, lambda: run.model.whole_rule_mart),
-    )
-    stop_if_asked("the outputs made from the core")
+    with cached(run.reuse_or_plan(BATCH_MART, lambda: run.model.batch_mart)) as batch_mart:
+        core, daily_rows, *_ = run_together(
+            spark,
+            lambda: run.reuse_or_plan(CORE, lambda: materialize(run.core_from(batch_mart))),
+            run.model.extracts.daily.count,
+            lambda: run.write(BATCH_MART, lambda: batch_mart),
+            lambda: run.write(RULE_MART, lambda: run.model.whole_rule_mart),
+        )
+    stop_if_asked("the core was written")
     run.write_from_core(core)
     counts = BuildCounts(*(run.finished[name].row_count(name) for name in (CORE, FLAGGED, WEEKLY)))
     if counts.site_days != daily_rows:
@@ -151,15 +146,10 @@ class _Run:
     def write_from_core(self, core: DataFrame) -> None:
         """Write the core and all that follows from it."""
         known = core.select(*[name for name in core.columns if name in CORE_SCHEMA.names])
-
-        def report(weekly: DataFrame) -> DataFrame:
-            digest, week = run_together(self.spark, lambda: checkpoint(digest_of(known)), lambda: latest_week(known))
-            return report_of(known, weekly, digest, week).select("line")
-
         with cached(self.reuse_or_plan(WEEKLY, lambda: weekly_rollup(known, self.model.thresholds))) as weekly:
             run_together(
                 self.spark,
-                lambda: self.write(REPORT, lambda: report(weekly), "text"),
+                lambda: self.write(REPORT, lambda: report_of(known, weekly).select("line"), "text"),
                 lambda: self.write(WEEKLY, lambda: weekly),
                 lambda: self.write(CORE, lambda: core),
                 lambda: self.write(FLAGGED, lambda: flagged_days(core)),
