@@ -9,13 +9,13 @@ Windows with a crowded anchor, such as a licence line in a third of the corpus,
 Those are settled exactly by an aggregate that combines before it shuffles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrywatch.llm.arrays import offsets_of, owners, ranges, runs
@@ -72,14 +72,16 @@ def _match_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Col
             return
         earlier, sizes = pieces[~later], pieces.windows + length - 1
         indexed = np.insert(symbols[ranges(earlier.offset, sizes[~later])], np.cumsum(sizes[~later]), TERMINATOR)
-        matched, sources = RunLengthIndex(indexed).matching_statistics(symbols, pieces.offset[later], sizes[later], length)
+        index = RunLengthIndex(indexed)
+        matched, sources = index.matching_statistics(symbols, pieces.offset[later], sizes[later], length)
 
         offsets, piece = ranges(pieces.offset, pieces.windows), owners(pieces.windows)
         firsts, counts = runs(piece, matched[offsets] == length)
         offsets, piece = offsets[firsts], piece[firsts]
         halves = owners(runs(pieces.group, later)[1])
         starts = offsets + (pieces.start - pieces.offset)[piece]
-        parts, repeated = _Pieces(halves[piece], pieces.doc_id[piece], starts, offsets, counts), matched[offsets] == length
+        parts = _Pieces(halves[piece], pieces.doc_id[piece], starts, offsets, counts)
+        repeated = matched[offsets] == length
         found, pieces = parts[repeated], parts[~repeated]
         source = np.searchsorted(offsets_of(sizes[~later] + 1), sources[found.offset], "right") - 1
         yield found.doc_id, found.start, found.windows, earlier.doc_id[source]
@@ -93,32 +95,37 @@ def _indexed_matches(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _crowded_matches(pieces: DataFrame, length: int, stage: Stage) -> DataFrame:
-    """Settle crowded pieces by the first document of each whole piece, then of each window of the first ones."""
-
-    def with_source(rows: DataFrame) -> DataFrame:
-        return attach(rows, rows.groupBy("content").agg(F.min("doc_id").alias("source_id")), ["content"], "inner")
-
-    whole = stage(with_source(pieces))
-    skips = whole.where("doc_id = source_id").withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    windows = skips.select(
-        "doc_id",
-        (F.col("start") + F.col("skip")).alias("start"),
-        F.lit(1).alias("windows"),
-        F.substring("content", F.col("skip") + 1, length).alias("content"),
-    )
-    both = whole.drop("meeting").unionByName(with_source(windows))
-    return both.where("doc_id > source_id").drop("content")
+    """Settle crowded pieces by the first document of each distinct piece, and of each window of those."""
+    distinct = stage(pieces.groupBy("content", "windows").agg(F.min("doc_id").alias("first_id")))
+    windows = distinct.withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    windows = windows.withColumn("window", F.substring("content", F.col("skip") + 1, length))
+    firsts = windows.groupBy("window").agg(F.min("first_id").alias("source_id"), F.max("first_id").alias("last_id"))
+    borrowed = attach(windows, firsts.where("source_id < last_id"), ["window"], "inner").where("source_id < first_id")
+    parts = F.collect_list(F.struct("skip", F.lit(1).alias("windows"), "source_id")).alias("parts")
+    verdicts = distinct.drop("windows").join(borrowed.groupBy("content").agg(parts), "content", "left")
+
+    whole = F.array(F.struct(F.lit(0).alias("skip"), "windows", F.col("first_id").alias("source_id")))
+    matches = F.inline(F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("parts")))
+    found = attach(pieces, verdicts, ["content"], "inner").select("doc_id", "start", matches)
+    return found.withColumn("start", F.col("start") + F.col("skip")).drop("skip")
+
+
+def _with_bytes(build: Callable[[Column], Column]) -> Column:
+    """An expression over the bytes of ``text``, which are bound once. Spark would copy them for every slice."""
+    return F.transform(F.array(F.col("text").cast("binary")), build)[0]
 
 
 def _cut_pieces(docs: DataFrame, regions: DataFrame, length: int) -> DataFrame:
     """Give each region its bytes. A document's regions travel as one row, so its text is read only once."""
+
+    def pieces(data: Column) -> Column:
+        return F.transform(
+            "regions",
+            lambda region: region.withField("content", data.substr(region.start + 1, region.windows + length - 1)),
+        )
+
     listed = regions.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "meeting")).alias("regions"))
-    texts = docs.select("doc_id", F.col("text").cast("binary")).join(listed.hint("shuffle_hash"), "doc_id")
-    pieces = F.transform(
-        "regions",
-        lambda region: region.withField("content", F.substring("text", region.start + 1, region.windows + length - 1)),
-    )
-    return texts.select("doc_id", F.inline(pieces))
+    return docs.join(listed.hint("shuffle_hash"), "doc_id").select("doc_id", F.inline(_with_bytes(pieces)))
 
 
 def _merge_spans(matches: DataFrame, length: int) -> DataFrame:
@@ -129,7 +136,9 @@ def _merge_spans(matches: DataFrame, length: int) -> DataFrame:
     spans = (
         gaps.withColumn("span", F.count_if("gap").over(in_order))
         .groupBy("doc_id", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("source_id", "start").alias("source_id"))
+        .agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("source_id", "start").alias("source_id")
+        )
     )
     return spans.drop("span")
 
@@ -164,12 +173,12 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     corpus = Corpus.measure(docs)
     listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     removals = _repeated_spans(corpus, length).groupBy("doc_id").agg(listed)
-    texts = corpus.docs.select("doc_id", F.col("text").cast("binary")).join(removals, "doc_id", "left")
-    spans, size = F.coalesce("spans", F.array()), F.length("text").cast("long")
-    gaps = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], size),
-        lambda start, end: F.substring("text", start + 1, end - start).cast("string"),
-    )
-    kept = F.concat_ws("", gaps).cast("binary")
+    spans, size = F.coalesce("spans", F.array()), F.octet_length("text").cast("long")
+
+    def between_spans(data: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], size)
+        return F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string"))
+
+    kept = F.concat_ws("", _with_bytes(between_spans)).cast("binary")
+    texts = corpus.docs.join(removals.hint("shuffle_hash"), "doc_id", "left")
     return texts.select("doc_id", size.alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))

@@ -1,16 +1,19 @@
 """A run-length index: the run-compressed Burrows-Wheeler transform of some pieces, with sampled run ends."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ferrywatch.llm.arrays import offsets_of, runs, sort_with_order
+from ferrywatch.llm.arrays import offsets_of, ranges, runs, sort_with_order
 
 # Symbols are bytes plus one, which leaves 0 to end each piece.
 TERMINATOR = 0
 
 _SYMBOL_BITS, _FIRST_DEPTH = 9, 4
+# The fixed cost of one step over all lanes is about that of streaming so many symbols.
+_SYMBOLS_PER_STEP = 700
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -37,6 +40,17 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return suffixes
 
 
+def _lanes(starts: np.ndarray, sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut patterns into parts that overlap by a match's length, trading fewer steps for more lanes in each.
+
+    Of two lanes the right one reaches their overlap later, and with the whole context, so its results stand.
+    """
+    stride = 1 + math.isqrt(int(sizes.sum()) * limit // _SYMBOLS_PER_STEP)
+    parts = np.maximum(1, -((limit - 1 - sizes) // stride))
+    skipped = stride * ranges(np.zeros_like(parts), parts)
+    return np.repeat(starts, parts) + skipped, np.minimum(np.repeat(sizes, parts) - skipped, stride + limit - 1)
+
+
 @dataclass
 class _Cursors:
     """Per pattern: a row of the transform, where that row's suffix begins, and how much of it matches."""
@@ -91,6 +105,7 @@ class RunLengthIndex:
         """
         lengths, positions = np.zeros(len(symbols), np.int32), np.zeros(len(symbols), np.int32)
         contexts = sliding_window_view(np.append(self._text, np.zeros(limit, self._text.dtype)), limit)
+        starts, sizes = _lanes(starts, sizes, limit)
         longest_first = np.argsort(-sizes)
         lasts = (starts + sizes - 1)[longest_first]
         cursors = _Cursors(np.zeros_like(lasts), np.full_like(lasts, self._start_samples[0]), np.zeros_like(lasts))
