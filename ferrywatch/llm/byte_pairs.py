@@ -18,6 +18,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The pattern's matcher overflows its stack on very long runs, so a longer word is encoded in parts.
 LONGEST_WORD_BYTES = 2**14
 _RUN = re.compile(rb" {1,%d}|[^ ]{1,%d}[\x80-\xBF]*" % (LONGEST_WORD_BYTES, LONGEST_WORD_BYTES))
+# No word holds a space between two printable characters, so this can stand between words.
+_SEPARATOR = "< >"
 
 
 class BytePairTokenizer:
@@ -25,25 +27,27 @@ class BytePairTokenizer:
 
     def __init__(self, ranks_file: str) -> None:
         lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.end_id = max(self._ranks.values()) + 1
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.end_id = max(self.ranks.values()) + 1
         self.pad_id = self.end_id + 1
         self.dtype = np.dtype("<u2" if self.pad_id < 2**16 else "<u4")
 
     @cached_property
-    def encoding(self) -> tiktoken.Encoding:
+    def _encoding(self) -> tiktoken.Encoding:
         """The library's encoder, built where it is first used."""
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+        special = {_SEPARATOR: self.end_id}
+        return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=special)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets at which the texts begin."""
         cuts = _word_cuts(texts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        spelled = pa.array(map(self.encoding.encode_ordinary, words.dictionary.to_numpy(False)), pa.list_(pa.int32()))
-        kinds = words.indices.to_numpy()
-        sizes = spelled.value_lengths().to_numpy()[kinds]
-        ids = spelled.flatten().to_numpy().astype(self.dtype)[ranges(spelled.offsets.to_numpy()[kinds], sizes)]
+        listed = _SEPARATOR.join([*words.dictionary.to_numpy(zero_copy_only=False), ""])
+        spelled = self._encoding.encode_to_numpy(listed, allowed_special="all").astype(self.dtype)
+        ends, kinds = np.flatnonzero(spelled == self.end_id), words.indices.to_numpy()
+        sizes = (np.diff(ends, prepend=-1) - 1)[kinds]
+        ids = spelled[ranges(ends[kinds] - sizes, sizes)]
         offsets = offsets_of(sizes)[np.searchsorted(cuts, texts.offsets)]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
