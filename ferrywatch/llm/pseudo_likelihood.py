@@ -77,9 +77,13 @@ def _count_words(docs: DataFrame, vocabulary_size: int) -> Vocabulary:
     partial_counts = map_blocks(docs.select("text"), count, "word long, count long", _COUNT_BYTES)
     with staging(docs.sparkSession, "word-counts") as stage:
         counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        all_words, distinct_words = counts.agg(F.sum("count"), F.count("*")).first()
-        frequent = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-    return Vocabulary(frequent["word"].to_numpy(), frequent["count"].to_numpy(), all_words or 0, distinct_words)
+        # Powers of two narrow the choice first, so that the final ranking sees few more words than it keeps.
+        banded = counts.withColumn("band", F.floor(F.log2("count")))
+        bands = sorted(banded.groupBy("band").agg(F.count("*"), F.sum("count")).collect(), reverse=True)
+        names, words, occurrences = np.array(bands, np.int64).reshape(-1, 3).T
+        lowest = int(names[np.cumsum(words) >= vocabulary_size].max(initial=0))
+        top = banded.where(F.col("band") >= lowest).orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+    return Vocabulary(top["word"].to_numpy(), top["count"].to_numpy(), occurrences.sum(), words.sum())
 
 
 def _batches(order: np.ndarray) -> list[np.ndarray]:
@@ -140,9 +144,8 @@ def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(block: pa.RecordBatch) -> Columns:
         words, network = Texts.of(block["text"]).bare_words(), WindowNetwork(shared.value.parameters)
-        contexts, cells, values = shared.value.vocabulary.examples(words)
-        for batch in _batches(np.argsort(cells, kind="stable")):
-            values[batch] += network.log_probabilities(contexts.take(batch, axis=0), cells[batch])
+        contexts, cells, log_shares = shared.value.vocabulary.examples(words)
+        values = network.log_probabilities(contexts, cells) + log_shares
         return block["doc_id"], words.counts, np.bincount(words.text_of, values, len(block))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")

@@ -5,6 +5,8 @@ into two softmax layers of 32, a group and a cell within it, which costs a sixte
 Arrays hold one example per column.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from ferrywatch.llm.arrays import runs
@@ -15,32 +17,72 @@ GROUPS = 32
 CELLS = GROUPS**2
 
 _EMBEDDING, _HIDDEN = 16, 32
+# An output layer's last column is its bias, which a hidden unit that is always 1 feeds.
 _SHAPES = {
     "embeddings": (INPUTS, _EMBEDDING),
     "hidden": (_HIDDEN, len(NEIGHBOURS) * _EMBEDDING),
     "hidden_bias": (_HIDDEN, 1),
-    "group": (GROUPS, _HIDDEN),
-    "group_bias": (GROUPS, 1),
-    "cell": (GROUPS, GROUPS, _HIDDEN),
-    "cell_bias": (GROUPS, GROUPS, 1),
+    "group": (GROUPS, _HIDDEN + 1),
+    "cell": (GROUPS, GROUPS, _HIDDEN + 1),
 }
 _BOUNDS = np.cumsum([np.prod(shape) for shape in _SHAPES.values()])
 _LEARNING_RATE, _SQUARES_DECAY = 0.01, 0.99
 
+# Examples that pass through the layers together, few enough for their arrays to stay in the cache.
+_PASS_EXAMPLES = 2048
+_EMBEDDING_PAIRS = np.arange(INPUTS * _EMBEDDING // 2).reshape(INPUTS, -1)
+
 
 def _named(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), np.split(flat, _BOUNDS[:-1]))}
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each target's log-probability, and its gradient with respect to the logits, computed in their place."""
-    chosen = targets * len(targets) + np.arange(len(targets))
-    logits -= logits.max(axis=0)
-    picked = logits.take(chosen)
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits /= -totals
-    logits.reshape(-1)[chosen] += 1
-    return picked - np.log(totals), logits
+class _ForwardPass:
+    """Some examples, in the order of their groups, on their way through both softmax layers at once."""
+
+    def __init__(self, weights: dict[str, np.ndarray], contexts: np.ndarray, cells: np.ndarray) -> None:
+        count, (groups, members) = len(cells), np.divmod(cells.astype(np.int64), GROUPS)
+        self._weights, self._contexts = weights, contexts
+        self._inputs = weights["embeddings"].take(contexts, axis=0).reshape(count, -1)
+        self._hidden = np.ones((_HIDDEN + 1, count), np.float32)
+        units = np.matmul(weights["hidden"], self._inputs.T, out=self._hidden[:-1])
+        units += weights["hidden_bias"]
+        self._active = (units > 0).astype(np.float32)
+        units *= self._active
+
+        self._parts = [(groups[start], slice(start, start + size)) for start, size in zip(*runs(groups))]
+        logits = np.empty((2, GROUPS, count), np.float32)
+        np.matmul(weights["group"], self._hidden, out=logits[0])
+        for group, part in self._parts:
+            np.matmul(weights["cell"][group], self._hidden[:, part], out=logits[1, :, part])
+        logits -= logits.max(axis=1, keepdims=True)
+        self._chosen = np.stack([groups, GROUPS + members]) * count + np.arange(count)
+        self._picked = logits.take(self._chosen)
+        self._odds = np.exp(logits, out=logits)
+        self._totals = self._odds.sum(axis=1)
+
+    def log_probabilities(self) -> np.ndarray:
+        """Of each example's cell."""
+        return (self._picked - np.log(self._totals)).sum(axis=0)
+
+    def add_gradient(self, slopes: dict[str, np.ndarray]) -> None:
+        """Propagate back, and add the gradient of the summed log-probabilities to ``slopes``."""
+        weights, hidden = self._weights, self._hidden
+        group_errors, cell_errors = both = np.multiply(self._odds, -1 / self._totals[:, None], out=self._odds)
+        both.reshape(-1)[self._chosen] += 1
+        slopes["group"] += group_errors @ hidden.T
+        errors = np.empty_like(self._active)
+        for group, part in self._parts:
+            slopes["cell"][group] += cell_errors[:, part] @ hidden[:, part].T
+            np.matmul(weights["cell"][group, :, :-1].T, cell_errors[:, part], out=errors[:, part])
+        errors += weights["group"][:, :-1].T @ group_errors
+        errors *= self._active
+        slopes["hidden"] += errors @ self._inputs
+        slopes["hidden_bias"] += errors.sum(axis=1, keepdims=True)
+        # Read as complex numbers, two dimensions of an embedding are added in one step.
+        pairs = (errors.T @ weights["hidden"]).view(np.complex64).reshape(-1)
+        places = _EMBEDDING_PAIRS.take(self._contexts, axis=0).reshape(-1)
+        np.add.at(slopes["embeddings"].view(np.complex64).reshape(-1), places, pairs)
 
 
 class WindowNetwork:
@@ -55,55 +97,36 @@ class WindowNetwork:
     def untrained(cls, cell_counts: np.ndarray, seed: int) -> "WindowNetwork":
         """A network that starts as the unigram model of the given counts."""
         random, network = np.random.default_rng(seed), cls(np.zeros(_BOUNDS[-1]))
-        weights, counts = network._weights, (cell_counts + 1e-6).reshape(GROUPS, GROUPS, 1)
+        weights, counts = network._weights, (cell_counts + 1e-6).reshape(GROUPS, GROUPS)
         weights["embeddings"][:] = random.normal(0, 0.1, _SHAPES["embeddings"])
         weights["hidden"][:] = random.normal(0, 0.2, _SHAPES["hidden"])
-        weights["group_bias"][:], weights["cell_bias"][:] = np.log(counts.sum(axis=1)), np.log(counts)
+        weights["group"][:, -1], weights["cell"][..., -1] = np.log(counts.sum(axis=1)), np.log(counts)
         return network
 
-    def _forward(self, contexts: np.ndarray, cells: np.ndarray) -> tuple:
-        """The log-probabilities, and what the backward pass needs. The examples are in the order of their groups."""
-        weights, (groups, members) = self._weights, np.divmod(cells.astype(np.int64), GROUPS)
-        inputs = weights["embeddings"].take(contexts, axis=0).reshape(len(cells), -1)
-        hidden = weights["hidden"] @ inputs.T
-        hidden += weights["hidden_bias"]
-        np.maximum(hidden, 0, out=hidden)
-        parts = [(groups[start], slice(start, start + size)) for start, size in zip(*runs(groups))]
-        cell_logits = np.hstack([weights["cell"][g] @ hidden[:, part] + weights["cell_bias"][g] for g, part in parts])
-        of_group, group_errors = _softmax(weights["group"] @ hidden + weights["group_bias"], groups)
-        of_cell, cell_errors = _softmax(cell_logits, members)
-        return of_group + of_cell, inputs, hidden, parts, group_errors, cell_errors
+    def _passes(self, contexts: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, _ForwardPass]]:
+        order = np.argsort(cells, kind="stable")
+        for start in range(0, len(order), _PASS_EXAMPLES):
+            some = order[start : start + _PASS_EXAMPLES]
+            yield some, _ForwardPass(self._weights, contexts.take(some, axis=0), cells.take(some))
 
     def log_probabilities(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The log-probability of each cell, given the row of ``contexts`` with its neighbours' inputs."""
-        order, values = np.argsort(cells, kind="stable"), np.empty(len(cells))
-        values[order] = self._forward(contexts.take(order, axis=0), cells[order])[0]
+        values = np.empty(len(cells))
+        for some, forward in self._passes(contexts, cells):
+            values[some] = forward.log_probabilities()
         return values
 
     def gradient(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The gradient of the summed log-probabilities, laid out like ``flat``."""
-        order = np.argsort(cells, kind="stable")
-        contexts = contexts.take(order, axis=0)
-        _, inputs, hidden, parts, group_errors, cell_errors = self._forward(contexts, cells[order])
-        flat = np.zeros_like(self.flat)
-        weights, slopes = self._weights, _named(flat)
-        slopes["group"][:], slopes["group_bias"][:, 0] = group_errors @ hidden.T, group_errors.sum(axis=1)
-        errors = weights["group"].T @ group_errors
-        for group, part in parts:
-            slopes["cell"][group] = cell_errors[:, part] @ hidden[:, part].T
-            slopes["cell_bias"][group, :, 0] = cell_errors[:, part].sum(axis=1)
-            errors[:, part] += weights["cell"][group].T @ cell_errors[:, part]
-        errors *= hidden > 0
-        slopes["hidden"][:], slopes["hidden_bias"][:, 0] = errors @ inputs, errors.sum(axis=1)
-        by_dimension = weights["hidden"].reshape(_HIDDEN, len(NEIGHBOURS), _EMBEDDING).T.reshape(-1, _HIDDEN) @ errors
-        rows = contexts.T.reshape(-1).astype(np.int64)
-        for dimension, values in enumerate(by_dimension.reshape(_EMBEDDING, -1)):
-            slopes["embeddings"][:, dimension] = np.bincount(rows, values, INPUTS)
+        slopes = _named(flat := np.zeros_like(self.flat))
+        for _, forward in self._passes(contexts, cells):
+            forward.add_gradient(slopes)
         return flat
 
     def learn(self, contexts: np.ndarray, cells: np.ndarray) -> None:
         """Take one RMSProp step towards predicting these examples."""
         gradient = self.gradient(contexts, cells)
         self._steps += 1
-        self._mean_squares += (gradient**2 - self._mean_squares) * max(1 - _SQUARES_DECAY, 1 / self._steps)
-        self.flat += _LEARNING_RATE * gradient / (np.sqrt(self._mean_squares) + 0.01)
+        self._mean_squares += (gradient * gradient - self._mean_squares) * max(1 - _SQUARES_DECAY, 1 / self._steps)
+        gradient /= (np.sqrt(self._mean_squares) + 0.01) * (1 / _LEARNING_RATE)
+        self.flat += gradient
