@@ -70,7 +70,7 @@ def test_held_out_text_scores_far_better_than_its_words_shuffled_or_junk(spark,
 
     fluent, shuffled, junk = (value for _, value in rows_of(pseudo_likelihoods(docs, model), "doc_id", "perplexity"))
 
-    assert fluent < 2 and shuffled > 50 and junk > shuffled
+    assert fluent < 2 and min(shuffled, junk) > 1_000
 
 
 def test_odd_rows_are_scored_whole_and_independently(spark, model):
