@@ -74,13 +74,14 @@ def _sections(paths: list[TagPath], wrappers: set[TagPath]) -> tuple[dict[TagPat
     """The section of every path that is not declared furniture, and each section's prior.
 
     A section is the nearest container or layout cell; an article is one section with all that it holds.
+    Articles within an article are its comments, and several alike are a list, which earns no prior.
     """
     root = paths[0]
     layout_cells = {path.parent for path in paths if path.tag in ("p", "h1", "table") and path.parent.tag == "td"}
     section_of, priors, in_header = {root: root}, {root: 1.0}, set()
     for path in paths[1:]:
         outer = section_of.get(path.parent)
-        if outer is None or path.furniture and path not in wrappers:
+        if outer is None or path.furniture and path not in wrappers or path.tag == outer.tag == "article":
             continue
         # A page's header goes whole; one within the declared content keeps its headings.
         if path.tag == "header" and priors[outer] == 1.0:
@@ -88,7 +89,8 @@ def _sections(paths: list[TagPath], wrappers: set[TagPath]) -> tuple[dict[TagPat
         if path.tag in ("header", "hgroup") or path.parent in in_header:
             in_header.add(path)
         if outer.tag != "article" and (path.tag in CONTAINERS or path in layout_cells):
-            section_of[path], priors[path] = path, priors[outer] * _PRIORS.get(path.tag, 1.0)
+            declared = _PRIORS.get(path.tag, 1.0) if path.elements == 1 else 1.0
+            section_of[path], priors[path] = path, priors[outer] * declared
         else:
             section_of[path] = outer
     return {path: section_of[path] for path in section_of if path not in in_header or path.tag in HEADINGS}, priors

@@ -61,6 +61,8 @@ LAYOUTS = {
     "much discussed": f"<div class='with-comments'>{HEADLINE}{BODY}</div><div id=replies>{REMARK * 20}</div>",
     "blog": f"<div id=page><div class=header><h1>Site</h1></div><div class=post><div class=post-header>{HEADLINE}"
     f"By me</div><div class=post-body>{BODY}</div></div></div>",
+    "nested articles": f"<article>{HEADLINE}{BODY}<section><article><p>{REMARK}</article></section></article>",
+    "only remarks are articles": f"<div>{HEADLINE}{BODY}</div>" + f"<article><p>{REMARK}</article>" * 3,
     "nothing else": HEADLINE + BODY,
 }
 
