@@ -13,7 +13,7 @@ from ferrywatch.llm.texts import Texts, Words
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _MOST_VOTES = 7
 _SIZE_BITS = 4
-_STRETCH_WORDS, _PROBE_WORDS, _VERIFY_SHINGLES = 2**12, 2**16, 2**19
+_STRETCH_WORDS, _PROBE_WORDS, _VERIFY_SHINGLES = 2**11, 2**16, 2**19
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,28 @@ def fingerprint(words: Words, start: int, stop: int) -> np.uint64:
     return np.packbits(_vote_sums(words, start, stop)[-1] > 0).view(np.uint64)[0]
 
 
-def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-    """Each fingerprint's 16-bit blocks, numbered so that the blocks of different places never coincide."""
-    return fingerprints.view(np.uint16) + np.tile(np.arange(_BLOCKS) * _BLOCK_VALUES, len(fingerprints))
+def _blocks(fingerprints: np.ndarray) -> Iterator[np.ndarray]:
+    """The fingerprints' first 16-bit blocks, then their second ones, and so on."""
+    return (fingerprints.view(np.uint16)[place::_BLOCKS].astype(np.int64) for place in range(_BLOCKS))
+
+
+class _BlockTable:
+    """For one block of the fingerprints: per value, the list of the stored ones that are few bits from it."""
+
+    def __init__(self, stored: np.ndarray, flips: np.ndarray) -> None:
+        values = (stored[:, None] ^ flips).reshape(-1)
+        order = np.argsort(values)
+        self._entries = (order // len(flips)).astype(np.int32)
+        self._starts, self._sizes = runs(values[order])
+        self._occupied = np.bincount(values, minlength=_BLOCK_VALUES) > 0
+        self._list_of = (np.cumsum(self._occupied) - 1).astype(np.uint16)
+
+    def matches(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the probe and of the stored fingerprint for every entry that a probe finds."""
+        hits = np.flatnonzero(self._occupied.take(probes))
+        lists = self._list_of.take(probes.take(hits)).astype(np.int64)
+        sizes = self._sizes.take(lists)
+        return np.repeat(hits, sizes), self._entries.take(ranges(self._starts.take(lists), sizes))
 
 
 class HammingIndex:
@@ -63,23 +82,17 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
-        keys = (_block_keys(fingerprints)[:, None] ^ flips).reshape(-1)
-        order = np.argsort(keys)
-        self._entries = (order // (_BLOCKS * len(flips))).astype(np.int32)
-        self._starts, self._sizes = (values.astype(np.int32) for values in runs(keys[order]))
-        self._keys = keys[order][self._starts]
-        self._occupied = np.zeros(_BLOCKS * _BLOCK_VALUES, bool)
-        self._occupied[self._keys] = True
+        self._tables = [_BlockTable(stored, flips) for stored in _blocks(fingerprints)]
 
     def near(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the probe and of the stored fingerprint for each close pair; a pair may repeat."""
-        keys = _block_keys(probes)
-        hits = np.flatnonzero(self._occupied.take(keys))
-        lists = np.searchsorted(self._keys, keys[hits])
-        probe = np.repeat(hits // _BLOCKS, self._sizes[lists])
-        entry = self._entries[ranges(self._starts[lists], self._sizes[lists])]
-        close = np.bitwise_count(probes[probe] ^ self._fingerprints[entry]) <= self._radius
-        return probe[close], entry[close]
+        pairs = []
+        for table, block in zip(self._tables, _blocks(probes)):
+            probe, entry = table.matches(block)
+            distances = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(entry))
+            close = np.flatnonzero(distances <= self._radius)
+            pairs.append((probe[close], entry[close]))
+        return tuple(np.concatenate(pairs, axis=1))
 
 
 class BenchmarkIndex:
