@@ -23,7 +23,7 @@ from ferrywatch.llm.exchange import Corpus
 from ferrywatch.llm.repeat_routing import CROWDED, shared_regions
 from ferrywatch.llm.run_length_index import TERMINATOR, RunLengthIndex
 from ferrywatch.llm.staging import Stage, keep, staging
-from ferrywatch.llm.tasks import Columns, map_groups
+from ferrywatch.llm.tasks import Columns, map_partitions
 from ferrywatch.llm.texts import Texts
 from ferrywatch.operators.relational import attach
 
@@ -60,7 +60,9 @@ def _match_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Col
     After a pass, what is left of a window's occurrences lies in one half of one group. So a match in
     the next pass can only come from the same group, and all groups can share one index.
     """
-    shard = pa.concat_batches(list(batches)).sort_by([("meeting", "ascending"), ("doc_id", "ascending")])
+    if not (held := list(batches)):
+        return
+    shard = pa.concat_batches(held).sort_by([("meeting", "ascending"), ("doc_id", "ascending")])
     content = Texts.of(shard["content"])
     symbols = content.data.astype(np.uint16) + 1
     keys = (shard[name].to_numpy() for name in ("meeting", "doc_id", "start"))
@@ -90,8 +92,8 @@ def _match_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[Col
 def _indexed_matches(pieces: DataFrame, length: int) -> DataFrame:
     volume = pieces.agg(F.sum(F.col("windows") + length)).first()[0] or 0
     shards = max(pieces.sparkSession.sparkContext.defaultParallelism, volume // _SHARD_BYTES)
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("meeting"), F.lit(shards)))
-    return map_groups(sharded, "shard", partial(_match_shard, length=length), _MATCHES)
+    one_task_each = pieces.repartitionById(shards, F.pmod(F.hash("meeting"), F.lit(shards)))
+    return map_partitions(one_task_each, partial(_match_shard, length=length), _MATCHES)
 
 
 def _crowded_matches(pieces: DataFrame, length: int, stage: Stage) -> DataFrame:
@@ -149,7 +151,7 @@ def _repeated_spans(corpus: Corpus, length: int) -> DataFrame:
     with staging(corpus.docs.sparkSession, "repeats") as stage:
         pieces = stage(_cut_pieces(corpus.docs, stage(shared_regions(corpus, length)), length))
         crowded = F.col("meeting") == CROWDED
-        indexed = _indexed_matches(pieces.where(~crowded), length)
+        indexed = stage(_indexed_matches(pieces.where(~crowded), length))
         return keep(_merge_spans(indexed.unionByName(_crowded_matches(pieces.where(crowded), length, stage)), length))
 
 
