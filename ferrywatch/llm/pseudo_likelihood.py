@@ -3,10 +3,13 @@
 The model is learned from the corpus that it scores, and from all of it. Words are counted over every
 document. Then the network (see ``window_network``) is trained in rounds: each partition continues from
 the common parameters on its share of the round's documents, and Spark averages the results.
+
+Every word keeps its own count. Those of the most frequent words are broadcast with the network; the
+others, the tail, stay in a table that scoring joins.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -15,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrywatch.llm.arrays import GOLDEN, Lookup, offsets_of
-from ferrywatch.llm.staging import staging
+from ferrywatch.llm.staging import keep, staging
 from ferrywatch.llm.tasks import Columns, map_blocks, map_partitions, text_blocks
 from ferrywatch.llm.texts import Texts, Words
 from ferrywatch.llm.window_network import CELLS, INPUTS, NEIGHBOURS, WindowNetwork
+from ferrywatch.operators.relational import attach
 
+# The number of words whose counts are broadcast rather than joined.
 VOCABULARY_SIZE = 2**17
 
 # An epoch's rounds, as shares of the documents. Averaging works best from a start that is already good.
@@ -29,28 +34,31 @@ _ROW_WIDTH = 32
 _ENDING_BITS = 11
 _EDGE_INPUT = INPUTS - 2**_ENDING_BITS - 1
 _COUNT_BYTES = 2**23
+_TAIL_CELL = CELLS - 1
 
 
 class Vocabulary:
     """Maps every word, however rare, to an input and to an output cell of the network.
 
     Frequent words have both to themselves. Rarer ones share a cell in proportion to their counts, and
-    an input with the words that end alike. Words beyond the vocabulary share the last cell evenly.
+    an input with the words that end alike. The tail shares the last cell, in which one more occurrence
+    is set aside for a word that was never seen.
     """
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, all_words: int, distinct_words: int) -> None:
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, all_words: int) -> None:
         """``hashes`` and ``counts`` describe the most frequent words, in descending order."""
         self._ranks = Lookup(hashes, np.arange(len(hashes), dtype=np.int32), len(hashes))
         by_mass = (CELLS - 1) * offsets_of(np.sqrt(counts).astype(np.int64))
         cells = np.unique(by_mass[:-1] // max(1, by_mass[-1] // (CELLS - 1)), return_inverse=True)[1]
-        self._cells = np.append(cells, CELLS - 1).astype(np.int16)
-        counts = np.append(counts, all_words - counts.sum() + 1)
-        self.cell_counts = np.bincount(self._cells, counts)
-        self._log_shares = np.log(counts / self.cell_counts[self._cells])
-        self._log_shares[-1] -= np.log(distinct_words - len(hashes) + 1)
+        self._cells = np.append(cells, _TAIL_CELL).astype(np.int16)
+        self.cell_counts = np.bincount(self._cells, np.append(counts, all_words - counts.sum() + 1))
+        self._log_shares = np.log(np.append(counts, 1) / self.cell_counts[self._cells])
 
     def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per word: its neighbours' inputs, its cell, and the logarithm of its share of that cell."""
+        """Per word: its neighbours' inputs, its cell, and the logarithm of its share of that cell.
+
+        For a word of the tail this is the share of one occurrence, still to be multiplied by its count.
+        """
         ranks, tail = self._ranks[words.hashes], np.minimum(words.lengths, 3)
         endings = words.read(words.starts + words.lengths - tail, tail) * GOLDEN >> 64 - _ENDING_BITS
         reach = max(NEIGHBOURS)
@@ -64,26 +72,29 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary of bounded size and the network's parameters: a few megabytes, whatever the corpus."""
+    """The frequent words, the network's parameters, and a stored table of every ``word`` hash with its ``count``."""
 
     vocabulary: Vocabulary
     parameters: np.ndarray
+    word_counts: DataFrame
 
 
-def _count_words(docs: DataFrame, vocabulary_size: int) -> Vocabulary:
+def _count_words(docs: DataFrame) -> DataFrame:
     def count(block: pa.RecordBatch) -> Columns:
         return np.unique(Texts.of(block["text"]).bare_words().hashes.view(np.int64), return_counts=True)
 
     partial_counts = map_blocks(docs.select("text"), count, "word long, count long", _COUNT_BYTES)
-    with staging(docs.sparkSession, "word-counts") as stage:
-        counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        # Powers of two narrow the choice first, so that the final ranking sees few more words than it keeps.
-        banded = counts.withColumn("band", F.floor(F.log2("count")))
-        bands = sorted(banded.groupBy("band").agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-        names, words, occurrences = np.array(bands, np.int64).reshape(-1, 3).T
-        lowest = int(names[np.cumsum(words) >= vocabulary_size].max(initial=0))
-        top = banded.where(F.col("band") >= lowest).orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-    return Vocabulary(top["word"].to_numpy(), top["count"].to_numpy(), occurrences.sum(), words.sum())
+    return keep(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+
+
+def _frequent_words(counts: DataFrame, vocabulary_size: int) -> Vocabulary:
+    # Powers of two narrow the choice first, so that the final ranking sees few more words than it keeps.
+    banded = counts.withColumn("band", F.floor(F.log2("count")))
+    bands = sorted(banded.groupBy("band").agg(F.count("*"), F.sum("count")).collect(), reverse=True)
+    names, words, occurrences = np.array(bands, np.int64).reshape(-1, 3).T
+    lowest = int(names[np.cumsum(words) >= vocabulary_size].max(initial=0))
+    top = banded.where(F.col("band") >= lowest).orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+    return Vocabulary(top["word"].to_numpy(), top["count"].to_numpy(), occurrences.sum())
 
 
 def _batches(order: np.ndarray) -> list[np.ndarray]:
@@ -92,17 +103,18 @@ def _batches(order: np.ndarray) -> list[np.ndarray]:
 
 def _train_round(texts: DataFrame, model: MaskedModel, seed: int) -> MaskedModel:
     """Train a copy per partition, and move the model by their mean change, weighted by the words each saw."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast((model.vocabulary, model.parameters))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        network, random, seen = WindowNetwork(shared.value.parameters), np.random.default_rng(seed), 0
+        vocabulary, parameters = shared.value
+        network, random, seen = WindowNetwork(parameters), np.random.default_rng(seed), 0
         for block in text_blocks(batches):
-            contexts, cells, _ = shared.value.vocabulary.examples(Texts.of(block["text"]).bare_words())
+            contexts, cells, _ = vocabulary.examples(Texts.of(block["text"]).bare_words())
             for batch in _batches(random.permutation(len(cells))):
                 network.learn(contexts.take(batch, axis=0), cells[batch])
             seen += len(cells)
         if seen:
-            change = (seen * (network.flat - shared.value.parameters)).reshape(-1, _ROW_WIDTH)
+            change = (seen * (network.flat - parameters)).reshape(-1, _ROW_WIDTH)
             yield np.arange(len(change)), np.full(len(change), seen), *change.T
 
     names = [f"change_{place}" for place in range(_ROW_WIDTH)]
@@ -113,7 +125,7 @@ def _train_round(texts: DataFrame, model: MaskedModel, seed: int) -> MaskedModel
     if not len(mean):
         return model
     change = np.stack([mean[name].to_numpy() for name in names], axis=1).reshape(-1)
-    return MaskedModel(model.vocabulary, model.parameters + change.astype(np.float32))
+    return replace(model, parameters=model.parameters + change.astype(np.float32))
 
 
 def fit_masked_model(
@@ -123,8 +135,9 @@ def fit_masked_model(
 
     The parameters depend on how the rows are partitioned, so compare scores only under one model.
     """
-    vocabulary = _count_words(docs, vocabulary_size)
-    model = MaskedModel(vocabulary, WindowNetwork.untrained(vocabulary.cell_counts, seed).flat)
+    counts = _count_words(docs)
+    vocabulary = _frequent_words(counts, vocabulary_size)
+    model = MaskedModel(vocabulary, WindowNetwork.untrained(vocabulary.cell_counts, seed).flat, counts)
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64(F.lit(seed + epoch), "doc_id"), F.lit(2**16)) / 2**16
         for low, high in pairwise(_ROUND_BOUNDS):
@@ -132,22 +145,39 @@ def fit_masked_model(
     return model
 
 
+def _tail_log_counts(scores: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Per ``row``, the sum of the logarithms of its ``tail`` words' counts. One seen once or never adds 0."""
+    occurrences = scores.select("row", F.explode("tail").alias("word"))
+    counted = attach(occurrences, word_counts.where("count > 1"), ["word"], "inner")
+    return counted.groupBy("row").agg(F.sum(F.log("count")).alias("log_counts"))
+
+
 def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Score every whole text: ``doc_id``, ``n_tokens``, ``log_likelihood`` and ``perplexity``.
 
     The likelihood is the sum, over a text's words, of the natural logarithm of each word's probability
     given its two neighbours on either side. A null text or one without words has likelihood 0 and no
     perplexity. Every row comes back, also repeated ones and those with a null id; equal texts tie up to
-    rounding. Other columns are ignored.
+    rounding. A word that the model never saw counts as seen once. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.parameters))
 
     def score(block: pa.RecordBatch) -> Columns:
-        words, network = Texts.of(block["text"]).bare_words(), WindowNetwork(shared.value.parameters)
-        contexts, cells, log_shares = shared.value.vocabulary.examples(words)
+        vocabulary, parameters = shared.value
+        words, network = Texts.of(block["text"]).bare_words(), WindowNetwork(parameters)
+        contexts, cells, log_shares = vocabulary.examples(words)
         values = network.log_probabilities(contexts, cells) + log_shares
-        return block["doc_id"], words.counts, np.bincount(words.text_of, values, len(block))
+        in_tail = np.flatnonzero(cells == _TAIL_CELL)
+        tails = pa.ListArray.from_arrays(np.searchsorted(in_tail, words.offsets), words.hashes[in_tail].view(np.int64))
+        return block["doc_id"], words.counts, np.bincount(words.text_of, values, len(block)), tails
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    scores = map_blocks(rows, score, "doc_id long, n_tokens long, log_likelihood double")
+    scored = map_blocks(rows, score, "doc_id long, n_tokens long, log_likelihood double, tail array<long>")
+    with staging(docs.sparkSession, "likelihoods") as stage:
+        # Ids may repeat or be null, so rows get numbers, which are stored to be the same for both readers.
+        partial = stage(scored.withColumn("row", F.monotonically_increasing_id()))
+        joined = partial.join(_tail_log_counts(partial, model.word_counts), "row", "left")
+        whole = F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))
+        scores = keep(joined.select("doc_id", "n_tokens", whole.alias("log_likelihood")))
+    shared.unpersist()
     return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_likelihood"), "n_tokens")))

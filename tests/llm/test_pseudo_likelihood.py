@@ -1,6 +1,7 @@
 """The network is a proper model of words, and learns from both sides what unseen text looks like."""
 
 import random
+from collections import Counter
 from statistics import median
 
 import numpy as np
@@ -35,9 +36,11 @@ def model(spark):
 def test_the_probabilities_of_all_words_sum_to_one(network):
     words = block([f"w{number}" for number in range(5_001)]).bare_words()
     counts = 100_000 // np.arange(1, 4_001)
-    vocabulary = Vocabulary(words.hashes[:4_000], counts, counts.sum() + 3_000, distinct_words=5_000)
+    tail_counts = np.tile([1, 2, 3, 4, 5], 200)
+    vocabulary = Vocabulary(words.hashes[:4_000], counts, counts.sum() + 3_000)
 
     contexts, cells, log_shares = vocabulary.examples(words)
+    log_shares[4_000:5_000] += np.log(tail_counts)
 
     assert np.bincount(cells, np.exp(log_shares))[np.unique(cells)] == pytest.approx(1)
     assert np.exp(network.log_probabilities(contexts[:CELLS], np.arange(CELLS))).sum() == pytest.approx(1, abs=1e-5)
@@ -84,6 +87,33 @@ def test_odd_rows_are_scored_whole_and_independently(spark, model):
     assert scored[-2][1] == 300_000 and scored[-2][3] < 2
 
 
+def test_words_beyond_the_broadcast_vocabulary_score_by_their_own_counts(spark):
+    texts = ["a b " * 50, "rare " * 9 + "twice twice once"]
+    small = fit_masked_model(documents(spark, enumerate(texts)), vocabulary_size=2)
+    docs = documents(spark, enumerate(["rare", "twice", "once", "unseen"]))
+
+    scores = np.array([value for _, value in rows_of(pseudo_likelihoods(docs, small), "doc_id", "log_likelihood")])
+
+    assert np.exp(scores - scores[2]) == pytest.approx([9, 2, 1, 1], rel=1e-4)
+
+
+def test_each_row_gets_the_exact_shares_of_its_own_rare_words(spark):
+    chance = random.Random(5)
+    rows = [(doc_id, sentences(chance, size)) for size, doc_id in enumerate([1, 1, 2, None, None], start=20)]
+    rows += [rows[0], (3, None)]
+    small = fit_masked_model(documents(spark, rows), vocabulary_size=10)
+
+    scored = rows_of(pseudo_likelihoods(documents(spark, rows), small), "n_tokens", "log_likelihood")
+
+    words = block(text for _, text in rows).bare_words()
+    contexts, cells, _ = small.vocabulary.examples(words)
+    counts, totals = Counter(words.hashes), Counter([*cells, CELLS - 1])
+    shares = [counts[word] / totals[cell] for word, cell in zip(words.hashes, cells)]
+    values = WindowNetwork(small.parameters).log_probabilities(contexts, cells) + np.log(shares)
+    expected = sorted(zip(words.counts, np.bincount(words.text_of, values, len(rows))))
+    assert np.array(sorted(scored)) == pytest.approx(np.array(expected), abs=1e-3)
+
+
 def test_the_query_counts_every_word_and_beats_a_uniform_guess(spark):
     words = block(sample_texts().values()).bare_words()
 
