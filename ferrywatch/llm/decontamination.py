@@ -3,6 +3,7 @@
 Every item-sized window of every text gets a SimHash of its words. A multi-index over Hamming blocks
 returns all items whose fingerprint lies within a radius, and an exact cosine of weighted word shingles
 then decides. A shingle weighs less the more items hold it, so a shared question template is no leak.
+Windows beyond the radius are found by the shingles they share, so none that is similar enough is missed.
 
 The benchmark travels to the corpus, of which only digests are shuffled. It is broadcast in portions of a
 bounded number of words, one at a time, so a larger benchmark takes more passes and no more memory.

@@ -1,6 +1,10 @@
-"""A multi-index of benchmark items' SimHash fingerprints, probed with every item-sized window of a text."""
+"""A multi-index of benchmark items' SimHash fingerprints, probed with every item-sized window of a text.
 
-from collections.abc import Iterator
+Fingerprints find close copies, but a similar window can lie any number of bits away. So a second search
+takes every window that shares enough shingles with an item to reach the threshold, or the best close copy.
+"""
+
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,11 +18,12 @@ _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _MOST_VOTES = 7
 _SIZE_BITS = 4
 _STRETCH_WORDS, _PROBE_WORDS, _VERIFY_SHINGLES = 2**11, 2**16, 2**19
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When a window counts as a benchmark item: within ``radius`` bits of it, and at least this similar."""
+    """A window counts as a benchmark item if it is at least this similar. Those within ``radius`` bits go first."""
 
     radius: int = 11
     similarity: float = 0.75
@@ -123,11 +128,34 @@ class BenchmarkIndex:
         squares = (weights / heaviest[items]) ** 2
         self._squared_weights, self._squared_norms = Lookup(keys, squares, 0.0), np.bincount(items, squares)
 
+        # An item's lightest shingles, such as a template's, are not looked up but taken to be in every window.
+        light = squares < (rule.similarity**2 / 2 * self._squared_norms / words.counts)[items]
+        self._light_squares = np.bincount(items, squares * light)
+        ordered, order = sort_with_order(shingles[distinct][~light])
+        self._holders, self._held_squares = items[~light][order], squares[~light][order]
+        self._holder_starts, self._holder_counts = runs(ordered)
+        self._holder_lists = Lookup(ordered[self._holder_starts], np.arange(len(self._holder_starts)), -1)
+
     def leaks(self, texts: Texts) -> pa.Array:
         """Per text, the most similar window of every item that it holds; the first of equally similar ones."""
         words = texts.bare_words()
-        found = [np.zeros((3, 0), np.int64), *self._sliding_candidates(words), *self._short_candidates(words)]
-        text, item, start = np.concatenate(found, axis=1)
+        close = [*self._sliding_candidates(words), *self._short_candidates(words)]
+        text, item, start, _, similarity = self._best_windows(words, close)
+        bars = Lookup(text * len(self._lengths) + item, similarity, self._rule.similarity)
+        found = [np.stack([text, item, start]), *self._sharing_candidates(words, bars)]
+        text, item, start, last, similarity = self._best_windows(words, found)
+        return lists_by_text(
+            text,
+            len(texts),
+            item_id=self._item_ids.take(item),
+            start=texts.char_offsets(text, words.starts[start]),
+            end=texts.char_offsets(text, words.starts[last] + words.lengths[last]),
+            similarity=similarity,
+        )
+
+    def _best_windows(self, words: Words, candidates: Iterable[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Text, item, first word, last word and similarity of each text's and item's best candidate that passes."""
+        text, item, start = np.concatenate([np.zeros((3, 0), np.int64), *candidates], axis=1)
         length = np.minimum(self._lengths[item], words.counts[text])
         start = np.clip(start, words.offsets[text], words.offsets[text + 1] - length)
         similarity = np.zeros(len(text))
@@ -137,15 +165,39 @@ class BenchmarkIndex:
         order = np.lexsort((start, -similarity, item, text))
         order = order[similarity[order] >= self._rule.similarity]
         best = order[runs(text[order], item[order])[0]]
-        text, last = text[best], start[best] + length[best] - 1
-        return lists_by_text(
-            text,
-            len(texts),
-            item_id=self._item_ids.take(item[best]),
-            start=texts.char_offsets(text, words.starts[start[best]]),
-            end=texts.char_offsets(text, words.starts[last] + words.lengths[last]),
-            similarity=similarity[best],
-        )
+        return text[best], item[best], start[best], start[best] + length[best] - 1, similarity[best]
+
+    def _sharing_candidates(self, words: Words, bars: Lookup) -> Iterator[np.ndarray]:
+        """Text, item and first word of every window that could reach the cosine that ``bars`` sets for the two.
+
+        A window of cosine ``c`` holds at least ``c ** 2`` of the item's squared weights.
+        """
+        width, longest = self._rule.shingle_words, self._lengths.max()
+        for first in range(0, len(words), _PROBE_WORDS):
+            stop = first + _PROBE_WORDS
+            item, place, squares = self._shared_shingles(words, first, min(stop + longest, len(words) - width + 1))
+            text, keys = words.text_of[place], item * 2 * len(words) + place
+            length = np.minimum(self._lengths[item], words.counts[text])
+            bar = bars[text * len(self._lengths) + item] - _ROUNDING
+            needed = bar**2 * self._squared_norms[item] - self._light_squares[item]
+
+            # A window is listed under its first shared shingle, and must reach the one that completes the weight.
+            totals = np.cumsum(squares)
+            ahead = np.append(keys, 2**62)[np.searchsorted(totals, totals - squares + needed)] - keys
+            back = np.minimum(length - width - np.maximum(ahead, 0), np.diff(keys, prepend=-1) - 1)
+            earliest = np.maximum(place - back, np.maximum(words.offsets[text], first))
+            latest = np.minimum(place, np.minimum(words.offsets[text + 1] - length, stop - 1))
+            sizes = np.maximum(latest - earliest + 1, 0)
+            yield np.stack([np.repeat(text, sizes), np.repeat(item, sizes), ranges(earliest, sizes)])
+
+    def _shared_shingles(self, words: Words, start: int, stop: int) -> tuple[np.ndarray, ...]:
+        """Item, first word and squared weight of the items' shingles that begin in a stretch, sorted in that order."""
+        lists = self._holder_lists[words.shingles_at(np.arange(start, stop), self._rule.shingle_words)]
+        hits = np.flatnonzero(lists >= 0)
+        sizes = self._holder_counts[lists[hits]]
+        entries, places = ranges(self._holder_starts[lists[hits]], sizes), np.repeat(hits + start, sizes)
+        order = np.argsort(self._holders[entries], kind="stable")
+        return self._holders[entries[order]], places[order], self._held_squares[entries[order]]
 
     def _sliding_candidates(self, words: Words) -> Iterator[np.ndarray]:
         """Text, item and the item's supposed first word, for every window whose fingerprint is near the item's."""

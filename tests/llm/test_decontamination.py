@@ -65,6 +65,24 @@ def test_edited_items_are_found_nearly_as_often_as_by_brute_force_and_never_wron
     assert found <= expected and len(found) >= 0.97 * len(expected) > 150
 
 
+@pytest.mark.parametrize("padding", [0, 200])
+def test_items_with_an_end_cut_off_are_found_exactly_as_by_brute_force(padding):
+    chance = random.Random(4)
+    items, texts = [prose(chance, chance.randint(14, 60)) for _ in range(200)], []
+    for item in map(str.split, items):
+        kept = round(len(item) * chance.uniform(0.55, 0.95))
+        quoted = " ".join(chance.choice([item[:kept], item[-kept:]]))
+        texts.append(f"{prose(chance, padding)} {quoted} {prose(chance, padding)}")
+
+    leaks = BenchmarkIndex(list(range(200)), items, {}, LeakRule()).leaks(block(texts)).to_pylist()
+
+    found = {(number, leak["item_id"]): leak["similarity"] for number, own in enumerate(leaks) for leak in own}
+    cosines = enumerate(map(best_cosine, texts, items))
+    expected = {(number, number): cosine for number, cosine in cosines if cosine >= 0.75}
+    assert len(found) == len(expected) > 50
+    assert found == pytest.approx(expected)
+
+
 def test_the_query_finds_every_verbatim_item_and_nothing_unrelated(spark):
     items, texts = {row["item_id"]: row["text"] for row in sample_table("benchmark")}, sample_texts()
 
