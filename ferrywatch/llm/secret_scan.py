@@ -19,11 +19,22 @@ MAX_FINDINGS = 10_000
 CONTEXT_CHARS = 40
 
 # A long token, or a shorter one that is assigned to something. Base64 padding belongs to the token.
-_CANDIDATE = (
+_TOKEN = (
     r"(?<![\w+/-])(?=[\w+/-]{8})"
     r"""(?:(?=[\w+/-]{16})|(?<=[=:] ?["']?)(?!//))"""
     r"[\w+/-]++(?:={1,2}(?![\w\"']))?"
 )
+# What announces a value: credential words, or an assignment that a quote or wide spacing follows.
+_CREDENTIAL = "(?i:auth(?:orization)?|bearer|credentials?|keys?|pass(?:code|phrase|wd|words?)?|pwd|secrets?|tokens?)"
+_LEAD = (
+    rf"""(?>(?:{_CREDENTIAL}(?:\w{{0,{CONTEXT_CHARS}}}+["']?\s*+[=:]++>?|\s++(?i:is|was):?(?=\s)|\s)\s*+)++["']?"""
+    r"""|[=:]>?\s*+["']|[=:](?:\h{2,}+|\t)(?=[\w+/-]{8}))"""
+)
+# An announced value of any length and symbols: up to its closing quote, or else to white space or end punctuation.
+_ANNOUNCED = (
+    rf"(?=[=:abckpstABCKPST]){_LEAD}"
+    r"""(?:(?<=")(?:[^"\\\n]|\\.)++(?=")|(?<=')(?:[^'\\\n]|\\.)++(?=')|[^\s"']*[^\s"'.,;:)\]}>])"""
+)
 _FRAGMENT_CHARS = 4
 
 # Words that announce a credential, and words that announce a harmless look-alike.
@@ -37,7 +48,7 @@ _EXAMPLE_PATHS = r"\bdocs?\b|example|fixture|lock|mock|readme|sample|test|vendor
 def _features() -> dict[str, Column]:
     value, length = F.col("value"), F.length("value")
     before, after, path = (F.lower(F.coalesce(name, F.lit(""))) for name in ("before", "after", "path"))
-    words_before = F.substring_index(F.substring_index(before, "\n", -1), " ", -4)
+    words_before = F.substring_index(F.regexp_replace(F.substring_index(before, "\n", -1), r"\h+", " "), " ", -4)
     words_after = F.substring_index(F.substring_index(after, "\n", 1), " ", 3)
 
     def share(pattern: str) -> Column:
@@ -83,39 +94,48 @@ def _fragments(text: Column) -> Column:
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate: ``doc_id``, ``path``, ``start`` offset, ``value``, and the text ``before`` and ``after``.
 
-    These rows, with a ``label`` added, are what ``fit_secret_filter`` learns from.
+    These rows, with a ``label`` added, are what ``fit_secret_filter`` learns from. Tokens and announced
+    values are searched for separately, so a token inside a quoted value is a candidate by itself too.
     """
+    searches = [
+        F.struct(
+            F.lit(pattern == _ANNOUNCED).alias("announced"),
+            F.regexp_extract_all("text", F.lit(pattern), 0).alias("matches"),
+            F.split("text", pattern).alias("gaps"),
+        )
+        for pattern in (_TOKEN, _ANNOUNCED)
+    ]
     matched = docs.select(
         "doc_id",
         F.col(path).cast("string").alias("path"),
         F.xxhash64("text").alias("version"),
-        F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("values"),
-        F.split("text", _CANDIDATE).alias("gaps"),
+        F.inline(F.array(*searches)),
     )
 
-    def in_context(value: Column, number: Column) -> Column:
+    def in_context(match: Column, number: Column) -> Column:
         gap = F.col("gaps")[number]
+        lead = F.when(F.col("announced"), F.regexp_extract(match, f"^{_LEAD}", 0)).otherwise("")
         return F.struct(
             number.alias("number"),
-            (F.length(gap) + F.length(value)).alias("advance"),
-            value.alias("value"),
-            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
+            (F.length(gap) + F.length(match)).alias("advance"),
+            F.substr(match, F.length(lead) + 1).alias("value"),
+            F.right(F.concat(gap, F.regexp_replace(lead, r"\s+", " ")), F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.col("gaps")[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
     document = ["doc_id", "path", "version"]
-    found = matched.select(*document, F.inline(F.transform("values", in_context))).distinct()
-    in_order = Window.partitionBy(*document).orderBy("number")
+    found = matched.select(*document, "announced", F.inline(F.transform("matches", in_context))).distinct()
+    in_order = Window.partitionBy(*document, "announced").orderBy("number")
     # A long name before a value is a candidate itself, and still has to count as a neighbouring word.
     before = F.concat_ws("", F.lag("value").over(in_order), "before")
-    return found.select(
-        "doc_id",
-        "path",
+    located = found.select(
+        *document,
         (F.sum("advance").over(in_order) - F.length("value")).alias("start"),
         "value",
-        F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
-        "after",
+        F.struct("announced", F.right(before, F.lit(CONTEXT_CHARS)).alias("before"), "after").alias("context"),
     )
+    once = located.groupBy(*document, "start", "value").agg(F.min("context").alias("context"))
+    return once.select("doc_id", "path", "start", "value", "context.before", "context.after")
 
 
 def with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:

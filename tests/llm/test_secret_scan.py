@@ -81,6 +81,25 @@ def test_offsets_count_code_points_in_odd_rows(spark, model):
     assert [row[3] for row in found] == [hashlib.sha256(value.encode()).hexdigest() for value in values]
 
 
+def test_short_and_symbol_laden_values_are_candidates_where_something_announces_them(spark):
+    # These credentials are made up for the test.
+    expected = {
+        "Authorization: Bearer q7Zp1Xk9Lm": ["q7Zp1Xk9Lm"],
+        "é my secret key is q7Zp1Xk9Lm3V.": ["q7Zp1Xk9Lm3V"],
+        'password = "P@ssw0rd!2024" pwd=h!2': ["P@ssw0rd!2024", "h!2"],
+        f"pin ={' ' * 99}'a b\\'#1' code:\tx9Y8z7W6": ["a b\\'#1", "x9Y8z7W6"],
+        'note: "use q7Zp1Xk9Lm3Vb8Ns5Td2 now"': ["use q7Zp1Xk9Lm3Vb8Ns5Td2 now", "q7Zp1Xk9Lm3Vb8Ns5Td2"],
+        f'blob = "{"a! " * 50_000}"': ["a! " * 50_000],
+        'a keyboard and "plain quoted words"': [],
+    }
+
+    found = rows_of(find_candidates(documents(spark, enumerate(expected))), "doc_id", "start", "value")
+
+    assert found == [
+        (number, text.index(value), value) for number, (text, values) in enumerate(expected.items()) for value in values
+    ]
+
+
 def test_features_are_computed_without_python(spark, dictionary):
     featured = with_features(
         find_candidates(as_documents(spark, [("my Token: changeXX9_12zzzz", "a/.env", 0)])), dictionary
