@@ -8,14 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ferrywatch.llm import exchange
+from ferrywatch.llm import exchange, repeats, staging
 from ferrywatch.llm.arrays import offsets_of
 from ferrywatch.llm.queries import repeated_passages
 from ferrywatch.llm.repeats import remove_repeats, repeated_spans
 from ferrywatch.llm.run_length_index import RunLengthIndex
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, sample_texts
-from tests.support import rows_of, sample_dir
+from tests.support import rows_of, sample_dir, shuffle_writes
 
 
 def symbols_of(text: str) -> np.ndarray:
@@ -113,5 +113,24 @@ def test_texts_of_two_letters_where_short_matches_abound(spark, monkeypatch, buc
     )
 
 
+def test_a_corpus_of_stock_phrases_is_shuffled_in_passes_of_bounded_size(spark, monkeypatch):
+    chance = random.Random(3)
+    phrases = [prose(chance, 12)[:35] for _ in range(40)]
+    table = {doc_id: "".join(chance.choices(phrases, k=40)) for doc_id in range(600)}
+    shuffled = []
+
+    def measured(rows, path, write=staging.write_table):
+        with shuffle_writes(spark) as written:
+            stored = write(rows, path)
+        shuffled.append(written["bytes"])
+        return stored
+
+    monkeypatch.setattr(staging, "write_table", measured)
+    monkeypatch.setattr(repeats, "_LEAST_PASS_BYTES", 2**23, raising=False)
+
+    assert by_id(remove_repeats(documents(spark, table))) == without_repeats(table)
+    assert 0 < max(shuffled) < 2**23
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

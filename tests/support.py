@@ -1,10 +1,14 @@
 """Builders for small source tables, and comparisons of results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -177,6 +181,29 @@ def executed_plan(result: DataFrame) -> str:
     return "\n".join(kept)
 
 
+@contextmanager
+def shuffle_writes(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, the ``rows`` and ``bytes`` that it shuffled, from an event log kept just for it."""
+    jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.io.File(folder).toURI(), plain, context.hadoopConfiguration()
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield totals
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for line in Path(folder, "log").read_bytes().splitlines():
+            if written := json.loads(line).get("Task Metrics", {}).get("Shuffle Write Metrics"):
+                totals.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns and equal rows in any order. Doubles may differ by the order of summing only."""
     actual, expected = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
