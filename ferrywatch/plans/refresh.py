@@ -11,7 +11,7 @@ from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.logic import present
 from ferrywatch.operators import marts
 from ferrywatch.operators.core import site_day_core
-from ferrywatch.operators.relational import union_all
+from ferrywatch.operators.relational import broadcast_if_small, union_all
 from ferrywatch.operators.upserts import as_first_versions
 from ferrywatch.operators.weekly import weekly_rollup
 from ferrywatch.plans.incremental import DailyStore
@@ -45,6 +45,7 @@ class SiteScope:
 
     def __init__(self, load: Load, sites: DataFrame | None = None, buckets: Collection[str] | None = None) -> None:
         self._load, self._sites, self._buckets = load, sites, buckets
+        self._wanted = None if sites is None else broadcast_if_small(sites)
 
     @classmethod
     def named_in(cls, load: Load, feeds: Iterable[DataFrame], table: StoredTable) -> "SiteScope":
@@ -54,14 +55,11 @@ class SiteScope:
 
     def read(self, table: StoredTable) -> DataFrame:
         """The table's rows of these sites."""
-        return table.read(self._buckets, self._sites)
+        return table.read(self._buckets, self._wanted)
 
     def write(self, table: ReplacedTable, rows: DataFrame) -> None:
         """Store these sites' new rows in place of their old ones."""
-        if self._sites is not None:
-            table.replace(self._load, self._sites, rows)
-        elif not table.has_load(self._load):
-            table.append(self._load, rows)
+        table.replace(self._load, rows.limit(0) if self._sites is None else self._sites, rows)
 
 
 def pin_settings(folder: Folder, thresholds: Thresholds, buckets: int) -> None:

@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 from ferrywatch.concurrency import run_together
 from ferrywatch.functions.dates import week_start
 from ferrywatch.functions.logic import ColumnOrName, holds
-from ferrywatch.operators.relational import attach, conform, content_digest
+from ferrywatch.operators.relational import attach, broadcast_if_small, conform, content_digest
 from ferrywatch.sources.filesystem import Folder
-from ferrywatch.sources.schemas import TEXT, schema_of, widen
+from ferrywatch.sources.schemas import DATE, TEXT, schema_of, widen
 
 Load = int | str
 
@@ -52,7 +52,8 @@ class StoredTable:
     """A table to which each named load adds its rows once, completely or not at all.
 
     ``partition`` must have few values, like the ``by_...`` expressions here. With ``keeps_further_columns``
-    the table takes on the columns that a load has beyond its schema.
+    the table takes on the columns that a load has beyond its schema. A table that is not ``clustered`` spares
+    its loads a shuffle: each task writes the rows that it holds, at the price of a file per task and partition.
     """
 
     def __init__(
@@ -62,11 +63,13 @@ class StoredTable:
         schema: StructType,
         partition: Column | None = None,
         keeps_further_columns: bool = False,
+        clustered: bool = True,
     ) -> None:
         self.spark = spark
         self._folder, self._declared, self._keeps_further = Folder(spark, path), schema, keeps_further_columns
-        self._partition = F.concat_ws("", F.lit("all") if partition is None else partition.cast("string"))
-        self._clustering = [] if partition is None else [_PART]
+        # Left in its own type, as a writer sorts rows by a number or a date far faster than by text.
+        self._partition = F.lit("all") if partition is None else partition
+        self._clustered, self._clustering = clustered, [] if partition is None else [_PART]
 
     def read(self, partitions: Collection[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only of some partitions, or only those that equal a row of ``matching``.
@@ -101,7 +104,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
-        return {name for (name,) in rows.select(self._partition).distinct().collect()}
+        names = rows.select(F.concat_ws("", self._partition.cast("string")))
+        return {name for (name,) in names.distinct().collect()}
 
     def compact(self) -> None:
         """Fold the whole table into one segment, after which reading it combines nothing."""
@@ -133,13 +137,15 @@ class StoredTable:
         return (rows if partitions is None else rows.where(F.col(_PART).isin(*partitions))).drop(_PART)
 
     def _write(self, tables: dict[str, DataFrame]) -> dict:
-        """Write a segment whose name sorts after all earlier ones. Its files follow its size, not the task count."""
+        """Write a segment whose name sorts after all earlier ones. If clustered, its files follow its size."""
         name = f"{self._state()['commits']:010d}-{uuid.uuid4().hex}"
 
         def write(kind: str) -> None:
             partition, clustering = (self._partition, self._clustering) if kind == "rows" else (F.lit("all"), [])
-            clustered = tables[kind].withColumn(_PART, partition).hint("rebalance", *clustering)
-            clustered.write.partitionBy(_PART).parquet(self._folder / f"{kind}/{_SEGMENT}={name}")
+            rows = tables[kind].withColumn(_PART, partition)
+            if self._clustered:
+                rows = rows.hint("rebalance", *clustering)
+            rows.write.partitionBy(_PART).parquet(self._folder / f"{kind}/{_SEGMENT}={name}")
 
         run_together(self.spark, *[partial(write, kind) for kind in tables])
         return {"name": name, "bytes": sum(self._folder.size_of(f"{kind}/{_SEGMENT}={name}") for kind in tables)}
@@ -218,15 +224,28 @@ class ReplacedTable(StoredTable):
             segment = self._write({"rows": rows, "keys": conform(keys, self._key_schema)})
             self._commit_load(load, segment, rows.schema, digest=None)
 
+    def _keys_in(self, segments: list[dict]) -> DataFrame:
+        replacing = [segment for segment in segments if self._folder.holds(f"keys/{_SEGMENT}={segment['name']}")]
+        return self._scan("keys", replacing, self._key_schema)
+
     def _replaced_keys(self, segments: list[dict]) -> DataFrame:
         """Each key that the segments replace, with the last segment that does."""
-        replacing = [segment for segment in segments if self._folder.holds(f"keys/{_SEGMENT}={segment['name']}")]
-        keys = self._scan("keys", replacing, self._key_schema)
-        return keys.groupBy(*self._key_schema.names).agg(F.max(_SEGMENT).alias("replaced_in"))
+        return self._keys_in(segments).groupBy(*self._key_schema.names).agg(F.max(_SEGMENT).alias("replaced_in"))
 
     def _resolve(self, rows: DataFrame, segments: list[dict]) -> DataFrame:
-        dated = attach(rows, self._replaced_keys(segments[1:]), self._key_schema.names)
-        return dated.where(~holds(F.col(_SEGMENT) < F.col("replaced_in"))).drop(_SEGMENT, "replaced_in")
+        """Only rows that a later load may have replaced are joined: older ones, of the days that such loads name."""
+        if len(segments) < 2:
+            return rows.drop(_SEGMENT)
+        replaced, exposed = self._replaced_keys(segments[1:]), F.col(_SEGMENT) < segments[-1]["name"]
+        if day := next((key.name for key in self._key_schema if key.dataType == DATE), None):
+            # At most one row per calendar day, so it is safe to collect at any scale.
+            days = self._keys_in(segments[1:]).select(F.unix_date(day)).dropna().distinct().collect()
+            exposed &= F.col(day).isin([F.date_from_unix_date(F.lit(number)) for (number,) in days])
+        else:
+            replaced = broadcast_if_small(replaced)
+        dated = attach(rows.where(exposed), replaced, self._key_schema.names)
+        standing = dated.where(~holds(F.col(_SEGMENT) < F.col("replaced_in"))).drop("replaced_in")
+        return rows.where(~holds(exposed)).unionByName(standing).drop(_SEGMENT)
 
     def _folded(self, segments: list[dict], state: dict[str, Any]) -> dict[str, DataFrame]:
         over_older = segments if len(segments) < len(state["segments"]) else []
