@@ -4,15 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrywatch.columns import SITE_DAY
-from ferrywatch.functions.logic import present
+from ferrywatch.functions.logic import named, present
 from ferrywatch.operators.checks import ROW_CHECKS
-from ferrywatch.operators.relational import attach
+from ferrywatch.operators.relational import BROADCAST_ROW_LIMIT, attach, broadcast_if_small
 from ferrywatch.sources.schemas import DAILY, EVENTS, Source
+from ferrywatch.sources.workspace import materialize
 
 MISSING_KEY = "missing_site_or_date"
 CONFLICTING_VERSIONS = "conflicting_versions"
 
 
+def without_copies(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The distinct rows, found by shuffling a hash of each row and then only the rows that share theirs.
+
+    Those are compared in full, so a collision loses nothing. If more than ``row_limit`` hashes are
+    shared, they are too many to send to every executor, and all rows are compared.
+    """
+    row_hash, shared_hash = F.xxhash64(*map(named, rows.columns)), F.col("_shared_hash")
+    shared = materialize(rows.groupBy(row_hash.alias("_shared_hash")).count().where("count > 1").drop("count"))
+    if shared.count() > row_limit:
+        return rows.distinct()
+    alone, alike = (rows.join(F.broadcast(shared), row_hash == shared_hash, how) for how in ("left_anti", "left_semi"))
+    return alone.union(alike.distinct())
+
+
 def triage(source: Source, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a source into its kept rows and its quarantined rows, the latter with table and reason.
 
@@ -26,9 +41,9 @@ def triage(source: Source, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_faulty = F.coalesce(*faults).isNotNull()
 
     refused = rows.where(is_faulty).withColumn("reason", F.concat_ws(",", *faults))
-    kept = rows.where(~is_faulty).distinct()
+    kept = without_copies(rows.where(~is_faulty))
     if source is DAILY:
-        contested = kept.groupBy(*SITE_DAY).count().where("count > 1").select(*SITE_DAY)
+        contested = broadcast_if_small(materialize(kept.groupBy(*SITE_DAY).count().where("count > 1").drop("count")))
         marked = attach(kept, contested.withColumn("reason", F.lit(CONFLICTING_VERSIONS)), SITE_DAY)
         kept = marked.where(~present("reason")).drop("reason")
         refused = refused.unionByName(marked.where(present("reason")))
