@@ -1,10 +1,10 @@
 """Date the lasting changes that are too small to raise a flag."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferrywatch.columns import KPIS, LATENCY, SITE, SITE_DAY, Kpi
-from ferrywatch.functions.logic import one_row_each, present
+from ferrywatch.columns import KPIS, LATENCY, SITE, Kpi
+from ferrywatch.functions.logic import one_row_each
 
 MIN_SEGMENT_DAYS = 7
 MIN_SCORE = 8.0
@@ -18,79 +18,95 @@ _CLIP_RANK = 3
 _SERIES = [*SITE, "metric"]
 
 
-def _readings(site_days: DataFrame) -> DataFrame:
-    """Each series' possible readings as ``x``, its strays pulled in, with the number of impossible ones."""
+def _with_values(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add columns that are computed once per row. Spark may repeat a plain one for every element of an array."""
+    return rows.select("*", one_row_each([values]))
 
-    def reading(kpi: Kpi) -> dict[str, Column]:
-        value = F.col(kpi.column)
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _series(site_days: DataFrame) -> DataFrame:
+    """One row per series: its possible ``readings`` by date, strays pulled in, and the number of impossible ones.
+
+    A site has at most one row per calendar day, so a series fits in a row however large the fleet.
+    """
+
+    def series(kpi: Kpi) -> dict[str, Column]:
+        def is_possible(day: Column) -> Column:
+            return day[kpi.column] > 0 if kpi is LATENCY else day[kpi.column].between(0, 100)
+
+        possible = F.filter("days", is_possible)
         # In hundredths every KPI is a whole number, so the sums are exact and ties break the same way each run.
         return {
             "metric": F.lit(kpi.name),
             "up_is_worse": F.lit(kpi.higher_is_worse),
-            "possible": value > 0 if kpi is LATENCY else value.between(0, 100),
-            "x": F.rint(value * 100),
+            "impossible_days": F.size(F.filter("days", lambda day: ~is_possible(day))).cast("long"),
+            "dates": possible["event_date"],
+            "raw": F.transform(possible[kpi.column], lambda value: F.rint(value * 100)),
         }
 
-    whole = Window.partitionBy(*_SERIES).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    low, high = (F.nth_value("x", _CLIP_RANK).over(whole.orderBy(way("x"))) for way in (F.asc, F.desc))
-    return (
-        site_days.where(~F.col("any_flag"))
-        .select(*SITE_DAY, one_row_each(map(reading, KPIS)))
-        .where(present("x"))
-        .withColumn("impossible_days", F.count_if(~F.col("possible")).over(whole))
-        .where("possible")
-        .withColumn("x", F.greatest(F.least("x", high), low))
-        .withColumn("t", F.datediff("event_date", F.min("event_date").over(whole)).cast("double"))
+    days = F.sort_array(F.collect_list(F.struct("event_date", *[kpi.column for kpi in KPIS])))
+    sites = site_days.where(~F.col("any_flag")).groupBy(*SITE).agg(days.alias("days"))
+    low, high = (F.get(F.sort_array("raw", ascending), _CLIP_RANK - 1) for ascending in (True, False))
+    bounded = _with_values(sites.select(*SITE, one_row_each(map(series, KPIS))), low=low, high=high)
+    return _with_values(
+        bounded,
+        readings=F.transform("raw", lambda value: F.greatest(F.least(value, "high"), "low")),
+        times=F.transform("dates", lambda date: F.datediff(date, F.get("dates", 0)).cast("double")),
     )
 
 
 def level_shifts(site_days: DataFrame, min_days: int = MIN_SEGMENT_DAYS, min_score: float = MIN_SCORE) -> DataFrame:
     """Per site and KPI, the date that best splits its unflagged days into two levels, if that is a lasting step.
 
-    Every date is tried at once from running sums, and scored by the t statistic of the means on either
+    Every date is tried in one pass from running sums, and scored by the t statistic of the means on either
     side. Picking the best of many dates inflates that score, which is why the bar is set so high. The
     step must also fit better than a steady drift, and the latest days must still be at the new level.
     """
-    x, t = F.col("x"), F.col("t")
-    by_date = Window.partitionBy(*_SERIES).orderBy("event_date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    x, t, days = F.col("readings"), F.col("times"), F.size("readings")
 
-    def on_both_sides(name: str, measure: Column) -> dict[str, Column]:
-        return {f"{name}_before": measure.over(earlier), f"{name}_after": measure.over(whole) - measure.over(earlier)}
+    def products(left: Column, right: Column) -> Column:
+        return _sum(F.zip_with(left, right, lambda first, second: first * second))
 
     def centred(left: Column, right: Column) -> Column:
-        return F.sum(left * right).over(whole) - F.sum(left).over(whole) * F.avg(right).over(whole)
-
-    sums = on_both_sides("days", F.count(x)) | on_both_sides("sum", F.sum(x))
-    sums["squares"] = F.sum(x * x).over(whole)
-    sums["left_by_trend"] = centred(x, x) - F.try_divide(centred(x, t) * centred(x, t), centred(t, t))
-    sums["latest"] = F.avg(F.when(F.isnull("beyond"), x)).over(whole)
-
-    days_before, days_after = F.col("days_before"), F.col("days_after")
-    before, after = F.col("sum_before") / days_before, F.col("sum_after") / days_after
-    left_by_step = F.col("squares") - F.col("sum_before") * before - F.col("sum_after") * after
-    # A perfectly steady series still varies by the hundredth that it is rounded to.
-    variance = F.greatest(left_by_step / (days_before + days_after - 2), F.lit(1.0))
-    is_step = F.col("left_by_trend") - left_by_step >= STEP_OVER_TREND * variance
-    lasts = F.abs(F.col("latest") - after) < F.abs(F.col("latest") - before)
-    split = F.struct(
-        (F.abs(after - before) / F.sqrt(variance / days_before + variance / days_after)).alias("score"),
-        F.col("event_date").alias("shift_date"),
+        return products(left, right) - _sum(left) * (_sum(right) / days)
+
+    def fit(split: Column) -> tuple[Column, Column, Column, Column]:
+        """The means before and after a split, the squares that they leave unexplained, and the variance."""
+        sum_before, sum_after = split["sum_before"], F.col("total") - split["sum_before"]
+        before, after = sum_before / split["days_before"], sum_after / (days - split["days_before"])
+        left_by_step = F.col("squares") - sum_before * before - sum_after * after
+        # A perfectly steady series still varies by the hundredth that it is rounded to.
+        return before, after, left_by_step, F.greatest(left_by_step / (days - 2), F.lit(1.0))
+
+    def running(days_before: Column, sum_before: Column, best: Column) -> Column:
+        return F.struct(days_before.alias("days_before"), sum_before.alias("sum_before"), best.alias("best"))
+
+    def try_split(split: Column, reading: Column) -> Column:
+        days_before, sum_before = split["days_before"], split["sum_before"]
+        before, after, _, variance = fit(split)
+        score = F.abs(after - before) / F.sqrt(variance / days_before + variance / (days - days_before))
+        scored = F.struct(score.alias("score"), days_before.alias("days_before"), sum_before.alias("sum_before"))
+        allowed = F.least(days_before, days - days_before) >= max(min_days, 1)
+        return running(days_before + 1, sum_before + reading, F.greatest(split["best"], F.when(allowed, scored)))
+
+    start = running(F.lit(0), F.lit(0.0), F.lit(None).cast("struct<score:double,days_before:int,sum_before:double>"))
+    summed = _with_values(_series(site_days), total=_sum(x), squares=products(x, x))
+    searched = _with_values(summed, best=F.aggregate(x, start, try_split)["best"])
+
+    before, after, left_by_step, variance = fit(F.col("best"))
+    left_by_trend = centred(x, x) - F.try_divide(centred(x, t) * centred(x, t), centred(t, t))
+    latest = _sum(F.slice(F.reverse(x), 1, CONFIRMING_DAYS)) / F.least(days, F.lit(CONFIRMING_DAYS))
+    is_step = left_by_trend - left_by_step >= STEP_OVER_TREND * variance
+    lasts = F.abs(latest - after) < F.abs(latest - before)
+    return searched.where(F.when(F.col("best.score") >= min_score, is_step & lasts)).select(
+        *_SERIES,
+        "best.score",
+        F.get("dates", F.col("best.days_before")).alias("shift_date"),
         (before / 100).alias("mean_before"),
         (after / 100).alias("mean_after"),
         ((after > before) == F.col("up_is_worse")).alias("worsened"),
         "impossible_days",
-        (is_step & lasts).alias("confirmed"),
-    )
-    return (
-        _readings(site_days)
-        .withColumn("beyond", F.lead("x", CONFIRMING_DAYS).over(by_date))
-        .withColumns(sums)
-        .where(F.least(days_before, days_after) >= min_days)
-        .groupBy(*_SERIES)
-        .agg(F.max(split).alias("best"))
-        .select(*_SERIES, "best.*")
-        .where(F.col("confirmed") & (F.col("score") >= min_score))
-        .drop("confirmed")
     )

@@ -132,6 +132,12 @@ def test_failure_hours_are_counted_before_the_events_are_shuffled_or_joined(spar
     assert "partial_count" in next(line for line in reversed(plan[:scan]) if re.search("Aggregate|Exchange|Join", line))
 
 
+def test_level_shifts_buffer_no_rows_once_a_site_is_split_into_its_series(spark, odd_dir):
+    plan = plan_of(catalog()["kpi_level_shifts"](spark, odd_dir))
+
+    assert not re.search(r"\b(Sort|Window|Exchange) ", plan[: plan.rindex("Generate")])
+
+
 def test_the_audit_reads_the_text_of_landed_files_once(spark):
     plan = plan_of(catalog()["extract_file_audit"](spark, sample_dir("sf0.001")))
 
