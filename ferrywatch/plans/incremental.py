@@ -60,11 +60,11 @@ class _KeyedStore:
 
     def apply(self, load: Load, rows: DataFrame) -> bool:
         """Upsert new, late and restated rows."""
-        keyed = present(*self._keys)
+        keyed, origin = present(*self._keys), self.table.digest_of(rows)
         applied = run_together(
             self.table.spark,
-            lambda: self.quarantine.append(load, rows.where(~keyed)),
-            lambda: self.table.append(load, rows.where(keyed)),
+            lambda: self.quarantine.append(load, rows.where(~keyed), origin),
+            lambda: self.table.append(load, rows.where(keyed), origin),
         )
         return any(applied)
 
@@ -95,8 +95,9 @@ class EventStore(_KeyedStore):
     """The batch events with one current row per id, so that a rerun replaces its failure."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        # Combining a load already deals its rows evenly by id, so they need no second shuffle to be written.
         super().__init__(
-            MergedTable(spark, f"{path}/events", schemas.EVENTS.schema, combine=current_events),
+            MergedTable(spark, f"{path}/events", schemas.EVENTS.schema, clustered=False, combine=current_events),
             StoredTable(spark, f"{path}/quarantine", schemas.EVENTS.schema),
             ["transfer_id"],
         )

@@ -82,18 +82,26 @@ class StoredTable:
             rows = attach(rows, matching, matching.columns, "left_semi")
         return self._resolve(rows, state["segments"])
 
-    def append(self, load: Load, rows: DataFrame) -> bool:
-        """Add a load's rows, or return False if that was done before. Raises ``LoadConflict`` if they were others."""
+    def append(self, load: Load, rows: DataFrame, origin: str | None = None) -> bool:
+        """Add a load's rows, or return False if that was done before. Raises ``LoadConflict`` if they were others.
+
+        ``origin`` is a digest of what the rows are made from. A repeat that has the same one computes no rows.
+        """
         rows = conform(rows, self._declared, self._keeps_further)
         if receipt := self._receipt(load):
-            if receipt["digest"] != content_digest(rows):
+            same_origin = origin is not None and origin == receipt.get("origin")
+            if not same_origin and receipt["digest"] != content_digest(rows):
                 raise LoadConflict(f"{self._folder.path} has taken other rows as load {load}; give these a new name")
             return False
         segment = self._write({"rows": rows})
         stored = self._scan("rows", [segment], rows.schema).drop(_SEGMENT)
-        self._commit_load(load, segment, rows.schema, content_digest(stored))
+        self._commit_load(load, segment, rows.schema, content_digest(stored), origin)
         return True
 
+    def digest_of(self, rows: DataFrame) -> str:
+        """A checksum of the rows in the columns that the table takes, to serve as a load's ``origin``."""
+        return content_digest(conform(rows, self._declared, self._keeps_further))
+
     def has_load(self, load: Load) -> bool:
         """Whether the load has been applied."""
         return self._receipt(load) is not None
@@ -168,14 +176,17 @@ class StoredTable:
         number = state["commits"] + 1
         self._folder.publish_note(f"_commits/{number}.json", state | changes | {"commits": number})
 
-    def _commit_load(self, load: Load, segment: dict, schema: StructType, digest: str | None) -> None:
+    def _commit_load(
+        self, load: Load, segment: dict, schema: StructType, digest: str | None, origin: str | None = None
+    ) -> None:
         state = self._state()
         # A commit vouches for the latest load only, so the one before gets a receipt of its own first.
         if state["load"] is not None:
-            self._folder.settle_note(note_of(state["load"]), lambda: {"digest": state["digest"]})
+            receipt = {"digest": state["digest"], "origin": state.get("origin")}
+            self._folder.settle_note(note_of(state["load"]), lambda: receipt)
         widened = widen(StructType.fromJson(state["schema"]), schema).jsonValue()
-        self._commit(state, load=str(load), digest=digest, schema=widened, segments=[*state["segments"], segment])
-        segments = self._state()["segments"]
+        segments = [*state["segments"], segment]
+        self._commit(state, load=str(load), digest=digest, origin=origin, schema=widened, segments=segments)
         for first in range(len(segments) - SEGMENTS_PER_FOLD + 1):
             sizes = [segment["bytes"] for segment in segments[first:]]
             if 2 * max(sizes) <= sum(sizes):
@@ -199,8 +210,8 @@ class MergedTable(StoredTable):
         super().__init__(*arguments, **options)
         self._combine = combine
 
-    def append(self, load: Load, rows: DataFrame) -> bool:
-        return super().append(load, self._combine(conform(rows, self._declared, self._keeps_further)))
+    def append(self, load: Load, rows: DataFrame, origin: str | None = None) -> bool:
+        return super().append(load, self._combine(conform(rows, self._declared, self._keeps_further)), origin)
 
     def _resolve(self, rows: DataFrame, segments: list[dict]) -> DataFrame:
         rows = rows.drop(_SEGMENT)

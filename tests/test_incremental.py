@@ -26,6 +26,7 @@ from tests.support import (
     frame,
     model_of,
     rows_of,
+    shuffle_writes,
     steady,
     update,
     values_of,
@@ -144,6 +145,19 @@ def test_a_rerun_replaces_its_failure_whole(spark, tmp_path):
     assert store.quarantine.read().count() == 1
 
 
+def test_a_load_of_events_is_shuffled_once_and_its_replay_not_at_all(spark, tmp_path):
+    store, events = EventStore(spark, str(tmp_path)), [event("A", at(0), transfer_id=n) for n in range(2_000)]
+
+    with shuffle_writes(spark) as written:
+        loads = [("first", events), ("second", events[:1]), ("first", events[::-1])]
+        assert [store.apply(load, frame(spark, EVENTS, rows)) for load, rows in loads] == [True, True, False]
+
+    assert 2_000 <= written["rows"] < 2_500
+    assert not store.apply("first", frame(spark, EVENTS, events + events[:1]))
+    with pytest.raises(LoadConflict):
+        store.apply("first", frame(spark, EVENTS, events[1:]))
+
+
 def test_a_load_of_events_writes_only_its_own_rows(spark, tmp_path):
     def batches(ids):
         return frame(spark, EVENTS, [event("A", at(0), transfer_id=n * 10**9) for n in ids])
