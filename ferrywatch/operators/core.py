close_landed_week: reuse what is already computed

Symptom: Closing a week summarized and joined the whole history of its sites again, read the replaced core beside the new one, parsed landed files twice and built the scorecard twice.
Evidence: On 0.11 GB of tables it read 51,845,052 rows in 193 stages and shuffled 483 MB, at 1,997 CPU s a GB and 0.46 GB of disk. The load's core alone read 6,955,930 rows and shuffled 193 MB.
Fix: Only landed days are summarized and joined; other days keep their stored diagnostics and get new baselines and flags, unless an earlier load was left unfinished. Flagged days and weeks read the rows just written, one job per kind parses the files, and the report and the result share one scorecard.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3128 -> 2782 s, shuffle 4.40 -> 3.30 GB, spill 0.22 -> 0.00 GB, read 18.10 -> 14.03 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 11545 -> 9036 s, shuffle 31.80 -> 24.38 GB, spill 16.35 -> 14.43 GB, read 103.17 -> 76.85 GB, longest task 48 -> 42 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 3065 -> 2657 s, shuffle 5.25 -> 3.43 GB, spill 0.10 -> 0.00 GB, read 20.75 -> 13.82 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -10,7 +10,7 @@ from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.kpis import baseline_of, deviates, funnel_rate_columns, retries_deviate, worst_of
 from ferrywatch.functions.logic import any_of, present
 from ferrywatch.operators.fan_out import attach_marts, refuse_fan_out
-from ferrywatch.operators.relational import attach, join_in_place
+from ferrywatch.operators.relational import attach, join_in_place, union_all
 
 JUDGEMENT_COLUMNS = [*KPI_COLUMNS, *BASELINES, *FLAGS, "any_flag"]
 
@@ -60,14 +60,21 @@ def site_day_core(
     entity: Sequence[str] = SITE,
     *,
     vetted: bool = False,
+    unchanged: DataFrame | None = None,
 ) -> DataFrame:
     """Every daily row with its rates, batch and rule diagnostics, baselines and flags.
 
     The daily extract decides which rows exist. A mart that would multiply one fails the job, unless the
     marts are ``vetted``: known to have one row per site-day, which saves the check.
+
+    ``unchanged`` are rows of an earlier core, for site-days that ``daily`` leaves out. They keep their rates
+    and diagnostics, count towards the baselines, and are flagged afresh.
     """
     rated = funnel_rates(daily)
     diagnosed = attach_marts(rated, {"batch mart": batch_mart, "rule summary": rule_days}, vetted)
+    if unchanged is not None:
+        unjudged = unchanged.drop(*BASELINES, *FLAGS, "any_flag")
+        rated, diagnosed = union_all([rated, unjudged]), union_all([diagnosed, unjudged])
     return with_flags(attach(diagnosed, site_baselines(rated, entity), entity), thresholds)
 
 

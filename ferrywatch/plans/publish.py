@@ -1,5 +1,7 @@
 """Publish the stakeholder report and the series behind its trend chart."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrywatch.columns import SITE_DAY
@@ -20,12 +22,21 @@ REPORT = "scorecard"
 TRENDS = "kpi_trend_series"
 
 
-def report_of(core: DataFrame, weekly: DataFrame) -> DataFrame:
-    """The report's lines, sorted across the cluster, from the built models."""
+def latest_scorecard(core: DataFrame, weekly: DataFrame) -> tuple[date | None, DataFrame]:
+    """The latest week of the built models, and its scorecard."""
+    week = latest_week(core)
+    return week, site_scorecard(weekly, baselines_in(core), week)
+
+
+def report_of(core: DataFrame, weekly: DataFrame, latest: tuple[date | None, DataFrame] | None = None) -> DataFrame:
+    """The report's lines, sorted across the cluster, from the built models.
+
+    ``latest`` is their ``latest_scorecard``, if the caller has it already.
+    """
 
     def latest_figures() -> tuple[DataFrame, DataFrame]:
-        week = latest_week(core)
-        return scorecard_display(site_scorecard(weekly, baselines_in(core), week)), fleet_summary(weekly, week)
+        week, scorecard = latest or latest_scorecard(core, weekly)
+        return scorecard_display(scorecard), fleet_summary(weekly, week)
 
     def incidents() -> DataFrame:
         return checkpoint(incident_digest(incident_evidence(core, last_date_of(core))))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from itertools import count
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +110,19 @@ class StoredTable:
         """The name of the latest load, or None before the first."""
         return self._state()["load"]
 
+    def loads(self) -> set[str]:
+        """The names of all loads that have been applied."""
+        noted = [name.removeprefix("load-").removesuffix(".json") for name in self._folder.names_in("_loads")]
+        return {*map(unquote, noted), self.last_load()} - {None}
+
+    def written_by(self, load: Load) -> DataFrame | None:
+        """The rows that a load wrote, or None if another load or a fold has followed it."""
+        state = self._state()
+        before = self._folder.read_note(f"_commits/{state['commits'] - 1}.json") or {}
+        if state["load"] != str(load) or before.get("load") == str(load):
+            return None
+        return self._scan("rows", state["segments"][-1:], StructType.fromJson(state["schema"])).drop(_SEGMENT)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
         names = rows.select(F.concat_ws("", self._partition.cast("string")))

@@ -182,9 +182,9 @@ def executed_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def shuffle_writes(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, the ``rows`` and ``bytes`` that it shuffled, from an event log kept just for it."""
-    jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+def task_metrics(spark: SparkSession) -> Iterator[list[dict]]:
+    """Once the block ends, the metrics of each task that it ran, from an event log kept just for it."""
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -194,14 +194,29 @@ def shuffle_writes(spark: SparkSession) -> Iterator[Counter]:
         context.listenerBus().waitUntilEmpty()
         context.addSparkListener(log)
         try:
-            yield totals
+            yield tasks
             context.listenerBus().waitUntilEmpty()
         finally:
             context.removeSparkListener(log)
             log.stop()
         for line in Path(folder, "log").read_bytes().splitlines():
-            if written := json.loads(line).get("Task Metrics", {}).get("Shuffle Write Metrics"):
-                totals.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
+            if metrics := json.loads(line).get("Task Metrics"):
+                tasks.append(metrics)
+
+
+def rows_read(tasks: Iterable[dict]) -> int:
+    """The rows that the tasks of ``task_metrics`` scanned."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+@contextmanager
+def shuffle_writes(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, the ``rows`` and ``bytes`` that it shuffled."""
+    totals = Counter()
+    with task_metrics(spark) as tasks:
+        yield totals
+    for written in (task["Shuffle Write Metrics"] for task in tasks):
+        totals.update(rows=written["Shuffle Records Written"], bytes=written["Shuffle Bytes Written"])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -18,9 +18,11 @@ from tests.support import (
     landed,
     model_of,
     rows_of,
+    rows_read,
     rule,
     shuffle_writes,
     steady,
+    task_metrics,
     values_of,
 )
 
@@ -92,3 +94,48 @@ def test_stored_events_are_never_shuffled_for_a_load_of_other_days(spark, settin
 
     assert stored == [(-3, "A"), (-3, "A"), (-2, "A"), (-1, "B"), (-1, None), *[(n, "A") for n in range(20_000)]]
     assert 0 < written["rows"] < 1_000
+
+
+def test_a_load_reads_no_rule_results_of_other_days_and_its_scorecard_no_model(spark, tmp_path):
+    rules = [rule("A", number % 7, f"R-{number}", 1) for number in range(20_000)]
+    files = frame(spark, LANDED_FILES, [landed(1, "daily", csv_text(steady("A", [7])))])
+    history = History(spark, str(tmp_path / "store"), buckets=1)
+    history.seed(model_of(spark, transfer_daily=steady("A", range(7)), quality_results=rules).extracts)
+
+    with task_metrics(spark) as closing:
+        closed = close_week(history, "week", files, OutputFolder(spark, str(tmp_path)))
+    with task_metrics(spark) as reading:
+        assert rows_of(closed.scorecard, "site_id", "status") == [("A", "OK")]
+
+    assert rows_read(closing) < 1.1 * len(rules), "only the checks need the stored rule results"
+    assert rows_read(reading) <= 1
+
+
+def test_the_core_follows_loads_of_one_source_of_nothing_and_those_left_unfinished(spark, tmp_path, monkeypatch):
+    days = [*steady("A", [0, 0, 1, 2]), daily("A", None, p95=900), daily(None, 1), daily("B", 1, received=None)]
+    events, rules = [event("A", at(0), retries=2), event("B", at(1))], [rule("A", 0, None, 30), rule("A", 3, "R-1", 40)]
+    history = History(spark, str(tmp_path), buckets=1)
+    history.seed(model_of(spark, transfer_daily=days, transfer_events=events, quality_results=rules).extracts)
+
+    def load(name, kind, stored, new_rows):
+        stored += new_rows
+        history.load_files(name, frame(spark, LANDED_FILES, [landed(1, kind, csv_text(new_rows))] if new_rows else []))
+
+    def assert_as_rebuilt():
+        rebuilt = model_of(spark, transfer_daily=days, transfer_events=events, quality_results=rules)
+        assert_same_rows(history.models[CORE].read(), rebuilt.core)
+        assert_same_rows(history.models[FLAGGED].read(), rebuilt.core.where("any_flag"))
+
+    load("late/batch", "events", events, [event("A", at(1), "failed")])
+    load("late days", "daily", days, steady("A", [3] * 6, p95=100))
+    load("nothing", "daily", days, [])
+    assert_as_rebuilt()
+    assert history.models[CORE].loads() >= {"late/batch", "late days", "nothing"}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(History, "_refresh_sites", lambda *_: None)
+        load("unfinished", "quality", rules, [rule("A", 2, "R-2", 50)])
+    load("next", "daily", days, steady("A", [4]))
+    assert_as_rebuilt()
+    history.models[CORE].compact()
+    assert history.models[CORE].written_by("next") is None
