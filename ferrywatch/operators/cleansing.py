rebuild_with_quarantine: clean each source in three scans

Symptom: Cleaning scanned events and rule results six times and daily rows ten times, because copies, faults, contradictions and row counts each went back to the whole table.
Evidence: On 0.10 GB of tables the query read 79,899,799 rows in 101 stages and shuffled 312 MB. Cleaning accounted for 57,893,621 of those rows.
Fix: One scan hashes and counts the rows, one stores those that are faulty or may repeat, and one writes the rest. The quarantine, the copies and the contradictions come from the stored rows, and the other counts from the writes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2004 -> 1965 s, shuffle 2.95 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 5.78 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7820 -> 6150 s, shuffle 20.98 -> 20.60 GB, spill 3.84 -> 4.08 GB, read 42.32 -> 33.28 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1937 -> 2329 s, shuffle 3.06 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 5.79 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,9 +1,13 @@
 """Sort source rows into those fit to build from and those to set aside. Nothing is repaired."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ferrywatch.columns import SITE_DAY
+from ferrywatch.functions.arithmetic import total
 from ferrywatch.functions.logic import named, present
 from ferrywatch.operators.checks import ROW_CHECKS
 from ferrywatch.operators.relational import BROADCAST_ROW_LIMIT, attach, broadcast_if_small
@@ -14,37 +18,72 @@ MISSING_KEY = "missing_site_or_date"
 CONFLICTING_VERSIONS = "conflicting_versions"
 
 
-def without_copies(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The distinct rows, found by shuffling a hash of each row and then only the rows that share theirs.
+@dataclass(frozen=True)
+class Sifted:
+    """A table's rows in three parts: ``alone`` ones repeat no other, ``alike`` ones may, and the ``faulty``."""
+
+    alone: DataFrame
+    alike: DataFrame
+    faulty: DataFrame
+
 
-    Those are compared in full, so a collision loses nothing. If more than ``row_limit`` hashes are
-    shared, they are too many to send to every executor, and all rows are compared.
+def sift(
+    rows: DataFrame,
+    columns: Sequence[str],
+    is_faulty: Column,
+    row_limit: int = BROADCAST_ROW_LIMIT,
+    seen: Observation | None = None,
+) -> Sifted:
+    """Set apart the rows that are faulty or may equal another in ``columns``, shuffling only a hash of each.
+
+    One scan stores both kinds, so that looking at them takes no further one. If more than ``row_limit``
+    hashes are shared, they are too many to send to every executor, and all sound rows count as alike.
+    ``seen`` is told the number of ``rows``.
     """
-    row_hash, shared_hash = F.xxhash64(*map(named, rows.columns)), F.col("_shared_hash")
-    shared = materialize(rows.groupBy(row_hash.alias("_shared_hash")).count().where("count > 1").drop("count"))
+    row_hash, sound = F.xxhash64(*map(named, columns)), rows.where(~is_faulty)
+    counts = rows.groupBy(F.when(~is_faulty, row_hash).alias("_shared_hash")).count()
+    if seen is not None:
+        counts = counts.observe(seen, total("count").alias("rows"))
+    shared = materialize(counts.where(present("_shared_hash") & (F.col("count") > 1)).drop("count"))
     if shared.count() > row_limit:
-        return rows.distinct()
-    alone, alike = (rows.join(F.broadcast(shared), row_hash == shared_hash, how) for how in ("left_anti", "left_semi"))
-    return alone.union(alike.distinct())
+        return Sifted(sound.limit(0), sound, rows.where(is_faulty))
+
+    lookup, same_hash = F.broadcast(shared), row_hash == F.col("_shared_hash")
+    marked = rows.join(lookup, same_hash, "left")
+    doubtful = materialize(marked.where(is_faulty | present("_shared_hash")).drop("_shared_hash"))
+    return Sifted(sound.join(lookup, same_hash, "left_anti"), doubtful.where(~is_faulty), doubtful.where(is_faulty))
+
+
+def without_copies(rows: DataFrame | Sifted, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The distinct rows of a table, or the distinct sound rows of one that has been sifted already.
+
+    Only rows that share their hash are shuffled. They are compared in full, so a collision loses nothing.
+    """
+    sifted = rows if isinstance(rows, Sifted) else sift(rows, rows.columns, F.lit(False), row_limit)
+    return sifted.alone.union(sifted.alike.distinct())
 
 
-def triage(source: Source, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def triage(source: Source, rows: DataFrame, seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a source into its kept rows and its quarantined rows, the latter with table and reason.
 
     Rows that fail a row-level check or lack their key are quarantined first. Of the rest, exact
     copies are reduced to one. Daily rows that then still share a site-day contradict each other, and
-    as nothing says which is right they are all quarantined.
+    as nothing says which is right they are all quarantined. ``seen`` is told the number of ``rows``.
     """
     keys = ["event_ts_utc", "site_id"] if source is EVENTS else SITE_DAY
     faults = [F.when(check.row_fails(), check.name) for check in ROW_CHECKS[source]]
     faults.append(F.when(~present(*keys), MISSING_KEY))
     is_faulty = F.coalesce(*faults).isNotNull()
 
-    refused = rows.where(is_faulty).withColumn("reason", F.concat_ws(",", *faults))
-    kept = without_copies(rows.where(~is_faulty))
+    # Copies of a daily row share its site-day too, so one search finds them and the contradictions.
+    sifted = sift(rows, SITE_DAY if source is DAILY else rows.columns, is_faulty, seen=seen)
+    refused = sifted.faulty.withColumn("reason", F.concat_ws(",", *faults))
+    kept = without_copies(sifted)
     if source is DAILY:
-        contested = broadcast_if_small(materialize(kept.groupBy(*SITE_DAY).count().where("count > 1").drop("count")))
-        marked = attach(kept, contested.withColumn("reason", F.lit(CONFLICTING_VERSIONS)), SITE_DAY)
-        kept = marked.where(~present("reason")).drop("reason")
-        refused = refused.unionByName(marked.where(present("reason")))
+        versions = sifted.alike.distinct()
+        repeated = versions.groupBy(*SITE_DAY).count().where("count > 1").drop("count")
+        contested = broadcast_if_small(materialize(repeated))
+        kept = attach(kept, contested, SITE_DAY, "left_anti")
+        conflicting = attach(versions, contested, SITE_DAY, "left_semi")
+        refused = refused.unionByName(conflicting.withColumn("reason", F.lit(CONFLICTING_VERSIONS)))
     return kept, refused.withColumn("source_table", F.lit(source.name))

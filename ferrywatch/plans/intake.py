@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ferrywatch.concurrency import run_together
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
@@ -79,11 +79,10 @@ def clean_extracts(extracts: Extracts, output: OutputFolder) -> list[CleaningCou
 
     def clean(source: Source) -> CleaningCounts:
         rows = extracts.whole_table(source)
-        _write_both(output, source, *triage(source, rows))
-        kept, quarantined, read = run_together(
-            output.spark, output.read(table_name(source)).count, output.read(quarantine_name(source)).count, rows.count
-        )
-        counts = CleaningCounts(source.name, kept, quarantined, dropped_copies=read - kept - quarantined)
+        seen = Observation()
+        _write_both(output, source, *triage(source, rows, seen))
+        kept, quarantined = output.row_count(table_name(source)), output.row_count(quarantine_name(source))
+        counts = CleaningCounts(source.name, kept, quarantined, dropped_copies=seen.get["rows"] - kept - quarantined)
         log.info("%s", counts)
         return counts
 

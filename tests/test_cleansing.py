@@ -1,12 +1,33 @@
 """Copies are dropped exactly, and rows that have none stay where they are."""
 
 import random
+from functools import partial
 
 import pytest
 
+from ferrywatch import ExtractFolder, OutputFolder
 from ferrywatch.operators import cleansing
-from ferrywatch.sources.schemas import EVENTS
-from tests.support import assert_same_rows, at, event, frame, rows_of, shuffle_writes
+from ferrywatch.plans.intake import clean_extracts
+from ferrywatch.sources.schemas import DAILY, EVENTS
+from tests.support import (
+    assert_same_rows,
+    at,
+    daily,
+    event,
+    frame,
+    model_of,
+    rows_of,
+    rows_read,
+    rule,
+    shuffle_writes,
+    steady,
+    task_metrics,
+    write_extracts,
+)
+
+
+def tallies(extracts, output: OutputFolder) -> list[tuple[int, int, int]]:
+    return [(counts.kept, counts.quarantined, counts.dropped_copies) for counts in clean_extracts(extracts, output)]
 
 
 def test_rows_without_a_copy_are_not_shuffled_whole(spark):
@@ -28,3 +49,38 @@ def test_different_rows_with_one_hash_both_stay(spark, row_limit):
     rows = spark.createDataFrame(distinct + distinct[2:], "`a.b` long, count long")
 
     assert rows_of(cleansing.without_copies(rows, row_limit)) == distinct
+
+
+def test_cleaning_scans_each_source_three_times(spark, tmp_path):
+    folder = write_extracts(
+        tmp_path / "in",
+        transfer_daily=[*steady("A", range(1_000)), daily("A", 0), daily("A", 1, p95=1), daily("A", None)],
+        transfer_events=[*(event("A", at(0), transfer_id=n) for n in [0, *range(1_000)]), event(None, at(0))],
+        quality_results=[*(rule("A", n, None, 1) for n in [0, *range(1_000)]), *[rule("A", 0, "R-1", None)] * 2],
+    )
+
+    with task_metrics(spark) as tasks:
+        counts = tallies(ExtractFolder(spark, folder), OutputFolder(spark, str(tmp_path / "out")))
+
+    assert counts == [(999, 3, 1), (1_000, 1, 1), (1_000, 2, 1)]
+    assert rows_read(tasks) < 3.1 * 3_000
+
+
+def test_sources_without_rows_or_without_sound_ones_are_accounted_for(spark, empty_dir, tmp_path):
+    output, faulty = OutputFolder(spark, str(tmp_path)), model_of(spark, transfer_daily=[daily(None, None)] * 2)
+
+    assert tallies(ExtractFolder(spark, empty_dir), output) == [(0, 0, 0)] * 3
+    assert tallies(faulty.extracts, output) == [(0, 2, 0), (0, 0, 0), (0, 0, 0)]
+
+
+@pytest.mark.parametrize("row_limit", [0, 10])
+def test_only_sound_and_different_daily_rows_contradict_each_other(spark, monkeypatch, row_limit):
+    monkeypatch.setattr(cleansing, "sift", partial(cleansing.sift, row_limit=row_limit))
+    sound = [daily("alone", 0), daily("copied", 0, workflow=None), daily("beside a fault", 0)]
+    faulty = [daily("beside a fault", 0, p95=0), daily(None, 0), daily(None, 0), daily("alone", None)]
+    versions = [daily("contested", 0), daily("contested", 0, workflow=None)]
+
+    kept, refused = cleansing.triage(DAILY, frame(spark, DAILY, [*sound, sound[1], *faulty, *versions, versions[0]]))
+
+    assert_same_rows(kept, frame(spark, DAILY, sound))
+    assert_same_rows(refused.select(*DAILY.columns), frame(spark, DAILY, faulty + versions))
