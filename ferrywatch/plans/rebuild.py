rebuild_model_after_stop: stop before computing the core

Symptom: A rebuild computed the whole core before asking whether to stop, so a stopped run threw it away and the resumed run computed it again.
Evidence: On 0.10 GB of tables the two runs read 30,053,436 rows in 71 stages and shuffled 391 MB, at 1,077 CPU s a GB. The discarded core took 5,153,160 of those rows and 160 MB.
Fix: The rebuild asks once the marts are written and computes the core only if it goes on. The daily rows are counted only when the count is needed, and a resumed run takes it from vetting the stored mart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1913 -> 1634 s, shuffle 3.27 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.11 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 7180 -> 5628 s, shuffle 26.45 -> 16.26 GB, spill 6.91 -> 3.84 GB, read 21.07 -> 16.85 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1794 -> 1666 s, shuffle 3.72 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.12 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,18 +80,18 @@ def rebuild(
 
     stop_if_asked("the marts")
     with cached(run.reuse_or_plan(BATCH_MART, lambda: run.model.batch_mart)) as batch_mart:
-        core, daily_rows, *_ = run_together(
+        run_together(
             spark,
-            lambda: run.reuse_or_plan(CORE, lambda: materialize(run.core_from(batch_mart))),
-            run.model.extracts.daily.count,
             lambda: run.write(BATCH_MART, lambda: batch_mart),
             lambda: run.write(RULE_MART, lambda: run.model.whole_rule_mart),
         )
-    stop_if_asked("the core was written")
+        # A resumed run can only use written outputs, so a core computed before the stop would be lost.
+        stop_if_asked("the core was written")
+        core = run.reuse_or_plan(CORE, lambda: materialize(run.core_from(batch_mart)))
     run.write_from_core(core)
     counts = BuildCounts(*(run.finished[name].row_count(name) for name in (CORE, FLAGGED, WEEKLY)))
-    if counts.site_days != daily_rows:
-        raise FanOutError(f"the core has {counts.site_days} rows for {daily_rows} daily rows")
+    if counts.site_days != run.daily_rows:
+        raise FanOutError(f"the core has {counts.site_days} rows for {run.daily_rows} daily rows")
     run.publish()
     log.info("Built %d site-days, %d of them flagged, and %d site-weeks", *astuple(counts))
     return counts
@@ -134,6 +135,11 @@ class _Run:
             if resume and folder.is_complete(name, self.build)
         }
 
+    @cached_property
+    def daily_rows(self) -> int:
+        """The size of the daily extract, which is counted here unless vetting a mart has done so."""
+        return self.model.extracts.daily.count()
+
     def core_from(self, batch_mart: DataFrame) -> DataFrame:
         """Plan the core. A mart that has lain in the output folder since an earlier run is vetted first."""
         model, daily = self.model, self.model.extracts.whole_table(DAILY)
@@ -141,6 +147,7 @@ class _Run:
             return model.core
         stored = {f"the stored {BATCH_MART}": batch_mart}
         verdicts = fan_out_report(daily, stored).collect()
+        self.daily_rows = verdicts[0].daily_rows
         return guarded_core(daily, stored | {"the rule summary": model.rule_days}, verdicts, model.thresholds)
 
     def write_from_core(self, core: DataFrame) -> None:

@@ -14,7 +14,21 @@ from ferrywatch.plans.rebuild import BATCH_MART, CORE, FLAGGED, OUTPUTS, RULE_MA
 from ferrywatch.plans.refresh import ModelStore
 from ferrywatch.sources.schemas import BATCH_MART_SCHEMA, CORE_SCHEMA, DAILY, EVENTS, QUALITY
 from tests.story import STORY
-from tests.support import assert_same_rows, at, daily, event, frame, model_of, rows_of, rule, values_of, write_extracts
+from tests.support import (
+    assert_same_rows,
+    at,
+    daily,
+    event,
+    frame,
+    model_of,
+    rows_of,
+    rows_read,
+    rule,
+    steady,
+    task_metrics,
+    values_of,
+    write_extracts,
+)
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +55,13 @@ def complete(output: OutputFolder) -> set[str]:
     return set(filter(output.is_complete, OUTPUTS))
 
 
+def stop_after_the_marts(spark, input_dir: str, output_dir: str) -> None:
+    drafts = OutputFolder(spark, output_dir).drafts
+    with pytest.raises(RebuildStopped):
+        rebuild(spark, input_dir, output_dir, should_stop=lambda: drafts.is_complete(BATCH_MART))
+    assert complete(drafts) == {BATCH_MART, RULE_MART}
+
+
 def test_models_are_csv_with_headers_and_hold_the_lazy_models_rows(spark, story_dir, undisturbed):
     model = HealthModel.from_folder(spark, story_dir)
     expected = {
@@ -105,6 +126,28 @@ def test_a_stopped_run_resumes_without_redoing_what_it_finished(spark, story_dir
         assert_same_rows(output.read(name), undisturbed.read(name))
 
 
+def test_a_run_that_stops_after_the_marts_spends_nothing_on_the_core(spark, tmp_path):
+    input_dir = write_extracts(tmp_path / "in", transfer_daily=steady("A", range(1_000)))
+
+    with task_metrics(spark) as tasks:
+        stop_after_the_marts(spark, input_dir, str(tmp_path / "out"))
+
+    assert rows_read(tasks) < 1_000
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_resuming_over_awkward_rows_or_none_gives_the_lazy_models(spark, request, tmp_path, tables):
+    input_dir, output = request.getfixturevalue(tables), OutputFolder(spark, str(tmp_path))
+    stop_after_the_marts(spark, input_dir, str(tmp_path))
+
+    counts = rebuild(spark, input_dir, str(tmp_path), resume=True)
+
+    model = HealthModel.from_folder(spark, input_dir)
+    assert counts.site_days == model.extracts.daily.count()
+    for name, rows in {CORE: model.core, WEEKLY: model.weekly, FLAGGED: model.core.where("any_flag")}.items():
+        assert_same_rows(output.read(name), rows)
+
+
 def test_outputs_of_another_build_stay_readable_until_all_are_replaced(spark, story_dir, tmp_path):
     output, lenient = OutputFolder(spark, str(tmp_path)), Thresholds(retry_alert=3)
     rebuild(spark, story_dir, str(tmp_path))
