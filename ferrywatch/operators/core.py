rebuild_model_after_stop: scan the core five times, not nine

Symptom: The flagged days, the incidents and the trend shading each filtered the whole core, and the latest week, the baselines and the last date each scanned it again.
Evidence: On 0.10 GB of tables the query read 23,176,252 rows in 59 stages, at 873 CPU s a GB, with nine scans of the 862,012-row core.
Fix: The flagged rows are stored once for their three readers, and the report takes its week, baselines and last date from one row per site.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1913 -> 1634 s, shuffle 3.27 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.11 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 7180 -> 5628 s, shuffle 26.45 -> 16.26 GB, spill 6.91 -> 3.84 GB, read 21.07 -> 16.85 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1794 -> 1666 s, shuffle 3.72 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.12 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -38,6 +38,11 @@ def baselines_in(core: DataFrame) -> DataFrame:
     return core.where(present(*SITE)).select(*SITE, *BASELINES).distinct()
 
 
+def last_days_in(core: DataFrame) -> DataFrame:
+    """Each site's baselines and last ``event_date`` in a built core. Rows without a site count as one more site."""
+    return core.groupBy(*SITE, *BASELINES).agg(F.max("event_date").alias("event_date"))
+
+
 def with_kpi_flags(rows: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Add the delivery, valid and latency flags to rows that hold the KPIs and their baselines."""
     return rows.withColumns({kpi.flag: deviates(kpi, thresholds) for kpi in KPIS})

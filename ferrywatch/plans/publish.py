@@ -8,7 +8,7 @@ from ferrywatch.columns import SITE_DAY
 from ferrywatch.concurrency import run_together
 from ferrywatch.config import DEFAULT_THRESHOLDS, Thresholds
 from ferrywatch.functions.logic import present
-from ferrywatch.operators.core import baselines_in, flagged_days
+from ferrywatch.operators.core import baselines_in, flagged_days, last_days_in
 from ferrywatch.operators.incidents import incident_evidence, last_date_of
 from ferrywatch.operators.report import incident_digest, kpi_trend_series, numbered_data_lines, report_text
 from ferrywatch.operators.scorecard import fleet_summary, latest_week, scorecard_display, site_scorecard
@@ -28,18 +28,26 @@ def latest_scorecard(core: DataFrame, weekly: DataFrame) -> tuple[date | None, D
     return week, site_scorecard(weekly, baselines_in(core), week)
 
 
-def report_of(core: DataFrame, weekly: DataFrame, latest: tuple[date | None, DataFrame] | None = None) -> DataFrame:
+def report_of(
+    core: DataFrame,
+    weekly: DataFrame,
+    latest: tuple[date | None, DataFrame] | None = None,
+    flagged: DataFrame | None = None,
+) -> DataFrame:
     """The report's lines, sorted across the cluster, from the built models.
 
-    ``latest`` is their ``latest_scorecard``, if the caller has it already.
+    ``latest`` is their ``latest_scorecard`` and ``flagged`` the core's flagged rows, if the caller has them already.
     """
+    # The week, the baselines and the last date all follow from one row per site, so one scan serves all three.
+    last_days = core if latest else checkpoint(last_days_in(core))
 
     def latest_figures() -> tuple[DataFrame, DataFrame]:
-        week, scorecard = latest or latest_scorecard(core, weekly)
+        week, scorecard = latest or latest_scorecard(last_days, weekly)
         return scorecard_display(scorecard), fleet_summary(weekly, week)
 
     def incidents() -> DataFrame:
-        return checkpoint(incident_digest(incident_evidence(core, last_date_of(core))))
+        evidence = incident_evidence(core if flagged is None else flagged, last_date_of(last_days))
+        return checkpoint(incident_digest(evidence))
 
     (display, fleet), digest = run_together(core.sparkSession, latest_figures, incidents)
     return report_text(display, fleet, digest)

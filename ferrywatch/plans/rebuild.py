@@ -153,14 +153,15 @@ class _Run:
     def write_from_core(self, core: DataFrame) -> None:
         """Write the core and all that follows from it."""
         known = core.select(*[name for name in core.columns if name in CORE_SCHEMA.names])
+        flagged = self.reuse_or_plan(FLAGGED, lambda: materialize(flagged_days(core)))
         with cached(self.reuse_or_plan(WEEKLY, lambda: weekly_rollup(known, self.model.thresholds))) as weekly:
             run_together(
                 self.spark,
-                lambda: self.write(REPORT, lambda: report_of(known, weekly).select("line"), "text"),
+                lambda: self.write(REPORT, lambda: report_of(known, weekly, flagged=flagged).select("line"), "text"),
                 lambda: self.write(WEEKLY, lambda: weekly),
                 lambda: self.write(CORE, lambda: core),
-                lambda: self.write(FLAGGED, lambda: flagged_days(core)),
-                lambda: self.write(TRENDS, lambda: trends_of(known, known)),
+                lambda: self.write(FLAGGED, lambda: flagged),
+                lambda: self.write(TRENDS, lambda: trends_of(known, flagged)),
             )
 
     def reuse_or_plan(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:

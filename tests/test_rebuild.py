@@ -148,6 +148,20 @@ def test_resuming_over_awkward_rows_or_none_gives_the_lazy_models(spark, request
         assert_same_rows(output.read(name), rows)
 
 
+def test_a_rebuild_scans_its_core_five_times(spark, tmp_path):
+    days = [*steady("A", range(999)), daily("A", 999, p95=900), daily("A", None), daily(None, 1_010)]
+    input_dir, output = write_extracts(tmp_path / "in", transfer_daily=days), OutputFolder(spark, str(tmp_path / "out"))
+
+    with task_metrics(spark) as tasks:
+        rebuild(spark, input_dir, str(tmp_path / "out"))
+
+    scans_of_the_extract, scans_of_the_core = 3, 5
+    assert rows_read(tasks) < (scans_of_the_extract + scans_of_the_core + 0.5) * len(days)
+    # The late row without a site opens no week, but it does show that the data go on after the incident.
+    lines = text_of(output, REPORT)
+    assert lines[2] == "**Week of Jul 24–Jul 30, 2028**" and "Recovered Jul 30" in lines[-1]
+
+
 def test_outputs_of_another_build_stay_readable_until_all_are_replaced(spark, story_dir, tmp_path):
     output, lenient = OutputFolder(spark, str(tmp_path)), Thresholds(retry_alert=3)
     rebuild(spark, story_dir, str(tmp_path))
